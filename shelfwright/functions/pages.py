@@ -81,21 +81,26 @@ def anchors(html: Column | str) -> Column:
     return map_texts(html, read_anchors, "array<struct<href: string, is_next: boolean>>")
 
 
-def elements(html: Column | str, layout: SiteLayout) -> Column:
-    """Every element with its tag, classes, text fragments and the first link inside it."""
+def elements(html: Column | str, link: Selector, selectors: dict[str, Selector]) -> Column:
+    """Every element with its tag, classes, text and first link, and the ``selectors`` it matches."""
 
     def read_elements(text: str | None) -> list[tuple]:
-        page, found = Page(text), []
-        for element, tag in enumerate(page.tags):
-            if tag and not tag.startswith("/"):
-                link = page.find(layout.link, element)
-                href = None if link is None else page.attribute(link, "href")
-                classes = page.attribute(element, "class").split()
-                found.append((tag, classes, page.fragments(element), href))
-        return found
-
-    result = "array<struct<tag: string, classes: array<string>, text: array<string>, href: string>>"
-    return map_texts(html, read_elements, result)
+        page = Page(text)
+        selected = {name: set(page.find_all(selector)) for name, selector in selectors.items()}
+        return [
+            (
+                tag,
+                page.attribute(element, "class").split(),
+                page.fragments(element),
+                None if (inner := page.find(link, element)) is None else page.attribute(inner, "href"),
+                [name for name in selected if element in selected[name]],
+            )
+            for element, tag in enumerate(page.tags)
+            if tag and not tag.startswith("/")
+        ]
+
+    fields = "tag string, classes array<string>, text array<string>, href string"
+    return map_texts(html, read_elements, f"array<struct<{fields}, selected_as array<string>>>")
 
 
 def script_mentioning(html: Column, marker: str) -> Column:

@@ -11,49 +11,49 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.markup import Selector
 from shelfwright.functions.pages import elements
-from shelfwright.functions.text import is_filled, outer_text, spaced_text, strip
+from shelfwright.functions.text import is_filled, null_if_empty, outer_text, spaced_text, strip
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.extraction import read_cards
 from shelfwright.operators.fetches import FETCH_ORDER, usable_fetches
 from shelfwright.operators.skew import first_per_group, join_lookup
 from shelfwright.session import materialize
 
-ROLES = ("card", "card_name", "card_price")
+# The fields of the layout that can be relearned, and the part of a listing that each one finds.
+ROLES = {"card": "url", "card_name": "product", "card_price": "price"}
 
 
 def relearn_card_selectors(
     log: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, count: int = 3
 ) -> DataFrame:
-    """The ``count`` best selectors for each ``role``, a field of the layout that has stopped working.
+    """The ``count`` best selectors for each ``role``, a field of the layout that stopped working.
 
     ``precision`` is the share of the selected elements that hold an expected value, ``recall`` the
-    share of such elements that are selected, and ``score`` their harmonic mean. ``pages`` counts the
-    pages on which the selector finds an expected value.
+    share of the expected values that are found, and ``score`` their harmonic mean. ``pages`` counts
+    the pages on which the selector finds any. A role whose selector still works has no rows.
     """
     judged = materialize(_judged_elements(_broken_pages(log, layout), layout), "elements")
-    classes = F.col("classes")
+    classes, found = F.col("classes"), F.count_distinct("url_key", "value")
     spellings = F.array_distinct(F.concat(classes, F.array(F.lit(""), F.array_join(classes, " "))))
     candidates = (
         judged.withColumn("classes", F.explode(spellings))
         .groupBy("role", "tag", "classes")
         .agg(
-            F.count("*").alias("selected"),
-            F.count_if("expected").alias("hits"),
-            F.count_distinct(F.when(F.col("expected"), F.col("url_key"))).alias("pages"),
+            F.count_distinct(F.when(F.col("value").isNotNull(), F.col("url_key"))).alias("pages"),
+            (F.count("value") / F.count("*")).alias("precision"),
+            found.alias("found"),
         )
-        .where(F.col("hits") > 0)
+        .where(F.col("found") > 0)
+        # Of the spellings that do equally well, keep the most specific.
+        .groupBy("role", "tag", "pages", "precision", "found")
+        .agg(F.max_by(classes, F.struct(F.length(classes), classes)).alias("classes"))
     )
-    wanted = judged.groupBy("role").agg(F.count_if("expected").alias("wanted"))
-    scored = join_lookup(candidates, wanted, ["role"]).select(
-        "role",
-        "tag",
-        "classes",
-        "pages",
-        (F.col("hits") / F.col("selected")).alias("precision"),
-        (F.col("hits") / F.col("wanted")).alias("recall"),
-        (2 * F.col("hits") / (F.col("selected") + F.col("wanted"))).alias("score"),
+    expected = judged.groupBy("role").agg(found.alias("expected"))
+    precision, recall = F.col("precision"), F.col("found") / F.col("expected")
+    score = 2 * precision * recall / (precision + recall)
+    scored = join_lookup(candidates, expected, ["role"]).select(
+        "role", "tag", "classes", "pages", "precision", recall.alias("recall"), score.alias("score")
     )
-    best_first = [F.desc("score"), F.length("classes").desc(), "tag", "classes"]
+    best_first = [F.desc("score"), "tag", "classes"]
     return first_per_group(scored, ["role"], best_first, count, "selector_rank")
 
 
@@ -62,63 +62,69 @@ def updated_layout(
 ) -> SiteLayout:
     """``layout`` with the best relearned selector of each role that reaches ``min_score``."""
     best = selectors.where((F.col("selector_rank") == 1) & (F.col("score") >= min_score))
-    return replace(layout, **{row.role: Selector(row.tag, row.classes) for row in best.collect()})
+    learned = {row.role: Selector(row.tag, row.classes) for row in best.take(len(ROLES))}
+    return replace(layout, **learned)
 
 
 def _broken_pages(log: DataFrame, layout: SiteLayout) -> DataFrame:
-    """The pages whose newest copy fails in some ``roles``, with the ``known`` cards of a sound one."""
+    """The ``body`` of each page that lacks all links, names or prices, and its last ``known`` cards."""
 
-    def fails(field: str) -> Column:
-        return ~F.exists("items", lambda card: is_filled(card[field]))
+    def some_card_has(part: str) -> Column:
+        return F.exists("items", lambda card: is_filled(card[part]))
 
-    failures = map(F.when, map(fails, ("url", "product", "price")), ROLES)
-    copies = read_cards(usable_fetches(log).withColumn("body", F.col("html")), layout).withColumn(
-        "roles", F.array_compact(F.array(*failures))
-    )
-    sound = F.array_size("roles") == 0
+    sound = ~F.array_contains(F.array(*map(some_card_has, ROLES.values())), False)
     return (
-        copies.groupBy("url_key")
+        read_cards(usable_fetches(log).withColumn("body", F.col("html")), layout)
+        .groupBy("url_key")
         .agg(
             F.max(F.when(sound, F.struct(*FETCH_ORDER, "items"))).alias("sound"),
-            F.max(F.when(~sound, F.struct(*FETCH_ORDER, "roles", "body"))).alias("broken"),
+            F.max(F.when(~sound, F.struct(*FETCH_ORDER, "body"))).alias("broken"),
         )
         .where(F.col("broken.fetched_at") > F.col("sound.fetched_at"))
-        .select("url_key", F.col("sound.items").alias("known"), "broken.roles", "broken.body")
+        .select("url_key", F.col("sound.items").alias("known"), "broken.body")
     )
 
 
 def _judged_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
-    """For each failing role, every element of the page and whether it holds an ``expected`` value.
+    """Per page and failing role, every element with the expected ``value`` that it holds, if any.
 
-    Pages without any such value were emptied or blocked rather than redesigned, and are left out.
+    A role fails where expected values are on the page, but none under its selector. That leaves out
+    pages that were emptied or blocked rather than redesigned.
     """
-
-    def is_card(element: Column) -> Column:
-        return F.exists(
-            "known",
-            lambda card: (card["url"] == strip(element["href"]))
-            & outer_text(element["text"]).contains(F.coalesce(card["product"], F.lit("")))
-            & spaced_text(element["text"]).contains(F.coalesce(card["price"], F.lit(""))),
-        )
+    role = F.col("role")
 
     def judge(element: Column) -> Column:
-        role, name, price = F.col("role"), outer_text(element["text"]), spaced_text(element["text"])
-        expected = (
-            F.when(name == "", False)
-            .when(role == "card", is_card(element))
-            .when(role == "card_name", F.array_contains("known.product", name))
-            .otherwise(F.array_contains("known.price", price))
+        link, name, price = element["link"], element["name"], element["price"]
+
+        def is_this(card: Column) -> Column:
+            return (
+                (card["url"] == link)
+                & name.contains(F.coalesce(card["product"], F.lit("")))
+                & price.contains(F.coalesce(card["price"], F.lit("")))
+            )
+
+        value = (
+            F.when((role == "card") & F.exists("known", is_this), link)
+            .when((role == "card_name") & F.array_contains("known.product", name), name)
+            .when((role == "card_price") & F.array_contains("known.price", price), price)
         )
-        return F.struct(
-            element["tag"].alias("tag"),
-            element["classes"].alias("classes"),
-            F.coalesce(expected, F.lit(False)).alias("expected"),
+        is_current = F.array_contains(element["selected_as"], role).alias("is_current")
+        tag, classes = element["tag"].alias("tag"), element["classes"].alias("classes")
+        return F.struct(tag, classes, null_if_empty(value).alias("value"), is_current)
+
+    def with_values(element: Column) -> Column:
+        return (
+            element.withField("link", strip(element["href"]))
+            .withField("name", outer_text(element["text"]))
+            .withField("price", spaced_text(element["text"]))
         )
 
+    current = {name: getattr(layout, name) for name in ROLES}
+    holders = F.filter("judged", lambda element: element["value"].isNotNull())
+    fails = ~F.array_max(holders["is_current"])
     return (
-        broken.withColumn("elements", elements("body", layout))
-        .withColumn("role", F.explode("roles"))
+        broken.withColumn("elements", F.transform(elements("body", layout.link, current), with_values))
+        .withColumn("role", F.explode(F.lit(list(ROLES))))
         .withColumn("judged", F.transform("elements", judge))
-        .where(F.array_contains("judged.expected", True))
-        .select("url_key", "role", F.inline("judged"))
+        .select("url_key", "role", F.inline(F.when(fails, F.col("judged"))))
     )

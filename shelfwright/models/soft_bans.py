@@ -5,10 +5,8 @@ like, and pages that give records show what a real one looks like. The pages in
 their status but giving nothing, are the ones to judge.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from shelfwright.functions.urls import url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.fetches import fetch_label
 from shelfwright.operators.skew import join_lookup
-from shelfwright.session import materialize, materialize_measured
+from shelfwright.session import materialize_measured
 
 _FEATURES = ("length", "links", "headings", "shrinkage", "sharing_pages")
 
@@ -41,21 +39,22 @@ def detect_soft_bans(
     )
     doubtful = bodies.where(kind == "doubtful")
     if all(examples.values()):
+        # Each kind weighs the same in all, however few block pages there are.
         weight = F.when(kind == "blocked", 1 / examples["blocked"]).otherwise(1 / examples["real"])
-        training = bodies.where(kind != "doubtful").withColumns(
-            {"label": (kind == "blocked").cast("double"), "weight": weight}
-        )
-        stages = [
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4),
-        ]
-        scored = Pipeline(stages=stages).fit(training).transform(doubtful)
-        score = F.round(vector_to_array("probability")[1], 4)
+        score = _fit(bodies.where(kind != "doubtful"), kind == "blocked", weight)
     else:
-        scored, score = doubtful.limit(0), F.lit(0.0)
-    return scored.select(
-        "fetch_id", "url_key", "fetched_at", score.alias("ban_score"), (score >= threshold).alias("soft_ban")
-    )
+        doubtful, score = doubtful.limit(0), F.lit(0.0)
+    scored = doubtful.select("fetch_id", "url_key", "fetched_at", score.alias("ban_score"))
+    return scored.withColumn("soft_ban", F.col("ban_score") >= threshold)
+
+
+def _fit(examples: DataFrame, label: Column, weight: Column) -> Column:
+    """Fit a logistic regression and return its probability as a native expression."""
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
+    training = examples.select(features, label.cast("double").alias("label"), weight.alias("weight"))
+    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(training)
+    terms = (F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients))
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 4)
 
 
 def _describe(log: DataFrame, layout: SiteLayout) -> DataFrame:

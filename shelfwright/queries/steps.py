@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions import pages, prices, tags, text, urls
 from shelfwright.operators import cleaning, crawl, extraction, fetches
 from shelfwright.queries import sql_parts as sql
-from shelfwright.queries.inputs import BASE_URL, as_folder, as_json_files, as_text_file
+from shelfwright.queries import staging
+from shelfwright.queries.inputs import BASE_URL, as_json_files, as_text_file
 from shelfwright.schemas import LEAF_CATEGORIES, LINEAGE, PRODUCT_KEY
 from shelfwright.session import scratch_path
 from shelfwright.sources import partitions, records
@@ -60,7 +61,7 @@ WRITE_PARTITIONED_SQL = "SELECT * FROM raw_listings WHERE category IS NOT NULL"
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch adds to the staged listings, over the files of all workers."""
-    staged = records.read_listings(spark, as_folder(read_table(spark, data_dir, "listing_files")))
+    staged = staging.read_listings(spark, data_dir)
     return staged.groupBy("batch").agg(
         F.count_distinct("file_path").alias("files"), F.count("*").alias("listings")
     )

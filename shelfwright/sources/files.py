@@ -20,7 +20,7 @@ _BOOKKEEPING = re.compile(
 )
 # What an unpacked path may not hold as it is: Hadoop refuses colons, and empty or dot-only
 # segments could lead out of the folder.
-_UNSAFE = re.compile(r"[%:\x00]|^/|/(?=/|\Z)|(?<![^/])\.(?=\.?(/|\Z))")
+_UNSAFE = re.compile(r"[%:\x00]|(?<![^/])(\.(?=\.?(/|\Z))|(?![^/]))")
 
 
 class StagedFiles:
@@ -90,7 +90,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     root = folders.make(spark, folder)
 
     def write(path: str, text: str) -> None:
-        escaped = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path)
+        escaped = _UNSAFE.sub(lambda match: "%" + match[0].encode().hex(), path)
         with _create(f"{root}/{escaped}") as target:
             target.write(text.encode())
 
@@ -98,8 +98,9 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def unescape_path(path: Column | str) -> Column:
-    """Decode the percent escapes of a path, in which ``+`` is an ordinary character."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    """Decode a path's percent escapes. A lone ``%`` is an empty segment, and ``+`` is itself."""
+    escaped = F.regexp_replace(path, "%(?![^/])", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:
