@@ -17,7 +17,7 @@ def map_texts(
     arrow_type = to_arrow_type(result_type)
 
     def on_batch(batch: pa.Array) -> pa.Array:
-        return pa.array([helper(text.as_py()) for text in batch], arrow_type)
+        return pa.array(list(map(helper, batch.to_pylist())), arrow_type)
 
     on_batch.__name__ = helper.__name__
     # The helpers are pure. The mark keeps the optimizer from copying the call into filters, which

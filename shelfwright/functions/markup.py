@@ -6,7 +6,8 @@ ignored, and the end of the text closes everything.
 """
 
 import re
-from collections.abc import Container, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Set
 from functools import cached_property
 from html import unescape
 from html.entities import html5
@@ -35,6 +36,16 @@ _BLOCKS = frozenset(
     "address article aside blockquote dd details div dl dt fieldset figure footer form header li "
     "main nav p pre section table tbody td th thead tr".split()
 ).union(_HEADINGS, _LISTS)
+# For a tag, the open elements that it ends, and those that shield them from it.
+_IMPLIED_ENDS = {
+    **{tag: ({"p"}, _BLOCKS) for tag in _BLOCKS},
+    **{f"/{tag}": ({tag}, set()) for tag in _BLOCKS},
+    **{tag: (_HEADINGS | {"p"}, _BLOCKS) for tag in _HEADINGS},
+    **{f"/{tag}": (_HEADINGS, set()) for tag in _HEADINGS},
+    "li": ({"li"}, _LISTS),
+    "/li": ({"li"}, _LISTS),
+    "a": ({"a"}, _BLOCKS),
+}
 
 
 class Selector(NamedTuple):
@@ -55,73 +66,88 @@ class Page:
         pieces = _TAG.split(html or "")
         self._texts, self._attributes = pieces[0::3], pieces[2::3]
         self.tags = [tag.lower() if tag else "" for tag in pieces[1::3]]
+        self._matches: dict[Selector, list[int]] = {}
 
-    def find_all(self, selector: Selector, inside: int | None = None) -> Iterator[int]:
+    def find_all(self, selector: Selector, inside: int | None = None) -> list[int]:
         """The matching elements of the page, or those at any depth inside one element."""
-        tag, wanted = selector.tag.lower(), selector.classes.split()
-        element, end = (-1, len(self.tags)) if inside is None else (inside, self._ends[inside])
-        for _ in range(self.tags[element + 1 : end].count(tag)):
-            element = self.tags.index(tag, element + 1)
-            found = self.attribute(element, "class").split() if wanted else []
-            if found == wanted or (len(wanted) == 1 and wanted[0] in found):
-                yield element
+        found = self._matches.get(selector)
+        if found is None:
+            found = self._matches[selector] = self._select(selector)
+        if inside is None:
+            return found
+        return found[bisect_right(found, inside) : bisect_left(found, self._ends[inside])]
 
     def find(self, selector: Selector, inside: int | None = None) -> int | None:
         """The first element that ``find_all`` gives, if any."""
-        return next(self.find_all(selector, inside), None)
+        found = self.find_all(selector, inside)
+        return found[0] if found else None
 
     def attribute(self, element: int, name: str) -> str:
         """An attribute's decoded value, or ``''`` if the element lacks it."""
-        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self._attributes[element]):
-            if key.lower() == name:
-                value = double_quoted or single_quoted or bare
-                return _ENTITY.sub(_decode_whole_entity, value) if "&" in value else value
-        return ""
+        return _attribute(self._attributes[element], name)
 
     def fragments(self, element: int | None) -> list[str] | None:
         """The decoded runs of text inside an element, without comments, scripts and styles."""
         if element is None:
             return None
-        return [unescape(text) for text in self._texts[element + 1 : self._ends[element] + 1] if text]
+        runs = self._texts[element + 1 : self._ends[element] + 1]
+        return [unescape(text) if "&" in text else text for text in runs if text]
+
+    def _select(self, selector: Selector) -> list[int]:
+        name, wanted = selector.tag.lower(), selector.classes.split()
+        elements = [element for element, tag in enumerate(self.tags) if tag == name]
+        if not wanted:
+            return elements
+        fitting = set()
+        for written in {self._attributes[element] for element in elements}:
+            classes = _attribute(written, "class").split()
+            if classes == wanted or (len(wanted) == 1 and wanted[0] in classes):
+                fitting.add(written)
+        return [element for element in elements if self._attributes[element] in fitting]
 
     @cached_property
     def _ends(self) -> list[int]:
         """For each start tag, the position of the tag at which its element ends."""
-        tags = self.tags
-        ends = [len(tags)] * len(tags)
-        stack: list[int] = []
-
-        def close(position: int, names: Container[str], barriers: Container[str] = ()) -> None:
-            for depth in range(len(stack) - 1, -1, -1):
-                if tags[stack[depth]] in names:
-                    while len(stack) > depth:
-                        ends[stack.pop()] = position
-                    return
-                if tags[stack[depth]] in barriers:
+        ends = [len(self.tags)] * len(self.tags)
+        # The open elements and their tags, above a root that nothing closes.
+        opened, names = [0], [""]
+
+        def close(position: int, closing: Set[str], barriers: Set[str]) -> None:
+            depth = len(names) - 1
+            if names[depth] not in barriers and closing.isdisjoint(names):
+                return
+            while names[depth] not in closing:
+                if names[depth] in barriers:
                     return
+                depth -= 1
+            for element in opened[depth:]:
+                ends[element] = position
+            del opened[depth:], names[depth:]
 
-        for position, tag in enumerate(tags):
+        for position, tag in enumerate(self.tags):
             if not tag or tag in _VOID:
                 ends[position] = position
             elif tag[0] != "/":
-                if tag == "li":
-                    close(position, ("li",), _LISTS)
-                elif tag == "a":
-                    close(position, ("a",), _BLOCKS)
-                elif tag in _BLOCKS:
-                    close(position, ("p",), _BLOCKS)
-                stack.append(position)
-            elif stack and tags[stack[-1]] == tag[1:]:
-                ends[stack.pop()] = position
-            elif tag[1:] in _HEADINGS:
-                close(position, _HEADINGS)
-            elif tag == "/li":
-                close(position, ("li",), _LISTS)
+                if tag in _IMPLIED_ENDS:
+                    close(position, *_IMPLIED_ENDS[tag])
+                opened.append(position)
+                names.append(tag)
+            elif tag[1:] == names[-1]:
+                ends[opened.pop()] = position
+                names.pop()
             else:
-                close(position, (tag[1:],), () if tag[1:] in _BLOCKS else _BLOCKS)
+                close(position, *_IMPLIED_ENDS.get(tag, ({tag[1:]}, _BLOCKS)))
         return ends
 
 
+def _attribute(written: str, name: str) -> str:
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(written):
+        if key.lower() == name:
+            value = double_quoted or single_quoted or bare
+            return _ENTITY.sub(_decode_whole_entity, value) if "&" in value else value
+    return ""
+
+
 def _decode_whole_entity(match: re.Match) -> str:
     """Decode an entity in an attribute, where ``?a=1&region=x`` must not become ``?a=1®ion=x``."""
     return unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])

@@ -75,18 +75,18 @@ def with_volatility(rows: DataFrame, named: DataFrame) -> DataFrame:
         .agg(F.sum("changed").alias("changed"), F.count("*").alias("tried")),
         "word-records",
     )
-    kinds = records.groupBy(_word_kind().alias("kind")).agg(
-        (F.sum("changed") / (F.sum("tried") + _KIND_WEIGHT)).alias("usual")
-    )
-    volatility = (F.zeroifnull("changed") + _KIND_WEIGHT * F.zeroifnull("usual")) / (
-        F.zeroifnull("tried") + _KIND_WEIGHT
-    )
-    vocabulary = rows.select("word").distinct().withColumn("kind", _word_kind())
-    rated = join_lookup(vocabulary.join(records, "word", "left"), kinds, ["kind"], "left")
-    return join_lookup(rows, rated.select("word", volatility.alias("volatility")), ["word"])
+    kinds = records.groupBy(_word_kind()).agg(F.sum("changed") / (F.sum("tried") + _KIND_WEIGHT))
+    usual = F.lit(0.0)
+    for kind, rate in kinds.collect():
+        usual = F.when(_word_kind() == kind, rate).otherwise(usual)
+    changed, tried = F.zeroifnull("changed"), F.zeroifnull("tried")
+    volatility = (changed + _KIND_WEIGHT * usual) / (tried + _KIND_WEIGHT)
+    rated = join_lookup(rows, records, ["word"], "left")
+    return rated.select(*rows.columns, volatility.alias("volatility"))
 
 
 def _word_kind() -> Column:
+    """One of three kinds."""
     word = F.col("word")
     return (
         F.when(word.rlike(r"\p{Nd}"), "number")

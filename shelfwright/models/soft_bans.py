@@ -1,22 +1,24 @@
 """Recognises block pages that come with a success status and never mention a CAPTCHA.
 
 The log labels its own examples: responses that are openly blocked show what a block page looks
-like, and pages that give records show what a real one looks like. The pages in between, usable by
-their status but giving nothing, are the ones to judge.
+like, and pages with cards, a directory or a state show what a real one looks like. The pages in
+between, usable by their status but without such content, are the ones to judge.
 """
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions import pages as content
+from shelfwright.functions.markup import Selector
 from shelfwright.functions.text import is_filled
 from shelfwright.functions.urls import url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.fetches import fetch_label
 from shelfwright.operators.skew import join_lookup
-from shelfwright.session import materialize_measured
+from shelfwright.session import materialize, materialize_measured
 
 _FEATURES = ("length", "links", "headings", "shrinkage", "sharing_pages")
 
@@ -24,7 +26,7 @@ _FEATURES = ("length", "links", "headings", "shrinkage", "sharing_pages")
 def detect_soft_bans(
     log: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, threshold: float = 0.5
 ) -> DataFrame:
-    """Each usable fetch whose body gives no records, with its ``ban_score`` from 0 to 1.
+    """Each usable fetch whose body has no known content, with its ``ban_score`` from 0 to 1.
 
     ``soft_ban`` marks those that should be fetched again. The features describe a body's shape and
     not its wording, so they carry over to block pages that were never seen. A log without examples
@@ -32,7 +34,7 @@ def detect_soft_bans(
     """
     kind = F.col("kind")
     bodies, examples = materialize_measured(
-        _with_features(_describe(log, layout)),
+        _with_features(materialize(_describe(log, layout), "bodies")),
         "ban-features",
         blocked=F.count_if(kind == "blocked"),
         real=F.count_if(kind == "real"),
@@ -60,12 +62,12 @@ def _fit(examples: DataFrame, label: Column, weight: Column) -> Column:
 def _describe(log: DataFrame, layout: SiteLayout) -> DataFrame:
     """Each distinct blocked or usable body, reduced to its kind and a few measures."""
     html = F.col("html")
-    gives_records = (
-        (F.array_size(content.cards(html, layout)) > 0)
-        | (F.array_size(content.directory(html, layout)["links"]) > 0)
+    has_content = (
+        _seems_to_have(layout.card)
+        | _seems_to_have(layout.directory)
         | html.contains(layout.state_marker)
     )
-    kind = F.when(F.col("label") == "blocked", "blocked").when(gives_records, "real")
+    kind = F.when(F.col("label") == "blocked", "blocked").when(has_content, "real")
 
     def count_of(tag: str) -> Column:
         return F.regexp_count(html, F.lit(rf"(?i)<{tag}[\s>]"))
@@ -88,6 +90,12 @@ def _describe(log: DataFrame, layout: SiteLayout) -> DataFrame:
     )
 
 
+def _seems_to_have(selector: Selector) -> Column:
+    """Whether a body has a start tag that looks like the selector's, which is enough for a label."""
+    classes = r"\s+".join(map(re.escape, selector.classes.split()))
+    return F.col("html").rlike(rf"<(?i:{re.escape(selector.tag)})\b[^<>]*\b{classes}\b")
+
+
 def _with_features(bodies: DataFrame) -> DataFrame:
     """Add how far a body falls short of its page's longest, and how many pages share its template."""
     longest = bodies.groupBy("url_key").agg(F.max("length").alias("longest"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.prices import price_amount, round_price
 from shelfwright.functions.tags import count_tags, join_tags
 from shelfwright.functions.text import is_filled
+from shelfwright.operators.skew import group_by_texts
 from shelfwright.schemas import LINEAGE, LISTINGS, PRODUCT_KEY, enforce
 
 TEXT_COLUMNS = (*LINEAGE, "product", "url")
@@ -48,7 +49,7 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
 def collect_tags(cleaned: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per product, with the set of its leaf categories as the array ``leaves``."""
     leaves = F.collect_set("sub_sub_category").alias("leaves")
-    return cleaned.groupBy(*PRODUCT_KEY).agg(leaves, *aggregates)
+    return group_by_texts(cleaned, PRODUCT_KEY, leaves, *aggregates)
 
 
 def merge_tags(cleaned: DataFrame, **aggregates: Column) -> DataFrame:

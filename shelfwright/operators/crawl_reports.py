@@ -12,7 +12,7 @@ from shelfwright.functions.times import utc_date
 from shelfwright.functions.urls import url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import crawl, extraction, fetches
-from shelfwright.operators.skew import join_lookup, running_total
+from shelfwright.operators.skew import running_total
 from shelfwright.session import materialize
 
 _RANK_BANDS = 1024
@@ -117,7 +117,7 @@ def selector_drift(
 ) -> DataFrame:
     """Per UTC day, how many leaf pages gave no cards and how many cards lack a name or a price.
 
-    Each copy is reduced to its counts before the join with the leaves, so no HTML is shuffled.
+    Copies are reduced to counts per page before the join with the leaves, so no HTML is shuffled.
     """
     card_tests = {
         "cards": lambda card: F.lit(True),
@@ -131,14 +131,16 @@ def selector_drift(
         utc_date("fetched_at").alias("fetch_date"),
         *(F.array_size(F.filter("items", test)).alias(name) for name, test in card_tests.items()),
     )
+    counts = ("pages", "barren_pages", *card_tests)
+    sums = [F.sum(name).alias(name) for name in counts]
     return (
-        join_lookup(copies.distinct(), leaf_page_keys(leaves), ["url_key"], "left_semi")
+        copies.distinct()
+        .withColumns({"pages": F.lit(1), "barren_pages": (F.col("cards") == 0).cast("int")})
+        .groupBy("url_key", "fetch_date")
+        .agg(*sums)
+        .join(leaf_page_keys(leaves), "url_key", "left_semi")
         .groupBy("fetch_date")
-        .agg(
-            F.count("*").alias("pages"),
-            F.count_if(F.col("cards") == 0).alias("barren_pages"),
-            *(F.sum(name).alias(name) for name in card_tests),
-        )
+        .agg(*sums)
     )
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.links import stored_links
 from shelfwright.operators.skew import with_group_size
-from shelfwright.session import materialize, materialize_measured
+from shelfwright.session import materialize_measured
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 9
+# Up to this many links, of 24 bytes each, are broadcast once per cycle. More are shuffled once.
+_BROADCAST_LINKS = 500_000
 
 
 def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -23,9 +25,9 @@ def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float =
     rank extrapolation), which about halves the steps needed.
     """
     links = with_group_size(stored_links(graph, "fetch_id"), ["source"], "links")
-    shares = materialize(
-        links.select("source", "target", (damping / F.col("links")).alias("share")), "link-shares"
-    )
+    shares = links.select("source", "target", (damping / F.col("links")).alias("share"))
+    shares, measured = materialize_measured(shares, "link-shares", rows=F.count("*"))
+    shares = shares.hint("broadcast" if measured["rows"] <= _BROADCAST_LINKS else "merge")
     state = graph.select("fetch_id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
     while True:
         steps, gram = _power_steps(state, shares)

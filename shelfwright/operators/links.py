@@ -1,5 +1,7 @@
 """The link graph of the stored pages, and walks through it."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from shelfwright.operators.extraction import read_cards
 from shelfwright.operators.skew import join_lookup
 from shelfwright.session import materialize, materialize_measured
 
+_WEB_URL = "^https?://"
+
 
 def read_links(pages: DataFrame) -> DataFrame:
     """Give each page the keys of its web links as ``targets``, and its first ``next_key``."""
@@ -19,7 +23,7 @@ def read_links(pages: DataFrame) -> DataFrame:
     def resolved(href: Column) -> Column:
         return resolve_url(F.col("url"), href)
 
-    on_web = F.filter(F.transform("anchors.href", resolved), lambda url: url.rlike("^https?://"))
+    on_web = F.filter(F.transform("anchors.href", resolved), lambda url: url.rlike(_WEB_URL))
     next_hrefs = F.filter("anchors", lambda anchor: anchor["is_next"])["href"]
     return (
         pages.withColumn("anchors", anchors("html"))
@@ -54,50 +58,47 @@ def stored_links(graph: DataFrame, name: str) -> DataFrame:
     return join_lookup(links, stored, ["key"]).drop("key")
 
 
-def next_page_walks(graph: DataFrame, starts: DataFrame) -> DataFrame:
-    """Follow ``next_key`` from each start: rows of ``start``, ``url_key`` and the ``step`` from 0.
+def page_jumps(graph: DataFrame) -> list[DataFrame]:
+    """Tables of the jumps from a ``source`` over 1, 2, 4... next links to a stored ``target``.
 
-    Each pass extends the walks by jumps as long as the walks themselves and doubles the jumps, so
-    a thousand pages take ten passes. A walk that runs into a loop stops growing by itself.
+    Each table joins the one before to itself, so a chain of a thousand pages takes ten of them. A
+    jump remembers the least page it passes, and is dropped once it passes that one twice in a loop.
     """
-    first_pages = requested_pages(graph, starts).select(
-        F.lit(False).alias("is_jump"), F.col("url_key").alias("start"), "url_key", F.lit(0).alias("step")
-    )
-    first_jumps = graph.where(F.col("next_key").isNotNull()).select(
-        F.lit(True).alias("is_jump"),
-        F.col("url_key").alias("start"),
-        F.col("next_key").alias("url_key"),
-        F.lit(1).alias("step"),
-    )
-    stored_jumps = join_lookup(first_jumps, graph.select("url_key"), ["url_key"], "left_semi")
-    paths, stride, is_jump = first_pages.unionByName(stored_jumps), 1, F.col("is_jump")
+    nexts = graph.select(F.col("url_key").alias("source"), F.col("next_key").alias("target"))
+    stored = graph.select(F.col("url_key").alias("target"), F.col("fetch_id").alias("least"))
+    jumps, levels = join_lookup(nexts.dropna(), stored, ["target"]), []
     while True:
-        jumps = paths.where(is_jump).select(
-            F.col("start").alias("url_key"), F.col("url_key").alias("landing")
-        )
-        advanced = join_lookup(paths, jumps, ["url_key"]).select(
-            "is_jump", "start", F.col("landing").alias("url_key"), (F.col("step") + stride).alias("step")
+        jumps, measured = materialize_measured(jumps, "jumps", rows=F.count("*"))
+        if not measured["rows"]:
+            return levels
+        levels.append(jumps.select("source", "target", F.lit(2 ** len(levels)).alias("length")))
+        second = jumps.select("source", "target", "least").toDF("target", "end", "least_after")
+        jumps = (
+            join_lookup(jumps, second, ["target"])
+            .where(F.col("least") != F.col("least_after"))
+            .select("source", "end", F.least("least", "least_after"))
+            .toDF("source", "target", "least")
         )
-        paths, measured = materialize_measured(
-            advanced.unionByName(paths.where(~is_jump))
-            .groupBy("is_jump", "start", "url_key")
-            .agg(F.min("step").alias("step")),
-            "walks",
-            growing=F.count_if(~is_jump & (F.col("step") == 2 * stride - 1)),
-        )
-        if not measured["growing"]:
-            return paths.where(~is_jump).drop("is_jump")
-        stride *= 2
+
+
+def next_page_walks(graph: DataFrame, starts: DataFrame) -> DataFrame:
+    """Follow the next links from each start: rows of ``start``, ``url_key`` and ``step``, from 0."""
+    here = F.struct("source", "step")
+    there = F.struct(F.col("target").alias("source"), (F.col("step") + F.col("length")).alias("step"))
+    walks = requested_pages(graph, starts).select("url_key", "url_key", F.lit(0))
+    walks = walks.toDF("start", "source", "step")
+    for jumps in page_jumps(graph):
+        both = join_lookup(walks, jumps, ["source"], "left").select("start", F.inline(F.array(here, there)))
+        walks = both.dropna()
+    return walks.groupBy("start", F.col("source").alias("url_key")).agg(F.min("step").alias("step"))
 
 
 def follow_pagination(
     leaves: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """For each stored leaf page, the pages and products along its next links and how they end."""
-    graph = materialize(
-        read_cards(read_links(pages), layout).select("url_key", "next_key", card_urls().alias("urls")),
-        "result-pages",
-    )
+    read = read_cards(read_links(pages), layout).withColumn("urls", card_urls())
+    graph = materialize(read.select("url_key", "fetch_id", "next_key", "urls"), "result-pages")
     walks = next_page_walks(graph, leaf_page_keys(leaves))
     stored = graph.select(F.col("url_key").alias("next_key"), F.lit(True).alias("next_stored"))
     ending = (
@@ -126,24 +127,23 @@ def follow_pagination(
 def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
     """Each stored page's least number of links from a target, and the least such target.
 
-    Distances spread one link per pass. Chains of result pages would make that slow, so the head of
-    each chain also gets a direct link, as long as the walk it stands for, to each of its pages.
+    Distances spread one link per pass. Long chains of result pages would make that slow, so their
+    ``page_jumps`` serve as further links, each as long as the walk that it stands for.
     """
-    paged = graph.where(F.col("next_key").isNotNull())
-    followers = paged.select(F.col("next_key").alias("url_key")).distinct()
-    shortcuts = next_page_walks(graph, paged.join(followers, "url_key", "left_anti")).select(
-        F.col("start").alias("source"), F.col("url_key").alias("target"), "step"
-    )
-    single_links = stored_links(graph, "url_key").withColumn("step", F.lit(1))
-    links = materialize(single_links.unionByName(shortcuts.where(F.col("step") > 1)), "links")
-    reached = requested_pages(graph, target_requests(targets)).select(
-        "url_key", F.lit(0).alias("depth"), F.col("url_key").alias("start_key"), F.lit(True).alias("new")
+    on_web = F.when(F.col("next_key").rlike(_WEB_URL), F.col("next_key"))
+    shortcuts = page_jumps(graph.withColumn("next_key", on_web))[1:]
+    single_links = stored_links(graph, "url_key").withColumn("length", F.lit(1))
+    links = materialize(reduce(DataFrame.unionByName, shortcuts, single_links), "links")
+    reached = (
+        requested_pages(graph, target_requests(targets))
+        .select("url_key", F.lit(0), "url_key", F.lit(True))
+        .toDF("url_key", "depth", "start_key", "new")
     )
     while True:
         frontier = reached.where("new").withColumnRenamed("url_key", "source")
         offers = join_lookup(links, frontier, ["source"]).select(
             F.col("target").alias("url_key"),
-            (F.col("depth") + F.col("step")).alias("depth"),
+            (F.col("depth") + F.col("length")).alias("depth"),
             "start_key",
             "new",
         )

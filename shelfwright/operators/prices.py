@@ -14,7 +14,7 @@ from shelfwright.functions.prices import (
 )
 from shelfwright.functions.text import is_filled, null_if_empty
 from shelfwright.operators.cleaning import clean_listings, clean_offers, drop_unpriced
-from shelfwright.operators.skew import first_per_group, join_lookup, running_total
+from shelfwright.operators.skew import first_per_group, group_by_texts, join_lookup, running_total
 from shelfwright.schemas import LINEAGE, PRODUCT_KEY
 from shelfwright.session import materialize
 
@@ -117,13 +117,8 @@ def cheapest_per_leaf(listings: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` cheapest offers of each leaf category, every URL at its lowest price above 0."""
     name = F.col("product")
     best = F.min(F.struct("price", name.isNull().alias("unnamed"), name)).alias("best")
-    offers = (
-        clean_offers(listings)
-        .where(F.col("price") > 0)
-        .groupBy(*LINEAGE, "url")
-        .agg(best)
-        .select(*LINEAGE, "url", "best.product", "best.price")
-    )
+    priced, offer = clean_offers(listings).where(F.col("price") > 0), [*LINEAGE, "url"]
+    offers = group_by_texts(priced, offer, best).select(*offer, "best.product", "best.price")
     cheapest = first_per_group(offers, LINEAGE, ["price", "url"], count, "price_rank")
     return cheapest.select(*LINEAGE, "price_rank", "url", "product", "price")
 

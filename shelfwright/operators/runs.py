@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import is_filled
 from shelfwright.operators.cleaning import clean_offers, trim_columns
+from shelfwright.operators.skew import group_by_texts
 
 # Sketches of 2 ** 14 buckets have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -146,8 +147,11 @@ def current_prices(listings: DataFrame) -> DataFrame:
 def merge_current_prices(rows: DataFrame) -> DataFrame:
     """Reduce rows shaped like ``current_prices`` to one per offer, in any order or grouping."""
     newest_first, name = (-F.unix_micros("last_seen")).alias("age"), F.col("product")
-    return rows.groupBy("url").agg(
-        F.min_by(name, F.struct(newest_first, name.isNull().alias("unnamed"), name)).alias("product"),
+    by_age_and_name = F.struct(newest_first, name.isNull().alias("unnamed"), name)
+    return group_by_texts(
+        rows,
+        ["url"],
+        F.min(by_age_and_name)["product"].alias("product"),
         F.min_by("price", F.struct(newest_first, "price")).alias("price"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -20,6 +20,15 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def group_by_texts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by text keys that mostly start alike, as URLs and category names do.
+
+    Spark sorts the rows for aggregates over texts and sets, and its sort is fast only where the first
+    eight bytes of the first key differ. Leading with a hash of the keys sees to that.
+    """
+    return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys).agg(*aggregates).drop("key_hash")
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the row count of each row's group, without gathering the group as a window would."""
     return join_lookup(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)

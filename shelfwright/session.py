@@ -14,7 +14,11 @@ DEFAULTS = {
     # Pages and listings compress about tenfold, so a few stored megabytes deserve several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "512k",
+    # Tag sets are small, so a task can hold many more of them than the default of 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
+# One machine gains nothing from a task for each folder of a partitioned table that it lists.
+LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "8"}
 
 
 def build_session(
@@ -25,6 +29,7 @@ def build_session(
         SparkSession.builder.appName("shelfwright")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
@@ -35,7 +40,7 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply those of ``DEFAULTS`` that the session leaves unset. They change speed, not results."""
-    for key, value in DEFAULTS.items():
+    for key, value in (DEFAULTS | LOCAL_DEFAULTS if is_local(spark) else DEFAULTS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
