@@ -15,7 +15,7 @@ from shelfwright.session import materialize
 # Prices more than e ** 3, or twenty times, off their level are taken for misread texts.
 _PLAUSIBLE_LOG_RATIO = 3.0
 _LARGEST_LOG_PRICE = 700.0
-_LEVELS = ("sub_category", "category", "everything")
+_LEVELS = ("sub_category", "category")
 
 
 def estimate_prices(listings: DataFrame, vocabulary_size: int = 512) -> DataFrame:
@@ -34,11 +34,12 @@ def estimate_prices(listings: DataFrame, vocabulary_size: int = 512) -> DataFram
             F.min(F.when(price > 0, price)).alias("price"),
             *(F.min(name).alias(name) for name in ("category", "sub_category", "product")),
         )
-        .withColumns({"words": words(F.coalesce("product", F.lit(""))), "everything": F.lit("")})
+        .withColumn("words", words(F.coalesce("product", F.lit(""))))
         .withColumn("is_known", ~F.col("is_new") & price.isNotNull()),
         "offers",
     )
-    levelled = materialize(_with_price_level(offers), "levelled")
+    levelled = _with_price_level(offers).select("url", "price", "words", "is_known", "level")
+    levelled = materialize(levelled, "levelled")
     examples = (
         levelled.where("is_known")
         .select("words", (log_price(price) - F.col("level")).alias("label"))
@@ -54,15 +55,19 @@ def estimate_prices(listings: DataFrame, vocabulary_size: int = 512) -> DataFram
 
 def _with_price_level(offers: DataFrame) -> DataFrame:
     """Add ``level``, the log of the median known price in the offer's narrowest known group."""
-    memberships = offers.where("is_known").unpivot("price", list(_LEVELS), "tier", "name").dropna()
-    medians = materialize(middle_prices(memberships, ["tier", "name"]), "price-levels")
-    for tier in _LEVELS:
-        own = medians.where(F.col("tier") == tier).select(
-            F.col("name").alias(tier), log_price("lower_median").alias(f"{tier}_level")
-        )
-        offers = join_lookup(offers, own, [tier], "left")
-    level = F.coalesce(*(f"{tier}_level" for tier in _LEVELS)).alias("level")
-    return offers.select("url", "price", "words", "is_known", level).dropna(subset="level")
+    known = offers.where("is_known").withColumn("everything", F.lit(""))
+    memberships = known.unpivot("price", [*_LEVELS, "everything"], "tier", "name").dropna()
+    tier, median = F.col("tier"), log_price("lower_median")
+    medians, overall = materialize_measured(
+        middle_prices(memberships, ["tier", "name"]),
+        "price-levels",
+        level=F.max(F.when(tier == "everything", median)),
+    )
+    for name in _LEVELS:
+        own = medians.where(tier == name).select("name", median).toDF(name, f"{name}_level")
+        offers = join_lookup(offers, own, [name], "left")
+    level = F.coalesce(*(f"{name}_level" for name in _LEVELS), F.lit(overall["level"]))
+    return offers.withColumn("level", level).dropna(subset="level")
 
 
 def _with_word_effect(asked: DataFrame, examples: DataFrame, vocabulary_size: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import add_seconds, time_slot
 from shelfwright.operators.fetches import FETCH_ORDER
 from shelfwright.operators.skew import join_lookup
-from shelfwright.operators.streaks import SLICE_SECONDS
+from shelfwright.operators.streaks import SLICE_SECONDS, in_slices
 from shelfwright.session import materialize
 
 # The longest wait before a retry, and the five such waits within which a page can recover.
@@ -80,10 +80,10 @@ def ban_recoveries(
     """
     is_ok = F.col("label") == "ok"
     rows = (
-        fetches.where(F.col("label").isin("ok", "blocked"))
-        .select("url_key", *FETCH_ORDER, "label")
+        in_slices(fetches, slice_seconds)
+        .where(F.col("label").isin("ok", "blocked"))
+        .select("url_key", "slice", *FETCH_ORDER, "label")
         .distinct()
-        .withColumn("slice", time_slot("fetched_at", slice_seconds))
         .withColumn("ok", F.when(is_ok, F.struct(*FETCH_ORDER)))
     )
     # At one instant the blocked fetch comes first, so that it sees only strictly later ones.

@@ -46,23 +46,22 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return clean_listings(listings).distinct()
 
 
-def collect_tags(cleaned: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per product, with the set of its leaf categories as the array ``leaves``."""
-    leaves = F.collect_set("sub_sub_category").alias("leaves")
-    return group_by_texts(cleaned, PRODUCT_KEY, leaves, *aggregates)
-
-
 def merge_tags(cleaned: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per product with its leaf categories joined and counted, then any ``aggregates``."""
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return collect_tags(cleaned, *named).select(
-        *PRODUCT_KEY,
-        join_tags("leaves").alias("sub_sub_categories"),
-        count_tags("leaves").alias("tags"),
-        *aggregates,
+    return group_by_texts(
+        cleaned,
+        PRODUCT_KEY,
+        join_tags(leaf_set()).alias("sub_sub_categories"),
+        count_tags(leaf_set()).alias("tags"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
 
 
+def leaf_set() -> Column:
+    """An aggregate over a product's listings: its distinct leaf categories."""
+    return F.collect_set("sub_sub_category")
+
+
 def clean_products(listings: DataFrame) -> DataFrame:
     """The product table of some raw listings. It takes one shuffle and no Python."""
     return merge_tags(clean_listings(listings))

@@ -27,6 +27,8 @@ def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float =
     links = with_group_size(stored_links(graph, "fetch_id"), ["source"], "links")
     shares = links.select("source", "target", (damping / F.col("links")).alias("share"))
     shares, measured = materialize_measured(shares, "link-shares", rows=F.count("*"))
+    # Every step must scan the links with the same null tests, or the steps cannot share their work.
+    shares = shares.where(F.col("source").isNotNull() & F.col("target").isNotNull())
     shares = shares.hint("broadcast" if measured["rows"] <= _BROADCAST_LINKS else "merge")
     state = graph.select("fetch_id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
     while True:

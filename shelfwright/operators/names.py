@@ -12,7 +12,6 @@ from shelfwright.session import materialize
 
 def frequent_name_words(products: DataFrame, min_share: float = 0.02) -> DataFrame:
     """The words found in at least ``min_share`` of a category's product names, counted exactly."""
-    share = Fraction(str(min_share))
     # Every name also gets the empty word, whose count is then the size of the category.
     name_words = F.array_append(words(F.coalesce("product", F.lit(""))), "")
     counts = (
@@ -21,8 +20,9 @@ def frequent_name_words(products: DataFrame, min_share: float = 0.02) -> DataFra
         .agg(F.count("*").alias("products"))
     )
     sizes = counts.groupBy("category").agg(F.max("products").alias("category_products"))
-    frequent = F.col("products") * share.denominator >= F.col("category_products") * share.numerator
-    return join_lookup(counts, sizes, ["category"]).where(F.when(frequent, F.col("word") != ""))
+    uses = F.when(F.col("word") != "", F.col("products"))
+    frequent = _reaches(uses, F.col("category_products"), Fraction(str(min_share)))
+    return join_lookup(counts, sizes, ["category"]).where(frequent)
 
 
 def similar_product_names(products: DataFrame, min_similarity: float = 0.8) -> DataFrame:

@@ -11,6 +11,15 @@ from shelfwright.operators.fetches import FETCH_ORDER
 SLICE_SECONDS = 60
 
 
+def in_slices(fetches: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Add the ``slice`` of time that holds each fetch.
+
+    It is typed as never null. Otherwise a join on it would add a null test to only one of two uses of
+    the same rows, and Spark would compute them twice.
+    """
+    return fetches.withColumn("slice", F.zeroifnull(time_slot("fetched_at", slice_seconds)))
+
+
 def number_streaks(
     fetches: DataFrame,
     value: str,
@@ -29,7 +38,7 @@ def number_streaks(
     slice_key = ["url_key", "slice"]
     inside = Window.partitionBy(*slice_key).orderBy(*FETCH_ORDER)
     rows = (
-        fetches.withColumn("slice", time_slot("fetched_at", slice_seconds))
+        in_slices(fetches, slice_seconds)
         .select(
             "*",
             F.row_number().over(inside).alias("row"),

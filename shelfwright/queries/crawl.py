@@ -11,7 +11,7 @@ from shelfwright.schemas import LEAF_CATEGORIES, SUB_CATEGORIES
 from shelfwright.session import scratch_path
 from shelfwright.sources import records
 from shelfwright.sources.partitions import key_slug, slug_table
-from shelfwright.sources.tables import read_table
+from shelfwright.sources.tables import read_for_parsing, read_table
 
 
 def crawl_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def leaf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the card selectors fit the listing pages day by day, to catch a redesign early."""
     leaves = read_table(spark, data_dir, "leaf_category_feed")
-    return crawl_reports.selector_drift(leaves, read_table(spark, data_dir, "fetch_log"))
+    return crawl_reports.selector_drift(leaves, read_for_parsing(spark, data_dir, "fetch_log"))
 
 
 def plan_crawl_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfwright.functions.markup import Selector
 from shelfwright.layout import DEFAULT_LAYOUT
 from shelfwright.operators import extraction, fetches
 from shelfwright.queries.inputs import BASE_URL
-from shelfwright.sources.tables import read_table
+from shelfwright.sources.tables import read_for_parsing
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory extractor aimed at the ``nav`` element of another site's pages."""
     layout = replace(DEFAULT_LAYOUT, directory=Selector("nav"))
-    return extraction.extract_sub_categories(read_table(spark, data_dir, "pages"), layout, "page_id")
+    return extraction.extract_sub_categories(read_for_parsing(spark, data_dir, "pages"), layout, "page_id")
 
 
 def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fetches.usable_fetches(read_table(spark, data_dir, "fetch_log"))
+    return fetches.usable_fetches(read_for_parsing(spark, data_dir, "fetch_log"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.models import matching, placement, pricing, selectors, soft_bans, tiers
 from shelfwright.operators import cleaning
-from shelfwright.sources.tables import read_table
+from shelfwright.sources.tables import read_for_parsing, read_table
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def detect_soft_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relearn_card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """New card, name and price selectors, inferred from pages that stopped being extracted well."""
-    return selectors.relearn_card_selectors(read_table(spark, data_dir, "fetch_log"))
+    return selectors.relearn_card_selectors(read_for_parsing(spark, data_dir, "fetch_log"))

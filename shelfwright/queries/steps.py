@@ -186,4 +186,4 @@ REGISTER_VIEW_SQL = _CATEGORY_RANGES.format(sql.PRODUCTS)
 
 def _per_product(spark: SparkSession, data_dir: str, of_leaves: Column) -> DataFrame:
     cleaned = cleaning.clean_listings(read_table(spark, data_dir, "raw_listings"))
-    return cleaning.collect_tags(cleaned).select(*PRODUCT_KEY, of_leaves)
+    return cleaning.merge_tags(cleaned, leaves=cleaning.leaf_set()).select(*PRODUCT_KEY, of_leaves)

@@ -57,8 +57,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     Whatever is written there lasts until the application ends. Only a local session may leave the
     setting out; it then gets a temporary folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{_scratch_root(spark, shared)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_root(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
@@ -78,6 +77,10 @@ def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tupl
     return materialize(observed, name), observation.get
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 @cache
 def _scratch_root(spark: SparkSession, shared: str | None) -> str:
     if shared is None:

@@ -11,8 +11,8 @@ from shelfwright.functions.text import strip
 from shelfwright.schemas import LISTINGS, enforce
 from shelfwright.sources.files import StagedFiles
 
+# UTF-8 is the default. Naming it would make the reader respell numbers that it reads as text.
 JSON_OPTIONS = {
-    "encoding": "UTF-8",
     "ignoreNullFields": "false",
     "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",

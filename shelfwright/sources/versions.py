@@ -77,6 +77,10 @@ class VersionedTable:
                     break
         return current
 
+    def has_increments(self) -> bool:
+        """Whether anything was written since the table was last replaced as a whole."""
+        return any(not version.endswith(_FULL) for version in self.versions())
+
     def partitions(self, versions: list[str] | None = None) -> dict[str, list[str]]:
         """The folders that hold each partition of the table, or of the given versions."""
         prefix, found = f"{self.partitioning.name}=", {}

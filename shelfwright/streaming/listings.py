@@ -1,16 +1,17 @@
 """Streaming jobs over staged listings. Each returns its table once the inbox is taken in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType, TimestampType
 
-from shelfwright.operators.cleaning import distinct_listings, merge_tags
+from shelfwright.operators.cleaning import clean_listings, leaf_set, merge_tags
 from shelfwright.operators.runs import current_prices, merge_current_prices
 from shelfwright.schemas import LISTING_COLUMNS, LISTINGS, PRODUCTS, record_type
 from shelfwright.sources.versions import VersionedTable
 from shelfwright.streaming.inbox import Inbox
 from shelfwright.streaming.upserts import UpsertTable
 
-_CLEANED = record_type(*LISTING_COLUMNS, price=DoubleType())
+_TAGGED_PRODUCTS = StructType(list(PRODUCTS)).add("leaves", ArrayType(StringType()))
 _TIMED_LISTINGS = record_type("scraped_at", *LISTING_COLUMNS, scraped_at=TimestampType())
 _CURRENT_PRICES = record_type(
     "url",
@@ -24,19 +25,25 @@ _CURRENT_PRICES = record_type(
 )
 
 
+def product_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that ``ingest_listings`` maintains: the products, with their ``leaves`` as arrays."""
+
+    def unite_tags(products: DataFrame) -> DataFrame:
+        return _tagged(products.withColumn("sub_sub_category", F.explode_outer("leaves")))
+
+    return UpsertTable(VersionedTable(spark, f"{output}/products", _TAGGED_PRODUCTS), unite_tags)
+
+
 def ingest_listings(inbox: Inbox, output: str) -> DataFrame:
-    """Clean each delivery of listings once, then write the product table over all of them.
+    """Clean and merge each delivery of listings once, and then write the whole product table.
 
-    Listings have no time after which a product's tags are final. So the tags are gathered from the
-    stored distinct listings rather than held in the stream's state.
+    There is no time after which a product's tags are final, so they are kept in the stored table
+    rather than in the stream's state.
     """
-    cleaned = UpsertTable(
-        VersionedTable(inbox.spark, f"{output}/listings", _CLEANED), lambda rows: rows.distinct()
-    )
-    inbox.consume(LISTINGS, output, lambda delivery: cleaned.upsert(distinct_listings(delivery)))
-    products = VersionedTable(inbox.spark, f"{output}/products", PRODUCTS)
-    products.replace(merge_tags(cleaned.read()))
-    return products.read()
+    products = product_table(inbox.spark, output)
+    inbox.consume(LISTINGS, output, lambda rows: products.upsert(_tagged(clean_listings(rows))))
+    products.compact()
+    return products.stored.read().drop("leaves")
 
 
 def price_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -50,3 +57,7 @@ def keep_current_prices(inbox: Inbox, output: str) -> DataFrame:
     prices = price_table(inbox.spark, output)
     inbox.consume(_TIMED_LISTINGS, output, lambda delivery: prices.upsert(current_prices(delivery)))
     return prices.read()
+
+
+def _tagged(cleaned: DataFrame) -> DataFrame:
+    return merge_tags(cleaned, leaves=leaf_set())

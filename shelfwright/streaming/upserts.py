@@ -24,9 +24,14 @@ class UpsertTable:
     def upsert(self, rows: DataFrame) -> str:
         """Take in rows and return the stored version that holds just them."""
         if len(self.stored.versions()) >= self.compact_after:
-            self.stored.replace(self.read())
+            self.compact()
         return self.stored.append(rows)
 
+    def compact(self) -> None:
+        """Store the merged rows as one version that any reader can use, unless that is done."""
+        if self.stored.has_increments():
+            self.stored.replace(self.read())
+
     def read(self) -> DataFrame:
         """The table as of now."""
         return self.merge(self.stored.read())
