@@ -111,7 +111,9 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         result.show()
 
 
-COMMANDS = (build, sub_categories, leaves, partition, listings, upsert, refresh, load, stream, query)
+COMMANDS = (
+    build, sub_categories, leaves, partition, listings, upsert, refresh, load, stream, query
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -129,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     choices = {"job": list(STREAMS), "name": sorted(all_queries())}
     for command in COMMANDS:
         summary = command.__doc__
-        own = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        own = commands.add_parser(
+            command.__name__.replace("_", "-"), help=summary, description=summary
+        )
         own.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:

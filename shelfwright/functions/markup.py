@@ -19,7 +19,8 @@ ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 DECLARATION = r"[!?/][^>]*+>?"
 
 _HIDDEN = "|".join(
-    rf"{tag}(?=[\s/>]){ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*+>?|\Z)" for tag in ("script", "style")
+    rf"{tag}(?=[\s/>]){ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*+>?|\Z)"
+    for tag in ("script", "style")
 )
 _TAG = re.compile(
     rf"<(?:{COMMENT}|{_HIDDEN}|(/?[a-z][^\s/>]*+)({ATTRIBUTES})>|/?[a-z].*|{DECLARATION})",

@@ -82,7 +82,7 @@ def anchors(html: Column | str) -> Column:
 
 
 def elements(html: Column | str, link: Selector, selectors: dict[str, Selector]) -> Column:
-    """Every element with its tag, classes, text and first link, and the ``selectors`` it matches."""
+    """Every element's tag, classes, text and first link, and the ``selectors`` it matches."""
 
     def read_elements(text: str | None) -> list[tuple]:
         page = Page(text)
@@ -92,7 +92,7 @@ def elements(html: Column | str, link: Selector, selectors: dict[str, Selector])
                 tag,
                 page.attribute(element, "class").split(),
                 page.fragments(element),
-                None if (inner := page.find(link, element)) is None else page.attribute(inner, "href"),
+                next((page.attribute(a, "href") for a in page.find_all(link, element)), None),
                 [name for name in selected if element in selected[name]],
             )
             for element, tag in enumerate(page.tags)
@@ -120,7 +120,7 @@ def script_mentioning(html: Column, marker: str) -> Column:
 
 
 def assigned_object(script: Column, marker: str) -> Column:
-    """The text from the ``{`` after ``<marker> = `` through the ``}`` of the next ``};``, or null."""
+    """The text from the ``{`` after ``<marker> = `` to the ``}`` of the next ``};``, or null."""
     gap = f"[{WHITE_SPACE}]*"
     capture = F.regexp_extract_all(
         script, F.lit(rf"(?s){re.escape(marker)}{gap} = {gap}(\{{.*?\}});"), 1

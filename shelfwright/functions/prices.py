@@ -52,7 +52,8 @@ def log_price(price: Column | str) -> Column:
 
 def price_quantity(text: Column | str) -> Column:
     """How many units the price buys: 10 for ``'₹ 99.50/ 10 Kg'``, and 1 if the text is silent."""
-    return F.coalesce(F.regexp_substr(_unit_part(text), F.lit(_QUANTITY)).cast("double"), F.lit(1.0))
+    stated = F.regexp_substr(_unit_part(text), F.lit(_QUANTITY))
+    return F.coalesce(stated.cast("double"), F.lit(1.0))
 
 
 def price_unit(text: Column | str) -> Column:

@@ -15,12 +15,10 @@ def offer_descriptions(listings: DataFrame, *columns: str) -> DataFrame:
     may learn from.
     """
     texts = [null_if_empty(F.trim(name)).alias(name) for name in ("url", *columns)]
-    descriptions, runs = materialize_measured(
-        listings.groupBy(*texts).agg(F.min("run_date").alias("first"), F.max("run_date").alias("last")),
-        "descriptions",
-        latest=F.max(F.unix_date("last")),
-    )
+    day = F.unix_date("run_date")
+    spans = listings.groupBy(*texts).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    descriptions, runs = materialize_measured(spans, "descriptions", latest=F.max("last"))
     descriptions = descriptions.where(F.col("url").isNotNull())
-    is_new = F.unix_date(F.min("first")) == runs["latest"]
+    is_new = F.min("first") == runs["latest"]
     ages = descriptions.groupBy("url").agg(is_new.alias("is_new"))
     return join_lookup(descriptions.select("url", *columns), ages, ["url"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import is_filled, strip, words
 from shelfwright.operators.cleaning import clean_offers
-from shelfwright.operators.skew import join_lookup, with_group_size
+from shelfwright.operators.skew import group_by_texts, join_lookup, with_group_size
 from shelfwright.session import materialize
 
 # How many reworded offers the record of a word's kind is worth against the word's own record.
@@ -23,30 +23,26 @@ def match_products_across_sellers(listings: DataFrame, min_volatility: float = 0
     ``offers`` counts the article's URLs, and ``premium`` is the share by which this offer's price
     exceeds the lowest. A name made of decoration alone keeps all its words.
     """
-    named = materialize(
-        clean_offers(listings, "scraped_at")
-        .where(is_filled("product") & (F.col("price") > 0))
-        .groupBy("url", "product")
-        .agg(F.max(F.struct("scraped_at", (-F.col("price")).alias("saving"), "category")).alias("seen"))
-        .withColumn("words", F.sort_array(words("product"))),
-        "offer-names",
-    )
+    # The greatest of these structs is the latest sighting, at its lowest price.
+    sighting = F.struct("scraped_at", (-F.col("price")).alias("saving"), "price", "category")
+    priced = clean_offers(listings, "scraped_at").where(is_filled("product") & (F.col("price") > 0))
+    named = group_by_texts(priced, ["url", "product"], F.max(sighting).alias("seen"))
+    named = materialize(named.withColumn("words", F.sort_array(words("product"))), "offer-names")
     offers = (
         named.groupBy("url")
         .agg(F.max(F.struct("seen", "product", "words")).alias("last"))
-        .select("url", "last.product", "last.seen.category", -F.col("last.seen.saving"), "last.words")
-        .toDF("url", "product", "category", "price", "words")
+        .select("url", "last.product", "last.seen.category", "last.seen.price", "last.words")
     )
-    rated = with_volatility(offers.withColumn("word", F.explode("words")).drop("words"), named)
     essential = F.collect_list(F.when(F.col("volatility") < min_volatility, F.col("word")))
     kept = F.when(F.array_size(essential) > 0, essential).otherwise(F.collect_list("word"))
-    article_id = F.md5(F.concat_ws("|", "article", F.lower(strip("category"))))
-    matched = materialize(
-        rated.groupBy("url", "product", "category", "price")
+    wordings = (
+        with_volatility(offers.select("url", F.explode("words").alias("word")), named)
+        .groupBy("url")
         .agg(F.array_join(F.sort_array(kept), " ").alias("article"))
-        .withColumn("article_id", article_id),
-        "matched",
     )
+    article_id = F.md5(F.concat_ws("|", "article", F.lower(strip("category"))))
+    matched = offers.drop("words").join(wordings, "url").withColumn("article_id", article_id)
+    matched = materialize(matched, "matched")
     articles = matched.groupBy("article_id").agg(
         F.count("*").alias("offers"), F.min("price").alias("lowest_price")
     )
@@ -68,7 +64,9 @@ def with_volatility(rows: DataFrame, named: DataFrame) -> DataFrame:
         .agg((F.count("*") < F.max("wordings")).cast("int").alias("changed"))
     )
     # A URL that changed most of its words now offers something else, and teaches nothing.
-    reworded = fates.groupBy("url").agg(F.avg("changed").alias("share")).where(F.col("share") <= 0.5)
+    reworded = (
+        fates.groupBy("url").agg(F.avg("changed").alias("share")).where(F.col("share") <= 0.5)
+    )
     records = materialize(
         join_lookup(fates, reworded, ["url"], "left_semi")
         .groupBy("word")

@@ -51,9 +51,9 @@ def learn_rules(examples: DataFrame, scope: Sequence[str], label: str, count: in
     """For each cue within a scope, its ``count`` most frequent labels with their ``confidence``."""
     cue = [*scope, "cue"]
     votes = (
-        examples.select(*scope, "url", F.col(label).alias("label"), F.explode(_cues()).alias("cue"))
+        examples.select(*scope, F.col(label).alias("label"), F.explode(_cues()).alias("cue"))
         .groupBy(*cue, "label")
-        .agg(F.count_distinct("url").alias("votes"))
+        .agg(F.count("*").alias("votes"))
     )
     totals = votes.groupBy(*cue).agg(F.sum("votes").alias("all_votes"))
     strongest = first_per_group(votes, cue, [F.desc("votes"), "label"], count, "rank")

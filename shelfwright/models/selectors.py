@@ -67,7 +67,7 @@ def updated_layout(
 
 
 def _broken_pages(log: DataFrame, layout: SiteLayout) -> DataFrame:
-    """The ``body`` of each page that lacks all links, names or prices, and its last ``known`` cards."""
+    """Each page that lost all links, names or prices: its ``body`` and last ``known`` cards."""
 
     def some_card_has(part: str) -> Column:
         return F.exists("items", lambda card: is_filled(card[part]))
@@ -123,7 +123,8 @@ def _judged_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
     holders = F.filter("judged", lambda element: element["value"].isNotNull())
     fails = ~F.array_max(holders["is_current"])
     return (
-        broken.withColumn("elements", F.transform(elements("body", layout.link, current), with_values))
+        broken.withColumn("elements", elements("body", layout.link, current))
+        .withColumn("elements", F.transform("elements", with_values))
         .withColumn("role", F.explode(F.lit(list(ROLES))))
         .withColumn("judged", F.transform("elements", judge))
         .select("url_key", "role", F.inline(F.when(fails, F.col("judged"))))

@@ -53,7 +53,9 @@ def detect_soft_bans(
 def _fit(examples: DataFrame, label: Column, weight: Column) -> Column:
     """Fit a logistic regression and return its probability as a native expression."""
     features = array_to_vector(F.array(*_FEATURES)).alias("features")
-    training = examples.select(features, label.cast("double").alias("label"), weight.alias("weight"))
+    training = examples.select(
+        features, label.cast("double").alias("label"), weight.alias("weight")
+    )
     model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(training)
     terms = (F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients))
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 4)
@@ -91,14 +93,16 @@ def _describe(log: DataFrame, layout: SiteLayout) -> DataFrame:
 
 
 def _seems_to_have(selector: Selector) -> Column:
-    """Whether a body has a start tag that looks like the selector's, which is enough for a label."""
+    """Whether a body has a start tag like the selector's, which is enough for a label."""
     classes = r"\s+".join(map(re.escape, selector.classes.split()))
     return F.col("html").rlike(rf"<(?i:{re.escape(selector.tag)})\b[^<>]*\b{classes}\b")
 
 
 def _with_features(bodies: DataFrame) -> DataFrame:
-    """Add how far a body falls short of its page's longest, and how many pages share its template."""
+    """Add how far a body falls short of its page's longest, and the pages with its template."""
     longest = bodies.groupBy("url_key").agg(F.max("length").alias("longest"))
-    sharing = bodies.groupBy("template").agg(F.log(F.count_distinct("url_key")).alias("sharing_pages"))
+    sharing = bodies.groupBy("template").agg(
+        F.log(F.count_distinct("url_key")).alias("sharing_pages")
+    )
     joined = join_lookup(join_lookup(bodies, longest, ["url_key"]), sharing, ["template"])
     return joined.withColumn("shrinkage", F.col("longest") - F.col("length"))

@@ -16,8 +16,8 @@ _RANK_BINS = 256
 def price_tiers(products: DataFrame) -> DataFrame:
     """Each category's distinct prices above 0, with their ``tier`` and its geometric mean price.
 
-    This is 3-means clustering of log prices. Spark reduces a category to a histogram whose size does
-    not grow with the data, and the best split between its bins is then found exactly. A bin is both
+    This is 3-means clustering of log prices. Spark reduces a category to a histogram whose size
+    does not grow with the data, and the best split between its bins is then found exactly. A bin is
     narrow in price and short in rank, so that tight clusters are resolved too.
     """
     prices = (

@@ -50,6 +50,12 @@ def drop_incomplete(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("url_key").isNotNull())
 
 
+def leaf_page_keys(leaves: DataFrame) -> DataFrame:
+    """The distinct page keys that the leaves name, whether or not their lineage is complete."""
+    named = leaves.where(F.col("sub_sub_category_url").isNotNull())
+    return named.select(url_key("sub_sub_category_url").alias("url_key")).distinct()
+
+
 def requested_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """The pages that at least one request asks for."""
     return pages.join(requests.select("url_key").distinct(), "url_key", "left_semi")

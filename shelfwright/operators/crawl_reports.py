@@ -3,13 +3,12 @@
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.prices import price_amount
 from shelfwright.functions.text import is_filled, slugify
 from shelfwright.functions.times import utc_date
-from shelfwright.functions.urls import url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import crawl, extraction, fetches
 from shelfwright.operators.skew import running_total
@@ -105,9 +104,10 @@ def leaf_coverage(
         .groupBy("url_key")
         .agg(F.max(total.cast("long")).alias("advertised"))
     )
+    found = F.array_size(extraction.card_urls()).cast("long")
     return (
         crawl.attach_pages(advertised, pages, extraction.read_cards, layout)
-        .select("url_key", "advertised", F.array_size(card_urls()).cast("long").alias("found"))
+        .select("url_key", "advertised", found.alias("found"))
         .withColumn("coverage", F.try_divide("found", "advertised"))
     )
 
@@ -138,14 +138,14 @@ def selector_drift(
         .withColumns({"pages": F.lit(1), "barren_pages": (F.col("cards") == 0).cast("int")})
         .groupBy("url_key", "fetch_date")
         .agg(*sums)
-        .join(leaf_page_keys(leaves), "url_key", "left_semi")
+        .join(crawl.leaf_page_keys(leaves), "url_key", "left_semi")
         .groupBy("fetch_date")
         .agg(*sums)
     )
 
 
 def plan_crawl_batches(leaves: DataFrame, batch_size: int = 25) -> DataFrame:
-    """Deal each sub-category's leaf pages into the fewest even batches of at most ``batch_size``."""
+    """Deal each sub-category's leaf pages into even batches of at most ``batch_size``."""
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     leaf_pages = (
@@ -163,16 +163,6 @@ def plan_crawl_batches(leaves: DataFrame, batch_size: int = 25) -> DataFrame:
     )
 
 
-def leaf_page_keys(leaves: DataFrame) -> DataFrame:
-    """The distinct page keys that the leaves name, whether or not their lineage is complete."""
-    return leaves.select(url_key("sub_sub_category_url").alias("url_key")).dropna().distinct()
-
-
-def card_urls() -> Column:
-    """The distinct non-empty links among a page's cards."""
-    return F.array_distinct(F.array_remove("items.url", ""))
-
-
 def _by_stage(*stages: DataFrame) -> DataFrame:
     numbered = (rows.select(F.lit(n).alias("stage"), "*") for n, rows in enumerate(stages, 1))
     return reduce(DataFrame.unionByName, numbered)

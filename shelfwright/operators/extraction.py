@@ -15,7 +15,7 @@ from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 
 
 def read_directories(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Give each page its ``category``, its links as ``items``, and the ``reason`` if it has none."""
+    """Give each page its ``category``, its links as ``items``, or the ``reason`` for none."""
     heading, links = F.col("html.heading"), F.col("html.links")
     items = F.transform(
         links,
@@ -111,13 +111,18 @@ def card_rows(listing_pages: DataFrame, *keep: str) -> DataFrame:
     return listing_pages.select(*keep, F.inline("items"))
 
 
+def card_urls() -> Column:
+    """The distinct non-empty links among the cards that ``read_cards`` found on a page."""
+    return F.array_distinct(F.array_remove("items.url", ""))
+
+
 def extract_headings(
     pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, page_id: str = "fetch_id"
 ) -> DataFrame:
     """Each page's first heading in the three text modes; pages without one are left out."""
-    headings = pages.select(page_id, content.element_fragments("html", layout.heading).alias("text"))
     return (
-        headings.where(F.col("text").isNotNull())
+        pages.withColumn("text", content.element_fragments("html", layout.heading))
+        .where(F.col("text").isNotNull())
         .select(
             page_id,
             tight_text("text").alias("tight_text"),

@@ -65,7 +65,9 @@ def usable_fetches(log: DataFrame) -> DataFrame:
 def newest_copies(copies: DataFrame) -> DataFrame:
     """The newest copy of each page. A task sends at most one body per page into the shuffle."""
     newest = F.max(F.struct(*FETCH_ORDER, "url", "html")).alias("copy")
-    return copies.groupBy("url_key").agg(newest).select("url_key", "copy.*").select(STORED_PAGES.names)
+    return (
+        copies.groupBy("url_key").agg(newest).select("url_key", "copy.*").select(STORED_PAGES.names)
+    )
 
 
 def stored_pages(log: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def stored_pages(log: DataFrame) -> DataFrame:
 
 
 def latest_pages(log: DataFrame, as_of: datetime, max_age: timedelta = PAGE_LIFETIME) -> DataFrame:
-    """The page cache at ``as_of``: each page's newest usable copy that is at most ``max_age`` old."""
+    """The page cache at ``as_of``: each page's newest usable copy at most ``max_age`` old."""
     return stored_pages(log.where(F.col("fetched_at").between(as_of - max_age, as_of)))
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.links import stored_links
-from shelfwright.operators.skew import with_group_size
+from shelfwright.operators.skew import broadcast_if_small, with_group_size
 from shelfwright.session import materialize_measured
 
 _STEPS_PER_CYCLE = 9
-# Up to this many links, of 24 bytes each, are broadcast once per cycle. More are shuffled once.
-_BROADCAST_LINKS = 500_000
+_BYTES_PER_LINK = 24
 
 
 def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -24,12 +23,12 @@ def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float =
     After every few power steps, the iterates are blended so that their residuals cancel (reduced
     rank extrapolation), which about halves the steps needed.
     """
-    links = with_group_size(stored_links(graph, "fetch_id"), ["source"], "links")
+    links = with_group_size(stored_links(graph), ["source"], "links")
     shares = links.select("source", "target", (damping / F.col("links")).alias("share"))
     shares, measured = materialize_measured(shares, "link-shares", rows=F.count("*"))
     # Every step must scan the links with the same null tests, or the steps cannot share their work.
     shares = shares.where(F.col("source").isNotNull() & F.col("target").isNotNull())
-    shares = shares.hint("broadcast" if measured["rows"] <= _BROADCAST_LINKS else "merge")
+    shares = broadcast_if_small(shares, measured["rows"] * _BYTES_PER_LINK)
     state = graph.select("fetch_id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
     while True:
         steps, gram = _power_steps(state, shares)
@@ -86,7 +85,7 @@ def _best_blend(steps: DataFrame, gram: np.ndarray) -> tuple[DataFrame, float, f
 
 
 def _blend(weights: np.ndarray) -> tuple[Column, Column]:
-    """The score and residual of a weighted mean of the iterates. Iterate n adds ``r0``..``r(n-1)``."""
+    """The weighted mean score and residual of the iterates; each adds the residuals before it."""
     score, residual = F.col("score"), F.lit(0.0)
     for step, weight in enumerate(weights):
         score += F.col(f"r{step}") * float(weights[step + 1 :].sum())

@@ -1,17 +1,19 @@
-"""The link graph of the stored pages, and walks through it."""
+"""The link graph of the stored pages, and walks through it.
+
+A stored page has one fetch, so its ``fetch_id`` serves as a short name for it in the graph.
+"""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.pages import anchors
 from shelfwright.functions.urls import resolve_url, url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
-from shelfwright.operators.crawl import requested_pages, target_requests
-from shelfwright.operators.crawl_reports import card_urls, leaf_page_keys
-from shelfwright.operators.extraction import read_cards
-from shelfwright.operators.skew import join_lookup
+from shelfwright.operators.crawl import leaf_page_keys, requested_pages, target_requests
+from shelfwright.operators.extraction import card_urls, read_cards
+from shelfwright.operators.skew import broadcast_if_small, join_lookup
 from shelfwright.session import materialize, materialize_measured
 
 _WEB_URL = "^https?://"
@@ -19,17 +21,14 @@ _WEB_URL = "^https?://"
 
 def read_links(pages: DataFrame) -> DataFrame:
     """Give each page the keys of its web links as ``targets``, and its first ``next_key``."""
-
-    def resolved(href: Column) -> Column:
-        return resolve_url(F.col("url"), href)
-
-    on_web = F.filter(F.transform("anchors.href", resolved), lambda url: url.rlike(_WEB_URL))
-    next_hrefs = F.filter("anchors", lambda anchor: anchor["is_next"])["href"]
+    resolved = F.transform("anchors.href", lambda href: resolve_url(F.col("url"), href))
+    next_position = F.array_position("anchors.is_next", True).cast("int") - 1
     return (
         pages.withColumn("anchors", anchors("html"))
-        .withColumn("targets", F.transform(on_web, url_key))
-        .withColumn("next_key", F.get(F.transform(F.transform(next_hrefs, resolved), url_key), 0))
-        .drop("anchors")
+        .withColumn("keys", F.transform(resolved, url_key))
+        .withColumn("targets", F.filter("keys", lambda key: key.rlike(_WEB_URL)))
+        .withColumn("next_key", F.get("keys", next_position))
+        .drop("anchors", "keys")
     )
 
 
@@ -46,16 +45,15 @@ def page_links(graph: DataFrame) -> DataFrame:
         .groupBy("source_key", "target_key")
         .agg(F.count("*").alias("links"))
     )
-    stored = graph.select(F.col("url_key").alias("target_key"), F.lit(True).alias("target_stored"))
-    return join_lookup(counted, stored, ["target_key"], "left").fillna(False, ["target_stored"])
+    looked_up = _with_target(counted, graph, "target_key", "left")
+    return looked_up.withColumn("target_stored", F.col("target").isNotNull()).drop("target")
 
 
-def stored_links(graph: DataFrame, name: str) -> DataFrame:
-    """The distinct links from a ``source`` to another stored ``target``, both by column ``name``."""
+def stored_links(graph: DataFrame) -> DataFrame:
+    """The distinct links from a ``source`` page to another stored page, the ``target``."""
     others = F.array_remove(F.array_distinct("targets"), F.col("url_key"))
-    links = graph.select(F.col(name).alias("source"), F.explode(others).alias("key"))
-    stored = graph.select(F.col("url_key").alias("key"), F.col(name).alias("target"))
-    return join_lookup(links, stored, ["key"]).drop("key")
+    links = graph.select(F.col("fetch_id").alias("source"), F.explode(others).alias("key"))
+    return _with_target(links, graph, "key").drop("key")
 
 
 def page_jumps(graph: DataFrame) -> list[DataFrame]:
@@ -64,33 +62,38 @@ def page_jumps(graph: DataFrame) -> list[DataFrame]:
     Each table joins the one before to itself, so a chain of a thousand pages takes ten of them. A
     jump remembers the least page it passes, and is dropped once it passes that one twice in a loop.
     """
-    nexts = graph.select(F.col("url_key").alias("source"), F.col("next_key").alias("target"))
-    stored = graph.select(F.col("url_key").alias("target"), F.col("fetch_id").alias("least"))
-    jumps, levels = join_lookup(nexts.dropna(), stored, ["target"]), []
+    nexts = graph.select(F.col("fetch_id").alias("source"), "next_key").dropna()
+    jumps = _with_target(nexts, graph, "next_key").withColumn("least", F.col("target"))
+    levels = []
     while True:
+        jumps = jumps.select("source", "target", "least")
         jumps, measured = materialize_measured(jumps, "jumps", rows=F.count("*"))
         if not measured["rows"]:
             return levels
         levels.append(jumps.select("source", "target", F.lit(2 ** len(levels)).alias("length")))
-        second = jumps.select("source", "target", "least").toDF("target", "end", "least_after")
+        first_half = jumps.withColumnsRenamed({"target": "middle", "least": "least_before"})
+        second_half = jumps.withColumnsRenamed({"source": "middle", "least": "least_after"})
         jumps = (
-            join_lookup(jumps, second, ["target"])
-            .where(F.col("least") != F.col("least_after"))
-            .select("source", "end", F.least("least", "least_after"))
-            .toDF("source", "target", "least")
+            join_lookup(first_half, second_half, ["middle"])
+            .where(F.col("least_before") != F.col("least_after"))
+            .withColumn("least", F.least("least_before", "least_after"))
         )
 
 
 def next_page_walks(graph: DataFrame, starts: DataFrame) -> DataFrame:
-    """Follow the next links from each start: rows of ``start``, ``url_key`` and ``step``, from 0."""
-    here = F.struct("source", "step")
-    there = F.struct(F.col("target").alias("source"), (F.col("step") + F.col("length")).alias("step"))
-    walks = requested_pages(graph, starts).select("url_key", "url_key", F.lit(0))
-    walks = walks.toDF("start", "source", "step")
+    """Follow the next links from each ``start``: the ``fetch_id`` met at every ``step``, from 0."""
+    walks = requested_pages(graph, starts).select(
+        F.col("url_key").alias("start"), F.col("fetch_id").alias("source"), F.lit(0).alias("step")
+    )
+    further = (F.col("step") + F.col("length")).alias("step")
+    stay_or_jump = F.array(
+        F.struct("source", "step"), F.struct(F.col("target").alias("source"), further)
+    )
     for jumps in page_jumps(graph):
-        both = join_lookup(walks, jumps, ["source"], "left").select("start", F.inline(F.array(here, there)))
-        walks = both.dropna()
-    return walks.groupBy("start", F.col("source").alias("url_key")).agg(F.min("step").alias("step"))
+        offered = join_lookup(walks, jumps, ["source"], "left")
+        walks = offered.select("start", F.inline(stay_or_jump)).dropna()
+    visits = walks.withColumnRenamed("source", "fetch_id").groupBy("start", "fetch_id")
+    return visits.agg(F.min("step").alias("step"))
 
 
 def follow_pagination(
@@ -99,15 +102,8 @@ def follow_pagination(
     """For each stored leaf page, the pages and products along its next links and how they end."""
     read = read_cards(read_links(pages), layout).withColumn("urls", card_urls())
     graph = materialize(read.select("url_key", "fetch_id", "next_key", "urls"), "result-pages")
-    walks = next_page_walks(graph, leaf_page_keys(leaves))
-    stored = graph.select(F.col("url_key").alias("next_key"), F.lit(True).alias("next_stored"))
-    ending = (
-        F.when(F.col("next_key").isNull(), "last_page")
-        .when(F.col("next_stored"), "loop")
-        .otherwise("missing_page")
-    )
     totals = (
-        join_lookup(walks, graph, ["url_key"])
+        join_lookup(next_page_walks(graph, leaf_page_keys(leaves)), graph, ["fetch_id"])
         .withColumn("url", F.explode_outer("urls"))
         .groupBy(F.col("start").alias("url_key"))
         .agg(
@@ -117,11 +113,13 @@ def follow_pagination(
             F.max_by("next_key", "step").alias("next_key"),
         )
     )
-    return (
-        join_lookup(totals, stored, ["next_key"], "left")
-        .withColumn("ending", ending)
-        .drop("next_key", "next_stored")
+    ending = (
+        F.when(F.col("next_key").isNull(), "last_page")
+        .when(F.col("target").isNull(), "missing_page")
+        .otherwise("loop")
     )
+    ended = _with_target(totals, graph, "next_key", "left").withColumn("ending", ending)
+    return ended.drop("next_key", "target")
 
 
 def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
@@ -132,27 +130,29 @@ def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
     """
     on_web = F.when(F.col("next_key").rlike(_WEB_URL), F.col("next_key"))
     shortcuts = page_jumps(graph.withColumn("next_key", on_web))[1:]
-    single_links = stored_links(graph, "url_key").withColumn("length", F.lit(1))
+    single_links = stored_links(graph).withColumn("length", F.lit(1))
     links = materialize(reduce(DataFrame.unionByName, shortcuts, single_links), "links")
-    reached = (
-        requested_pages(graph, target_requests(targets))
-        .select("url_key", F.lit(0), "url_key", F.lit(True))
-        .toDF("url_key", "depth", "start_key", "new")
+    frontier = reached = requested_pages(graph, target_requests(targets)).select(
+        F.col("fetch_id").alias("source"),
+        F.lit(0).alias("depth"),
+        F.col("url_key").alias("start_key"),
     )
+    best = F.min(F.struct("depth", "start_key", "improved")).alias("best")
+    improved_bytes = F.sum(F.when(F.col("improved"), F.octet_length("start_key") + 16))
     while True:
-        frontier = reached.where("new").withColumnRenamed("url_key", "source")
-        offers = join_lookup(links, frontier, ["source"]).select(
-            F.col("target").alias("url_key"),
-            (F.col("depth") + F.col("length")).alias("depth"),
-            "start_key",
-            "new",
-        )
-        routes = reached.withColumn("new", F.lit(False)).unionByName(offers)
-        best = F.min(F.struct("depth", "start_key", "new")).alias("best")
-        reached, measured = materialize_measured(
-            routes.groupBy("url_key").agg(best).select("url_key", "best.*"),
-            "reached",
-            improved=F.count_if("new"),
+        onward = join_lookup(links, frontier, ["source"]).select(
+            "target", F.col("depth") + F.col("length"), "start_key", F.lit(True)
         )
-        if not measured["improved"]:
-            return graph.select("url_key").join(reached.drop("new"), "url_key", "left")
+        routes = reached.withColumn("improved", F.lit(False)).union(onward)
+        reached = routes.groupBy("source").agg(best).select("source", "best.*")
+        reached, measured = materialize_measured(reached, "reached", size=improved_bytes)
+        if not measured["size"]:
+            depths = reached.select(F.col("source").alias("fetch_id"), "depth", "start_key")
+            return graph.join(depths, "fetch_id", "left").select("url_key", "depth", "start_key")
+        frontier = broadcast_if_small(reached.where("improved"), measured["size"])
+
+
+def _with_target(rows: DataFrame, graph: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Add ``target``, the stored page whose key stands in the column ``key``."""
+    stored = graph.select(F.col("url_key").alias(key), F.col("fetch_id").alias("target"))
+    return join_lookup(rows, stored, [key], how)

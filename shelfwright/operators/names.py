@@ -1,5 +1,6 @@
 """The words of product names: which are frequent, and which names have nearly the same ones."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,18 +47,17 @@ def similar_product_names(products: DataFrame, min_similarity: float = 0.8) -> D
         "word-sets",
     )
     equal = sets.where(F.col("names") > 1).select(
-        F.col("set_id").alias("small"), F.col("set_id").alias("large"), F.lit(1.0).alias("similarity")
+        F.col("set_id").alias("small"),
+        F.col("set_id").alias("large"),
+        F.lit(1.0).alias("similarity"),
     )
     # Below this size, a set can only be similar to the sets that it exceeds by exactly one word.
-    long_from = -(-(1 + threshold) // (1 - threshold))
+    long_from = math.ceil((1 + threshold) / (1 - threshold))
     set_pairs = equal.unionByName(_one_word_apart(sets, threshold, long_from)).unionByName(
         _sharing_a_rare_word(sets, threshold, long_from)
     )
-
-    def spellings(side: str) -> DataFrame:
-        return names.select(F.col("set_id").alias(side), F.col("product").alias(f"{side}_name"))
-
-    one_named = materialize(join_lookup(set_pairs, spellings("small"), ["small"]), "similar")
+    smaller = names.select(F.col("set_id").alias("small"), F.col("product").alias("small_name"))
+    one_named = materialize(join_lookup(set_pairs, smaller, ["small"]), "similar")
     larger = names.select(F.col("set_id").alias("large"), "sub_category", "product")
     return (
         tiled_join(one_named, larger, ["large"])
@@ -105,7 +105,9 @@ def _sharing_a_rare_word(sets: DataFrame, threshold: Fraction, long_from: int) -
     word = ["sub_category", "word"]
     uses = sets.select("set_id", "size", "sub_category", F.explode("words").alias("word"))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("uses"), "word")
-    ranked = with_group_size(uses, word, "uses").withColumn("rest", F.row_number().over(common_first))
+    ranked = with_group_size(uses, word, "uses").withColumn(
+        "rest", F.row_number().over(common_first)
+    )
     prefixes = materialize(ranked.where(_reaches(F.col("rest"), size, threshold)), "prefixes")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -132,4 +134,6 @@ def _sharing_a_rare_word(sets: DataFrame, threshold: Fraction, long_from: int) -
         pairs = join_lookup(pairs, own_words, [name])
     shared = F.array_size(F.array_intersect("small_words", "large_words"))
     similarity = shared / (F.col("small_size") + F.col("large_size") - shared)
-    return pairs.where(similar_with(shared)).select("small", "large", similarity.alias("similarity"))
+    return pairs.where(similar_with(shared)).select(
+        "small", "large", similarity.alias("similarity")
+    )

@@ -29,8 +29,11 @@ def price_spellings(listings: DataFrame) -> DataFrame:
 
 def price_text_audit(listings: DataFrame) -> DataFrame:
     """The price texts that give a number, but probably the wrong one, each with a finding."""
-    findings = drop_unpriced(_price_texts(listings)).withColumn("finding", price_finding("price_text"))
-    return findings.where(F.col("finding").isNotNull())
+    return (
+        drop_unpriced(_price_texts(listings))
+        .withColumn("finding", price_finding("price_text"))
+        .where(F.col("finding").isNotNull())
+    )
 
 
 def unit_prices(listings: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def price_band() -> Column:
 
 
 def middle_prices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's exact ``lower_median`` and ``upper_median`` price, without gathering the group."""
+    """Each group's exact ``lower_median`` and ``upper_median`` price, however large it is."""
     counts = rows.groupBy(*keys, "price").agg(F.count("*").alias("rows"))
     twice_running = F.col("running") * 2
     return (
@@ -114,7 +117,7 @@ def price_outliers(products: DataFrame, factor: float = 10) -> DataFrame:
 
 
 def cheapest_per_leaf(listings: DataFrame, count: int = 5) -> DataFrame:
-    """The ``count`` cheapest offers of each leaf category, every URL at its lowest price above 0."""
+    """The ``count`` cheapest offers of each leaf, every URL at its lowest price above 0."""
     name = F.col("product")
     best = F.min(F.struct("price", name.isNull().alias("unnamed"), name)).alias("best")
     priced, offer = clean_offers(listings).where(F.col("price") > 0), [*LINEAGE, "url"]
@@ -128,6 +131,7 @@ def approx_price_quantiles(
 ) -> DataFrame:
     """Price percentiles by sub-category, off by at most one part in ``accuracy`` of its rows."""
     shares = [percentile / 100 for percentile in percentiles]
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "prices")
     return (
         clean_listings(listings)
         .groupBy("sub_category")
@@ -135,8 +139,8 @@ def approx_price_quantiles(
             F.count("*").alias("listings"),
             F.percentile_approx("price", shares, accuracy).alias("prices"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "prices")))
-        .select("sub_category", F.col("key").alias("pct"), "listings", F.col("value").alias("price"))
+        .select("*", F.explode(by_percentile).alias("pct", "price"))
+        .select("sub_category", "pct", "listings", "price")
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 16 << 20
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,11 +22,16 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(side: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have a join broadcast ``side`` if its measured size allows, and shuffle it otherwise."""
+    return side.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
+
+
 def group_by_texts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by text keys that mostly start alike, as URLs and category names do.
 
-    Spark sorts the rows for aggregates over texts and sets, and its sort is fast only where the first
-    eight bytes of the first key differ. Leading with a hash of the keys sees to that.
+    Spark sorts the rows for aggregates over texts and sets, and its sort is fast only where the
+    first eight bytes of the first key differ. Leading with a hash of the keys sees to that.
     """
     return rows.groupBy(F.hash(*keys).alias("key_hash"), *keys).agg(*aggregates).drop("key_hash")
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import time_slot
 from shelfwright.operators.fetches import FETCH_ORDER
 
-SLICE_SECONDS = 60
+SLICE_SECONDS = 10
 
 
 def in_slices(fetches: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Add the ``slice`` of time that holds each fetch.
 
-    It is typed as never null. Otherwise a join on it would add a null test to only one of two uses of
-    the same rows, and Spark would compute them twice.
+    It is typed as never null. Otherwise a join on it would add a null test to only one of two uses
+    of the same rows, and Spark would compute them twice.
     """
     return fetches.withColumn("slice", F.zeroifnull(time_slot("fetched_at", slice_seconds)))
 

@@ -12,7 +12,7 @@ from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import crawl
 from shelfwright.operators.cleaning import clean_products, register_view
 from shelfwright.operators.fetches import stored_pages
-from shelfwright.plans.stages import StageReport, review, staged_listings
+from shelfwright.plans.stages import StageReport, carry_out, staged_listings
 from shelfwright.schemas import LEAF_CATEGORIES, PRODUCTS, STORED_PAGES, SUB_CATEGORIES
 from shelfwright.session import materialize_measured
 from shelfwright.sources.records import read_listing_lines
@@ -61,7 +61,7 @@ def build_catalog(
         return table.read()
 
     def reported(stage: int, visits: DataFrame) -> DataFrame:
-        report = review(stage, visits)
+        report = carry_out(stage, visits)
         problems = report.problems()
         VersionedTable(spark, f"{output}/problems/stage_{stage}", problems.schema).replace(problems)
         reports.append(report)
@@ -72,7 +72,9 @@ def build_catalog(
     )
     sub_categories = step(
         VersionedTable(spark, f"{output}/sub_categories", SUB_CATEGORIES, file_format="json"),
-        lambda: crawl.found_sub_categories(reported(1, crawl.visit_targets(targets, pages, layout))),
+        lambda: crawl.found_sub_categories(
+            reported(1, crawl.visit_targets(targets, pages, layout))
+        ),
     )
     leaves = step(
         VersionedTable(spark, f"{output}/leaf_categories", LEAF_CATEGORIES, file_format="json"),

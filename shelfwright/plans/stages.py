@@ -35,12 +35,16 @@ class StageReport:
         return self.visits.where(F.col("outcome") != "productive").drop("items")
 
 
-def review(stage: int, visits: DataFrame) -> StageReport:
-    """Carry out a stage's visits once, and count and log their outcomes."""
+def carry_out(stage: int, visits: DataFrame) -> StageReport:
+    """Compute a stage's visits once, and count and log their outcomes."""
     by_outcome = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in crawl.OUTCOMES}
-    visits, counts = materialize_measured(visits, "visits", found=crawl.records_found(), **by_outcome)
+    visits, counts = materialize_measured(
+        visits, "visits", found=crawl.records_found(), **by_outcome
+    )
     outcomes = {outcome: counts[outcome] for outcome in crawl.OUTCOMES if counts[outcome]}
-    log.info("stage %d found %d records; its input rows ended as %s", stage, counts["found"], outcomes)
+    log.info(
+        "stage %d found %d records; its input rows ended as %s", stage, counts["found"], outcomes
+    )
     return StageReport(stage, visits, outcomes, counts["found"])
 
 
@@ -49,17 +53,21 @@ def crawl_sub_categories(
 ) -> StageReport:
     """Stage 1: append the sub-categories of the targets' directory pages to ``output``."""
     targets = read_target_lines(pages.sparkSession, target_file)
-    report = review(1, crawl.visit_targets(targets, pages, layout))
+    report = carry_out(1, crawl.visit_targets(targets, pages, layout))
     write_records(crawl.found_sub_categories(report.visits), output)
     return report
 
 
 def crawl_leaf_categories(
-    pages: DataFrame, input_path: str, output: str, base_url: str, layout: SiteLayout = DEFAULT_LAYOUT
+    pages: DataFrame,
+    input_path: str,
+    output: str,
+    base_url: str,
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> StageReport:
     """Stage 2: append the leaf categories of the sub-categories in ``input_path`` to ``output``."""
     sub_categories = read_records(pages.sparkSession, input_path, SUB_CATEGORIES)
-    report = review(2, crawl.visit_sub_categories(sub_categories, pages, layout))
+    report = carry_out(2, crawl.visit_sub_categories(sub_categories, pages, layout))
     write_records(crawl.found_leaves(report.visits, base_url), output)
     return report
 
@@ -88,7 +96,8 @@ def crawl_listings(
 
     A batch is named by the slug of its sub-category; ``batch`` limits the run to that one. Batches
     that are staged already are left alone. The others are committed in ``waves`` groups, so a stop
-    costs at most one group's work, and each group takes one more pass over ``pages``.
+    costs at most one group's work, and each group takes one more pass over ``pages``. A batch that
+    gave no listings is tried again by the next run, when its pages may have been fetched.
     """
     staged = staged_listings(pages.sparkSession, output)
     leaves = read_records(pages.sparkSession, input_path, LEAF_CATEGORIES)
@@ -97,7 +106,7 @@ def crawl_listings(
     pending = unstaged_leaves(leaves, staged)
     wave_no, reports = F.pmod(F.hash(key_slug("sub_category")), F.lit(waves)), []
     for wave in range(waves):
-        report = review(3, crawl.visit_leaves(pending.where(wave_no == wave), pages, layout))
+        report = carry_out(3, crawl.visit_leaves(pending.where(wave_no == wave), pages, layout))
         if report.records:
             staged.append(crawl.found_listings(report.visits))
         reports.append(report)

@@ -57,7 +57,8 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: from the targets and the fetch log through all stages to the products."""
     targets = read_table(spark, data_dir, "target_urls")
     log = read_table(spark, data_dir, "fetch_log")
-    return catalog_jobs.build_catalog(targets, log, BASE_URL, scratch_path(spark, "catalog")).products
+    built = catalog_jobs.build_catalog(targets, log, BASE_URL, scratch_path(spark, "catalog"))
+    return built.products
 
 
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ past AS (SELECT * FROM {sql.FETCHES} WHERE fetched_at <= TIMESTAMPTZ '{CACHE_MOM
 SELECT *, CASE WHEN url_key NOT IN (SELECT url_key FROM past) THEN 'never_fetched'
                WHEN url_key IN (SELECT url_key FROM past WHERE label = 'ok') THEN 'expired'
                ELSE 'failed' END AS reason
-FROM (SELECT stage, {sql.url_key("url")} AS url_key, count(*) AS requests FROM requests GROUP BY ALL)
+FROM (SELECT stage, {sql.url_key("url")} AS url_key, count(*) AS requests
+      FROM requests GROUP BY ALL)
 WHERE url_key NOT IN (
     SELECT url_key FROM past
     WHERE label = 'ok' AND fetched_at >= TIMESTAMPTZ '{CACHE_MOMENT}' - INTERVAL 1 HOUR)"""

@@ -39,7 +39,9 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory extractor aimed at the ``nav`` element of another site's pages."""
     layout = replace(DEFAULT_LAYOUT, directory=Selector("nav"))
-    return extraction.extract_sub_categories(read_for_parsing(spark, data_dir, "pages"), layout, "page_id")
+    return extraction.extract_sub_categories(
+        read_for_parsing(spark, data_dir, "pages"), layout, "page_id"
+    )
 
 
 def _copies(spark: SparkSession, data_dir: str) -> DataFrame:

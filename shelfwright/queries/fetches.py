@@ -90,7 +90,8 @@ WITH blocked AS (
     FROM {sql.FETCHES} WHERE label = 'blocked')
 SELECT host, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS blocked,
     count(DISTINCT url_key) AS pages
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY host ORDER BY fetched_at) AS episode
+FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY host ORDER BY fetched_at)
+          AS episode
       FROM blocked)
 GROUP BY host, episode"""
 

@@ -8,7 +8,7 @@ from shelfwright.sources.tables import read_table
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw listings and merge them into products, also offered as the view ``products``."""
+    """Clean the raw listings and merge them into products, and into the view ``products``."""
     return cleaning.register_view(_products(spark, data_dir))
 
 

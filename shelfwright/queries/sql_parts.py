@@ -85,7 +85,8 @@ STAGED_LINES = rf"""(
     SELECT file_path, line,
         CASE WHEN NOT json_valid(body) THEN []
              WHEN json_type(body) = 'OBJECT' THEN [body::JSON]
-             WHEN list_distinct(json_type(body, '$[*]')) = ['OBJECT'] THEN json_extract(body, '$[*]')
+             WHEN list_distinct(json_type(body, '$[*]')) = ['OBJECT']
+                THEN json_extract(body, '$[*]')
              ELSE [] END AS records
     FROM (
         SELECT *, regexp_replace({strip("line")}, ',$', '') AS body

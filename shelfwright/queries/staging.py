@@ -30,6 +30,20 @@ FROM (
     FROM leaf_files)"""
 
 
+def refused_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaf files that strict reading refuses, whose batches must be written again."""
+    folder = as_folder(read_table(spark, data_dir, "leaf_files"))
+    refused = records.read_array_files(spark, folder, LEAF_CATEGORIES).refused
+    return refused.withColumn("file_path", unescape_path("file_path"))
+
+
+REFUSED_RECORD_FILES_SQL = """
+SELECT file_path FROM leaf_files
+WHERE CASE WHEN NOT json_valid(file_text) THEN true
+           WHEN json_type(file_text) <> 'ARRAY' THEN true
+           ELSE NOT list_has_all(['OBJECT'], json_type(file_text, '$[*]')) END"""
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged listing files as one table, with every complete record of the damaged ones."""
     listings = records.read_listings(spark, as_folder(read_table(spark, data_dir, "listing_files")))
@@ -110,7 +124,8 @@ def release_completed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELEASE_COMPLETED_BATCHES_SQL = f"""
 SELECT batch_id, landed_at, {sql.LISTING}
-FROM raw_listings JOIN (SELECT batch_id, task_state, landed_at FROM staging_batches) USING (batch_id)
+FROM raw_listings
+JOIN (SELECT batch_id, task_state, landed_at FROM staging_batches) USING (batch_id)
 WHERE task_state = 'success' AND landed_at IS NOT NULL"""
 
 

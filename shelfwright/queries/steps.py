@@ -92,7 +92,7 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link on another site's pages, as written and as an absolute URL."""
-    site = read_table(spark, data_dir, "pages")
+    site = read_table(spark, data_dir, "pages").dropna(subset="url")
     links = site.select("page_id", "url", F.explode(pages.anchors("html")["href"]).alias("href"))
     target = urls.resolve_url(F.col("url"), F.col("href"))
     return links.select("page_id", "href", target.alias("target_url"))
@@ -136,7 +136,9 @@ SELECT DISTINCT {sql.amount("price")} AS amount, {sql.price("price")} AS price F
 
 def merge_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table rebuilt from the table that links products to leaves."""
-    return cleaning.merge_tags(cleaning.distinct_listings(read_table(spark, data_dir, "raw_listings")))
+    return cleaning.merge_tags(
+        cleaning.distinct_listings(read_table(spark, data_dir, "raw_listings"))
+    )
 
 
 MERGE_TAGS_SQL = f"SELECT * FROM {sql.PRODUCTS}"

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +19,8 @@ DEFAULTS = {
 # One machine gains nothing from a task for each folder of a partitioned table that it lists.
 LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "8"}
 
+_scratch_roots: dict[tuple[str, str | None], str] = {}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -57,7 +58,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     Whatever is written there lasts until the application ends. Only a local session may leave the
     setting out; it then gets a temporary folder.
     """
-    return f"{_scratch_root(spark, _shared_folder(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = _make_scratch_root(spark, shared)
+    return f"{_scratch_roots[owner]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
@@ -81,8 +86,7 @@ def _shared_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
-@cache
-def _scratch_root(spark: SparkSession, shared: str | None) -> str:
+def _make_scratch_root(spark: SparkSession, shared: str | None) -> str:
     if shared is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")

@@ -24,27 +24,27 @@ _UNSAFE = re.compile(r"[%:\x00]|(?<![^/])(\.(?=\.?(/|\Z))|(?![^/]))")
 
 
 class StagedFiles:
-    """One file, or all files below a folder. Raises ``FileNotFoundError`` if the path is missing."""
+    """One file, or all files below a folder, with their ``sizes``. The path must exist."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, folders.require(spark, path)
         system, location = _open(self._path)
         top = system.get_file_info(location)
         if top.is_file:
-            self._folder, self._sizes = self._path.rpartition("/")[0], {top.base_name: top.size}
+            self._folder, self.sizes = self._path.rpartition("/")[0], {top.base_name: top.size}
             return
         listing = system.get_file_info(fs.FileSelector(location, recursive=True))
         sizes = {info.path[len(location) + 1 :]: info.size for info in listing if info.is_file}
         self._folder = self._path
-        self._sizes = {name: size for name, size in sizes.items() if not _BOOKKEEPING.search(name)}
+        self.sizes = {name: size for name, size in sizes.items() if not _BOOKKEEPING.search(name)}
 
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file, relative to the folder. Empty files are included."""
-        return self._as_frame(list(self._sizes))
+        return self._as_frame(list(self.sizes))
 
     def first_bytes(self) -> bytes:
         """The start of the first file that is not empty."""
-        name = min((name for name, size in self._sizes.items() if size), default=None)
+        name = min((name for name, size in self.sizes.items() if size), default=None)
         if name is None:
             return b""
         system, location = _open(f"{self._folder}/{name}")
@@ -58,7 +58,7 @@ class StagedFiles:
         """
         reader = reader.option("recursiveFileLookup", "true")
         rows = _with_file_path(reader.load(self._path), self._folder)
-        hidden = [name for name, size in self._sizes.items() if size and _HIDDEN.search(name)]
+        hidden = [name for name, size in self.sizes.items() if size and _HIDDEN.search(name)]
         if not hidden:
             return rows
         folder, copies = self._folder, scratch_path(self._spark, "hidden-files")

@@ -16,7 +16,7 @@ def key_slug(key: str) -> Column:
 
 
 def slug_folder(slug: Column) -> Column:
-    """The folder name for a slug: itself, unless it is null, empty or too long for a file system."""
+    """The folder name for a slug: the slug itself, unless it is null, empty or too long."""
     shortened = F.concat_ws("-", F.substring(slug, 1, 64), F.sha2(slug, 256))
     return (
         F.when(F.length(slug) > _LONGEST_FOLDER_NAME, shortened)

@@ -39,7 +39,7 @@ def read_seeds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> None:
-    """Append records to a folder as UTF-8 JSON Lines, which stay readable however often it is done."""
+    """Append records to a folder as UTF-8 JSON Lines, which appending cannot spoil."""
     records.write.options(**JSON_OPTIONS).json(path, mode="append")
 
 
@@ -52,7 +52,11 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     if not files.first_bytes().lstrip().startswith(b"["):
         reader = spark.read.format("json").schema(schema).options(**JSON_OPTIONS)
         return files.load(reader).select(*schema.names)
-    complaint = F.raise_error(F.concat("file_path", F.lit(" is not one JSON array of objects")))
+    problem = " is not one JSON array of objects"
+    for name, size in files.sizes.items():
+        if not size:
+            raise ValueError(name + problem)
+    complaint = F.raise_error(F.concat("file_path", F.lit(problem)))
     records = _array_files(spark, files, schema).select(F.inline(F.coalesce("records", complaint)))
     return enforce(records, schema)
 
@@ -76,7 +80,7 @@ def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def listing_records(lines: DataFrame) -> DataFrame:
-    """The records of ``read_listing_lines``, each with its file and the batch that the file names."""
+    """The records of ``read_listing_lines``, each with its file and that file's batch."""
     batch = F.regexp_replace(_file_name(), r"\.json\z", "").alias("batch")
     return lines.select("file_path", batch, F.inline("records"))
 

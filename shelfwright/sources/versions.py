@@ -102,7 +102,9 @@ class VersionedTable:
         return [name for name in names if name.startswith("version=")]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        numbers = [int(name.removeprefix("version=").split("-")[0]) for name in self._all_versions()]
+        numbers = [
+            int(name.removeprefix("version=").split("-")[0]) for name in self._all_versions()
+        ]
         version = f"version={max(numbers, default=0) + 1:09d}-{kind}"
         rows, folder_columns = rows.select(*self.schema.names), []
         if self.partitioning:
@@ -117,7 +119,9 @@ class VersionedTable:
         )
         return version
 
-    def _load(self, paths: list[str], partitions: Iterable[Column | str] | None = None) -> DataFrame:
+    def _load(
+        self, paths: list[str], partitions: Iterable[Column | str] | None = None
+    ) -> DataFrame:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)

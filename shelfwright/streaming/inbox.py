@@ -47,7 +47,7 @@ class Inbox:
         )
 
     def _stream(self, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.format(self.file_format).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.format(self.file_format).option("recursiveFileLookup", True)
         if self.max_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes)
         if self.file_format != "json":
@@ -70,8 +70,8 @@ def replay(
 ) -> DataFrame:
     """Rehearse a streaming job on stored rows, in scratch space, and return its final table.
 
-    All rows land, out of order and in several deliveries; rows that agree in the column ``together``
-    land in the same one. The job stops before the last delivery and is then started again.
+    All rows land, out of order and in several deliveries; rows that agree in the column
+    ``together`` land in the same one. The job stops before the last delivery and starts again.
     """
     spark = rows.sparkSession
     waiting, output = scratch_path(spark, "deliveries"), scratch_path(spark, "replayed")

@@ -26,7 +26,7 @@ _CURRENT_PRICES = record_type(
 
 
 def product_table(spark: SparkSession, output: str) -> UpsertTable:
-    """The table that ``ingest_listings`` maintains: the products, with their ``leaves`` as arrays."""
+    """The table that ``ingest_listings`` maintains: products with their array of ``leaves``."""
 
     def unite_tags(products: DataFrame) -> DataFrame:
         return _tagged(products.withColumn("sub_sub_category", F.explode_outer("leaves")))

@@ -27,7 +27,9 @@ _RECOVERIES = (
     "fetch_id bigint, url_key string, blocked_at timestamp, recovery_fetch_id bigint, "
     "recovered_at timestamp"
 )
-_QUEUE = "url_key string, failures bigint, retries_left int, last_label string, not_before timestamp"
+_QUEUE = (
+    "url_key string, failures bigint, retries_left int, last_label string, not_before timestamp"
+)
 
 
 def block_rate_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -35,7 +37,11 @@ def block_rate_table(spark: SparkSession, output: str) -> UpsertTable:
 
     def fullest(rows: DataFrame) -> DataFrame:
         counts = F.max(F.struct("fetches", *bans.COUNTED_LABELS, "block_rate")).alias("counts")
-        return rows.groupBy("host", "window_start").agg(counts).select("host", "window_start", "counts.*")
+        return (
+            rows.groupBy("host", "window_start")
+            .agg(counts)
+            .select("host", "window_start", "counts.*")
+        )
 
     return UpsertTable(_table(spark, f"{output}/rates", _RATES), fullest)
 
@@ -59,7 +65,9 @@ def recovery_table(spark: SparkSession, output: str) -> UpsertTable:
     """The table that ``keep_ban_recoveries`` maintains."""
 
     def earliest(rows: DataFrame) -> DataFrame:
-        found = F.when(F.col("recovered_at").isNotNull(), F.struct("recovered_at", "recovery_fetch_id"))
+        found = F.when(
+            F.col("recovered_at").isNotNull(), F.struct("recovered_at", "recovery_fetch_id")
+        )
         blocked = ["fetch_id", "url_key", "blocked_at"]
         return (
             rows.groupBy(*blocked)
@@ -110,10 +118,14 @@ def _table(
 
 def _hourly_ledger(spark: SparkSession, output: str) -> UpsertTable:
     by_hour = Partitioning("hour", time_slot("fetched_at", 3600))
-    return UpsertTable(_table(spark, f"{output}/ledger", _LEDGER, by_hour), lambda rows: rows.distinct())
+    return UpsertTable(
+        _table(spark, f"{output}/ledger", _LEDGER, by_hour), lambda rows: rows.distinct()
+    )
 
 
-def _record(ledger: UpsertTable, delivery: DataFrame, hours_around: int) -> tuple[DataFrame, DataFrame]:
+def _record(
+    ledger: UpsertTable, delivery: DataFrame, hours_around: int
+) -> tuple[DataFrame, DataFrame]:
     """Add a delivery to the ledger. Returns its rows, and all rows in or around their hours."""
     version = ledger.upsert(labelled_fetches(delivery))
     hours = {

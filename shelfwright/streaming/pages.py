@@ -14,13 +14,19 @@ from shelfwright.streaming.inbox import Inbox
 from shelfwright.streaming.upserts import UpsertTable
 
 _SEEN_LISTINGS = record_type(
-    *LISTING_COLUMNS, "first_seen", "last_seen", first_seen=TimestampType(), last_seen=TimestampType()
+    *LISTING_COLUMNS,
+    "first_seen",
+    "last_seen",
+    first_seen=TimestampType(),
+    last_seen=TimestampType(),
 )
 
 
 def page_table(spark: SparkSession, output: str) -> UpsertTable:
     """The table that ``keep_page_store`` maintains."""
-    return UpsertTable(VersionedTable(spark, f"{output}/pages", STORED_PAGES), fetches.newest_copies)
+    return UpsertTable(
+        VersionedTable(spark, f"{output}/pages", STORED_PAGES), fetches.newest_copies
+    )
 
 
 def keep_page_store(inbox: Inbox, output: str) -> DataFrame:
@@ -39,7 +45,7 @@ def listing_table(spark: SparkSession, output: str) -> UpsertTable:
 def keep_extracted_listings(
     inbox: Inbox, output: str, leaves: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Keep each distinct listing of the fetched leaf pages, with when it was first and last seen."""
+    """Keep each distinct listing of the fetched leaf pages, and its first and last sighting."""
     listings = listing_table(inbox.spark, output)
     parents = crawl.drop_incomplete(crawl.leaf_requests(leaves)).select("url_key", *LINEAGE)
     parents = materialize(parents.distinct(), "parents")
@@ -51,8 +57,11 @@ def keep_extracted_listings(
             {"first_seen": seen, "last_seen": seen}
         )
         # A busy page has many copies and many parents, so its copies are merged before the join.
-        cards = materialize(_time_span(sightings, "url_key", "product", "price", "url"), "cards")
-        listings.upsert(tiled_join(cards, parents, ["url_key"]))
+        cards = _time_span(sightings, "url_key", "product", "price", "url").persist()
+        try:
+            listings.upsert(tiled_join(cards, parents, ["url_key"]))
+        finally:
+            cards.unpersist()
 
     inbox.consume(FETCH_LOG, output, take_in)
     return listings.read()

@@ -22,7 +22,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession, function: Callable[
+        [Column], Column
+    ], values: Iterable, kind: str = "string"
 ) -> list:
     """The results of a column function for some values, in their order."""
     inputs = frame(spark, enumerate(values), f"position int, value {kind}")

@@ -60,11 +60,15 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         state = pick(["success", "success", "success", "failed", "running", "Success"])
         return batch_id, date(2025, 5, 5), "any", state, START, pick([START, START, None])
 
-    targets = [*DIRECTORIES, f"\t{DIRECTORIES[0]}#top\xa0", "", " \t", "# a note", "https://gone.example"]
+    targets = [
+        *DIRECTORIES, f"\t{DIRECTORIES[0]}#top\xa0", "", " \t", "# a note", "https://gone.example"
+    ]
     return {
         "target_urls": with_repeats([(line,) for line in targets]),
         "fetch_log": with_repeats(_fetch_log(random)),
-        "sub_category_feed": with_repeats([(*_lineage(random)[:2], address(GROUPS)) for _ in range(40)]),
+        "sub_category_feed": with_repeats(
+            [(*_lineage(random)[:2], address(GROUPS)) for _ in range(40)]
+        ),
         "leaf_category_feed": with_repeats([leaf() for _ in range(120)]),
         "raw_listings": with_repeats([raw_listing() for _ in range(900)]),
         "staging_batches": [batch(batch_id) for batch_id in range(2, 18)],
@@ -87,7 +91,9 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder. Tables without rows are written empty."""
     for name, schema in TABLES.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -99,19 +105,27 @@ def _listing(random: Random, week: int) -> tuple:
     pick = random.choice
     nearly_all = random.sample(WORDS[: pick([7, 12, 16])], pick([6, 6, 7]))
     long_name = random.sample(WORDS, pick([11, 13, 14]))
-    name = pick(["steel pipe", "STEEL PIPE", " ".join(nearly_all), "-".join(long_name), "★", "", None])
+    name = pick(
+        ["steel pipe", "STEEL PIPE", " ".join(nearly_all), "-".join(long_name), "★", "", None]
+    )
     offer = f"/item/{random.randrange(60 + 30 * week)}"
-    return *_lineage(random), name, pick(PRICES), pick([*[offer] * 5, *["/advert"] * 3, " /advert", "", None])
+    return *_lineage(random), name, pick(PRICES), pick(
+        [*[offer] * 5, *["/advert"] * 3, " /advert", "", None]
+    )
 
 
 def _respell(random: Random, url: str) -> str:
-    return random.choice([url, url, f"{url}#top", url.replace("view=all&area=x", "area=x&&view=all")])
+    return random.choice(
+        [url, url, f"{url}#top", url.replace("view=all&area=x", "area=x&&view=all")]
+    )
 
 
 def _fetch_log(random: Random) -> list[tuple]:
     pick = random.choice
     kinds = [(DIRECTORIES, _directory), (GROUPS, _group), (LISTING_PAGES, _listing_page)]
-    kinds += [(LISTING_PAGES, _listing_page), (LISTING_PAGES[:1], _listing_page), (["no url"], _group)]
+    kinds += [
+        (LISTING_PAGES, _listing_page), (LISTING_PAGES[:1], _listing_page), (["no url"], _group)
+    ]
     rows = []
     for fetch_id in random.sample(range(5000), 900):
         urls, render = pick(kinds)
@@ -133,11 +147,20 @@ def _directory(random: Random) -> str:
         group = pick(GROUPS).replace("&", "&amp;")
         href = pick([group, group, group.removeprefix("https:"), "../x/./y.html", "?p=2", "#a", ""])
         name = pick(["Door &amp; Window", " (New) <b>Taps</b>&nbsp;", "दवा", ""])
-        link = pick([*[f'<a href="{href}">{name}</a>'] * 4, f"<A HREF='{href}'>{name}</A>", "<a>All</a>", "-"])
+        link = pick(
+            [
+                *[f'<a href="{href}">{name}</a>'] * 4,
+                f"<A HREF='{href}'>{name}</A>",
+                "<a>All</a>",
+                "-",
+            ]
+        )
         return f"<li>{link}{pick(['</li>', ''])}"
 
     lists = f"<ul>{item()}{item()}<li>More<ul>{item()}</ul></li></ul><ol>{item()}</ol>"
-    heading = pick([*["<h1>\n Pipes <b>and</b><!-- x --> Taps </h1>", "<H1>Tools</H1>"] * 3, "<h1></h1>", ""])
+    heading = pick(
+        [*["<h1>\n Pipes <b>and</b><!-- x --> Taps </h1>", "<H1>Tools</H1>"] * 3, "<h1></h1>", ""]
+    )
     block = pick([*["mid", "wide mid"] * 3, "middle"])
     return f'<!-- <h1>Old</h1> -->{heading}<div class="{block}">{lists}</div><div class=mid>{lists}'
 
@@ -156,12 +179,16 @@ def _group(random: Random) -> str:
         return dict(random.sample(list(members.items()), pick([4, 4, 4, 3])))
 
     leaves = [leaf(), leaf(), "no object", leaf(), None]
-    state = json.dumps({"mcats": pick([*[leaves] * 9, [], None, {}]), "note": pick([*"abcdefghi", "};"])})
+    state = json.dumps(
+        {"mcats": pick([*[leaves] * 9, [], None, {}]), "note": pick([*"abcdefghi", "};"])}
+    )
     equals = pick([*[" = ", "\n = \n"] * 5, "="])
     before = pick([*[""] * 9, "<script>use(window.__INITIAL_STATE__)</script>"])
     decoy = '<!-- <script>window.__INITIAL_STATE__ = {"mcats": [{}]};</script> -->'
     link = f'<a href="{pick(LISTING_PAGES[:4])}">Leaf</a>'
-    return f"{link}{decoy}{before}<SCRIPT>window.__INITIAL_STATE__{equals}{state}; x = {{}};</SCRIPT>"
+    return (
+        f"{link}{decoy}{before}<SCRIPT>window.__INITIAL_STATE__{equals}{state}; x = {{}};</SCRIPT>"
+    )
 
 
 def _listing_page(random: Random) -> str:
@@ -173,22 +200,27 @@ def _listing_page(random: Random) -> str:
         link = pick([*[f"{item}{name}</a>"] * 4, f"<a>{name}</a>", name])
         classes = pick(["prc cp tcur", "prc cp tcur", " prc  cp tcur", "cp prc tcur"])
         price = f'<span class="{classes}">{pick(PRICES) or ""}<span> </span><i>/ Kg</i></span>'
-        return f'<li class="{pick(["mListPrc", "top mListPrc", "mListPrc", "mlistprc"])}">{link}{price}<p>Seller'
+        kind = pick(["mListPrc", "top mListPrc", "mListPrc", "mlistprc"])
+        return f'<li class="{kind}">{link}{price}<p>Seller'
 
     def container(inside: str = "") -> str:
         classes = pick([*["absltdiv bgw"] * 6, "bgw absltdiv"])
         return f'<div class="{classes}"><ul>{card()}{card()}{card()}</ul>{inside}</div>'
 
     following = f'<a rel="nofollow next" href="{random.randrange(32)}.html#list">Next</a>'
-    links = f'<a rel=next href=" "></a>{pick([following] * 4 + [""])}<a href="mailto:a@example.org">@</a>'
-    page = f"<script>'{container()}'</script><h1>Leaf</h1>{container(pick(['', container()]))}{links}"
+    links = f'<a rel=next href=" "></a>{pick([following] * 9 + [""])}<a href="tel:1">Call</a>'
+    page = (
+        f"<script>'{container()}'</script><h1>Leaf</h1>{container(pick(['', container()]))}{links}"
+    )
     return page[: pick([*[len(page)] * 9, random.randrange(len(page))])]
 
 
 def _files(random: Random, names: list[str], make_row) -> list[tuple]:
     def lines() -> list[str]:
         members = [dict(zip(names, make_row())) for _ in range(4)]
-        members[1] |= {names[-2]: random.choice([1200, 12345678.5, True]), "debug": {names[0]: "inner"}}
+        members[1] |= {
+            names[-2]: random.choice([1200, 12345678.5, True]), "debug": {names[0]: "inner"}
+        }
         del members[2][random.choice(names)]
         return [json.dumps(record, ensure_ascii=random.random() < 0.5) for record in members]
 
@@ -202,7 +234,9 @@ def _files(random: Random, names: list[str], make_row) -> list[tuple]:
         "_w2/plain.json": " " + array() + "\n",
         "w2/twice.json": array() + array(),
         "w2/cut.json": array()[:-25],
-        "w2/a b+c%20:दवा.json.json": "\n".join([*lines(), "WARNING: worker lost", "{} {}", "{},{}"]),
+        "w2/a b+c%20:दवा.json.json": "\n".join(
+            [*lines(), "WARNING: worker lost", "{} {}", "{},{}"]
+        ),
         "w2/_k=v.json": f"[{', '.join(lines())}]",
         "w2/mixed.json": f"[{lines()[0]}, 7]",
         "../outside": json.dumps(json.loads(array()), indent=2),

@@ -56,27 +56,35 @@ class PlainCrawl:
                 yield fetch_id, heading.tight(), heading.spaced(), heading.outer()
 
     def extract_sub_categories(self):
-        return [(n, *row) for _, n, url, html in self._copies for row in page.directory(html, url)[0]]
+        return [
+            (n, *row) for _, n, url, html in self._copies for row in page.directory(html, url)[0]
+        ]
 
     def extract_embedded_json(self):
         states = [(fetch_id, *page.state(html)) for _, fetch_id, _, html in self._copies]
         return [row for row in states if row[1] != "no_state_script"]
 
     def extract_leaf_categories(self):
-        return [(n, *row) for _, n, _, html in self._copies for row in page.leaves(html, BASE_URL)[0]]
+        return [
+            (n, *row) for _, n, _, html in self._copies for row in page.leaves(html, BASE_URL)[0]
+        ]
 
     def extract_listings(self):
         return [(n, *card) for _, n, _, html in self._copies for card in page.cards(html)]
 
     def extract_nav_links(self):
         located = [row for row in self._site if row[1] is not None]
-        return [(n, *row) for n, url, html in located for row in page.directory(html, url, "nav")[0]]
+        return [
+            (n, *row) for n, url, html in located for row in page.directory(html, url, "nav")[0]
+        ]
 
     def resolve_url(self):
         for page_id, url, html in self._site:
             hrefs = filter(None, (a.get("href").strip() for a in page.parse(html).all("a")))
             if url is not None:
-                yield from ((page_id, href, to) for href, (to, _) in zip(hrefs, page.links(html, url)))
+                yield from (
+                    (page_id, href, to) for href, (to, _) in zip(hrefs, page.links(html, url))
+                )
 
     def crawl_sub_categories(self):
         return [row for _, rows in self._first_stage() for row in rows]
@@ -85,7 +93,9 @@ class PlainCrawl:
         return [row for _, rows in self._second_stage(self._groups) for row in rows]
 
     def crawl_listings(self):
-        return [(slug_of(row[1]), *row) for _, rows in self._third_stage(self._leaves) for row in rows]
+        return [
+            (slug_of(row[1]), *row) for _, rows in self._third_stage(self._leaves) for row in rows
+        ]
 
     def attach_pages(self):
         for leaf, (outcome, rows) in zip(self._leaves, self._third_stage(self._leaves)):
@@ -105,7 +115,9 @@ class PlainCrawl:
         for stage, visits in enumerate(self._whole_crawl(), 1):
             count = Counter(outcome for outcome, _ in visits)
             skipped, no_page, productive = count["skipped"], count["no_page"], count["productive"]
-            barren, found = len(visits) - skipped - no_page - productive, sum(len(r) for _, r in visits)
+            barren, found = len(visits) - skipped - no_page - productive, sum(
+                len(r) for _, r in visits
+            )
             yield stage, len(visits), skipped, no_page, barren, productive, found
 
     def page_rejects(self):
@@ -126,22 +138,41 @@ class PlainCrawl:
         for key, numbers in totals.items():
             advertised = max(numbers, default=None)
             found = len(self._products_on(key)) if key in self._html else None
-            yield key, advertised, found, found / advertised if advertised and found is not None else None
+            yield (
+                key,
+                advertised,
+                found,
+                found / advertised if advertised and found is not None else None,
+            )
 
     def selector_drift(self):
-        wanted, days = {key_of(row[5]) for row in self._leaves if row[5] is not None}, defaultdict(list)
+        wanted, days = (
+            {key_of(row[5]) for row in self._leaves if row[5] is not None}, defaultdict(list)
+        )
         for moment, _, url, html in self._copies:
             if key_of(url) in wanted:
                 days[moment.date()].append(page.cards(html))
         for day, copies in days.items():
             cards = [card for copy in copies for card in copy]
             texts = [price for _, price, _ in cards if price is not None]
-            unnamed, unparsed = sum(not c[0] for c in cards), sum(price_of(t) is None for t in texts)
-            yield day, len(copies), copies.count([]), len(cards), unnamed, len(cards) - len(texts), unparsed
+            unnamed, unparsed = sum(not c[0] for c in cards), sum(
+                price_of(t) is None for t in texts
+            )
+            yield (
+                day,
+                len(copies),
+                copies.count([]),
+                len(cards),
+                unnamed,
+                len(cards) - len(texts),
+                unparsed,
+            )
 
     def category_tree_changes(self):
         def names(leaves):
-            trimmed = [(*(t.strip(" ") for t in row[:3]), key_of(row[5])) for row in _complete(leaves)]
+            trimmed = [
+                (*(t.strip(" ") for t in row[:3]), key_of(row[5])) for row in _complete(leaves)
+            ]
             return {(a, b, key): name for a, b, name, key in sorted(trimmed, reverse=True)}
 
         old, new = names(self._leaves), names(self.crawl_leaf_categories())
@@ -162,11 +193,15 @@ class PlainCrawl:
 
     def page_links(self):
         for source, links in self._links.items():
-            targets = Counter(key_of(url) for url, _ in links if url.startswith(("http://", "https://")))
+            targets = Counter(
+                key_of(url) for url, _ in links if url.startswith(("http://", "https://"))
+            )
             yield from ((source, target, n, target in self._html) for target, n in targets.items())
 
     def follow_pagination(self):
-        for start in {key_of(row[5]) for row in self._leaves if row[5] is not None} & set(self._html):
+        for start in {
+            key_of(row[5]) for row in self._leaves if row[5] is not None
+        } & set(self._html):
             walk, key = [], start
             while key in self._html and key not in walk:
                 walk.append(key)
@@ -177,7 +212,9 @@ class PlainCrawl:
 
     def link_depth(self):
         edges = self._edges()
-        found = {key: (0, key) for key in map(key_of, filter(None, self._targets)) if key in self._html}
+        found = {
+            key: (0, key) for key in map(key_of, filter(None, self._targets)) if key in self._html
+        }
         while new := [(found[a], b) for a, b in edges if a in found and b not in found]:
             found |= {b: (depth + 1, start) for (depth, start), b in sorted(new, reverse=True)}
         return [(key, *found.get(key, (None, None))) for key in self._html]
@@ -188,7 +225,9 @@ class PlainCrawl:
         for source, target in self._edges():
             links[number[target], number[source]] = 1
         links[:, links.sum(axis=0) == 0] = 1
-        ranks = np.linalg.solve(np.eye(size) - 0.85 * links / links.sum(axis=0), np.full(size, 0.15))
+        ranks = np.linalg.solve(
+            np.eye(size) - 0.85 * links / links.sum(axis=0), np.full(size, 0.15)
+        )
         return list(zip(number, ranks / size))
 
     def _edges(self):
@@ -209,10 +248,14 @@ class PlainCrawl:
         return [self._visit((), url, page.directory) for url in self._targets]
 
     def _second_stage(self, groups):
-        return [self._visit(g[:2], g[2], lambda html, _: page.leaves(html, BASE_URL)) for g in groups]
+        return [
+            self._visit(g[:2], g[2], lambda html, _: page.leaves(html, BASE_URL)) for g in groups
+        ]
 
     def _third_stage(self, leaves):
-        return [self._visit(r[:3], r[5], lambda html, _: (page.cards(html), "no_items")) for r in leaves]
+        return [
+            self._visit(r[:3], r[5], lambda html, _: (page.cards(html), "no_items")) for r in leaves
+        ]
 
     def _whole_crawl(self):
         first = self._first_stage()

@@ -84,7 +84,9 @@ def key_of(url: str) -> str:
 def directory(html: str | None, base: str, block: str = "div") -> tuple[list[tuple], str]:
     """A directory page's rows, and the reason to give if there are none."""
     root = parse(html)
-    blocks = [node for node in root.all(block) if block == "nav" or "mid" in node.get("class").split()]
+    blocks = [
+        node for node in root.all(block) if block == "nav" or "mid" in node.get("class").split()
+    ]
     if not root.all("h1"):
         return [], "no_heading"
     if not blocks:
@@ -99,7 +101,9 @@ def directory(html: str | None, base: str, block: str = "div") -> tuple[list[tup
 
 def state(html: str | None) -> tuple[str, str | None]:
     """The outcome of looking for a page's state, and its text."""
-    scripts = [text for node in parse(html).all("script") if MARKER in (text := "".join(node.children))]
+    scripts = [
+        text for node in parse(html).all("script") if MARKER in (text := "".join(node.children))
+    ]
     if not scripts:
         return "no_state_script", None
     for after_marker in (scripts[0][hit.end() :] for hit in re.finditer(MARKER, scripts[0])):
@@ -123,7 +127,9 @@ def leaves(html: str | None, base_url: str) -> tuple[list[tuple], str]:
     for item in items if isinstance(items, list) else []:
         if isinstance(item, dict):
             values = map(item.get, ("name", "brand_name", "prod-map-total", "fname"))
-            *members, name = (v if v is None or isinstance(v, str) else json.dumps(v) for v in values)
+            *members, name = (
+                v if v is None or isinstance(v, str) else json.dumps(v) for v in values
+            )
             rows.append((*members, None if name is None else urljoin(base_url, name + ".html")))
     return rows, "no_items"
 
@@ -132,7 +138,9 @@ def cards(html: str | None) -> list[tuple]:
     """A listing page's names, prices and links."""
 
     def row(card: Node) -> tuple:
-        spans = (span for span in card.all("span") if span.get("class").split() == ["prc", "cp", "tcur"])
+        spans = (
+            span for span in card.all("span") if span.get("class").split() == ["prc", "cp", "tcur"]
+        )
         name = next(map(Node.outer, card.all("h3")), None)
         return name, next(map(Node.spaced, spans), None), card.all("a")[0].get("href").strip()
 

@@ -90,7 +90,9 @@ def test_text_modes(spark):
 
 
 def test_words_keep_marks_and_drop_symbols(spark):
-    assert evaluate(spark, text.words, ["★ Café KS-81, ks दवा m²"]) == [["café", "ks", "81", "दवा", "m"]]
+    assert evaluate(spark, text.words, ["★ Café KS-81, ks दवा m²"]) == [
+        ["café", "ks", "81", "दवा", "m"]
+    ]
 
 
 @few_examples
@@ -138,7 +140,9 @@ def test_resolving_keeps_case_escapes_and_empty_parts(spark):
 
 def test_only_one_whole_value_is_json(spark):
     valid = ['{"a": 1, "a": [2]}', " {} ", '{"a": "};"}', '{"a": 1e999}']
-    invalid = ["", None, "{}{}", "{},{}", "{}]", "{}, x = {}", "{'a': 1}", '{"a": NaN}', '{"a": 01}']
+    invalid = [
+        "", None, "{}{}", "{},{}", "{}]", "{}, x = {}", "{'a': 1}", '{"a": NaN}', '{"a": 01}'
+    ]
     invalid += ['{"a": 1,}', '{"a": "line\nbreak"}', '{"a": "\\q"}']
     check(spark, json_text.is_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
@@ -153,5 +157,7 @@ def test_records_keep_values_as_written(spark):
         "{}": [(None, None)],
         "[]": [],
     }
-    no_records = ['{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}, 2]', '{"a": Infinity}', "7", "[", ""]
+    no_records = [
+        '{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}, 2]', '{"a": Infinity}', "7", "[", ""
+    ]
     check(spark, partial(json_text.line_records, names="ab"), cases | dict.fromkeys(no_records))

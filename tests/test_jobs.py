@@ -149,7 +149,9 @@ def test_upserting_twice_changes_no_product(spark, tmp_path):
     publishing.product_table(spark, str(tmp_path)).replace(frame(spark, CATALOG, PRODUCTS))
     new = [(*CATALOG[1][:5], "claw", 1), (None, None, None, 1.0, None, "", 0)]
     first, second = (
-        rows(publishing.upsert_products(frame(spark, new, PRODUCTS), str(tmp_path))) for _ in range(2)
+        rows(
+            publishing.upsert_products(frame(spark, new, PRODUCTS), str(tmp_path))
+        ) for _ in range(2)
     )
     assert first == [(*new[1], "inserted"), (*CATALOG[0], "kept"), (*new[0], "updated")]
     assert second == [(*new[1], "unchanged"), (*CATALOG[0], "kept"), (*new[0], "unchanged")]
@@ -160,7 +162,9 @@ def test_a_refresh_writes_only_its_partitions_and_keeps_their_other_keys(spark,
         return "Tools", group, "Saw", price, "/s", "", 0
 
     table = publishing.partitioned_product_table(spark, str(tmp_path))
-    table.replace(frame(spark, [product(g, 1.0) for g in ("Hand", "hand", "Saws", "", None)], PRODUCTS))
+    table.replace(
+        frame(spark, [product(g, 1.0) for g in ("Hand", "hand", "Saws", "", None)], PRODUCTS)
+    )
     untouched = table.partitions()["saws"]
     new = frame(spark, [product("Hand", 2.0), product(None, 2.0)], PRODUCTS)
     for _ in range(2):
@@ -204,7 +208,9 @@ def test_late_runs_give_the_price_history_of_a_rebuild(spark, tmp_path):
     first = [listing(week=0), listing(week=1), listing(week=3), listing(url="/other")]
     late = [listing(week=2, price="90"), listing(week=0, price="80"), listing(week=1, price="120")]
     for delivery in (first, late, late):
-        merged = history.update_price_history(raw_listings(spark, delivery), str(tmp_path / "merged"))
+        merged = history.update_price_history(
+            raw_listings(spark, delivery), str(tmp_path / "merged")
+        )
     whole = history.update_price_history(raw_listings(spark, first + late), str(tmp_path / "whole"))
     assert_same_rows(merged, whole)
     assert [row[4] for row in rows(merged)] == [80, 100, 90, 100, 100]
@@ -214,7 +220,9 @@ def test_each_page_version_keeps_one_body(spark, tmp_path):
     bodies = ["a", "a", None, "", "a"]
     log = fetch_log(spark, [("/p", 50 * n, 200, body) for n, body in enumerate(bodies)])
     stored = history.store_page_versions(log.union(log), str(tmp_path))
-    assert rows(stored.select("version_no", "fetches", "html")) == [(1, 2, "a"), (2, 2, None), (3, 1, "a")]
+    assert rows(stored.select("version_no", "fetches", "html")) == [
+        (1, 2, "a"), (2, 2, None), (3, 1, "a")
+    ]
 
 
 def test_stored_sketches_combine_across_calls(spark, tmp_path):
@@ -226,4 +234,6 @@ def test_stored_sketches_combine_across_calls(spark, tmp_path):
 
 def test_seeds_are_stripped_and_repeats_stay(spark, tmp_path):
     (tmp_path / "targets.txt").write_text("a\r\n\n\xa0a\t\n \nb", "utf-8")
-    assert rows(records.read_seeds(spark, str(tmp_path / "targets.txt"))) == [("a",), ("a",), ("b",)]
+    assert (
+        rows(records.read_seeds(spark, str(tmp_path / "targets.txt"))) == [("a",), ("a",), ("b",)]
+    )

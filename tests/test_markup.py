@@ -50,7 +50,9 @@ def test_entities_in_links_need_their_semicolon():
 
 
 @settings(derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\" &!-a", "<li", "</li>", "<ul>", "</ul>", "<script>", "</>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/='\" &!-a", "<li", "</li>", "<ul>", "</ul>", "<script>", "</>"]))
+)
 def test_any_markup_can_be_read(pieces):
     page = Page("".join(pieces))
     for item in page.find_all(Selector("li")):

@@ -14,14 +14,17 @@ from tests.compare import rows, run_sql
 from tests.frames import card_page, fetch_log, listing, raw_listings
 
 OFFERS = f"""(
-    SELECT *, min(run_date) OVER (PARTITION BY url) = (SELECT max(run_date) FROM raw_listings) AS new
+    SELECT *, min(run_date) OVER (PARTITION BY url) = (SELECT max(run_date) FROM raw_listings)
+        AS new
     FROM {sql.trimmed("raw_listings")} WHERE url <> '')"""
 
 
 def test_every_new_or_unplaced_name_gets_a_known_category(spark, data_dir):
     named = f"FROM {OFFERS} WHERE product <> ''"
     asked = f"SELECT DISTINCT url, product {named} AND (new OR coalesce(category, '') = '')"
-    known = rows(run_sql(f"SELECT DISTINCT category {named} AND NOT new AND category <> ''", data_dir))
+    known = rows(
+        run_sql(f"SELECT DISTINCT category {named} AND NOT new AND category <> ''", data_dir)
+    )
     result = rows(models.predict_category(spark, data_dir))
     assert [row[:2] for row in result] == rows(run_sql(asked, data_dir))
     assert all((category,) in known and 0 <= confidence <= 1 for *_, category, confidence in result)
@@ -35,7 +38,9 @@ def test_categories_of_new_offers_are_mostly_right(spark, sample_dir):
 
 def test_every_new_offer_gets_three_leaves_of_its_sub_category(spark, data_dir):
     named = f"(FROM {OFFERS} WHERE product <> '' AND sub_category <> '')"
-    known = f"SELECT DISTINCT sub_category, sub_sub_category AS leaf FROM {named} WHERE NOT new AND leaf <> ''"
+    known = f"""
+        SELECT DISTINCT sub_category, sub_sub_category AS leaf FROM {named}
+        WHERE leaf <> '' AND NOT new"""
     ranks = f"""
         SELECT url, sub_category, row_number() OVER (PARTITION BY url, sub_category) AS place
         FROM (SELECT DISTINCT url, sub_category FROM {named} WHERE new)
@@ -47,14 +52,18 @@ def test_every_new_offer_gets_three_leaves_of_its_sub_category(spark, data_dir):
 
 
 def test_first_leaf_suggestions_are_mostly_right(spark, sample_dir):
-    tags = set(rows(run_sql(f"SELECT url, sub_category, sub_sub_category FROM {OFFERS}", sample_dir)))
+    tags = set(
+        rows(run_sql(f"SELECT url, sub_category, sub_sub_category FROM {OFFERS}", sample_dir))
+    )
     result = rows(models.suggest_leaf_tags(spark, sample_dir))
     assert mean((url, group, leaf) in tags for url, group, rank, leaf in result if rank == 1) > 0.7
 
 
 def test_an_offers_own_labels_never_reach_its_prediction(spark):
     old = [listing("brass tap", url="/1", category="Pipes", leaf="taps"), listing("claw hammer")]
-    listings = raw_listings(spark, [*old, listing("brass tap", "9", "/new", 1, category="Toys", leaf="own")])
+    listings = raw_listings(
+        spark, [*old, listing("brass tap", "9", "/new", 1, category="Toys", leaf="own")]
+    )
     assert [row[2] for row in rows(placement.predict_category(listings))] == ["Pipes"]
     assert [row[3] for row in rows(placement.suggest_leaf_tags(listings))] == ["taps", "claw"]
     assert rows(pricing.estimate_prices(listings)) == [("/new", 9.0, pytest.approx(100))]
@@ -78,7 +87,9 @@ def test_every_new_or_unpriced_offer_gets_the_same_estimate_each_time(spark, odd
 
 def test_estimates_of_new_offers_are_near_their_prices(spark, sample_dir):
     result = rows(models.estimate_prices(spark, sample_dir))
-    assert median(abs(math.log(estimate / listed)) for _, listed, estimate in result if listed) < 0.45
+    assert median(
+        abs(math.log(estimate / listed)) for _, listed, estimate in result if listed
+    ) < 0.45
 
 
 def test_matching_ignores_the_words_that_rewordings_add(spark):
@@ -87,7 +98,9 @@ def test_matching_ignores_the_words_that_rewordings_add(spark):
         for noun in ("saw", "drill", "file", "vice")
         for week, name in enumerate((f"Acme steel {noun} 10", f"Premium Acme steel {noun} 10"))
     ]
-    unseen = {"/a": "Acme steel tap 10", "/b": "TAP 10, premium steel (Acme)", "/c": "Acme steel tap 12"}
+    unseen = {
+        "/a": "Acme steel tap 10", "/b": "TAP 10, premium steel (Acme)", "/c": "Acme steel tap 12"
+    }
     offers = [listing(name, str(100 + 50 * n), url) for n, (url, name) in enumerate(unseen.items())]
     result = matching.match_products_across_sellers(raw_listings(spark, reworded + offers))
     assert rows(result.select("url", "article", "offers", "lowest_price", "premium"))[:3] == [
@@ -105,14 +118,22 @@ def test_unseen_block_pages_are_told_from_empty_listings(spark):
         cards = [(f"Item {'abc'[k % 3] * n}", "5", f"/{k}") for k in range(n % 7 + 1)]
         responses += [(f"/{n}", 0, 200, menu + card_page(*cards))]
         responses += [(f"/{n}", 1, 200, f"{menu}<p>Solve CAPTCHA {n}</p>")] * (n % 2)
-    responses += [(f"/{n}", 2, 200, f"{menu}<div>Slow down for {n} minutes</div>") for n in range(6)]
-    responses += [(f"/{w}", 2, 200, f'{menu}<h1>{w}</h1><p>Nothing yet<a href="..">Up</a>') for w in "xyz"]
-    result = rows(soft_bans.detect_soft_bans(fetch_log(spark, responses)).select("url_key", "soft_ban"))
+    responses += [
+        (f"/{n}", 2, 200, f"{menu}<div>Slow down for {n} minutes</div>") for n in range(6)
+    ]
+    responses += [
+        (f"/{w}", 2, 200, f'{menu}<h1>{w}</h1><p>Nothing yet<a href="..">Up</a>') for w in "xyz"
+    ]
+    result = rows(
+        soft_bans.detect_soft_bans(fetch_log(spark, responses)).select("url_key", "soft_ban")
+    )
     assert result == [(f"/{n}", True) for n in range(6)] + [(f"/{w}", False) for w in "xyz"]
 
 
 def test_soft_bans_of_the_sample_are_found(spark, sample_dir):
-    quiet = f"SELECT fetch_id FROM {sql.FETCHES} WHERE label = 'ok' AND html LIKE '%Unusual traffic%'"
+    quiet = (
+        f"SELECT fetch_id FROM {sql.FETCHES} WHERE label = 'ok' AND html LIKE '%Unusual traffic%'"
+    )
     flagged = models.detect_soft_bans(spark, sample_dir).where("soft_ban").select("fetch_id")
     assert rows(flagged) == rows(run_sql(quiet, sample_dir)) != []
 
@@ -127,9 +148,15 @@ def test_relearned_selectors_extract_a_redesigned_page_never_seen_before(spark):
         return [(f"Item {page}-{n}", f"₹ {page}{n}", f"/{page}/{n}") for n in range(3)]
 
     old = [(f"/{page}", 0, 200, card_page(*cards(page))) for page in range(4)]
-    new = [(url, 60, 200, redesigned(html)) for url, _, _, html in old[:3]] + [("/3", 60, 200, "Busy")]
+    new = [(url, 60, 200, redesigned(html)) for url, _, _, html in old[:3]] + [
+        ("/3", 60, 200, "Busy")
+    ]
     layout = selectors.updated_layout(selectors.relearn_card_selectors(fetch_log(spark, old + new)))
-    assert (layout.card_name, layout.card_price) == (Selector("b", "title"), Selector("span", "amount"))
-    unseen = fetches.usable_fetches(fetch_log(spark, [("/9", 90, 200, redesigned(card_page(*cards(9))))]))
+    assert (layout.card_name, layout.card_price) == (
+        Selector("b", "title"), Selector("span", "amount")
+    )
+    unseen = fetches.usable_fetches(
+        fetch_log(spark, [("/9", 90, 200, redesigned(card_page(*cards(9))))])
+    )
     assert rows(extraction.extract_listings(unseen, layout).drop("fetch_id")) == cards(9)
     assert rows(selectors.relearn_card_selectors(fetch_log(spark, old))) == []

@@ -99,9 +99,13 @@ def test_price_tiers_are_ordered_and_nearly_the_best(spark, data_dir):
             offsets = (n * math.log(price / mean) for price, n, tier, mean in own if tier == number)
             assert sum(offsets) == pytest.approx(0, abs=1e-8)
     cost = sum(n * math.log(price / mean) ** 2 for _, price, n, _, mean in result)
-    assert cost <= 1.01 * sum(cheapest_split([row[:2] for row in own]) for own in by_category.values())
+    assert cost <= 1.01 * sum(
+        cheapest_split([row[:2] for row in own]) for own in by_category.values()
+    )
 
 
 def test_prices_a_cent_apart_still_fill_three_tiers(spark):
-    table = frame(spark, [("c", price) for price in (1000.0, 1000.01, 1e9)], "category string, price double")
+    table = frame(
+        spark, [("c", price) for price in (1000.0, 1000.01, 1e9)], "category string, price double"
+    )
     assert [row[3] for row in rows(tiers.price_tiers(table))] == [1, 2, 3]

@@ -55,9 +55,16 @@ def test_cleaning_takes_one_shuffle_and_parses_each_price_once(spark, sample_dir
 
 @pytest.mark.parametrize(
     ("name", "python_steps"),
-    [("extract_listings", 1), ("extract_sub_categories", 1), ("extract_embedded_json", 0), ("selector_drift", 1)],
+    [
+        ("extract_listings", 1),
+        ("extract_sub_categories", 1),
+        ("extract_embedded_json", 0),
+        ("selector_drift", 1),
+    ],
 )
-def test_a_large_log_is_parsed_once_and_never_shuffled(spark, sample_dir, monkeypatch, name, python_steps):
+def test_a_large_log_is_parsed_once_and_never_shuffled(
+    spark, sample_dir, monkeypatch, name, python_steps
+):
     monkeypatch.setattr(folders, "size", lambda *_: 10**14)
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert plan.count("ArrowEvalPython") == python_steps and "BatchEvalPython" not in plan
@@ -77,7 +84,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["retry_chains", "url_key", "frequent_name_words", "sample_products_for_review", "plan_crawl_batches"],
+    [
+        "retry_chains",
+        "url_key",
+        "frequent_name_words",
+        "sample_products_for_review",
+        "plan_crawl_batches",
+    ],
 )
 def test_a_table_that_is_used_twice_is_scanned_once(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
@@ -104,7 +117,10 @@ def test_running_totals_match_a_plain_window(spark):
     table = spark.range(500).selectExpr("nullif(id % 3, 0) AS key", "id", "id % 7 AS weight")
     banded = skew.running_total(table, ["key"], F.floor(F.col("id") / 40), "id", F.col("weight"))
     plain = table.selectExpr(
-        "key", "id", "sum(weight) OVER (PARTITION BY key ORDER BY id)", "sum(weight) OVER (PARTITION BY key)"
+        "key",
+        "id",
+        "sum(weight) OVER (PARTITION BY key ORDER BY id)",
+        "sum(weight) OVER (PARTITION BY key)",
     )
     assert_same_rows(banded.select("key", "id", "running", "total"), plain)
 
@@ -123,7 +139,11 @@ def test_an_advert_under_every_leaf_pairs_no_leaves(spark, monkeypatch):
         return meetings[-1]
 
     monkeypatch.setattr(catalog, "tiled_join", counting)
-    listed = [listing(leaf=f"{n:04d}", url=url) for n in range(2000) for url in ("/advert", f"/{max(n, 1)}")]
+    listed = [
+        listing(leaf=f"{n:04d}", url=url)
+        for n in range(2000)
+        for url in ("/advert", f"/{max(n, 1)}")
+    ]
     assert rows(catalog.related_leaves(raw_listings(spark, listed))) == [("0000", "0001", 2, 1.0)]
     assert meetings[0].count() <= 4
 
@@ -140,15 +160,24 @@ def test_a_long_chain_of_repostings_takes_few_passes(spark, passes):
 def long_loop(spark):
     """A made-up leaf of 150 result pages, whose last page leads back to page 100."""
     pages = [
-        (f"https://a.example/{n}", 0, 200, f'<a rel=next href="{n + 1 if n < 149 else 100}">Next</a>')
+        (
+            f"https://a.example/{n}",
+            0,
+            200,
+            f'<a rel=next href="{n + 1 if n < 149 else 100}">Next</a>',
+        )
         for n in range(150)
     ]
     cards = [card_page(("Saw", "5", f"/{n // 2}")) for n in range(150)]
-    return fetches.stored_pages(fetch_log(spark, [(*p[:3], p[3] + c) for p, c in zip(pages, cards)]))
+    return fetches.stored_pages(
+        fetch_log(spark, [(*p[:3], p[3] + c) for p, c in zip(pages, cards)])
+    )
 
 
 def test_a_long_walk_takes_few_passes(spark, long_loop, passes):
-    leaves = frame(spark, [(*[None] * 5, f"https://a.example/{n}") for n in (0, 120)], LEAF_CATEGORIES)
+    leaves = frame(
+        spark, [(*[None] * 5, f"https://a.example/{n}") for n in (0, 120)], LEAF_CATEGORIES
+    )
     assert rows(links.follow_pagination(leaves, long_loop)) == [
         ("https://a.example/0", 150, 1, 75, "loop"),
         ("https://a.example/120", 50, 1, 25, "loop"),
@@ -166,8 +195,10 @@ def test_a_deep_page_is_reached_in_few_passes(spark, long_loop, passes):
 def test_ranks_are_the_same_when_the_links_are_too_many_to_broadcast(spark, monkeypatch):
     site = {"a": "b", "b": "ac", "c": "", "d": "ad"}
     anchors = {page: "".join(f"<a href={to}>" for to in targets) for page, targets in site.items()}
-    log = fetch_log(spark, [(f"https://a.example/{page}", 0, 200, html) for page, html in anchors.items()])
+    log = fetch_log(
+        spark, [(f"https://a.example/{page}", 0, 200, html) for page, html in anchors.items()]
+    )
     graph = links.link_graph(fetches.stored_pages(log))
     broadcast = dict(rows(importance.page_importance(graph)))
-    monkeypatch.setattr(importance, "_BROADCAST_LINKS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     assert dict(rows(importance.page_importance(graph))) == pytest.approx(broadcast, rel=1e-3)

@@ -30,11 +30,16 @@ def failing(table):
 def test_stage_records_are_read_from_arrays_or_lines(spark, tmp_path, name, content):
     (tmp_path / name).write_text(content)
     for path in (tmp_path, tmp_path / name):
-        assert rows(records.read_records(spark, str(path), SUB_CATEGORIES)) == [("दवा", "Hand", None)] * 2
+        assert (
+            rows(records.read_records(spark, str(path), SUB_CATEGORIES))
+            == [("दवा", "Hand", None)] * 2
+        )
 
 
 @pytest.mark.parametrize(
-    "content", ['[{"category": "a"}][{"category": "b"}]', '[{"category": "a"}, {"cat', '{"cat', "oops"]
+    "content", [
+        '[{"category": "a"}][{"category": "b"}]', '[{"category": "a"}, {"cat', '{"cat', "oops"
+    ]
 )
 def test_a_broken_stage_file_fails_the_job(spark, tmp_path, content):
     (tmp_path / "broken.json").write_text(content)
@@ -54,7 +59,9 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
 
 def test_refused_files_are_listed(spark, tmp_path):
     array = json.dumps([RECORD])
-    refused = {"_cut": array[:-3], "bare": array[1:-1], "empty": "", "mixed": "[{}, 1]", "two": array * 2}
+    refused = {
+        "_cut": array[:-3], "bare": array[1:-1], "empty": "", "mixed": "[{}, 1]", "two": array * 2
+    }
     for name, content in (refused | {"_good": array, "none": " []\n"}).items():
         (tmp_path / name).write_text(content)
     files = records.read_array_files(spark, str(tmp_path), SUB_CATEGORIES)
@@ -88,7 +95,9 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
     assert rows(table.read()) == [("a", "1"), ("c", "3")]
     table.replace(table.read().where("key = 'c'"))
     assert rows(table.read()) == [("c", "3")]
-    assert len(table.unused_paths()) == 3 and all(Path(path).exists() for path in table.unused_paths())
+    assert len(table.unused_paths()) == 3 and all(
+        Path(path).exists() for path in table.unused_paths()
+    )
 
 
 def test_a_version_without_its_marker_does_not_count(spark, tmp_path):

@@ -35,7 +35,11 @@ def forget_last_commit(output) -> None:
         ),
         (
             monitors.keep_block_rates,
-            [("", at(-300), 1, 0, 1, 0, 1.0), ("", at(0), 2, 0, 1, 1, 0.5), ("", at(600), 1, 1, 0, 0, 0.0)],
+            [
+                ("", at(-300), 1, 0, 1, 0, 1.0),
+                ("", at(0), 2, 0, 1, 1, 0.5),
+                ("", at(600), 1, 1, 0, 0, 0.0),
+            ],
             [
                 ("", at(-300), 2, 0, 2, 0, 1.0),
                 ("", at(0), 3, 1, 1, 1, 1 / 3),
@@ -46,7 +50,11 @@ def forget_last_commit(output) -> None:
         (
             monitors.keep_ban_recoveries,
             [(1, "/a", at(-1), 2, at(600)), (3, "/b", at(0), None, None)],
-            [(1, "/a", at(-1), 11, at(5)), (3, "/b", at(0), None, None), (13, "/c", at(-9), None, None)],
+            [
+                (1, "/a", at(-1), 11, at(5)),
+                (3, "/b", at(0), None, None),
+                (13, "/c", at(-9), None, None),
+            ],
         ),
         (
             monitors.keep_retry_queue,
@@ -55,8 +63,12 @@ def forget_last_commit(output) -> None:
         ),
     ],
 )
-def test_late_repeated_and_replayed_fetches_count_once(spark, tmp_path, job, after_first, after_all):
-    first = [("/a", -1, 429, None), ("/a", 600, 200, "newer"), ("/b", 0, 403, ""), ("/c", 0, 503, "")]
+def test_late_repeated_and_replayed_fetches_count_once(
+    spark, tmp_path, job, after_first, after_all
+):
+    first = [
+        ("/a", -1, 429, None), ("/a", 600, 200, "newer"), ("/b", 0, 403, ""), ("/c", 0, 503, "")
+    ]
     late = [("/a#top", 5, 200, "older"), ("/b", 901, 200, ""), ("/c", -9, 429, "")]
     inbox, output = Inbox(spark, str(tmp_path / "inbox"), "parquet"), tmp_path / "output"
     fetch_log(spark, first).write.parquet(f"{inbox.path}/1")
