@@ -18,7 +18,6 @@ from shelfwright.schemas import record_type
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _MEMBER = rf" *+{_STRING} *+: *+(?:{_STRING}|null|true|false|0|-?[1-9][0-9]{{0,17}}) *+"
-# Valid objects that ``from_json`` reads without changing a value.
 _FLAT_OBJECT = rf"^\{{{_MEMBER}(?:,{_MEMBER})*+\}}\z"
 _SEPARATORS = re.compile(r"[\s,:]*")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -45,21 +44,31 @@ def array_records(text: Column, names: Sequence[str]) -> Column:
     """
 
     def read_array(document: str | None) -> list[Record] | None:
-        objects = _parse(document)
-        if not isinstance(objects, list) or not all(isinstance(item, dict) for item in objects):
-            return None
-        return _records(objects, document, names)
+        return _array_records(document, names)
 
     return map_texts(text, read_array, ArrayType(record_type(*names)))
 
 
-def line_records(line: Column, names: Sequence[str]) -> Column:
-    """Like ``array_records``, but a lone object counts too. Ordinary lines never reach Python."""
-    is_flat = line.rlike(_FLAT_OBJECT)
-    is_object = line.startswith("{")
-    as_array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
-    irregular = array_records(F.when(~is_flat & (~is_object | is_json(line)), as_array), names)
-    return F.when(is_flat, F.array(F.from_json(line, record_type(*names)))).otherwise(irregular)
+def is_flat_object(line: Column) -> Column:
+    """Whether a line is one valid object of texts, nulls and whole numbers, as nearly all are."""
+    return line.rlike(_FLAT_OBJECT)
+
+
+def line_records(line: Column, is_flat: Column, names: Sequence[str]) -> Column:
+    """Like ``array_records``, but a lone object counts too.
+
+    ``is_flat`` is the line's ``is_flat_object``. Such a line is parsed natively, which keeps
+    its values, and only the others are shown to Python.
+    """
+
+    def read_line(text: str | None) -> list[Record] | None:
+        if text is None:
+            return None
+        return _array_records(f"[{text}]" if isinstance(_parse(text), dict) else text, names)
+
+    record = record_type(*names)
+    irregular = map_texts(F.when(~is_flat, line), read_line, ArrayType(record))
+    return F.when(is_flat, F.array(F.from_json(line, record))).otherwise(irregular)
 
 
 def member_records(text: Column, member: str, names: Sequence[str]) -> Column:
@@ -76,6 +85,13 @@ def member_records(text: Column, member: str, names: Sequence[str]) -> Column:
     return map_texts(text, read_member, ArrayType(record_type(*names)))
 
 
+def _array_records(document: str | None, names: Sequence[str]) -> list[Record] | None:
+    items = _parse(document)
+    if isinstance(items, list) and all(isinstance(item, dict) for item in items):
+        return _records(items, document, names)
+    return None
+
+
 def _parse(document: str | None) -> object:
     """Parse strictly, keeping numbers as written; ``None`` if the text is no JSON."""
     try:

@@ -14,6 +14,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def remove_suffix(text: Column, suffix: str) -> Column:
+    """A text without ``suffix``, if it ends in it."""
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+
+
 def is_filled(*texts: Column | str) -> Column:
     """True if none of the texts is null or empty; never null. White space counts as content."""
     filled = F.lit(True)

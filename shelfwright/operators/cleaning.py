@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.prices import price_amount, round_price
 from shelfwright.functions.tags import count_tags, join_tags
 from shelfwright.functions.text import is_filled
+from shelfwright.operators.shapes import with_column_once
 from shelfwright.operators.skew import group_by_texts
 from shelfwright.schemas import LINEAGE, LISTINGS, PRODUCT_KEY, enforce
 
@@ -22,10 +23,8 @@ def trim_columns(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Data
 
 def drop_unpriced(listings: DataFrame) -> DataFrame:
     """Turn the ``price`` text into a number and drop the rows that have none. Zero is a price."""
-    # A filter cannot be pushed through ``explode``, so the text is parsed once, not twice.
-    amount = F.explode(F.array(price_amount("price")))
     return (
-        listings.withColumn("price", amount)
+        with_column_once(listings, "price", price_amount("price"))
         .where(F.col("price").isNotNull())
         .withColumn("price", round_price(F.col("price")))
     )

@@ -12,6 +12,7 @@ from shelfwright.functions.json_text import is_json, member_records
 from shelfwright.functions.text import outer_text, spaced_text, strip, tight_text
 from shelfwright.functions.urls import leaf_url, resolve_url
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
+from shelfwright.operators.shapes import unnest, with_column_once
 
 
 def read_directories(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -36,17 +37,15 @@ def read_directories(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> D
 
 def read_states(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Give each page its embedded ``state_json``, or the ``reason`` why it has none."""
-    script, state = F.col("script"), F.col("state_json")
+    marker, script, state = layout.state_marker, F.col("script"), F.col("state_json")
     reason = (
         F.when(script.isNull(), "no_state_script")
         .when(state.isNull(), "no_state_match")
         .when(~is_json(state), "bad_state_json")
     )
-    # ``explode`` keeps later filters from repeating the search for the script.
-    found = F.explode(F.array(content.script_mentioning(F.col("html"), layout.state_marker)))
     return (
-        pages.withColumn("script", found)
-        .withColumn("state_json", content.assigned_object(script, layout.state_marker))
+        with_column_once(pages, "script", content.script_mentioning(F.col("html"), marker))
+        .withColumn("state_json", content.assigned_object(script, marker))
         .withColumn("reason", reason)
         .withColumn("state_json", F.when(F.col("reason").isNull(), state))
         .drop("html", "script")
@@ -62,7 +61,7 @@ def read_leaves(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFr
     return (
         read_states(pages, layout)
         .withColumn("items", leaves)
-        .withColumn("reason", F.coalesce("reason", _no_items()))
+        .withColumn("reason", F.coalesce("reason", _no_items("items")))
         .drop("state_json")
     )
 
@@ -80,35 +79,36 @@ def read_cards(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFra
     return (
         pages.withColumn("html", content.cards("html", layout))
         .withColumn("items", F.transform("html", listing))
-        .withColumn("reason", _no_items())
+        .withColumn("reason", _no_items("html"))
         .drop("html")
     )
 
 
 def sub_category_rows(directories: DataFrame, base: str, *keep: str) -> DataFrame:
     """One row per link that ``read_directories`` found, resolved against the column ``base``."""
-    return directories.withColumn("link", F.explode("items")).select(
-        *keep,
-        "category",
-        F.col("link.name").alias("sub_category"),
-        resolve_url(F.col(base), F.col("link.href")).alias("sub_category_url"),
+    links = directories.withColumn("link", F.explode("items"))
+    address = resolve_url(F.col(base), F.col("link.href"))
+    return with_column_once(links, "sub_category_url", address).select(
+        *keep, "category", F.col("link.name").alias("sub_category"), "sub_category_url"
     )
 
 
 def leaf_rows(states: DataFrame, base_url: str, *keep: str) -> DataFrame:
     """One row per leaf that ``read_leaves`` found, with its address under ``base_url``."""
-    return states.withColumn("leaf", F.explode("items")).select(
+    leaves = states.withColumn("leaf", F.explode("items"))
+    address = leaf_url(base_url, F.col("leaf.file_name"))
+    return with_column_once(leaves, "sub_sub_category_url", address).select(
         *keep,
         F.col("leaf.name").alias("sub_sub_category"),
         F.col("leaf.brand").alias("sub_sub_category_brand_name"),
         F.col("leaf.total").alias("sub_sub_category_prod_map_total"),
-        leaf_url(base_url, F.col("leaf.file_name")).alias("sub_sub_category_url"),
+        "sub_sub_category_url",
     )
 
 
 def card_rows(listing_pages: DataFrame, *keep: str) -> DataFrame:
     """One row per card that ``read_cards`` found."""
-    return listing_pages.select(*keep, F.inline("items"))
+    return unnest(listing_pages.select(*keep, "items"), "items")
 
 
 def card_urls() -> Column:
@@ -171,5 +171,5 @@ def _once(read: DataFrame, page_id: str) -> DataFrame:
     return read.where(F.col("reason").isNull()).dropDuplicates([page_id])
 
 
-def _no_items() -> Column:
-    return F.when(F.array_size("items") == 0, "no_items")
+def _no_items(array: str) -> Column:
+    return F.when(F.array_size(array) == 0, "no_items")

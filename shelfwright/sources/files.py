@@ -99,8 +99,8 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 def unescape_path(path: Column | str) -> Column:
     """Decode a path's percent escapes. A lone ``%`` is an empty segment, and ``+`` is itself."""
-    escaped = F.regexp_replace(path, "%(?![^/])", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    escaped = F.replace(F.regexp_replace(path, "%(?![^/])", ""), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.when(F.contains(path, F.lit("%")), F.url_decode(escaped)), path)
 
 
 def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:

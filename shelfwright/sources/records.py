@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.functions.json_text import array_records, line_records
-from shelfwright.functions.text import strip
+from shelfwright.functions.json_text import array_records, is_flat_object, line_records
+from shelfwright.functions.text import remove_suffix, strip
+from shelfwright.operators.shapes import unnest
 from shelfwright.schemas import LISTINGS, enforce
 from shelfwright.sources.files import StagedFiles
 
@@ -81,8 +82,8 @@ def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def listing_records(lines: DataFrame) -> DataFrame:
     """The records of ``read_listing_lines``, each with its file and that file's batch."""
-    batch = F.regexp_replace(_file_name(), r"\.json\z", "").alias("batch")
-    return lines.select("file_path", batch, F.inline("records"))
+    batch = remove_suffix(_file_name(), ".json").alias("batch")
+    return unnest(lines.select("file_path", batch, "records"), "records")
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -123,8 +124,10 @@ def _listing_lines(spark: SparkSession, files: StagedFiles) -> DataFrame:
     gave_nothing = F.zeroifnull(F.array_size("records")) == 0
     return (
         files.load(spark.read.format("text"))
-        .withColumn("line", strip(F.regexp_replace(strip("value"), r",\z", "")))
-        .withColumn("records", line_records(F.col("line"), LISTINGS.names))
+        .withColumn("line", strip("value"))
+        .withColumn("line", strip(remove_suffix(F.col("line"), ",")))
+        .withColumn("is_flat", is_flat_object(F.col("line")))
+        .withColumn("records", line_records(F.col("line"), F.col("is_flat"), LISTINGS.names))
         .withColumn("unreadable", gave_nothing & F.col("value").rlike(r"[^\[\], \t]"))
         .select("file_path", "records", "unreadable")
     )

@@ -160,4 +160,8 @@ def test_records_keep_values_as_written(spark):
     no_records = [
         '{"a": 1} x', '{"a": 1},{"a": 2}', '[{"a": 1}, 2]', '{"a": Infinity}', "7", "[", ""
     ]
-    check(spark, partial(json_text.line_records, names="ab"), cases | dict.fromkeys(no_records))
+
+    def records(line):
+        return json_text.line_records(line, json_text.is_flat_object(line), ["a", "b"])
+
+    check(spark, records, cases | dict.fromkeys(no_records))
