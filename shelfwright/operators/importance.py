@@ -23,15 +23,10 @@ def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float =
     After every few power steps, the iterates are blended so that their residuals cancel (reduced
     rank extrapolation), which about halves the steps needed.
     """
-    links = with_group_size(stored_links(graph), ["source"], "links")
-    shares = links.select("source", "target", (damping / F.col("links")).alias("share"))
-    shares, measured = materialize_measured(shares, "link-shares", rows=F.count("*"))
-    # Every step must scan the links with the same null tests, or the steps cannot share their work.
-    shares = shares.where(F.col("source").isNotNull() & F.col("target").isNotNull())
-    shares = broadcast_if_small(shares, measured["rows"] * _BYTES_PER_LINK)
+    links = _weighted_links(graph, damping)
     state = graph.select("fetch_id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
     while True:
-        steps, gram = _power_steps(state, shares)
+        steps, gram = _power_steps(state, links)
         state, worst_residual, total = _best_blend(steps, gram)
         # Both a score and the total that it is divided by may be off by the worst residual.
         if worst_residual <= tolerance / (2 + tolerance):
@@ -39,27 +34,37 @@ def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float =
             return graph.join(state, "fetch_id").select("url_key", importance)
 
 
-def _power_steps(state: DataFrame, shares: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The residuals ``r0``, ``r1``... of a cycle of power steps, and their inner products."""
+def _weighted_links(graph: DataFrame, damping: float) -> DataFrame:
+    """The links with the ``share`` that each passes on; every page links to itself with none."""
+    links = with_group_size(stored_links(graph), ["source"], "links").select(
+        "source", "target", (damping / F.col("links")).alias("share")
+    )
+    to_itself = graph.select("fetch_id", "fetch_id", F.lit(0.0))
+    links, measured = materialize_measured(links.union(to_itself), "shares", rows=F.count("*"))
+    # With the same null tests in every step, the steps share one broadcast or shuffle of the links.
+    links = links.where(F.col("source").isNotNull() & F.col("target").isNotNull())
+    return broadcast_if_small(links, measured["rows"] * _BYTES_PER_LINK)
+
+
+def _power_steps(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The residuals ``r0``, ``r1``... of a cycle of power steps, and their inner products.
+
+    A page's link to itself carries its earlier columns along, so each step is one join and one sum.
+    """
     numbers = range(_STEPS_PER_CYCLE + 1)
-    residuals, stacked = state, state.withColumn("step", F.lit(0))
+    steps = state.withColumnRenamed("residual", "r0")
     for step in numbers[1:]:
-        residuals = (
-            shares.join(residuals.withColumnRenamed("fetch_id", "source"), "source")
+        kept = (
+            F.expr(f"sum(if(source = target, {name}, 0)) AS {name}") for name in steps.columns[1:]
+        )
+        steps = (
+            links.join(steps.withColumnRenamed("fetch_id", "source"), "source")
             .groupBy(F.col("target").alias("fetch_id"))
-            .agg(F.sum(F.col("share") * F.col("residual")).alias("residual"))
+            .agg(*kept, F.expr(f"sum(share * r{step - 1}) AS r{step}"))
         )
-        stacked = stacked.unionByName(residuals.withColumn("step", F.lit(step)), True)
-    by_step = (
-        F.sum(F.when(F.col("step") == step, F.col("residual")).otherwise(0.0)).alias(f"r{step}")
-        for step in numbers
-    )
-    steps, products = materialize_measured(
-        stacked.groupBy("fetch_id").agg(F.sum("score").alias("score"), *by_step),
-        "rank-steps",
-        **{f"{i} {j}": F.expr(f"sum(r{i} * r{j})") for i in numbers for j in numbers[i:]},
-    )
-    gram = [[products[f"{min(i, j)} {max(i, j)}"] or 0.0 for j in numbers] for i in numbers]
+    products = {f"{i} {j}": F.expr(f"sum(r{i} * r{j})") for i in numbers for j in numbers[i:]}
+    steps, sums = materialize_measured(steps, "rank-steps", **products)
+    gram = [[sums[f"{min(i, j)} {max(i, j)}"] or 0.0 for j in numbers] for i in numbers]
     return steps, np.array(gram)
 
 

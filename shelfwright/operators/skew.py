@@ -101,6 +101,7 @@ def tiled_join(
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
         )
 
+    # The hint rules out a broadcast, which would leave a key's tiles together in few tasks.
+    tiles = place(left, "left", "right"), place(right, "right", "left").hint("merge")
     tile = ["left_strip", "right_strip"]
-    tiles = place(left, "left", "right"), place(right, "right", "left")
     return join_lookup(*tiles, [*keys, *tile]).drop(*tile)

@@ -18,9 +18,8 @@ _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|\Z))")
 _BOOKKEEPING = re.compile(
     r"(^|/)(_temporary/|_spark_metadata/|_SUCCESS\Z|\.[^/]*\.crc\Z)|\._COPYING_\Z"
 )
-# What an unpacked path may not hold as it is: Hadoop refuses colons, and empty or dot-only
-# segments could lead out of the folder.
-_UNSAFE = re.compile(r"[%:\x00]|(?<![^/])(\.(?=\.?(/|\Z))|(?![^/]))")
+# Path segments that no reader takes for a parent folder, bookkeeping or a compressed file.
+_ORDINARY = re.compile(r"[^._][^.]*|.*\.json")
 
 
 class StagedFiles:
@@ -42,6 +41,10 @@ class StagedFiles:
         """The ``file_path`` of every file, relative to the folder. Empty files are included."""
         return self._as_frame(list(self.sizes))
 
+    def hidden(self) -> list[str]:
+        """The files with content that Spark's own readers would pass over."""
+        return [name for name, size in self.sizes.items() if size and _HIDDEN.search(name)]
+
     def first_bytes(self) -> bytes:
         """The start of the first file that is not empty."""
         name = min((name for name, size in self.sizes.items() if size), default=None)
@@ -58,7 +61,7 @@ class StagedFiles:
         """
         reader = reader.option("recursiveFileLookup", "true")
         rows = _with_file_path(reader.load(self._path), self._folder)
-        hidden = [name for name, size in self.sizes.items() if size and _HIDDEN.search(name)]
+        hidden = self.hidden()
         if not hidden:
             return rows
         folder, copies = self._folder, scratch_path(self._spark, "hidden-files")
@@ -82,7 +85,8 @@ class StagedFiles:
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write a table of ``file_path`` and ``file_text`` out as files, into a folder that is new.
 
-    Unsafe characters of a path are percent-escaped; ``unescape_path`` gives the original back.
+    Paths that would be misread or lead out of the folder are escaped, which ``unescape_path``
+    undoes.
     """
     spark = archive.sparkSession
     if folders.exists(spark, folder):
@@ -90,7 +94,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     root = folders.make(spark, folder)
 
     def write(path: str, text: str) -> None:
-        escaped = _UNSAFE.sub(lambda match: "%" + match[0].encode().hex(), path)
+        escaped = "/".join(map(_escape_segment, path.split("/")))
         with _create(f"{root}/{escaped}") as target:
             target.write(text.encode())
 
@@ -98,11 +102,16 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def unescape_path(path: Column | str) -> Column:
-    """Decode a path's percent escapes. A lone ``%`` is an empty segment, and ``+`` is itself."""
+    """Decode a path's percent escapes. A ``%`` that ends a segment stands for nothing."""
     escaped = F.replace(F.regexp_replace(path, "%(?![^/])", ""), F.lit("+"), F.lit("%2B"))
     return F.coalesce(F.when(F.contains(path, F.lit("%")), F.url_decode(escaped)), path)
 
 
+def _escape_segment(segment: str) -> str:
+    escaped = re.sub(r"[%:\x00]", lambda match: f"%{ord(match[0]):02X}", segment)
+    return escaped if _ORDINARY.fullmatch(segment) else f"{escaped}%"
+
+
 def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:
     depth = len(re.findall("[^/]+", folder))
     relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]++/++){{{depth}}}", "")

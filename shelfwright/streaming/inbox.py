@@ -1,5 +1,6 @@
 """A folder into which files land, read as a stream of deliveries."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from shelfwright.session import scratch_path
 from shelfwright.sources import folders
+from shelfwright.sources.files import StagedFiles
 from shelfwright.sources.records import JSON_OPTIONS
 
+log = logging.getLogger(__name__)
+
 _DAMAGED = "_corrupt_record"
 
 
@@ -21,7 +25,7 @@ class Inbox:
     Without an ``interval`` a job takes in what has landed and returns. With one, such as
     ``"1 minute"``, it keeps running. ``max_bytes``, such as ``"50g"``, cuts a backlog into
     several deliveries. Spark does not see files whose names start with ``_`` or ``.``, so writers
-    can use such names until a file is whole.
+    can use such names until a file is whole; a job warns of those that it finds at its start.
     """
 
     spark: SparkSession
@@ -36,6 +40,8 @@ class Inbox:
         Progress is kept in ``<output>/progress``. A delivery that a stop interrupted comes again,
         so handling it twice must give the same tables as handling it once.
         """
+        if hidden := StagedFiles(self.spark, self.path).hidden():
+            log.warning("%d files stay unread until renamed, such as %s", len(hidden), hidden[0])
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         (
             self._stream(schema)

@@ -244,5 +244,8 @@ def _files(random: Random, names: list[str], make_row) -> list[tuple]:
         "w3/empty.json": "",
         "w3/_empty.json": "",
         "w3/none.json": "[]",
+        "w3/_SUCCESS": "",
+        "w3/.none.json.crc": array(),
+        "_temporary/plain.gz": array(),
     }
     return [(path, START, text) for path, text in texts.items()]
