@@ -90,7 +90,7 @@ def stream(
     output: str,
     file_format: str = "json",
     interval: str | None = None,
-    max_bytes: str | None = None,
+    max_bytes: int | None = None,
     leaf_records: str | None = None,
 ) -> None:
     """Take in the files of an inbox, once or at an interval, and keep a table up to date."""
@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 own.add_argument(parameter.name, choices=choices.get(parameter.name))
             else:
-                kind = int if parameter.annotation is int else str
+                kind = int if parameter.annotation in (int, int | None) else str
                 flag = "--" + parameter.name.replace("_", "-")
                 own.add_argument(flag, type=kind, default=parameter.default)
     return parser

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.text import words
-from shelfwright.operators.skew import join_lookup, tiled_join, with_group_size
+from shelfwright.operators.skew import join_lookup, salted_join, with_group_size
 from shelfwright.session import materialize
 
 
@@ -57,10 +57,9 @@ def similar_product_names(products: DataFrame, min_similarity: float = 0.8) -> D
         _sharing_a_rare_word(sets, threshold, long_from)
     )
     smaller = names.select(F.col("set_id").alias("small"), F.col("product").alias("small_name"))
-    one_named = materialize(join_lookup(set_pairs, smaller, ["small"]), "similar")
     larger = names.select(F.col("set_id").alias("large"), "sub_category", "product")
     return (
-        tiled_join(one_named, larger, ["large"])
+        salted_join(join_lookup(set_pairs, smaller, ["small"]), larger, ["large"])
         .where((F.col("small") != F.col("large")) | (F.col("small_name") < F.col("product")))
         .select(
             "sub_category",
@@ -123,7 +122,7 @@ def _sharing_a_rare_word(sets: DataFrame, threshold: Fraction, long_from: int) -
 
     small = prefixes.where(_reaches(F.col("rest"), size, 2 * threshold / (1 + threshold)))
     pairs = (
-        tiled_join(side(small, "small"), side(prefixes.where(size >= long_from), "large"), word)
+        salted_join(side(small, "small"), side(prefixes.where(size >= long_from), "large"), word)
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(similar_with(F.least("small_rest", "large_rest")))
         .select("small", "small_size", "large", "large_size")

@@ -80,28 +80,19 @@ def running_total(
     )
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256
 ) -> DataFrame:
-    """Inner join where a key may have many rows on both sides.
+    """Inner join where a key may have many rows on both sides. ``right`` is computed twice.
 
     Adaptive execution goes by the size of a join's input and overlooks a key whose output is huge.
-    Here each key is cut into tiles of about ``tile_rows`` by ``tile_rows`` rows that join apart.
+    So a key's right rows are dealt out over as many salts as it takes, and its left rows go to each
+    of them. No task's output is then much more than ``rows_per_salt`` times its input.
     """
-
-    def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}_strips"))
-
-    grid = join_lookup(strips(left, "left"), strips(right, "right"), keys)
-
-    def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        return join_lookup(side, grid, keys).select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_strips")).alias(f"{own}_strip"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_strips") - 1)).alias(f"{other}_strip"),
-        )
-
-    # The hint rules out a broadcast, which would leave a key's tiles together in few tasks.
-    tiles = place(left, "left", "right"), place(right, "right", "left").hint("merge")
-    tile = ["left_strip", "right_strip"]
-    return join_lookup(*tiles, [*keys, *tile]).drop(*tile)
+    salts = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    own_salt = F.pmod(F.xxhash64(*right.columns), F.col("salts")).alias("salt")
+    left = join_lookup(left, salts, keys).select(*left.columns, every_salt)
+    right = join_lookup(right, salts, keys).select(*right.columns, own_salt)
+    # The hint rules out a broadcast, which would leave all of a key's salts in the same tasks.
+    return join_lookup(left, right.hint("merge"), [*keys, "salt"]).drop("salt")

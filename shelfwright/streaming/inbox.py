@@ -23,8 +23,8 @@ class Inbox:
     """Where files land and how they are taken in.
 
     Without an ``interval`` a job takes in what has landed and returns. With one, such as
-    ``"1 minute"``, it keeps running. ``max_bytes``, such as ``"50g"``, cuts a backlog into
-    several deliveries. Spark does not see files whose names start with ``_`` or ``.``, so writers
+    ``"1 minute"``, it keeps running. ``max_bytes`` cuts a backlog into deliveries of about
+    that size. Spark does not see files whose names start with ``_`` or ``.``, so writers
     can use such names until a file is whole; a job warns of those that it finds at its start.
     """
 
@@ -32,7 +32,7 @@ class Inbox:
     path: str
     file_format: str = "json"
     interval: str | None = None
-    max_bytes: str | None = None
+    max_bytes: int | None = None
 
     def consume(self, schema: StructType, output: str, handle: Callable[[DataFrame], None]) -> None:
         """Call ``handle`` with each delivery that the job writing to ``output`` has not finished.
@@ -53,7 +53,12 @@ class Inbox:
         )
 
     def _stream(self, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.format(self.file_format).option("recursiveFileLookup", True)
+        reader = (
+            self.spark.readStream.format(self.file_format)
+            .option("recursiveFileLookup", True)
+            # By default Spark ignores a file that is a week older than the newest one it has seen.
+            .option("maxFileAge", "36500d")
+        )
         if self.max_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes)
         if self.file_format != "json":

@@ -6,7 +6,7 @@ from pyspark.sql.types import TimestampType
 
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import crawl, extraction, fetches
-from shelfwright.operators.skew import tiled_join
+from shelfwright.operators.skew import salted_join
 from shelfwright.schemas import FETCH_LOG, LINEAGE, LISTING_COLUMNS, STORED_PAGES, record_type
 from shelfwright.session import materialize
 from shelfwright.sources.versions import VersionedTable
@@ -57,11 +57,8 @@ def keep_extracted_listings(
             {"first_seen": seen, "last_seen": seen}
         )
         # A busy page has many copies and many parents, so its copies are merged before the join.
-        cards = _time_span(sightings, "url_key", "product", "price", "url").persist()
-        try:
-            listings.upsert(tiled_join(cards, parents, ["url_key"]))
-        finally:
-            cards.unpersist()
+        cards = _time_span(sightings, "url_key", "product", "price", "url")
+        listings.upsert(salted_join(cards, parents, ["url_key"]))
 
     inbox.consume(FETCH_LOG, output, take_in)
     return listings.read()

@@ -10,6 +10,7 @@ from shelfwright.operators import cleaning, crawl_reports, fetches
 from shelfwright.plans import catalog, history, publishing, stages, staging
 from shelfwright.schemas import PRODUCTS, STAGING_BATCHES, SUB_CATEGORIES, TARGETS
 from shelfwright.sources import database, records
+from shelfwright.streaming.pages import listing_table
 from tests.compare import assert_same_rows, rows
 from tests.frames import NOON, card_page, fetch_log, frame, listing, raw_listings
 
@@ -136,6 +137,25 @@ def test_the_commands_lead_from_targets_to_a_database(spark, log, tmp_path, caps
     assert rows(database.read_jdbc(spark, target)) == CATALOG
 
 
+def test_the_commands_build_publish_stream_and_query(spark, log, tmp_path):
+    def at(name: str) -> str:
+        return str(tmp_path / name)
+
+    stored_log = at("fetch_log.parquet")
+    log.write.parquet(stored_log)
+    Path(at("targets.txt")).write_text("\n".join(TARGET_LINES))
+    cli.main(["build", stored_log, at("targets.txt"), BASE, at("built")])
+    cli.main(["upsert", at("built/listings"), at("merged")])
+    cli.main(["refresh", at("built/listings"), at("refreshed")])
+    assert rows(publishing.product_table(spark, at("merged")).read()) == CATALOG
+    assert rows(publishing.partitioned_product_table(spark, at("refreshed")).read()) == CATALOG
+    options = ["--file-format", "parquet", "--leaf-records", at("built/leaf_categories")]
+    cli.main(["stream", "listings", stored_log, at("streamed"), *options])
+    assert listing_table(spark, at("streamed")).read().count() == 4
+    cli.main(["query", "classify_fetches", str(tmp_path), "--output", at("labels")])
+    assert spark.read.parquet(at("labels")).count() == log.count()
+
+
 def test_cleaning_staged_files_counts_what_it_leaves_out(spark, tmp_path):
     # A made-up staging file with a log line in it and a cut record at its end.
     lines = ["[", '{"product": "Saw", "price": 80.50},', "WARNING", '{"price": "Ask"},', '{"prod']

@@ -4,12 +4,15 @@ import math
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwright.functions.markup import Selector
+from shelfwright.functions.text import words
 from shelfwright.models import matching, placement, pricing, selectors, soft_bans
 from shelfwright.operators import extraction, fetches
 from shelfwright.queries import models
 from shelfwright.queries import sql_parts as sql
+from shelfwright.sources.tables import read_table
 from tests.compare import rows, run_sql
 from tests.frames import card_page, fetch_log, listing, raw_listings
 
@@ -110,6 +113,21 @@ def test_matching_ignores_the_words_that_rewordings_add(spark):
     ]
 
 
+def test_held_out_rewordings_are_matched_and_other_offers_are_not(spark, large_sample_dir):
+    # In the later runs a third of the offers move to a new URL, which hides their rewordings.
+    moved = "pmod(hash(trim(url)), 3) = 0 AND run_date > date'2025-05-20'"
+    listings = read_table(spark, large_sample_dir, "raw_listings").where("trim(url) != ''")
+    listings = listings.withColumn("url", F.expr(f"if({moved}, trim(url) || '#moved', url)"))
+    matched = matching.match_products_across_sellers(listings)
+    offers = {
+        url: rest for url, *rest in rows(matched.select("url", "article_id", words("product")))
+    }
+    pairs = [(offers[url], offers[f"{url}#moved"]) for url in offers if f"{url}#moved" in offers]
+    found = [old[0] == new[0] for old, new in pairs if set(old[1]) != set(new[1])]
+    assert len(found) >= 10 and mean(found) > 0.7
+    assert len({article for article, _ in offers.values()}) > 0.8 * (len(offers) - len(pairs))
+
+
 def test_unseen_block_pages_are_told_from_empty_listings(spark):
     # Made-up responses: real pages, open blocks, blocks that do not say so, and empty leaves.
     menu = '<nav><a href="/">Home</a></nav>'

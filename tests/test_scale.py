@@ -125,20 +125,22 @@ def test_running_totals_match_a_plain_window(spark):
     assert_same_rows(banded.select("key", "id", "running", "total"), plain)
 
 
-def test_a_tiled_join_matches_a_plain_one(spark):
+def test_a_salted_join_matches_a_plain_one(spark):
     left = spark.range(90).selectExpr("if(id < 50, 0, id) AS key", "id % 45 AS a")
     right = spark.range(70).selectExpr("if(id < 30, 0, id) AS key", "id AS b")
-    assert_same_rows(skew.tiled_join(left, right, ["key"], tile_rows=7), left.join(right, "key"))
+    assert_same_rows(
+        skew.salted_join(left, right, ["key"], rows_per_salt=7), left.join(right, "key")
+    )
 
 
 def test_an_advert_under_every_leaf_pairs_no_leaves(spark, monkeypatch):
     meetings = []
 
     def counting(left, right, keys):
-        meetings.append(skew.tiled_join(left, right, keys))
+        meetings.append(skew.salted_join(left, right, keys))
         return meetings[-1]
 
-    monkeypatch.setattr(catalog, "tiled_join", counting)
+    monkeypatch.setattr(catalog, "salted_join", counting)
     listed = [
         listing(leaf=f"{n:04d}", url=url)
         for n in range(2000)

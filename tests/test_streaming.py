@@ -1,5 +1,9 @@
 """The streaming jobs under late rows, repeated rows, stops and replays."""
 
+import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -97,6 +101,44 @@ def test_ingestion_reads_each_file_once_and_gathers_tags_across_them(spark, tmp_
     assert sorted((tmp_path / "output").rglob("*.parquet")) == written
 
 
+def test_a_backlog_is_cut_into_deliveries_and_hidden_files_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "inbox").mkdir()
+    for name, second in {"a.json": 2, "b.json": 1, "_c.json": 3}.items():
+        record = {"scraped_at": at(second).isoformat(), "price": str(second), "url": "/h"}
+        (tmp_path / "inbox" / name).write_text(json.dumps(record))
+    inbox, output = Inbox(spark, str(tmp_path / "inbox"), max_bytes=1), str(tmp_path / "output")
+    assert rows(listings.keep_current_prices(inbox, output)) == [("/h", None, 2.0, at(1), at(2))]
+    assert len(listings.price_table(spark, output).stored.versions()) == 2
+    assert "_c.json" in caplog.text
+
+
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    inbox, output = Inbox(spark, str(tmp_path / "inbox"), "parquet"), str(tmp_path / "output")
+    fetch_log(spark, [("/a", 0, 200, "")]).write.parquet(f"{inbox.path}/1")
+    pages.keep_page_store(inbox, output)
+    fetch_log(spark, [("/b", 0, 200, "")], 2).write.parquet(f"{inbox.path}/2")
+    for path in (tmp_path / "inbox" / "2").iterdir():
+        os.utime(path, (NOON.timestamp() - 10**8,) * 2)
+    assert rows(pages.keep_page_store(inbox, output).select("url")) == [("/a",), ("/b",)]
+
+
+def test_a_job_with_an_interval_keeps_running_and_can_be_read_meanwhile(spark, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), "parquet", interval="1 second")
+    table = pages.page_table(spark, str(tmp_path / "output"))
+    (tmp_path / "inbox").mkdir()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(pages.keep_page_store, inbox, str(tmp_path / "output"))
+        try:
+            fetch_log(spark, [("/a", 0, 200, "")]).write.parquet(f"{inbox.path}/1")
+            deadline = time.monotonic() + 60
+            while not table.stored.versions() and time.monotonic() < deadline:
+                time.sleep(0.2)
+            assert table.read().count() == 1 and running.running()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_compaction_keeps_the_merged_rows(spark, tmp_path):
     schema = record_type("key", "value")
     table = UpsertTable(
