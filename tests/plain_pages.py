@@ -75,6 +75,11 @@ def parse(html: str | None) -> Node:
     return builder.open[0]
 
 
+def resolve(base: str, href: str) -> str:
+    """``urljoin``, kept from stripping the spaces that RFC 3986 leaves alone."""
+    return urljoin(base.replace(" ", "␠"), href.replace(" ", "␠")).replace("␠", " ")
+
+
 def key_of(url: str) -> str:
     path, _, query = url.partition("#")[0].partition("?")
     pieces = sorted(piece for piece in query.split("&") if piece)
@@ -92,7 +97,7 @@ def directory(html: str | None, base: str, block: str = "div") -> tuple[list[tup
     if not blocks:
         return [], "no_container"
     return [
-        (root.all("h1")[0].tight(), link.tight(), urljoin(base, link.get("href")))
+        (root.all("h1")[0].tight(), link.tight(), resolve(base, link.get("href")))
         for links in blocks[0].all("ul")
         for item in links.all("li")
         for link in item.all("a")[:1]
@@ -130,7 +135,7 @@ def leaves(html: str | None, base_url: str) -> tuple[list[tuple], str]:
             *members, name = (
                 v if v is None or isinstance(v, str) else json.dumps(v) for v in values
             )
-            rows.append((*members, None if name is None else urljoin(base_url, name + ".html")))
+            rows.append((*members, None if name is None else resolve(base_url, name + ".html")))
     return rows, "no_items"
 
 
@@ -156,7 +161,7 @@ def cards(html: str | None) -> list[tuple]:
 def links(html: str | None, base: str) -> list[tuple[str, bool]]:
     """A page's resolved links, and whether each leads to the next page."""
     return [
-        (urljoin(base, anchor.get("href").strip()), "next" in anchor.get("rel").split())
+        (resolve(base, anchor.get("href").strip()), "next" in anchor.get("rel").split())
         for anchor in parse(html).all("a")
         if anchor.get("href").strip()
     ]
