@@ -1,7 +1,5 @@
 """Groups the URLs under which one offer was posted again and again."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +52,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     a logarithmic number of passes, each cheaper than the one before.
     """
     passes = []
-    for seed in count():
+    while True:
         links, measured = materialize_measured(_both_ways(links), "links", rows=F.count("*"))
         if not measured["rows"]:
             break
-        own, other = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("label"))
-            for end in ("node", "other")
-        )
-        labels = links.groupBy("node").agg(F.min(F.least(own, other))["label"].alias("label"))
-        passes.append(materialize(labels, "labels"))
+        # Each seed serves twice: a hub takes its least neighbour's hash, then wins the others.
+        passes.append(materialize(_choose_labels(links, seed=len(passes) // 2), "labels"))
         links = _relabel(_relabel(links, passes[-1]), passes[-1])
 
     components = links.withColumnRenamed("other", "component")
@@ -81,6 +75,16 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return proper.select(F.inline(F.array(F.struct("node", "other"), turned))).distinct()
 
 
+def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``label``: the choice of the node that it chooses for having the least hash."""
+    own, other = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("choice"))
+        for end in ("node", "other")
+    )
+    choices = links.groupBy("node").agg(F.min(F.least(own, other))["choice"].alias("choice"))
+    return join_lookup(choices, choices.toDF("choice", "label"), ["choice"]).drop("choice")
+
+
 def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace ``node`` by its label and swap the ends, so that a second call does the other end."""
     return join_lookup(links, labels, ["node"]).select(

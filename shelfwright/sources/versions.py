@@ -1,5 +1,6 @@
 """Stored tables that change by adding folders, never by deleting or overwriting any."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from shelfwright.sources import folders
 from shelfwright.sources.records import JSON_OPTIONS
 
+_FOLDER_KEY = "table_version"
 _FULL, _ADDED, _PATCH = "full", "added", "patch"
 
 
@@ -28,7 +30,7 @@ class Partitioning:
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table whose every write is one Spark job into a new folder ``version=<number>-<kind>``.
+    """A table whose every write goes into a new folder ``table_version=<number>-<kind>``.
 
     A version counts once Spark has marked it with ``_SUCCESS``. So a write that stops halfway
     changes nothing, and a job may replace the table it is reading. One writer at a time is assumed.
@@ -40,6 +42,11 @@ class VersionedTable:
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        for name in (_FOLDER_KEY, self.partitioning and self.partitioning.name):
+            if name in self.schema.names:
+                raise ValueError(f"the column {name} would be hidden by the folders of that name")
+
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows`` the whole table. Returns the new version."""
         return self._write(rows, _FULL)
@@ -99,13 +106,11 @@ class VersionedTable:
 
     def _all_versions(self) -> list[str]:
         names = folders.children(self.spark, self.path)
-        return [name for name in names if name.startswith("version=")]
+        return [name for name in names if name.startswith(f"{_FOLDER_KEY}=")]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        numbers = [
-            int(name.removeprefix("version=").split("-")[0]) for name in self._all_versions()
-        ]
-        version = f"version={max(numbers, default=0) + 1:09d}-{kind}"
+        numbers = [int(re.search("[0-9]+", name)[0]) for name in self._all_versions()]
+        version = f"{_FOLDER_KEY}={max(numbers, default=0) + 1:09d}-{kind}"
         rows, folder_columns = rows.select(*self.schema.names), []
         if self.partitioning:
             folder_columns = [self.partitioning.name]

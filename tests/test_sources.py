@@ -107,6 +107,11 @@ def test_a_version_without_its_marker_does_not_count(spark, tmp_path):
     assert rows(table.read()) == [("a", "1")]
 
 
+def test_a_column_may_not_share_its_name_with_the_folders(spark, tmp_path):
+    with pytest.raises(ValueError, match="key_slug"):
+        partitions.slug_table(spark, str(tmp_path), record_type("key", "key_slug"), "key")
+
+
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
 def test_awkward_keys_get_partitions_that_are_read_alone(spark, tmp_path, file_format):
     slugs = {"A & B": "a_b", " a-b ": "a_b", "(x)": "_x_", "007": "007", "7": "7", "": ""}
