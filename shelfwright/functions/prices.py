@@ -12,10 +12,19 @@ _NON_DECIMAL = "²"
 # From here on neighbouring doubles lie more than a cent apart, so rounding changes nothing.
 _COARSER_THAN_CENTS = float(2**46)
 _QUANTITY = r"^[0-9]+(?:\.[0-9]+)?"
+# The words of the Indian numbering system that prices are quoted in.
+_SCALE_WORDS = {"lakh": 100_000, "crore": 10_000_000}
+_SCALE_WORD = f"(?i:{'|'.join(_SCALE_WORDS)})"
+_SCALED_NUMBER = rf"([0-9]++(?:\.[0-9]++)?|(?<![A-Za-z])\.[0-9]++) *+({_SCALE_WORD})?"
+_RANGE = rf"{_SCALED_NUMBER}(?:s? *+(?:-|–|to)[^0-9]*+{_SCALED_NUMBER})?"
 
 
 def parse_price(text: Column | str) -> Column:
-    """The price in a text, rounded to cents, or null if it holds none."""
+    """The price in a text, rounded to cents, or null if it holds none.
+
+    Rounding mentions the amount many times, so ``cleaning.parse_prices``, which gives the amount a
+    column first, makes the smaller plan.
+    """
     return round_price(price_amount(text))
 
 
@@ -66,13 +75,34 @@ def price_finding(text: Column | str) -> Column:
     """Why ``parse_price`` probably misreads a text, or null if nothing looks wrong."""
     head = _before_unit(text)
     return (
-        F.when(head.rlike("(?i)lakh|crore"), "scale_word")
+        F.when(head.rlike(_SCALE_WORD), "scale_word")
         .when(head.rlike(r"[A-Za-z]\."), "stray_dot")
         .when(head.rlike(r"\p{Nd}[,.]*+\P{Nd}++\p{Nd}"), "several_numbers")
         .when(head.rlike(r"^\P{Nd}*-"), "negative")
     )
 
 
+def stated_range(text: Column | str) -> tuple[Column, Column]:
+    """The lowest and highest price that a person would read in a text, unrounded.
+
+    Both are the first number before the ``/``, unless a dash or ``to`` leads on to a second one. A
+    scale word applies to its own number, and the second number's to a first one without any.
+    """
+    head = F.replace(F.translate(_before_unit(text), *_digit_translation()), F.lit(","))
+    low, low_word, high, high_word = (
+        F.nullif(F.regexp_extract(head, _RANGE, group), F.lit("")) for group in (1, 2, 3, 4)
+    )
+
+    def scaled(number: Column, word: Column) -> Column:
+        factor = F.lit(1)
+        for name, value in _SCALE_WORDS.items():
+            factor = F.when(word.rlike(f"(?i){name}"), value).otherwise(factor)
+        return number.cast("double") * factor
+
+    lowest = scaled(low, F.coalesce(low_word, high_word))
+    return lowest, F.coalesce(scaled(high, high_word), lowest)
+
+
 def _before_unit(text: Column | str) -> Column:
     return F.substring_index(text, "/", 1)
 

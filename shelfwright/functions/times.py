@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
@@ -13,10 +14,15 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
-    return F.date_from_unix_date(time_slot(instant, 24 * 3600).cast("int"))
+    return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
 def add_seconds(instant: Column | str, seconds: Column | int) -> Column:
     """An instant moved by a whole number of seconds."""
     shift = F.lit(seconds).cast("long") * MICROS_PER_SECOND
     return F.timestamp_micros(F.unix_micros(instant) + shift)
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one instant to another in days, with fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (MICROS_PER_SECOND * SECONDS_PER_DAY)

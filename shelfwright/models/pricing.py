@@ -5,9 +5,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.prices import log_price, parse_price
+from shelfwright.functions.prices import log_price
 from shelfwright.functions.text import words
 from shelfwright.models.examples import offer_descriptions
+from shelfwright.operators.cleaning import parse_prices
 from shelfwright.operators.prices import middle_prices
 from shelfwright.operators.skew import join_lookup
 from shelfwright.session import materialize, materialize_measured
@@ -28,7 +29,7 @@ def estimate_prices(listings: DataFrame, vocabulary_size: int = 512) -> DataFram
     price = F.col("price")
     offers = materialize(
         offer_descriptions(listings, "category", "sub_category", "product", "price")
-        .withColumn("price", parse_price("price"))
+        .transform(parse_prices)
         .groupBy("url", "is_new")
         .agg(
             F.min(F.when(price > 0, price)).alias("price"),

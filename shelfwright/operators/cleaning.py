@@ -21,6 +21,12 @@ def trim_columns(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Data
     return rows.withColumns({name: F.trim(name) for name in columns})
 
 
+def parse_prices(listings: DataFrame) -> DataFrame:
+    """Turn the ``price`` text into a number, or into null if it holds none."""
+    amounts = listings.withColumn("price", price_amount("price"))
+    return amounts.withColumn("price", round_price(F.col("price")))
+
+
 def drop_unpriced(listings: DataFrame) -> DataFrame:
     """Turn the ``price`` text into a number and drop the rows that have none. Zero is a price."""
     return (

@@ -1,8 +1,11 @@
 """The versions that each page went through, as seen in the fetch log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.times import days_between
 from shelfwright.operators.fetches import FETCH_ORDER, usable_fetches
 from shelfwright.operators.streaks import number_streaks
 
@@ -12,10 +15,8 @@ def page_versions(log: DataFrame) -> DataFrame:
 
     Bodies are compared by their SHA-256 digest, so none of them is shuffled.
     """
-    digest = F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)).alias("digest")
-    copies = usable_fetches(log).select("url_key", *FETCH_ORDER, digest).distinct()
     return (
-        number_streaks(copies, "digest", lambda previous, current: previous != current)
+        _numbered_copies(log)
         .groupBy("url_key", F.col("streak_no").alias("version_no"))
         .agg(
             F.min_by("fetch_id", "streak_position").alias("first_fetch_id"),
@@ -34,3 +35,33 @@ def with_bodies(versions: DataFrame, log: DataFrame) -> DataFrame:
         .dropDuplicates(["first_fetch_id"])
     )
     return versions.join(bodies, "first_fetch_id").select(*versions.columns, "html")
+
+
+def page_staleness(log: DataFrame, as_of: datetime) -> DataFrame:
+    """Each page's ``changes_per_day``, and the ``stale_chance`` of its last copy at ``as_of``.
+
+    Two copies that differ may be several changes apart. The rate allows for that, taking changes
+    for a Poisson process (Cho and Garcia-Molina, 2003). Both figures are null for a page that was
+    seen at only one instant.
+    """
+    pages = (
+        _numbered_copies(log.where(F.col("fetched_at") <= as_of))
+        .groupBy("url_key")
+        .agg(
+            F.count("*").alias("copies"),
+            F.max("streak_no").alias("versions"),
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+    gaps, changes = F.col("copies") - 1, F.col("versions") - 1
+    likely_changes = gaps * F.log((gaps + 0.5) / (gaps - changes + 0.5))
+    rate = F.try_divide(likely_changes, days_between("first_fetched_at", "last_fetched_at"))
+    chance = 1 - F.exp(-rate * days_between("last_fetched_at", F.lit(as_of)))
+    return pages.withColumns({"changes_per_day": rate, "stale_chance": chance})
+
+
+def _numbered_copies(log: DataFrame) -> DataFrame:
+    digest = F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)).alias("digest")
+    copies = usable_fetches(log).select("url_key", *FETCH_ORDER, digest).distinct()
+    return number_streaks(copies, "digest", lambda previous, current: previous != current)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.prices import (
     log_price,
-    parse_price,
     price_finding,
     price_quantity,
     price_unit,
+    round_price,
+    stated_range,
 )
 from shelfwright.functions.text import is_filled, null_if_empty
-from shelfwright.operators.cleaning import clean_listings, clean_offers, drop_unpriced
+from shelfwright.operators.cleaning import clean_listings, clean_offers, drop_unpriced, parse_prices
+from shelfwright.operators.shapes import with_column_once
 from shelfwright.operators.skew import first_per_group, group_by_texts, join_lookup, running_total
 from shelfwright.schemas import LINEAGE, PRODUCT_KEY
 from shelfwright.session import materialize
@@ -24,7 +26,7 @@ _BANDS_PER_LOG_UNIT = 16
 
 def price_spellings(listings: DataFrame) -> DataFrame:
     """Each distinct price text with its number, or null, and the count of listings that use it."""
-    return _price_texts(listings).withColumn("price", parse_price("price"))
+    return parse_prices(_price_texts(listings))
 
 
 def price_text_audit(listings: DataFrame) -> DataFrame:
@@ -36,6 +38,18 @@ def price_text_audit(listings: DataFrame) -> DataFrame:
     )
 
 
+def price_corrections(listings: DataFrame) -> DataFrame:
+    """The price texts whose literal ``price`` is not the ``low_price`` to ``high_price`` meant."""
+    stated = F.array(*stated_range("price_text"))
+    price, low, high = F.col("price"), F.col("low_price"), F.col("high_price")
+    return (
+        with_column_once(price_spellings(listings), "stated", F.transform(stated, round_price))
+        .withColumns({"low_price": F.col("stated")[0], "high_price": F.col("stated")[1]})
+        .where(~(price.eqNullSafe(low) & price.eqNullSafe(high)))
+        .drop("stated")
+    )
+
+
 def unit_prices(listings: DataFrame) -> DataFrame:
     """For each URL and price text, the quantity and unit after the ``/`` and the price of one."""
     offers = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators import bans, fetches, retries
+from shelfwright.operators import bans, fetches, page_history, retries
 from shelfwright.plans import history
 from shelfwright.queries import sql_parts as sql
 from shelfwright.queries.inputs import CACHE_MOMENT
@@ -103,7 +103,7 @@ def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_VERSIONS_SQL = f"""
-WITH copies AS (
+WITH usable AS (
     SELECT *, coalesce(html, '') IS DISTINCT FROM
         lag(coalesce(html, '')) OVER (PARTITION BY url_key ORDER BY fetched_at, fetch_id) AS changed
     FROM {sql.FETCHES} WHERE label = 'ok')
@@ -113,5 +113,25 @@ SELECT url_key, version_no, min(fetch_id) FILTER (changed) AS first_fetch_id,
     count(*) AS fetches
 FROM (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY url_key ORDER BY fetched_at, fetch_id)
           AS version_no
-      FROM copies)
+      FROM usable)
 GROUP BY url_key, version_no"""
+
+
+def page_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page changes and how likely its copy is stale, to spend fetches on those."""
+    return page_history.page_staleness(read_table(spark, data_dir, "fetch_log"), CACHE_MOMENT)
+
+
+PAGE_STALENESS_SQL = f"""
+WITH usable AS (
+    SELECT *, coalesce(html, '') IS DISTINCT FROM
+        lag(coalesce(html, '')) OVER (PARTITION BY url_key ORDER BY fetched_at, fetch_id) AS changed
+    FROM {sql.FETCHES} WHERE label = 'ok' AND fetched_at <= TIMESTAMPTZ '{CACHE_MOMENT}')
+SELECT url_key, count(*) AS copies, count(*) FILTER (changed) AS versions,
+    min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+    (copies - 1) * ln((copies - 0.5) / (copies - versions + 0.5)) * 86400e6
+        / nullif(epoch_us(last_fetched_at) - epoch_us(first_fetched_at), 0) AS changes_per_day,
+    1 - exp(-changes_per_day
+        * ((epoch_us(TIMESTAMPTZ '{CACHE_MOMENT}') - epoch_us(last_fetched_at)) / 86400e6))
+        AS stale_chance
+FROM usable GROUP BY url_key"""

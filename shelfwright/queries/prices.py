@@ -32,6 +32,11 @@ FROM (SELECT *, split_part(price_text, '/', 1) AS head FROM ({PARSE_PRICE_SQL}))
 WHERE price IS NOT NULL AND finding IS NOT NULL"""
 
 
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the price texts that the cleaning misreads or drops were meant to say."""
+    return prices.price_corrections(read_table(spark, data_dir, "raw_listings"))
+
+
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's selling unit and price per unit, which the cleaning discards."""
     return prices.unit_prices(read_table(spark, data_dir, "raw_listings"))

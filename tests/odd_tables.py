@@ -109,9 +109,8 @@ def _listing(random: Random, week: int) -> tuple:
         ["steel pipe", "STEEL PIPE", " ".join(nearly_all), "-".join(long_name), "★", "", None]
     )
     offer = f"/item/{random.randrange(60 + 30 * week)}"
-    return *_lineage(random), name, pick(PRICES), pick(
-        [*[offer] * 5, *["/advert"] * 3, " /advert", "", None]
-    )
+    urls = [*[offer] * 5, *["/advert"] * 3, " /advert", "", None]
+    return *_lineage(random), name, pick(PRICES), pick(urls)
 
 
 def _respell(random: Random, url: str) -> str:

@@ -199,9 +199,8 @@ class PlainCrawl:
             yield from ((source, target, n, target in self._html) for target, n in targets.items())
 
     def follow_pagination(self):
-        for start in {
-            key_of(row[5]) for row in self._leaves if row[5] is not None
-        } & set(self._html):
+        named = {key_of(row[5]) for row in self._leaves if row[5] is not None}
+        for start in named & set(self._html):
             walk, key = [], start
             while key in self._html and key not in walk:
                 walk.append(key)

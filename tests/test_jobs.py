@@ -169,9 +169,8 @@ def test_upserting_twice_changes_no_product(spark, tmp_path):
     publishing.product_table(spark, str(tmp_path)).replace(frame(spark, CATALOG, PRODUCTS))
     new = [(*CATALOG[1][:5], "claw", 1), (None, None, None, 1.0, None, "", 0)]
     first, second = (
-        rows(
-            publishing.upsert_products(frame(spark, new, PRODUCTS), str(tmp_path))
-        ) for _ in range(2)
+        rows(publishing.upsert_products(frame(spark, new, PRODUCTS), str(tmp_path)))
+        for _ in range(2)
     )
     assert first == [(*new[1], "inserted"), (*CATALOG[0], "kept"), (*new[0], "updated")]
     assert second == [(*new[1], "unchanged"), (*CATALOG[0], "kept"), (*new[0], "unchanged")]

@@ -90,9 +90,8 @@ def test_every_new_or_unpriced_offer_gets_the_same_estimate_each_time(spark, odd
 
 def test_estimates_of_new_offers_are_near_their_prices(spark, sample_dir):
     result = rows(models.estimate_prices(spark, sample_dir))
-    assert median(
-        abs(math.log(estimate / listed)) for _, listed, estimate in result if listed
-    ) < 0.45
+    errors = [abs(math.log(estimate / listed)) for _, listed, estimate in result if listed]
+    assert median(errors) < 0.45
 
 
 def test_matching_ignores_the_words_that_rewordings_add(spark):

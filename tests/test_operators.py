@@ -1,16 +1,26 @@
 """Operators at the edges of their rules and with other than their default parameters."""
 
+from bisect import bisect
 from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, combinations
 from random import Random
 
 import pytest
 
 from shelfwright.functions.markup import Selector
 from shelfwright.layout import DEFAULT_LAYOUT
-from shelfwright.operators import bans, extraction, fetches, names, retries, runs
+from shelfwright.operators import (
+    bans,
+    extraction,
+    fetches,
+    names,
+    page_history,
+    prices,
+    retries,
+    runs,
+)
 from tests.compare import assert_same_rows, rows
 from tests.frames import NOON, fetch_log, frame, listing, raw_listings
 
@@ -47,6 +57,33 @@ def test_a_recovery_is_strictly_later_and_at_most_the_limit_later(spark):
     assert rows(recoveries) == [(2, "/p", NOON, 3, NOON + timedelta(seconds=900))]
 
 
+def test_change_rates_allow_for_changes_that_no_fetch_saw(spark):
+    random, day = Random(0), 86_400
+    changes = list(accumulate(random.expovariate(1.5) for _ in range(4000)))
+    log = fetch_log(spark, [("/p", n * day, 200, str(bisect(changes, n))) for n in range(2000)])
+    (page,) = page_history.page_staleness(log, NOON + timedelta(days=2000)).collect()
+    assert page.versions / page.copies < 0.8
+    assert (page.changes_per_day, page.stale_chance) == pytest.approx((1.5, 0.777), rel=0.07)
+
+
+def test_misread_price_texts_are_corrected_and_sound_ones_left_out(spark):
+    meant = {
+        "Rs. 500": (500, 500),
+        "Rs.500.50": (500.5, 500.5),
+        "₹ 50 m²": (50, 50),
+        "₹ 50 per 10 kg": (50, 50),
+        "₹ 1,000 - ₹ २,000 / Box": (1000, 2000),
+        "₹ 1.10 Lakh": (110_000, 110_000),
+        "1 to 2 LAKH": (100_000, 200_000),
+        "90 lakhs - 1.2 crore": (9_000_000, 12_000_000),
+    }
+    sound = [
+        "₹ 1,25,000 / 10 Kg", "500/-", "-45", "2.675", ".5", "1.", "Ask Price", "/ 12", "", None
+    ]
+    listings = raw_listings(spark, [listing(price=text) for text in [*meant, *sound]])
+    assert {row[0]: row[3:] for row in rows(prices.price_corrections(listings))} == meant
+
+
 def test_a_single_run_only_adds_offers(spark):
     assert rows(runs.catalog_diff(raw_listings(spark, [listing()]))) == [("/h", None, 100, "added")]
 
