@@ -115,9 +115,8 @@ class PlainCrawl:
         for stage, visits in enumerate(self._whole_crawl(), 1):
             count = Counter(outcome for outcome, _ in visits)
             skipped, no_page, productive = count["skipped"], count["no_page"], count["productive"]
-            barren, found = len(visits) - skipped - no_page - productive, sum(
-                len(r) for _, r in visits
-            )
+            barren = len(visits) - skipped - no_page - productive
+            found = sum(len(rows) for _, rows in visits)
             yield stage, len(visits), skipped, no_page, barren, productive, found
 
     def page_rejects(self):
@@ -155,9 +154,8 @@ class PlainCrawl:
         for day, copies in days.items():
             cards = [card for copy in copies for card in copy]
             texts = [price for _, price, _ in cards if price is not None]
-            unnamed, unparsed = sum(not c[0] for c in cards), sum(
-                price_of(t) is None for t in texts
-            )
+            unnamed = sum(not name for name, _, _ in cards)
+            unparsed = sum(price_of(text) is None for text in texts)
             yield (
                 day,
                 len(copies),

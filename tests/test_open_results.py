@@ -61,9 +61,8 @@ def test_review_samples_are_uniform_and_depend_only_on_the_seed(spark):
 def test_crawl_batches_are_even(spark, data_dir):
     leaves = read_table(spark, data_dir, "leaf_category_feed")
     pages = f"SELECT DISTINCT {sql.slug('sub_category')}, url_key FROM {sql.COMPLETE_LEAVES}"
-    assert rows(crawl.plan_crawl_batches(spark, data_dir).select("slug", "url_key")) == rows(
-        run_sql(pages, data_dir)
-    )
+    planned = crawl.plan_crawl_batches(spark, data_dir).select("slug", "url_key")
+    assert rows(planned) == rows(run_sql(pages, data_dir))
     plan, sizes = rows(crawl_reports.plan_crawl_batches(leaves, 3)), defaultdict(Counter)
     assert plan == rows(crawl_reports.plan_crawl_batches(leaves.union(leaves).repartition(3), 3))
     for slug, _, batch_no, batches in plan:

@@ -37,9 +37,8 @@ def test_stage_records_are_read_from_arrays_or_lines(spark, tmp_path, name, cont
 
 
 @pytest.mark.parametrize(
-    "content", [
-        '[{"category": "a"}][{"category": "b"}]', '[{"category": "a"}, {"cat', '{"cat', "oops"
-    ]
+    "content",
+    ['[{"category": "a"}][{"category": "b"}]', '[{"category": "a"}, {"cat', '{"cat', "oops"],
 )
 def test_a_broken_stage_file_fails_the_job(spark, tmp_path, content):
     (tmp_path / "broken.json").write_text(content)
