@@ -12,7 +12,7 @@ _NON_DECIMAL = "²"
 # From here on neighbouring doubles lie more than a cent apart, so rounding changes nothing.
 _COARSER_THAN_CENTS = float(2**46)
 _QUANTITY = r"^[0-9]+(?:\.[0-9]+)?"
-# The words of the Indian numbering system that prices are quoted in.
+# The words for large amounts that prices are quoted in, and their values.
 _SCALE_WORDS = {"lakh": 100_000, "crore": 10_000_000}
 _SCALE_WORD = f"(?i:{'|'.join(_SCALE_WORDS)})"
 _SCALED_NUMBER = rf"([0-9]++(?:\.[0-9]++)?|(?<![A-Za-z])\.[0-9]++) *+({_SCALE_WORD})?"

@@ -54,7 +54,7 @@ def with_volatility(rows: DataFrame, named: DataFrame) -> DataFrame:
     """Add to each ``word`` how likely a rewording of an offer that uses it is to add or drop it.
 
     ``named`` holds the ``words`` of each name that a ``url`` has had. A word that is rare in
-    rewordings is judged by its kind, such as numbers or words of another script.
+    rewordings is rated by its kind, such as numbers or words of another script.
     """
     wordings = with_group_size(named.select("url", "words").distinct(), ["url"], "wordings")
     fates = (

@@ -31,11 +31,11 @@ def relearn_card_selectors(
     share of the expected values that are found, and ``score`` their harmonic mean. ``pages`` counts
     the pages on which the selector finds any. A role whose selector still works has no rows.
     """
-    judged = materialize(_judged_elements(_broken_pages(log, layout), layout), "elements")
+    examined = materialize(_examined_elements(_broken_pages(log, layout), layout), "elements")
     classes, found = F.col("classes"), F.count_distinct("url_key", "value")
     spellings = F.array_distinct(F.concat(classes, F.array(F.lit(""), F.array_join(classes, " "))))
     candidates = (
-        judged.withColumn("classes", F.explode(spellings))
+        examined.withColumn("classes", F.explode(spellings))
         .groupBy("role", "tag", "classes")
         .agg(
             F.count_distinct(F.when(F.col("value").isNotNull(), F.col("url_key"))).alias("pages"),
@@ -47,7 +47,7 @@ def relearn_card_selectors(
         .groupBy("role", "tag", "pages", "precision", "found")
         .agg(F.max_by(classes, F.struct(F.length(classes), classes)).alias("classes"))
     )
-    expected = judged.groupBy("role").agg(found.alias("expected"))
+    expected = examined.groupBy("role").agg(found.alias("expected"))
     precision, recall = F.col("precision"), F.col("found") / F.col("expected")
     score = 2 * precision * recall / (precision + recall)
     scored = join_lookup(candidates, expected, ["role"]).select(
@@ -85,7 +85,7 @@ def _broken_pages(log: DataFrame, layout: SiteLayout) -> DataFrame:
     )
 
 
-def _judged_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
+def _examined_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
     """Per page and failing role, every element with the expected ``value`` that it holds, if any.
 
     A role fails where expected values are on the page, but none under its selector. That leaves out
@@ -93,7 +93,7 @@ def _judged_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
     """
     role = F.col("role")
 
-    def judge(element: Column) -> Column:
+    def examine(element: Column) -> Column:
         link, name, price = element["link"], element["name"], element["price"]
 
         def is_this(card: Column) -> Column:
@@ -120,12 +120,12 @@ def _judged_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
         )
 
     current = {name: getattr(layout, name) for name in ROLES}
-    holders = F.filter("judged", lambda element: element["value"].isNotNull())
+    holders = F.filter("examined", lambda element: element["value"].isNotNull())
     fails = ~F.array_max(holders["is_current"])
     return (
         broken.withColumn("elements", elements("body", layout.link, current))
         .withColumn("elements", F.transform("elements", with_values))
         .withColumn("role", F.explode(F.lit(list(ROLES))))
-        .withColumn("judged", F.transform("elements", judge))
-        .select("url_key", "role", F.inline(F.when(fails, F.col("judged"))))
+        .withColumn("examined", F.transform("elements", examine))
+        .select("url_key", "role", F.inline(F.when(fails, F.col("examined"))))
     )

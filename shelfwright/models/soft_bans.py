@@ -2,7 +2,7 @@
 
 The log labels its own examples: responses that are openly blocked show what a block page looks
 like, and pages with cards, a directory or a state show what a real one looks like. The pages in
-between, usable by their status but without such content, are the ones to judge.
+between, usable by their status but without such content, are the ones to score.
 """
 
 import re

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.queries import sql_parts as sql
+from shelfwright.schemas import LISTING_COLUMNS
 from shelfwright.sources.tables import read_table
 from shelfwright.streaming import listings, monitors, pages
 from shelfwright.streaming.inbox import replay
@@ -12,7 +13,7 @@ from shelfwright.streaming.inbox import replay
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table, built by taking in staged listings as their batches land."""
-    staged = read_table(spark, data_dir, "raw_listings")
+    staged = read_table(spark, data_dir, "raw_listings").select("batch_id", *LISTING_COLUMNS)
     return replay(listings.ingest_listings, staged, "batch_id", "json")
 
 
@@ -22,7 +23,7 @@ INGEST_INCREMENTAL_SQL = f"SELECT * FROM {sql.PRODUCTS}"
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest name and price of every offer, kept up to date as listings arrive."""
     staged = read_table(spark, data_dir, "raw_listings")
-    return replay(listings.keep_current_prices, staged, "batch_id", "json")
+    return replay(listings.keep_current_prices, staged, "batch_id", "parquet")
 
 
 STREAM_CURRENT_PRICES_SQL = f"""
