@@ -1,4 +1,4 @@
-"""The link graph of the stored pages, and walks through it.
+"""The link graph of the stored pages, and distances in it.
 
 A stored page has one fetch, so its ``fetch_id`` serves as a short name for it in the graph.
 """
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.pages import anchors
 from shelfwright.functions.urls import resolve_url, url_key
-from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
-from shelfwright.operators.crawl import leaf_page_keys, requested_pages, target_requests
-from shelfwright.operators.extraction import card_urls, read_cards
+from shelfwright.operators.crawl import requested_pages, target_requests
 from shelfwright.operators.skew import broadcast_if_small, join_lookup
 from shelfwright.session import materialize, materialize_measured
 
@@ -38,6 +36,12 @@ def link_graph(pages: DataFrame) -> DataFrame:
     return materialize(linked, "link-graph")
 
 
+def with_target(rows: DataFrame, graph: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Add ``target``, the stored page whose key stands in the column ``key``."""
+    stored = graph.select(F.col("url_key").alias(key), F.col("fetch_id").alias("target"))
+    return join_lookup(rows, stored, [key], how)
+
+
 def page_links(graph: DataFrame) -> DataFrame:
     """The number of links between each page and target, and whether the target is stored."""
     counted = (
@@ -45,7 +49,7 @@ def page_links(graph: DataFrame) -> DataFrame:
         .groupBy("source_key", "target_key")
         .agg(F.count("*").alias("links"))
     )
-    looked_up = _with_target(counted, graph, "target_key", "left")
+    looked_up = with_target(counted, graph, "target_key", "left")
     return looked_up.withColumn("target_stored", F.col("target").isNotNull()).drop("target")
 
 
@@ -53,7 +57,7 @@ def stored_links(graph: DataFrame) -> DataFrame:
     """The distinct links from a ``source`` page to another stored page, the ``target``."""
     others = F.array_remove(F.array_distinct("targets"), F.col("url_key"))
     links = graph.select(F.col("fetch_id").alias("source"), F.explode(others).alias("key"))
-    return _with_target(links, graph, "key").drop("key")
+    return with_target(links, graph, "key").drop("key")
 
 
 def page_jumps(graph: DataFrame) -> list[DataFrame]:
@@ -63,7 +67,7 @@ def page_jumps(graph: DataFrame) -> list[DataFrame]:
     jump remembers the least page it passes, and is dropped once it passes that one twice in a loop.
     """
     nexts = graph.select(F.col("fetch_id").alias("source"), "next_key").dropna()
-    jumps = _with_target(nexts, graph, "next_key").withColumn("least", F.col("target"))
+    jumps = with_target(nexts, graph, "next_key").withColumn("least", F.col("target"))
     levels = []
     while True:
         jumps = jumps.select("source", "target", "least")
@@ -80,48 +84,6 @@ def page_jumps(graph: DataFrame) -> list[DataFrame]:
         )
 
 
-def next_page_walks(graph: DataFrame, starts: DataFrame) -> DataFrame:
-    """Follow the next links from each ``start``: the ``fetch_id`` met at every ``step``, from 0."""
-    walks = requested_pages(graph, starts).select(
-        F.col("url_key").alias("start"), F.col("fetch_id").alias("source"), F.lit(0).alias("step")
-    )
-    further = (F.col("step") + F.col("length")).alias("step")
-    stay_or_jump = F.array(
-        F.struct("source", "step"), F.struct(F.col("target").alias("source"), further)
-    )
-    for jumps in page_jumps(graph):
-        offered = join_lookup(walks, jumps, ["source"], "left")
-        walks = offered.select("start", F.inline(stay_or_jump)).dropna()
-    visits = walks.withColumnRenamed("source", "fetch_id").groupBy("start", "fetch_id")
-    return visits.agg(F.min("step").alias("step"))
-
-
-def follow_pagination(
-    leaves: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
-) -> DataFrame:
-    """For each stored leaf page, the pages and products along its next links and how they end."""
-    read = read_cards(read_links(pages), layout).withColumn("urls", card_urls())
-    graph = materialize(read.select("url_key", "fetch_id", "next_key", "urls"), "result-pages")
-    totals = (
-        join_lookup(next_page_walks(graph, leaf_page_keys(leaves)), graph, ["fetch_id"])
-        .withColumn("url", F.explode_outer("urls"))
-        .groupBy(F.col("start").alias("url_key"))
-        .agg(
-            (F.max("step") + 1).alias("pages"),
-            F.count(F.when(F.col("step") == 0, F.col("url"))).alias("first_page_products"),
-            F.count_distinct("url").alias("products"),
-            F.max_by("next_key", "step").alias("next_key"),
-        )
-    )
-    ending = (
-        F.when(F.col("next_key").isNull(), "last_page")
-        .when(F.col("target").isNull(), "missing_page")
-        .otherwise("loop")
-    )
-    ended = _with_target(totals, graph, "next_key", "left").withColumn("ending", ending)
-    return ended.drop("next_key", "target")
-
-
 def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
     """Each stored page's least number of links from a target, and the least such target.
 
@@ -150,9 +112,3 @@ def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
             depths = reached.select(F.col("source").alias("fetch_id"), "depth", "start_key")
             return graph.join(depths, "fetch_id", "left").select("url_key", "depth", "start_key")
         frontier = broadcast_if_small(reached.where("improved"), measured["size"])
-
-
-def _with_target(rows: DataFrame, graph: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Add ``target``, the stored page whose key stands in the column ``key``."""
-    stored = graph.select(F.col("url_key").alias(key), F.col("fetch_id").alias("target"))
-    return join_lookup(rows, stored, [key], how)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators import fetches, importance, links
+from shelfwright.operators import fetches, importance, links, pagination
 from shelfwright.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products along each leaf's next-page links, which reading one page misses."""
     leaves = read_table(spark, data_dir, "leaf_category_feed")
-    return links.follow_pagination(leaves, _pages(spark, data_dir))
+    return pagination.follow_pagination(leaves, _pages(spark, data_dir))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

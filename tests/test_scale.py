@@ -6,12 +6,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.operators import catalog, fetches, identity, importance, links, skew
+from shelfwright.operators import catalog, fetches, identity, importance, links, pagination, skew
 from shelfwright.queries import all_queries
 from shelfwright.schemas import LEAF_CATEGORIES, TARGETS
 from shelfwright.sources import folders
+from tests import odd_tables
 from tests.compare import assert_same_rows, rows
-from tests.frames import card_page, fetch_log, frame, listing, raw_listings
+from tests.frames import NOON, card_page, fetch_log, frame, listing, raw_listings
+from tests.plain_crawl import PlainCrawl
 
 QUERIES = all_queries()
 
@@ -180,13 +182,48 @@ def test_a_long_walk_takes_few_passes(spark, long_loop, passes):
     leaves = frame(
         spark, [(*[None] * 5, f"https://a.example/{n}") for n in (0, 120)], LEAF_CATEGORIES
     )
-    assert rows(links.follow_pagination(leaves, long_loop)) == [
+    assert rows(pagination.follow_pagination(leaves, long_loop)) == [
         ("https://a.example/0", 150, 1, 75, "loop"),
         ("https://a.example/120", 50, 1, 25, "loop"),
     ]
     assert len(passes) <= 10
 
 
+def test_leaves_that_lead_to_one_page_share_its_walk(spark, long_loop, monkeypatch):
+    walked, walk = [], pagination.walk_tails
+
+    def counting(graph, tails):
+        walked.append(tails.count())
+        return walk(graph, tails)
+
+    monkeypatch.setattr(pagination, "walk_tails", counting)
+    urls = [f"https://a.example/leaf{n}" for n in range(500)]
+    html = '<a rel=next href="90"></a>' + card_page(("Saw", "5", "/own"), ("Saw", "5", "/60"))
+    firsts = fetches.stored_pages(fetch_log(spark, [(url, 0, 200, html) for url in urls], 1000))
+    leaves = frame(spark, [(*[None] * 5, url) for url in urls], LEAF_CATEGORIES)
+    result = pagination.follow_pagination(leaves, long_loop.union(firsts))
+    assert_same_rows(result, [(url, 61, 2, 31, "loop") for url in urls])
+    assert walked == [1]
+
+
+def test_walks_through_any_tangle_of_next_links_match_plain_walking(spark, tmp_path):
+    random, base = Random(0), "https://a.example/"
+
+    def body(page: int) -> str:
+        following = page // 8 * 8 + random.randrange(9)
+        cards = [("Saw", "5", f"/{random.randrange(12)}") for _ in range(random.randrange(4))]
+        return f'<a rel=next href="{following}"></a>' * (page % 11 > 0) + card_page(*cards)
+
+    tables = {
+        "fetch_log": [(n, f"{base}{n}", NOON, 200, body(n)) for n in range(400) if n % 13],
+        "leaf_category_feed": [(*[None] * 5, f"{base}{n}") for n in range(400)],
+        "target_urls": [(f"{base}{n}",) for n in range(0, 400, 7)],
+    }
+    data_dir = odd_tables.write(tmp_path, tables)
+    for name in ("follow_pagination", "link_depth"):
+        assert_same_rows(QUERIES[name](spark, data_dir), getattr(PlainCrawl(data_dir), name)())
+
+
 def test_a_deep_page_is_reached_in_few_passes(spark, long_loop, passes):
     start = "https://a.example/0"
     depths = links.link_depth(frame(spark, [(start,)], TARGETS), links.link_graph(long_loop))
