@@ -76,7 +76,10 @@ def stored_pages(log: DataFrame) -> DataFrame:
 
 
 def latest_pages(log: DataFrame, as_of: datetime, max_age: timedelta = PAGE_LIFETIME) -> DataFrame:
-    """The page cache at ``as_of``: each page's newest usable copy at most ``max_age`` old."""
+    """The page cache at ``as_of``: each page's newest usable copy at most ``max_age`` old.
+
+    Give ``as_of`` a time zone, or Python takes it for this machine's local time.
+    """
     return stored_pages(log.where(F.col("fetched_at").between(as_of - max_age, as_of)))
 
 

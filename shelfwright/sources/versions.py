@@ -59,6 +59,8 @@ class VersionedTable:
         """Replace the partitions that ``rows`` fall into and keep the others as they are."""
         if self.partitioning is None:
             raise ValueError(f"the table at {self.path} has no partitions")
+        # Listing the partitions fails if the stored rows are not laid out by this partitioning.
+        self.partitions()
         return self._write(rows, _PATCH)
 
     def read(self, partitions: Iterable[Column | str] | None = None) -> DataFrame:
@@ -90,23 +92,29 @@ class VersionedTable:
 
     def partitions(self, versions: list[str] | None = None) -> dict[str, list[str]]:
         """The folders that hold each partition of the table, or of the given versions."""
-        prefix, found = f"{self.partitioning.name}=", {}
+        found = {}
         for version in self.versions() if versions is None else versions:
-            for child in folders.children(self.spark, f"{self.path}/{version}"):
-                if child.startswith(prefix):
-                    value = child.removeprefix(prefix)
-                    kept = found.get(value, []) if version.endswith(_ADDED) else []
-                    found[value] = [*kept, f"{self.path}/{version}/{child}"]
+            for child in self._subfolders(f"{self.path}/{version}", self.partitioning.name):
+                value = child.partition("=")[2]
+                kept = found.get(value, []) if version.endswith(_ADDED) else []
+                found[value] = [*kept, f"{self.path}/{version}/{child}"]
         return found
 
     def unused_paths(self) -> list[str]:
-        """Superseded and unfinished versions, which the table's owner may clear away."""
+        """Superseded and unfinished versions, which may be cleared away between writes."""
         current = set(self.versions())
         return [f"{self.path}/{name}" for name in self._all_versions() if name not in current]
 
     def _all_versions(self) -> list[str]:
-        names = folders.children(self.spark, self.path)
-        return [name for name in names if name.startswith(f"{_FOLDER_KEY}=")]
+        return self._subfolders(self.path, _FOLDER_KEY)
+
+    def _subfolders(self, path: str, key: str) -> list[str]:
+        """The folders ``<key>=...``. Other data there would go unread, so it is an error."""
+        names = folders.children(self.spark, path)
+        for name in names:
+            if not name.startswith((f"{key}=", "_", ".")):
+                raise ValueError(f"{path} should hold only folders {key}=..., but has {name}")
+        return [name for name in names if name.startswith(f"{key}=")]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         numbers = [int(re.search("[0-9]+", name)[0]) for name in self._all_versions()]

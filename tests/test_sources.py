@@ -106,6 +106,18 @@ def test_a_version_without_its_marker_does_not_count(spark, tmp_path):
     assert rows(table.read()) == [("a", "1")]
 
 
+def test_data_in_another_layout_is_refused_rather_than_overlooked(spark, tmp_path):
+    pairs = frame(spark, [("a", "1")], PAIRS)
+    pairs.write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="part-"):
+        VersionedTable(spark, str(tmp_path / "plain"), PAIRS).read()
+    whole = VersionedTable(spark, str(tmp_path / "whole"), PAIRS)
+    whole.replace(pairs)
+    with pytest.raises(ValueError, match="key_slug"):
+        partitions.slug_table(spark, whole.path, PAIRS, "key").replace_partitions(pairs)
+    assert rows(whole.read()) == [("a", "1")]
+
+
 def test_a_column_may_not_share_its_name_with_the_folders(spark, tmp_path):
     with pytest.raises(ValueError, match="key_slug"):
         partitions.slug_table(spark, str(tmp_path), record_type("key", "key_slug"), "key")
