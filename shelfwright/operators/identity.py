@@ -58,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         # Each seed serves twice: a hub takes its least neighbour's hash, then wins the others.
         passes.append(materialize(_choose_labels(links, seed=len(passes) // 2), "labels"))
-        links = _relabel(_relabel(links, passes[-1]), passes[-1])
+        # A hub's links become copies of one link halfway, and are merged before the next shuffle.
+        links = _relabel(_relabel(links, passes[-1]).distinct(), passes[-1])
 
     components = links.withColumnRenamed("other", "component")
     for labels in reversed(passes):
