@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,11 +18,16 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Tag sets are small, so a task can hold many more of them than the default of 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # A Python worker holds several forms of each batch of texts at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # One machine gains nothing from a task for each folder of a partitioned table that it lists.
 LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "8"}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(
@@ -69,10 +77,15 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    The shuffle files behind the table are no longer needed and go at once.
     """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = scratch_path(spark, name)
+    with _enabled(spark, _SHUFFLE_CLEANUP):
+        frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
 
 
 def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -82,6 +95,25 @@ def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tupl
     return materialize(observed, name), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete scratch tables, as ``materialize`` returned them, that nothing will read again."""
+    for table in tables:
+        folders.remove_scratch(table.sparkSession, _scratch_tables.pop(table))
+
+
+@contextmanager
+def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Switch a setting on for the block, unless the session has a choice of its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _shared_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 

@@ -5,6 +5,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_temporary: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -54,9 +56,18 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     path = make(spark, f"{parent}/shelfwright-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
+    _temporary.add(path)
     return path
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that lies directly in one that ``make_temporary`` made in this run."""
+    if path.rpartition("/")[0] not in _temporary:
+        raise ValueError(f"{path} is not scratch space of this run")
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
