@@ -48,7 +48,7 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shrinkage: float = 0.02
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.2
 ) -> QualityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``quality``) marks as 0 or 1.
 
