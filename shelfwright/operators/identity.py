@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import ascii_lower, is_filled
 from shelfwright.operators.skew import join_lookup
-from shelfwright.session import materialize, materialize_measured
+from shelfwright.session import materialize, materialize_measured, release
 
 
 def product_identity_groups(products: DataFrame) -> DataFrame:
@@ -51,9 +51,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     contracted (Bögeholz et al., 2020). It shrinks by a share each time, so even a long chain takes
     a logarithmic number of passes, each cheaper than the one before.
     """
-    passes = []
+    passes, spent = [], []
     while True:
         links, measured = materialize_measured(_both_ways(links), "links", rows=F.count("*"))
+        release(*spent)
+        spent = [links]
         if not measured["rows"]:
             break
         # Each seed serves twice: a hub takes its least neighbour's hash, then wins the others.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 << 20
+_SIEVE_SLOTS = 1 << 22
 
 
 def join_lookup(
@@ -27,6 +28,16 @@ def broadcast_if_small(side: DataFrame, measured_bytes: int) -> DataFrame:
     return side.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "merge")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most of the wide ``rows`` whose ``key`` is not among ``wanted``.
+
+    Keys are hashed into a fixed number of slots, which bounds the broadcast. An exact join follows.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_SIEVE_SLOTS)).alias("slot")
+    sieve = F.broadcast(wanted.select(slot).distinct())
+    return rows.select("*", slot).join(sieve, "slot", "left_semi").drop("slot")
+
+
 def group_by_texts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by text keys that mostly start alike, as URLs and category names do.
 
@@ -81,9 +92,13 @@ def running_total(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 256
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = 256,
 ) -> DataFrame:
-    """Inner join where a key may have many rows on both sides. ``right`` is computed twice.
+    """Inner or right join where a key may weigh much on both sides. ``right`` is computed twice.
 
     Adaptive execution goes by the size of a join's input and overlooks a key whose output is huge.
     So a key's right rows are dealt out over as many salts as it takes, and its left rows go to each
@@ -94,5 +109,7 @@ def salted_join(
     own_salt = F.pmod(F.xxhash64(*right.columns), F.col("salts")).alias("salt")
     left = join_lookup(left, salts, keys).select(*left.columns, every_salt)
     right = join_lookup(right, salts, keys).select(*right.columns, own_salt)
+    if how == "right":
+        left, right, how = right, left, "left"
     # The hint rules out a broadcast, which would leave all of a key's salts in the same tasks.
-    return join_lookup(left, right.hint("merge"), [*keys, "salt"]).drop("salt")
+    return join_lookup(left, right.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
@@ -95,6 +95,12 @@ def materialize_measured(frame: DataFrame, name: str, **metrics: Column) -> tupl
     return materialize(observed, name), observation.get
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Scratch tables of one schema in a single scan, where a union would grow the plan."""
+    reader = tables[0].sparkSession.read.schema(tables[0].schema)
+    return reader.parquet(*(_scratch_tables[table] for table in tables))
+
+
 def release(*tables: DataFrame) -> None:
     """Delete scratch tables, as ``materialize`` returned them, that nothing will read again."""
     for table in tables:
