@@ -7,7 +7,7 @@ ignored, and the end of the text closes everything.
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Set
+from collections import defaultdict
 from functools import cached_property
 from html import unescape
 from html.entities import html5
@@ -17,17 +17,25 @@ from typing import NamedTuple
 COMMENT = r"!--(?:-?>|.*?(?:--!?>|(?!.)))"
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 DECLARATION = r"[!?/][^>]*+>?"
-
-_HIDDEN = "|".join(
-    rf"{tag}(?=[\s/>]){ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*+>?|\Z)"
+HIDDEN = "|".join(
+    rf"{tag}(?=[\s/>]){ATTRIBUTES}.*?(?:</{tag}(?=[\s/>])[^>]*+>?|(?!.))"
     for tag in ("script", "style")
 )
+# Whatever stands in these elements is text, up to their end tag.
+TEXT_ONLY = ("title", "textarea")
+
+# Groups: the tag, the tag again if it holds only text, the attributes, and that text.
+_ELEMENT = (
+    rf"(({'|'.join(TEXT_ONLY)})(?=[\s/>])|/?[a-z][^\s/>]*+)({ATTRIBUTES})>"
+    r"(?(2)(.*?)(?=</\2[\s/>]|\Z))"
+)
 _TAG = re.compile(
-    rf"<(?:{COMMENT}|{_HIDDEN}|(/?[a-z][^\s/>]*+)({ATTRIBUTES})>|/?[a-z].*|{DECLARATION})",
+    rf"<(?:{COMMENT}|{HIDDEN}|{_ELEMENT}|/?[a-z].*|{DECLARATION})",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Element kinds of the HTML standard that decide where an unclosed element ends.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -37,15 +45,20 @@ _BLOCKS = frozenset(
     "address article aside blockquote dd details div dl dt fieldset figure footer form header li "
     "main nav p pre section table tbody td th thead tr".split()
 ).union(_HEADINGS, _LISTS)
-# For a tag, the open elements that it ends, and those that shield them from it.
+# The kinds that an open element counts as, besides its tag.
+_KINDS = {
+    **{tag: (tag, "#block") for tag in _BLOCKS},
+    **{tag: (tag, "#block", "#heading") for tag in _HEADINGS},
+    **{tag: (tag, "#block", "#list") for tag in _LISTS},
+}
+# For a tag, the kind of open element that it ends, and the kind that shields one from it.
 _IMPLIED_ENDS = {
-    **{tag: ({"p"}, _BLOCKS) for tag in _BLOCKS},
-    **{f"/{tag}": ({tag}, set()) for tag in _BLOCKS},
-    **{tag: (_HEADINGS | {"p"}, _BLOCKS) for tag in _HEADINGS},
-    **{f"/{tag}": (_HEADINGS, set()) for tag in _HEADINGS},
-    "li": ({"li"}, _LISTS),
-    "/li": ({"li"}, _LISTS),
-    "a": ({"a"}, _BLOCKS),
+    **{tag: ("p", "#block") for tag in _BLOCKS},
+    **{f"/{tag}": (tag, None) for tag in _BLOCKS},
+    **{f"/{tag}": ("#heading", None) for tag in _HEADINGS},
+    "li": ("li", "#list"),
+    "/li": ("li", "#list"),
+    "a": ("a", "#block"),
 }
 
 
@@ -65,8 +78,9 @@ class Page:
 
     def __init__(self, html: str | None):
         pieces = _TAG.split(html or "")
-        self._texts, self._attributes = pieces[0::3], pieces[2::3]
-        self.tags = [tag.lower() if tag else "" for tag in pieces[1::3]]
+        self.tags = [tag.lower() if tag else "" for tag in pieces[1::5]]
+        self._attributes = pieces[3::5]
+        self._texts = [inner or after for inner, after in zip(pieces[4::5], pieces[5::5])]
         self._matches: dict[Selector, list[int]] = {}
 
     def find_all(self, selector: Selector, inside: int | None = None) -> list[int]:
@@ -91,8 +105,8 @@ class Page:
         """The decoded runs of text inside an element, without comments, scripts and styles."""
         if element is None:
             return None
-        runs = self._texts[element + 1 : self._ends[element] + 1]
-        return [unescape(text) if "&" in text else text for text in runs if text]
+        runs = self._texts[element : self._ends[element]]
+        return [_decode(text) if "&" in text else text for text in runs if text]
 
     def _select(self, selector: Selector) -> list[int]:
         name, wanted = selector.tag.lower(), selector.classes.split()
@@ -110,37 +124,39 @@ class Page:
     def _ends(self) -> list[int]:
         """For each start tag, the position of the tag at which its element ends."""
         ends = [len(self.tags)] * len(self.tags)
-        # The open elements and their tags, above a root that nothing closes.
-        opened, names = [0], [""]
-
-        def close(position: int, closing: Set[str], barriers: Set[str]) -> None:
-            depth = len(names) - 1
-            if names[depth] not in barriers and closing.isdisjoint(names):
-                return
-            while names[depth] not in closing:
-                if names[depth] in barriers:
-                    return
-                depth -= 1
-            for element in opened[depth:]:
-                ends[element] = position
-            del opened[depth:], names[depth:]
+        # All open elements, and those of each kind, so that no tag has to search for one.
+        opened, by_kind = [], defaultdict(list)
+
+        def close(outermost: int, position: int) -> None:
+            while opened and opened[-1] >= outermost:
+                tag = self.tags[opened[-1]]
+                ends[opened.pop()] = position
+                for kind in _KINDS.get(tag) or (tag,):
+                    by_kind[kind].pop()
 
         for position, tag in enumerate(self.tags):
             if not tag or tag in _VOID:
                 ends[position] = position
-            elif tag[0] != "/":
-                if tag in _IMPLIED_ENDS:
-                    close(position, *_IMPLIED_ENDS[tag])
+                continue
+            if tag[0] == "/" or tag in _IMPLIED_ENDS:
+                kind, shield = _IMPLIED_ENDS.get(tag) or (tag[1:], "#block")
+                targets, shields = by_kind[kind], by_kind[shield]
+                if targets and not (shields and shields[-1] > targets[-1]):
+                    close(targets[-1], position)
+            if tag[0] != "/":
+                if tag in _HEADINGS and opened and self.tags[opened[-1]] in _HEADINGS:
+                    close(opened[-1], position)
                 opened.append(position)
-                names.append(tag)
-            elif tag[1:] == names[-1]:
-                ends[opened.pop()] = position
-                names.pop()
-            else:
-                close(position, *_IMPLIED_ENDS.get(tag, ({tag[1:]}, _BLOCKS)))
+                for kind in _KINDS.get(tag) or (tag,):
+                    by_kind[kind].append(position)
         return ends
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are already beyond Unicode, and Python refuses thousands."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _attribute(written: str, name: str) -> str:
     for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(written):
         if key.lower() == name:
@@ -151,4 +167,4 @@ def _attribute(written: str, name: str) -> str:
 
 def _decode_whole_entity(match: re.Match) -> str:
     """Decode an entity in an attribute, where ``?a=1&region=x`` must not become ``?a=1®ion=x``."""
-    return unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])
+    return _decode(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])

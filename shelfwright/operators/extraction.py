@@ -4,6 +4,8 @@ The ``read_*`` operators swap the ``html`` column for what it holds and carry th
 along. The ``extract_*`` operators give one row per item found, for each distinct page.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +16,35 @@ from shelfwright.functions.urls import leaf_url, resolve_url
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.shapes import unnest, with_column_once
 
+# What the three crawl stages look for on a page.
+CONTENTS = ("directory", "leaves", "cards")
+
+
+def read_contents(
+    pages: DataFrame, kinds: Sequence[str] = CONTENTS, layout: SiteLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Give each page a struct for each of ``kinds``, with its ``items`` or the ``reason`` for none.
+
+    A ``directory`` also has its ``category``. All kinds are read in one trip to Python.
+    """
+    others = [name for name in pages.columns if name != "html"]
+    members = (layout.leaf_name, layout.leaf_brand, layout.leaf_total, layout.leaf_file_name)
+    found = {
+        "directory": content.directory(F.col("body"), layout),
+        "leaves": member_records(F.col("state_json"), layout.leaf_array, members),
+        "cards": content.cards(F.col("body"), layout),
+    }
+    meanings = {"directory": _as_directory, "leaves": _as_leaves, "cards": _as_cards}
+    pages = pages.withColumn("body", F.col("html"))
+    if "leaves" in kinds:
+        pages = read_states(pages, layout)
+    parsed = pages.withColumns({kind: found[kind] for kind in kinds})
+    return parsed.select(*others, *(meanings[kind](F.col(kind)).alias(kind) for kind in kinds))
+
 
 def read_directories(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Give each page its ``category``, its links as ``items``, or the ``reason`` for none."""
-    heading, links = F.col("html.heading"), F.col("html.links")
-    items = F.transform(
-        links,
-        lambda link: F.struct(tight_text(link["name"]).alias("name"), link["href"].alias("href")),
-    )
-    reason = (
-        F.when(heading.isNull(), "no_heading")
-        .when(links.isNull(), "no_container")
-        .when(F.array_size(links) == 0, "no_items")
-    )
-    return (
-        pages.withColumn("html", content.directory("html", layout))
-        .withColumn("category", tight_text(heading))
-        .withColumns({"items": F.when(heading.isNotNull(), items), "reason": reason})
-        .drop("html")
-    )
+    return _read_one(pages, "directory", layout)
 
 
 def read_states(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -54,34 +66,12 @@ def read_states(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFr
 
 def read_leaves(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Give each page the leaves of its state as ``items``, and the ``reason`` if it has none."""
-    members = (layout.leaf_name, layout.leaf_brand, layout.leaf_total, layout.leaf_file_name)
-    leaves = member_records(F.col("state_json"), layout.leaf_array, members).cast(
-        "array<struct<name: string, brand: string, total: string, file_name: string>>"
-    )
-    return (
-        read_states(pages, layout)
-        .withColumn("items", leaves)
-        .withColumn("reason", F.coalesce("reason", _no_items("items")))
-        .drop("state_json")
-    )
+    return _read_one(pages, "leaves", layout)
 
 
 def read_cards(pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Give each page its product cards as ``items``, and the ``reason`` if it has none."""
-
-    def listing(card: Column) -> Column:
-        return F.struct(
-            outer_text(card["name"]).alias("product"),
-            spaced_text(card["price"]).alias("price"),
-            strip(card["href"]).alias("url"),
-        )
-
-    return (
-        pages.withColumn("html", content.cards("html", layout))
-        .withColumn("items", F.transform("html", listing))
-        .withColumn("reason", _no_items("html"))
-        .drop("html")
-    )
+    return _read_one(pages, "cards", layout)
 
 
 def sub_category_rows(directories: DataFrame, base: str, *keep: str) -> DataFrame:
@@ -171,5 +161,39 @@ def _once(read: DataFrame, page_id: str) -> DataFrame:
     return read.where(F.col("reason").isNull()).dropDuplicates([page_id])
 
 
-def _no_items(array: str) -> Column:
+def _read_one(pages: DataFrame, kind: str, layout: SiteLayout) -> DataFrame:
+    return read_contents(pages, [kind], layout).select("*", f"{kind}.*").drop(kind)
+
+
+def _as_directory(found: Column) -> Column:
+    heading, links = found["heading"], found["links"]
+    items = F.transform(
+        links,
+        lambda link: F.struct(tight_text(link["name"]).alias("name"), link["href"].alias("href")),
+    )
+    reason = F.when(heading.isNull(), "no_heading").when(links.isNull(), "no_container")
+    return F.struct(
+        F.when(links.isNotNull(), tight_text(heading)).alias("category"),
+        F.when(heading.isNotNull(), items).alias("items"),
+        reason.otherwise(_no_items(links)).alias("reason"),
+    )
+
+
+def _as_leaves(found: Column) -> Column:
+    items = found.cast("array<struct<name: string, brand: string, total: string, file_name: string>>")
+    return F.struct(items.alias("items"), F.coalesce("reason", _no_items(found)).alias("reason"))
+
+
+def _as_cards(found: Column) -> Column:
+    def listing(card: Column) -> Column:
+        return F.struct(
+            outer_text(card["name"]).alias("product"),
+            spaced_text(card["price"]).alias("price"),
+            strip(card["href"]).alias("url"),
+        )
+
+    return F.struct(F.transform(found, listing).alias("items"), _no_items(found).alias("reason"))
+
+
+def _no_items(array: Column) -> Column:
     return F.when(F.array_size(array) == 0, "no_items")

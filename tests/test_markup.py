@@ -1,10 +1,16 @@
 """Finding elements in untidy HTML. The broken markup here is made up for the tests."""
 
+import time
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfwright.functions.markup import Page, Selector
+from shelfwright.functions.pages import has_tag, may_hold
+from tests.frames import evaluate
 
 
 def texts(html: str, tag: str, classes: str = "") -> list[str]:
@@ -30,12 +36,40 @@ def texts(html: str, tag: str, classes: str = "") -> list[str]:
         ("<p><div>a</p>b</div>", "div", ["a|b"]),
         ("<body><div>a</body></html>b", "div", ["a|b"]),
         ("<h1></h1><h11>a</h11>", "h1", [""]),
+        ("<title><h1>a</h1></TITLE><textarea><h1>b</textarea><h1>c", "h1", ["c"]),
+        ("<h1>a<textarea>&lt;<b></textarea>c", "h1", ["a|<<b>|c"]),
+        ("<h1><span>a<h2>b</h2></span>c</h1>d", "h1", ["a|b|c"]),
     ],
 )
 def test_broken_markup_is_mended(html, tag, expected):
     assert texts(html, tag) == expected
 
 
+def test_an_entity_may_have_any_number_of_digits():
+    page = Page(f'<a href="&#{"9" * 5000};">&#{"0" * 5000}65;&#{"1" * 5000}')
+    assert page.attribute(0, "href") == "\N{REPLACEMENT CHARACTER}"
+    assert page.fragments(0) == ["A\N{REPLACEMENT CHARACTER}"]
+
+
+@pytest.mark.parametrize("unclosed", ["<span></b>", "<i><div></p>", "<b></li>", "<b><h2>"])
+def test_unclosed_tags_take_linear_time(unclosed):
+    started = time.process_time()
+    assert texts(f"<li><ul>{unclosed * 100_000}end", "li") == ["end"]
+    assert time.process_time() - started < 10
+
+
+def test_the_native_tests_agree_with_the_parser(spark):
+    pieces = [*"<>/='\" !-", "<h1", "<h1>", "<title>", "</title>", "<script>", "</script>", "<!--"]
+    pieces += ["-->", "<div class=", "<DIV CLASS = ", "mid", "m&#105;d", "mid>", "<div class=mid>"]
+    random = Random(0)
+    bodies = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(4000)]
+    block = Selector("div", "mid")
+    found = evaluate(spark, lambda html: F.array(has_tag(html, "h1"), may_hold(html, block)), bodies)
+    for body, (has_heading, may_have_block) in zip(bodies, found):
+        assert has_heading == (Page(body).find(Selector("h1")) is not None), body
+        assert may_have_block or Page(body).find(block) is None, body
+
+
 def test_one_class_is_a_token_and_several_are_the_whole_list():
     html = '<i class="a b">1</i><i class=" a\n b ">2</i><i class="b a">3</i><i class="a b c">4</i>'
     html += '<i CLASS=a>5</i><i class="A ab">6</i><i data-class="a">7</i><i class=x class=a>8</i>'
