@@ -4,15 +4,16 @@ import argparse
 import inspect
 import logging
 import os
+import sys
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators.fetches import stored_pages
-from shelfwright.plans import catalog, publishing, stages
+from shelfwright.operators.fetches import usable_fetches
+from shelfwright.plans import batches, catalog, publishing, stages
 from shelfwright.queries import all_queries
-from shelfwright.schemas import FETCH_LOG, LEAF_CATEGORIES
+from shelfwright.schemas import FETCH_LOG, LEAF_CATEGORIES, RAW_LISTINGS, STAGING_BATCHES
 from shelfwright.session import build_session
 from shelfwright.sources import records
 from shelfwright.sources.database import Database
@@ -39,18 +40,26 @@ def build(spark: SparkSession, fetch_log: str, targets: str, base_url: str, outp
 
 def sub_categories(spark: SparkSession, fetch_log: str, targets: str, output: str) -> None:
     """Stage 1: from the target file to sub-category records."""
-    stages.crawl_sub_categories(stored_pages(_read_log(spark, fetch_log)), targets, output)
+    stages.crawl_sub_categories(usable_fetches(_read_log(spark, fetch_log)), targets, output)
 
 
 def leaves(spark: SparkSession, fetch_log: str, source: str, base_url: str, output: str) -> None:
     """Stage 2: from sub-category records to leaf-category records."""
-    stored = stored_pages(_read_log(spark, fetch_log))
-    stages.crawl_leaf_categories(stored, source, output, base_url)
+    copies = usable_fetches(_read_log(spark, fetch_log))
+    stages.crawl_leaf_categories(copies, source, output, base_url)
 
 
 def partition(spark: SparkSession, source: str, output: str, key: str = "sub_category") -> None:
-    """Split leaf-category records by a key column and print each partition's folder."""
-    print(*stages.partition_records(spark, source, output, key), sep="\n")
+    """Split JSON records, with all their fields, by any member; print each partition's folder."""
+    print(*stages.partition_records(spark, source, output, key).paths(), sep="\n")
+
+
+def partition_arrays(spark: SparkSession, source: str, output: str, key: str) -> None:
+    """Like partition, for a folder of JSON array files, of which broken ones are only listed."""
+    written = stages.partition_array_files(spark, source, output, key)
+    for file_path, reason in written.refused.toLocalIterator():
+        print(f"refused {file_path}: {reason}", file=sys.stderr)
+    print(*written.paths(), sep="\n")
 
 
 def listings(
@@ -59,10 +68,22 @@ def listings(
     source: str,
     output: str,
     batch: str | None = None,
-    waves: int = 1,
+    waves: int = stages.WAVES,
 ) -> None:
     """Stage 3: from leaf-category records to staged listings, for unfinished batches only."""
-    stages.crawl_listings(stored_pages(_read_log(spark, fetch_log)), source, output, batch, waves)
+    stages.crawl_listings(usable_fetches(_read_log(spark, fetch_log)), source, output, batch, waves)
+
+
+def run_batches(
+    spark: SparkSession,
+    fetch_log: str,
+    source: str,
+    output: str,
+    only_file: str | None = None,
+    waves: int = stages.WAVES,
+) -> None:
+    """Stage 3 with one leaf file per batch and a ledger; run it again to redo those that failed."""
+    batches.run_leaf_batches(_read_log(spark, fetch_log), source, output, only_file, waves)
 
 
 def upsert(spark: SparkSession, staged: str, products: str) -> None:
@@ -75,12 +96,38 @@ def refresh(spark: SparkSession, staged: str, products: str) -> None:
     publishing.refresh_sub_categories(catalog.clean_staged_files(spark, staged).products, products)
 
 
-def load(spark: SparkSession, staged: str, jdbc_url: str, table: str = "products") -> None:
-    """Clean staged listing files and load them into a database, as JDBC_USER with JDBC_PASSWORD."""
-    names = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
-    login = {key: os.environ[name] for key, name in names.items() if name in os.environ}
-    staged_listings = records.read_listings(spark, staged)
-    publishing.load_products_database(staged_listings, Database(jdbc_url, login), table)
+def load(
+    spark: SparkSession,
+    staged: str,
+    jdbc_url: str,
+    table: str = "products",
+    quarantine: str | None = None,
+    leaf_records: str | None = None,
+) -> None:
+    """Clean staged listing files and load a database; on request quarantine and add brands."""
+    branded = leaf_records and records.read_records(spark, leaf_records, LEAF_CATEGORIES)
+    rows = records.read_listings(spark, staged)
+    publishing.load_products_database(rows, _database(jdbc_url), table, quarantine, branded)
+
+
+def publish(
+    spark: SparkSession,
+    raw_listings: str,
+    staging_batches: str,
+    leaf_records: str,
+    quarantine: str,
+    jdbc_url: str,
+    table: str = "catalog",
+) -> None:
+    """Validate the listings of completed batches, merge them, add brands and load a database."""
+    publishing.publish_catalog(
+        spark.read.parquet(raw_listings).select(RAW_LISTINGS.names),
+        spark.read.schema(STAGING_BATCHES).parquet(staging_batches),
+        records.read_records(spark, leaf_records, LEAF_CATEGORIES),
+        quarantine,
+        _database(jdbc_url),
+        table,
+    )
 
 
 def stream(
@@ -112,7 +159,19 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 
 COMMANDS = (
-    build, sub_categories, leaves, partition, listings, upsert, refresh, load, stream, query
+    build,
+    sub_categories,
+    leaves,
+    partition,
+    partition_arrays,
+    listings,
+    run_batches,
+    upsert,
+    refresh,
+    load,
+    publish,
+    stream,
+    query,
 )
 
 
@@ -146,5 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(jdbc_url: str) -> Database:
+    """The database at a URL, with the login in JDBC_USER and JDBC_PASSWORD if those are set."""
+    names = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
+    login = {key: os.environ[name] for key, name in names.items() if name in os.environ}
+    return Database(jdbc_url, login)
+
+
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FETCH_LOG).parquet(path)

@@ -49,6 +49,27 @@ def array_records(text: Column, names: Sequence[str]) -> Column:
     return map_texts(text, read_array, ArrayType(record_type(*names)))
 
 
+def array_objects(text: Column) -> Column:
+    """Like ``array_records``, but each object stays as it was written, on one line."""
+
+    def split_array(document: str | None) -> list[str] | None:
+        if _array_records(document, ()) is None:
+            return None
+        return [re.sub(r"[\r\n][\r\n\t ]*", "", part) for part in _written_parts(document)]
+
+    return map_texts(text, split_array, "array<string>")
+
+
+def is_object(line: Column) -> Column:
+    """Whether a stripped line is exactly one JSON object."""
+    return F.when(is_flat_object(line), True).otherwise(line.startswith("{") & is_json(line))
+
+
+def member_value(record: Column, name: str) -> Column:
+    """An object's member: a string decoded, another value as written, null if absent or null."""
+    return F.get(line_records(record, is_flat_object(record), [name]), 0)[name]
+
+
 def is_flat_object(line: Column) -> Column:
     """Whether a line is one valid object of texts, nulls and whole numbers, as nearly all are."""
     return line.rlike(_FLAT_OBJECT)

@@ -3,9 +3,11 @@
 Stage 1 leads from targets to sub-categories, stage 2 on to leaf categories and stage 3 on to
 listings. A *request* is an input row with the ``url_key`` it asks for, which is null if the row is
 incomplete. A *visit* is a request with the ``items`` on its page and an ``outcome``.
+
+Pages are parsed where they are scanned, and only their *contents* are ever shuffled or stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from shelfwright.functions.text import is_filled, strip
 from shelfwright.functions.urls import url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import extraction
-from shelfwright.operators.skew import join_lookup
+from shelfwright.operators.fetches import FETCH_ORDER, newest_copies
+from shelfwright.operators.skew import salted_join
 from shelfwright.schemas import LINEAGE
 
 REJECT_REASONS = (
@@ -26,8 +29,7 @@ REJECT_REASONS = (
     "no_items",
 )
 OUTCOMES = ("skipped", "no_page", *REJECT_REASONS, "productive")
-
-PageReader = Callable[[DataFrame, SiteLayout], DataFrame]
+_PARENTS_PER_TASK = 64
 
 
 def target_requests(targets: DataFrame) -> DataFrame:
@@ -61,44 +63,41 @@ def requested_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return pages.join(requests.select("url_key").distinct(), "url_key", "left_semi")
 
 
-def attach_pages(
-    requests: DataFrame, pages: DataFrame, read: PageReader, layout: SiteLayout = DEFAULT_LAYOUT
+def page_contents(
+    copies: DataFrame,
+    kinds: Sequence[str] = extraction.CONTENTS,
+    layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Turn requests into visits, given one stored page per key.
+    """What ``extraction.read_contents`` finds in the newest of each page's usable ``copies``."""
+    read = extraction.read_contents(copies.select("url_key", *FETCH_ORDER, "html"), kinds, layout)
+    return newest_copies(read).drop("fetched_at")
+
 
-    A page is read once, before the join, so one that stands under many parents is neither parsed
-    nor copied as HTML for each of them.
-    """
-    wanted = requested_pages(pages, requests).select("url_key", "fetch_id", "html")
+def attach_pages(requests: DataFrame, contents: DataFrame, kind: str) -> DataFrame:
+    """Turn requests into visits. The parents of a page that has very many are split over tasks."""
     outcome = (
         F.when(F.col("url_key").isNull(), "skipped")
         .when(F.col("fetch_id").isNull(), "no_page")
         .otherwise(F.coalesce("reason", F.lit("productive")))
     )
-    visits = join_lookup(requests, read(wanted, layout), ["url_key"], "left")
+    pages = contents.select("url_key", "fetch_id", f"{kind}.*")
+    visits = salted_join(pages, requests, ["url_key"], "right", _PARENTS_PER_TASK)
     return visits.withColumn("outcome", outcome).drop("reason")
 
 
-def visit_targets(
-    targets: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
-) -> DataFrame:
+def visit_targets(targets: DataFrame, contents: DataFrame) -> DataFrame:
     """The visits of stage 1."""
-    return attach_pages(target_requests(targets), pages, extraction.read_directories, layout)
+    return attach_pages(target_requests(targets), contents, "directory")
 
 
-def visit_sub_categories(
-    sub_categories: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
-) -> DataFrame:
+def visit_sub_categories(sub_categories: DataFrame, contents: DataFrame) -> DataFrame:
     """The visits of stage 2."""
-    requests = sub_category_requests(sub_categories)
-    return attach_pages(requests, pages, extraction.read_leaves, layout)
+    return attach_pages(sub_category_requests(sub_categories), contents, "leaves")
 
 
-def visit_leaves(
-    leaves: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
-) -> DataFrame:
+def visit_leaves(leaves: DataFrame, contents: DataFrame) -> DataFrame:
     """The visits of stage 3."""
-    return attach_pages(leaf_requests(leaves), pages, extraction.read_cards, layout)
+    return attach_pages(leaf_requests(leaves), contents, "cards")
 
 
 def found_sub_categories(visits: DataFrame) -> DataFrame:

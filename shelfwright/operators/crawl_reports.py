@@ -57,7 +57,7 @@ def missing_pages(
 def page_rejects(
     targets: DataFrame,
     sub_categories: DataFrame,
-    pages: DataFrame,
+    copies: DataFrame,
     layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """The pages of stages 1 and 2 that give no rows, each once, with the reason."""
@@ -65,23 +65,21 @@ def page_rejects(
         crawl.target_requests(targets).select("url_key"),
         crawl.sub_category_requests(sub_categories).select("url_key"),
     ).distinct()
-    wanted = materialize(crawl.requested_pages(pages, requests).join(requests, "url_key"), "pages")
-    verdicts = [
-        read(wanted.where(F.col("stage") == stage), layout).select("url_key", "fetch_id", "reason")
-        for stage, read in enumerate((extraction.read_directories, extraction.read_leaves), 1)
-    ]
-    return _by_stage(*verdicts).where(F.col("reason").isNotNull())
+    contents = crawl.page_contents(copies, ["directory", "leaves"], layout)
+    reason = F.when(F.col("stage") == 1, F.col("directory.reason")).otherwise(F.col("leaves.reason"))
+    visits = requests.join(contents, "url_key")
+    return visits.select("stage", "url_key", "fetch_id", reason.alias("reason")).dropna()
 
 
 def crawl_funnel(
-    targets: DataFrame, pages: DataFrame, base_url: str, layout: SiteLayout = DEFAULT_LAYOUT
+    targets: DataFrame, copies: DataFrame, base_url: str, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """One row per stage of a whole crawl, with the fate of its input rows and its output count."""
-    pages = materialize(pages.select("url_key", "fetch_id", "html"), "pages")
-    first = materialize(crawl.visit_targets(targets, pages, layout), "visits")
-    second = crawl.visit_sub_categories(crawl.found_sub_categories(first), pages, layout)
+    contents = materialize(crawl.page_contents(copies, layout=layout), "contents")
+    first = materialize(crawl.visit_targets(targets, contents), "visits")
+    second = crawl.visit_sub_categories(crawl.found_sub_categories(first), contents)
     second = materialize(second, "visits")
-    third = crawl.visit_leaves(crawl.found_leaves(second, base_url), pages, layout)
+    third = crawl.visit_leaves(crawl.found_leaves(second, base_url), contents)
     outcome = F.col("outcome")
     counts = (
         F.count("*").alias("rows_in"),
@@ -95,7 +93,7 @@ def crawl_funnel(
 
 
 def leaf_coverage(
-    leaves: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
+    leaves: DataFrame, copies: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """For each leaf page, the product count it advertises and the products found on it."""
     total = F.regexp_substr("sub_sub_category_prod_map_total", F.lit(r"^[0-9]{1,18}\z"))
@@ -106,7 +104,7 @@ def leaf_coverage(
     )
     found = F.array_size(extraction.card_urls()).cast("long")
     return (
-        crawl.attach_pages(advertised, pages, extraction.read_cards, layout)
+        crawl.attach_pages(advertised, crawl.page_contents(copies, ["cards"], layout), "cards")
         .select("url_key", "advertised", found.alias("found"))
         .withColumn("coverage", F.try_divide("found", "advertised"))
     )

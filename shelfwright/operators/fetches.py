@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.urls import url_host, url_key
-from shelfwright.operators.skew import with_group_size
+from shelfwright.operators.skew import group_by_texts, with_group_size
 from shelfwright.schemas import STORED_PAGES
 
 # What marks a response as a ban, and the HTTP statuses that are worth another try.
@@ -63,11 +63,11 @@ def usable_fetches(log: DataFrame) -> DataFrame:
 
 
 def newest_copies(copies: DataFrame) -> DataFrame:
-    """The newest copy of each page. A task sends at most one body per page into the shuffle."""
-    newest = F.max(F.struct(*FETCH_ORDER, "url", "html")).alias("copy")
-    return (
-        copies.groupBy("url_key").agg(newest).select("url_key", "copy.*").select(STORED_PAGES.names)
-    )
+    """The newest row of each ``url_key``. A task sends at most one per page into the shuffle."""
+    rest = [name for name in copies.columns if name not in ("url_key", *FETCH_ORDER)]
+    newest = F.max(F.struct(*FETCH_ORDER, *rest)).alias("copy")
+    pages = group_by_texts(copies, ["url_key"], newest)
+    return pages.select("url_key", "copy.*").select(copies.columns)
 
 
 def stored_pages(log: DataFrame) -> DataFrame:

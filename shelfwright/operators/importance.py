@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.links import stored_links
 from shelfwright.operators.skew import broadcast_if_small, with_group_size
-from shelfwright.session import materialize_measured
+from shelfwright.session import materialize_measured, release
 
 _STEPS_PER_CYCLE = 9
 _BYTES_PER_LINK = 24
@@ -25,8 +25,11 @@ def page_importance(graph: DataFrame, damping: float = 0.85, tolerance: float =
     """
     links = _weighted_links(graph, damping)
     state = graph.select("fetch_id", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
+    spent = []
     while True:
         steps, gram = _power_steps(state, links)
+        release(*spent)
+        spent = [steps]
         state, worst_residual, total = _best_blend(steps, gram)
         # Both a score and the total that it is divided by may be off by the worst residual.
         if worst_residual <= tolerance / (2 + tolerance):

@@ -12,9 +12,11 @@ from shelfwright.functions.pages import anchors
 from shelfwright.functions.urls import resolve_url, url_key
 from shelfwright.operators.crawl import requested_pages, target_requests
 from shelfwright.operators.skew import broadcast_if_small, join_lookup
-from shelfwright.session import materialize, materialize_measured
+from shelfwright.session import materialize, materialize_measured, read_together, release
 
 _WEB_URL = "^https?://"
+# A page inside a chain is linked from its two neighbours at most.
+_CHAIN_IN_LINKS = 2
 
 
 def read_links(pages: DataFrame) -> DataFrame:
@@ -60,21 +62,20 @@ def stored_links(graph: DataFrame) -> DataFrame:
     return with_target(links, graph, "key").drop("key")
 
 
-def page_jumps(graph: DataFrame) -> list[DataFrame]:
-    """Tables of the jumps from a ``source`` over 1, 2, 4... next links to a stored ``target``.
+def page_jumps(steps: DataFrame) -> list[DataFrame]:
+    """Tables of the jumps over 1, 2, 4... ``steps``, which give a ``source`` one ``target`` at most.
 
     Each table joins the one before to itself, so a chain of a thousand pages takes ten of them. A
-    jump remembers the least page it passes, and is dropped once it passes that one twice in a loop.
+    jump remembers the ``least`` page it passes, and is dropped once it passes that one twice.
     """
-    nexts = graph.select(F.col("fetch_id").alias("source"), "next_key").dropna()
-    jumps = with_target(nexts, graph, "next_key").withColumn("least", F.col("target"))
+    jumps = steps.withColumn("least", F.col("target"))
     levels = []
     while True:
         jumps = jumps.select("source", "target", "least")
         jumps, measured = materialize_measured(jumps, "jumps", rows=F.count("*"))
         if not measured["rows"]:
             return levels
-        levels.append(jumps.select("source", "target", F.lit(2 ** len(levels)).alias("length")))
+        levels.append(jumps.withColumn("length", F.lit(2 ** len(levels))))
         first_half = jumps.withColumnsRenamed({"target": "middle", "least": "least_before"})
         second_half = jumps.withColumnsRenamed({"source": "middle", "least": "least_after"})
         jumps = (
@@ -87,28 +88,50 @@ def page_jumps(graph: DataFrame) -> list[DataFrame]:
 def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
     """Each stored page's least number of links from a target, and the least such target.
 
-    Distances spread one link per pass. Long chains of result pages would make that slow, so their
-    ``page_jumps`` serve as further links, each as long as the walk that it stands for.
+    Distances spread one link per pass, and a pass writes only the routes that it improves. Long
+    chains of pages would take many passes, so their ``page_jumps`` serve as further links, each as
+    long as the walk that it stands for.
     """
-    on_web = F.when(F.col("next_key").rlike(_WEB_URL), F.col("next_key"))
-    shortcuts = page_jumps(graph.withColumn("next_key", on_web))[1:]
-    single_links = stored_links(graph).withColumn("length", F.lit(1))
-    links = materialize(reduce(DataFrame.unionByName, shortcuts, single_links), "links")
-    frontier = reached = requested_pages(graph, target_requests(targets)).select(
+    single = materialize(stored_links(graph).withColumn("length", F.lit(1)), "links")
+    shortcuts = [jumps.drop("least") for jumps in page_jumps(_chain_steps(graph, single))[1:]]
+    # Links are stored in order of their source, so a narrow frontier skips most of their files.
+    links = reduce(DataFrame.unionByName, shortcuts, single).repartitionByRange("source")
+    links = materialize(links.sortWithinPartitions("source"), "links")
+    improved = requested_pages(graph, target_requests(targets)).select(
         F.col("fetch_id").alias("source"),
-        F.lit(0).alias("depth"),
-        F.col("url_key").alias("start_key"),
+        F.struct(F.lit(0).alias("depth"), F.col("url_key").alias("start_key")).alias("route"),
     )
-    best = F.min(F.struct("depth", "start_key", "improved")).alias("best")
-    improved_bytes = F.sum(F.when(F.col("improved"), F.octet_length("start_key") + 16))
+    size, best, passes = F.sum(F.octet_length("route.start_key") + 32), F.min("route").alias("route"), []
     while True:
-        onward = join_lookup(links, frontier, ["source"]).select(
-            "target", F.col("depth") + F.col("length"), "start_key", F.lit(True)
+        frontier, measured = materialize_measured(
+            improved, "improved", size=size, low=F.min("source"), high=F.max("source")
         )
-        routes = reached.withColumn("improved", F.lit(False)).union(onward)
-        reached = routes.groupBy("source").agg(best).select("source", "best.*")
-        reached, measured = materialize_measured(reached, "reached", size=improved_bytes)
+        passes.append(frontier)
         if not measured["size"]:
-            depths = reached.select(F.col("source").alias("fetch_id"), "depth", "start_key")
-            return graph.join(depths, "fetch_id", "left").select("url_key", "depth", "start_key")
-        frontier = broadcast_if_small(reached.where("improved"), measured["size"])
+            break
+        leaving = links.where(F.col("source").between(measured["low"], measured["high"]))
+        longer = F.col("route").withField("depth", F.col("route.depth") + F.col("length"))
+        offered = (
+            join_lookup(leaving, broadcast_if_small(frontier, measured["size"]), ["source"])
+            .select(F.col("target").alias("source"), longer.alias("route"))
+            .groupBy("source")
+            .agg(best)
+        )
+        is_no_better = (F.col("source") == F.col("page")) & (F.col("route") >= F.col("known"))
+        improved = offered.join(read_together(passes).toDF("page", "known"), is_no_better, "anti")
+    release(single, links)
+    routes = read_together(passes).groupBy(F.col("source").alias("fetch_id")).agg(best)
+    return graph.join(routes, "fetch_id", "left").select("url_key", "route.*")
+
+
+def _chain_steps(graph: DataFrame, links: DataFrame) -> DataFrame:
+    """The link by which each page seems to go on: its next link, or one to a barely linked page."""
+    nexts = with_target(graph.select(F.col("fetch_id").alias("source"), "next_key"), graph, "next_key")
+    marked = links.join(nexts, ["source", "target"], "left")
+    is_next, in_links = F.col("next_key").isNotNull(), F.col("in_links")
+    return (
+        join_lookup(marked, links.groupBy("target").agg(F.count("*").alias("in_links")), ["target"])
+        .where(is_next | (in_links <= _CHAIN_IN_LINKS))
+        .groupBy("source")
+        .agg(F.max(F.struct(is_next, -in_links, "target"))["target"].alias("target"))
+    )

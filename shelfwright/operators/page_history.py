@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.times import days_between
 from shelfwright.operators.fetches import FETCH_ORDER, usable_fetches
+from shelfwright.operators.skew import sift
 from shelfwright.operators.streaks import number_streaks
 
 
@@ -28,12 +29,9 @@ def page_versions(log: DataFrame) -> DataFrame:
 
 
 def with_bodies(versions: DataFrame, log: DataFrame) -> DataFrame:
-    """Add to each version the ``html`` of its first fetch."""
-    bodies = (
-        usable_fetches(log)
-        .select(F.col("fetch_id").alias("first_fetch_id"), "html")
-        .dropDuplicates(["first_fetch_id"])
-    )
+    """Add to each version the ``html`` of its first fetch. ``versions`` is computed twice."""
+    bodies = usable_fetches(log).select(F.col("fetch_id").alias("first_fetch_id"), "html")
+    bodies = sift(bodies, versions, "first_fetch_id").dropDuplicates(["first_fetch_id"])
     return versions.join(bodies, "first_fetch_id").select(*versions.columns, "html")
 
 

@@ -1,26 +1,33 @@
 """Follows each leaf's next-page links to count the products that its first page leaves out."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.pages import result_links
+from shelfwright.functions.urls import resolve_url, url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.crawl import leaf_page_keys, requested_pages
-from shelfwright.operators.extraction import card_urls, read_cards
-from shelfwright.operators.links import page_jumps, read_links, with_target
-from shelfwright.operators.skew import join_lookup
+from shelfwright.operators.fetches import FETCH_ORDER, newest_copies
+from shelfwright.operators.links import page_jumps, with_target
+from shelfwright.operators.shapes import with_column_once
+from shelfwright.operators.skew import join_lookup, running_total
 from shelfwright.session import materialize
 
+_BAND_STEPS = 1024
+
 
 def follow_pagination(
-    leaves: DataFrame, pages: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
+    leaves: DataFrame, copies: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """For each stored leaf page, the pages and products along its next links and how they end.
 
-    Very many leaves may lead on to the same page. So the ``tail`` that starts at a second page is
-    walked and counted once, and each leaf adds only what its own page has beyond that.
+    Very many leaves may lead into one chain of pages, at any point. So a chain is walked once,
+    from its head, and each product is counted at the last step that shows it. A leaf's ``tail``,
+    from its second page on, is then the end of such a walk, and its own page adds what is new.
     """
-    read = read_cards(read_links(pages), layout).withColumn("urls", card_urls())
-    graph = materialize(read.select("url_key", "fetch_id", "next_key", "urls"), "result-pages")
+    graph = materialize(result_pages(copies, layout), "result-pages")
     ending_here = (
         F.when(F.col("next_key").isNull(), "last_page")
         .when(F.col("target").isNull(), "missing_page")
@@ -29,51 +36,92 @@ def follow_pagination(
     linked = with_target(graph, graph, "next_key", "left").withColumn("ending", ending_here)
     linked = materialize(linked.drop("next_key"), "linked-pages")
     starts = requested_pages(linked, leaf_page_keys(leaves)).withColumnRenamed("target", "tail")
-    walks = walk_tails(graph, starts.select("tail").dropna().distinct())
-    tails = materialize(join_lookup(walks, linked, ["fetch_id"]), "tails")
-    tail_totals = (
-        tails.withColumn("url", F.explode_outer("urls"))
-        .groupBy("tail")
-        .agg(
-            (F.max("step") + 1).alias("tail_pages"),
-            F.count_distinct("url").alias("tail_products"),
-            F.max(F.struct("step", "fetch_id", "ending")).alias("last"),
-        )
-    )
-    # A start that lies on a loop comes again as the last page of its own tail.
-    own_page = (~F.col("fetch_id").eqNullSafe(F.col("last.fetch_id"))).cast("int")
+    walks = walk_tails(linked, starts.select("tail").dropna().distinct())
+    walks = materialize(join_lookup(walks, linked.drop("url_key"), ["fetch_id"]), "walks")
+    last_steps = walks.select("head", "step", F.explode("urls").alias("url")).groupBy("head", "url")
+    last_steps = last_steps.agg(F.max("step").alias("step"))
+    placed = materialize(join_lookup(starts, _tails(walks, last_steps), ["tail"], "left"), "starts")
+
+    in_tail = F.coalesce(F.col("step") >= F.col("first_step"), F.lit(False))
+    own_urls = placed.select("url_key", "head", "first_step", F.explode("urls").alias("url")).dropna()
+    repeats = join_lookup(own_urls, last_steps, ["head", "url"]).where(in_tail)
     own_products = F.array_size("urls").cast("long")
     return (
-        join_lookup(starts, tail_totals, ["tail"], "left")
-        .join(_repeated_in_tail(starts, tails), "url_key", "left")
+        join_lookup(placed, walks.select("head", "fetch_id", "step"), ["head", "fetch_id"], "left")
+        .join(repeats.groupBy("url_key").agg(F.count("*").alias("repeated")), "url_key", "left")
         .fillna(0, ["tail_pages", "tail_products", "repeated"])
         .select(
             "url_key",
-            (own_page + F.col("tail_pages")).alias("pages"),
+            ((~in_tail).cast("int") + F.col("tail_pages")).alias("pages"),
             own_products.alias("first_page_products"),
             (own_products - F.col("repeated") + F.col("tail_products")).alias("products"),
-            F.coalesce("last.ending", "ending").alias("ending"),
+            F.coalesce("tail_ending", "ending").alias("ending"),
         )
     )
 
 
-def walk_tails(graph: DataFrame, tails: DataFrame) -> DataFrame:
-    """Follow the next links from each page ``tail``: the ``fetch_id`` at every ``step`` from 0."""
-    walks = tails.withColumns({"source": F.col("tail"), "step": F.lit(0)})
+def result_pages(copies: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The newest copy of each page, reduced to its cards' ``urls`` and its ``next_key``."""
+    read = copies.select("url_key", *FETCH_ORDER, "url", result_links("html", layout).alias("links"))
+    href = F.col("links.next")
+    address = F.when(href.isNotNull(), resolve_url(F.col("url"), href))
+    return with_column_once(newest_copies(read), "next_url", address).select(
+        "url_key", "fetch_id", url_key("next_url").alias("next_key"), "links.urls"
+    )
+
+
+def walk_tails(linked: DataFrame, tails: DataFrame) -> DataFrame:
+    """Walks that pass every ``tail``: the ``fetch_id`` at each ``step`` from a page ``head``.
+
+    A head is a tail that no other leads to, or the least page of a loop.
+    """
+    jumps = page_jumps(linked.select(F.col("fetch_id").alias("source"), "target").dropna())
+    tails = tails.toDF("fetch_id")
+    reached = _walk(tails.withColumn("head", F.lit(0)), jumps).join(linked, "fetch_id")
+    followers = reached.select(F.col("target").alias("fetch_id")).distinct()
+    loops = [level.where(F.col("source") == F.col("least")).select("source") for level in jumps]
+    heads = reduce(DataFrame.union, loops, tails.join(followers, "fetch_id", "anti")).distinct()
+    return _walk(heads.withColumn("head", F.col("fetch_id")), jumps)
+
+
+def _walk(origins: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Every page that follows a ``fetch_id`` of the same ``head``, with the least ``step`` to it."""
+    walks = origins.select("head", F.col("fetch_id").alias("source"), F.lit(0).alias("step"))
     further = (F.col("step") + F.col("length")).alias("step")
     stay_or_jump = F.array(
         F.struct("source", "step"), F.struct(F.col("target").alias("source"), further)
     )
-    for jumps in page_jumps(graph):
-        offered = join_lookup(walks, jumps, ["source"], "left")
-        walks = offered.select("tail", F.inline(stay_or_jump)).dropna()
-    visits = walks.withColumnRenamed("source", "fetch_id").groupBy("tail", "fetch_id")
-    return visits.agg(F.min("step").alias("step"))
-
-
-def _repeated_in_tail(starts: DataFrame, tails: DataFrame) -> DataFrame:
-    """How many products of each start page are ``repeated`` on the pages after it."""
-    own = starts.dropna(subset="tail").select("url_key", "tail", F.explode("urls").alias("url"))
-    later = tails.select("tail", F.explode("urls").alias("url")).distinct()
-    repeats = join_lookup(own, later, ["tail", "url"], "left_semi")
-    return repeats.groupBy("url_key").agg(F.count("*").alias("repeated"))
+    for level in jumps:
+        offered = join_lookup(walks, level, ["source"], "left").select("head", F.inline(stay_or_jump))
+        walks = offered.dropna().groupBy("head", "source").agg(F.min("step").alias("step"))
+    return walks.withColumnRenamed("source", "fetch_id")
+
+
+def _tails(walks: DataFrame, last_steps: DataFrame) -> DataFrame:
+    """For each walked page, one walk and its ``first_step`` whose rest has what follows the page."""
+    last = F.max(F.struct(F.col("step").alias("last_step"), "target", "ending")).alias("last")
+    steps = walks.select("head", "fetch_id", "step")
+    ends = (
+        walks.groupBy("head")
+        .agg(last)
+        .select("head", "last.*")
+        .join(steps.toDF("head", "target", "loop_step"), ["head", "target"], "left")
+    )
+    counted = steps.join(last_steps.groupBy("head", "step").count(), ["head", "step"], "left")
+    leaving = F.zeroifnull("count")
+    products = running_total(counted, ["head"], F.floor(F.col("step") / _BAND_STEPS), "step", leaving)
+    remaining = (F.col("total") - F.col("running") + leaving).alias("tail_products")
+    # From anywhere on a loop, the whole loop follows.
+    first_step = F.least("step", "loop_step")
+    rest = F.struct(
+        "head",
+        first_step.alias("first_step"),
+        (F.col("last_step") - first_step + 1).alias("tail_pages"),
+        F.col("ending").alias("tail_ending"),
+    )
+    chosen = join_lookup(steps, ends, ["head"]).groupBy(F.col("fetch_id").alias("tail"))
+    return join_lookup(
+        chosen.agg(F.min(rest).alias("rest")).select("tail", "rest.*"),
+        products.select("head", F.col("step").alias("first_step"), remaining),
+        ["head", "first_step"],
+    )

@@ -11,9 +11,9 @@ from shelfwright.functions.prices import price_amount
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import crawl
 from shelfwright.operators.cleaning import clean_products, register_view
-from shelfwright.operators.fetches import stored_pages
+from shelfwright.operators.fetches import usable_fetches
 from shelfwright.plans.stages import StageReport, carry_out, staged_listings
-from shelfwright.schemas import LEAF_CATEGORIES, PRODUCTS, STORED_PAGES, SUB_CATEGORIES
+from shelfwright.schemas import LEAF_CATEGORIES, PRODUCTS, SUB_CATEGORIES
 from shelfwright.session import materialize_measured
 from shelfwright.sources.records import read_listing_lines
 from shelfwright.sources.versions import VersionedTable
@@ -67,24 +67,21 @@ def build_catalog(
         reports.append(report)
         return report.visits
 
-    pages = step(
-        VersionedTable(spark, f"{output}/pages", STORED_PAGES), lambda: stored_pages(fetch_log)
-    )
+    read = crawl.page_contents(usable_fetches(fetch_log), layout=layout)
+    contents = step(VersionedTable(spark, f"{output}/page_contents", read.schema), lambda: read)
     sub_categories = step(
         VersionedTable(spark, f"{output}/sub_categories", SUB_CATEGORIES, file_format="json"),
-        lambda: crawl.found_sub_categories(
-            reported(1, crawl.visit_targets(targets, pages, layout))
-        ),
+        lambda: crawl.found_sub_categories(reported(1, crawl.visit_targets(targets, contents))),
     )
     leaves = step(
         VersionedTable(spark, f"{output}/leaf_categories", LEAF_CATEGORIES, file_format="json"),
         lambda: crawl.found_leaves(
-            reported(2, crawl.visit_sub_categories(sub_categories, pages, layout)), base_url
+            reported(2, crawl.visit_sub_categories(sub_categories, contents)), base_url
         ),
     )
     listings = step(
         staged_listings(spark, f"{output}/listings"),
-        lambda: crawl.found_listings(reported(3, crawl.visit_leaves(leaves, pages, layout))),
+        lambda: crawl.found_listings(reported(3, crawl.visit_leaves(leaves, contents))),
     )
     products = step(
         VersionedTable(spark, f"{output}/products", PRODUCTS), lambda: clean_products(listings)

@@ -11,7 +11,7 @@ from shelfwright.sources.versions import VersionedTable
 
 def store_page_versions(fetch_log: DataFrame, path: str) -> DataFrame:
     """Compact a fetch log into a table with one body per page version, and return that table."""
-    versions = with_bodies(page_versions(fetch_log), fetch_log)
+    versions = with_bodies(materialize(page_versions(fetch_log), "versions"), fetch_log)
     table = VersionedTable(fetch_log.sparkSession, path, versions.schema)
     table.replace(versions)
     return table.read()

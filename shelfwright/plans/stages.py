@@ -1,25 +1,35 @@
 """The crawl stages as jobs that pass JSON files to each other.
 
-Each takes ``pages``, a table with one stored copy per page, such as ``fetches.stored_pages`` gives.
+Each takes the usable ``copies`` of the pages, as ``fetches.usable_fetches`` gives them.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators import crawl
+from shelfwright.operators.skew import join_lookup
 from shelfwright.schemas import LEAF_CATEGORIES, LISTINGS, SUB_CATEGORIES
 from shelfwright.session import materialize, materialize_measured
-from shelfwright.sources.partitions import key_slug, slug_table, write_partitioned
-from shelfwright.sources.records import read_records, read_target_lines, write_records
+from shelfwright.sources.files import StagedFiles
+from shelfwright.sources.partitions import key_slug, slug_table, write_partitioned_json
+from shelfwright.sources.records import (
+    read_array_files,
+    read_records,
+    read_target_lines,
+    write_records,
+)
 from shelfwright.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# The number of commits among which a run deals out its batches.
+WAVES = 4
+
 
 @dataclass(frozen=True)
 class StageReport:
@@ -35,6 +45,18 @@ class StageReport:
         return self.visits.where(F.col("outcome") != "productive").drop("items")
 
 
+@dataclass(frozen=True)
+class Partitions:
+    """A table of JSON records in partitions, and the input files that were refused, if any may."""
+
+    table: VersionedTable
+    refused: DataFrame | None = None
+
+    def paths(self) -> list[str]:
+        """The folder of each partition."""
+        return [path for paths in self.table.partitions().values() for path in paths]
+
+
 def carry_out(stage: int, visits: DataFrame) -> StageReport:
     """Compute a stage's visits once, and count and log their outcomes."""
     by_outcome = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in crawl.OUTCOMES}
@@ -49,68 +71,89 @@ def carry_out(stage: int, visits: DataFrame) -> StageReport:
 
 
 def crawl_sub_categories(
-    pages: DataFrame, target_file: str, output: str, layout: SiteLayout = DEFAULT_LAYOUT
+    copies: DataFrame, target_file: str, output: str, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> StageReport:
     """Stage 1: append the sub-categories of the targets' directory pages to ``output``."""
-    targets = read_target_lines(pages.sparkSession, target_file)
-    report = carry_out(1, crawl.visit_targets(targets, pages, layout))
+    targets = read_target_lines(copies.sparkSession, target_file)
+    contents = crawl.page_contents(copies, ["directory"], layout)
+    report = carry_out(1, crawl.visit_targets(targets, contents))
     write_records(crawl.found_sub_categories(report.visits), output)
     return report
 
 
 def crawl_leaf_categories(
-    pages: DataFrame,
+    copies: DataFrame,
     input_path: str,
     output: str,
     base_url: str,
     layout: SiteLayout = DEFAULT_LAYOUT,
 ) -> StageReport:
     """Stage 2: append the leaf categories of the sub-categories in ``input_path`` to ``output``."""
-    sub_categories = read_records(pages.sparkSession, input_path, SUB_CATEGORIES)
-    report = carry_out(2, crawl.visit_sub_categories(sub_categories, pages, layout))
+    sub_categories = read_records(copies.sparkSession, input_path, SUB_CATEGORIES)
+    contents = crawl.page_contents(copies, ["leaves"], layout)
+    report = carry_out(2, crawl.visit_sub_categories(sub_categories, contents))
     write_records(crawl.found_leaves(report.visits, base_url), output)
     return report
 
 
 def partition_records(
-    spark: SparkSession,
-    input_path: str,
-    output: str,
-    key: str = "sub_category",
-    schema: StructType = LEAF_CATEGORIES,
-) -> list[str]:
-    """Split JSON records into one JSON partition per slug of ``key`` and return their folders."""
-    table = write_partitioned(read_records(spark, input_path, schema), output, key, "json")
-    return [path for paths in table.partitions().values() for path in paths]
+    spark: SparkSession, input_path: str, output: str, key: str = "sub_category"
+) -> Partitions:
+    """Split a stage's JSON records, whole, into one partition per slug of the member ``key``.
+
+    Any broken file fails the job.
+    """
+    return Partitions(write_partitioned_json(read_records(spark, input_path, None), output, key))
+
+
+def partition_array_files(spark: SparkSession, input_path: str, output: str, key: str) -> Partitions:
+    """Like ``partition_records``, for files that must each be one JSON array of objects.
+
+    Other files of a folder are refused and listed. A broken file that is given alone fails the job.
+    """
+    files = StagedFiles(spark, input_path)
+    read = read_array_files(spark, files, None)
+    if files.is_single and (refusal := read.refused.first()):
+        raise ValueError(f"{input_path} is refused: {refusal.reason}")
+    return Partitions(write_partitioned_json(read.records, output, key), read.refused)
 
 
 def crawl_listings(
-    pages: DataFrame,
+    copies: DataFrame,
     input_path: str,
     output: str,
     batch: str | None = None,
-    waves: int = 1,
+    waves: int = WAVES,
     layout: SiteLayout = DEFAULT_LAYOUT,
-) -> list[StageReport]:
+) -> StageReport:
     """Stage 3: stage the listings of the leaves in ``input_path``, one folder per batch.
 
     A batch is named by the slug of its sub-category; ``batch`` limits the run to that one. Batches
-    that are staged already are left alone. The others are committed in ``waves`` groups, so a stop
-    costs at most one group's work, and each group takes one more pass over ``pages``. A batch that
-    gave no listings is tried again by the next run, when its pages may have been fetched.
+    that are staged already are left alone. The pages are read once, and the batches then committed
+    in ``waves`` groups, so those before a stop stay finished. A batch that gave no listings is tried
+    again by the next run, when its pages may have been fetched.
     """
-    staged = staged_listings(pages.sparkSession, output)
-    leaves = read_records(pages.sparkSession, input_path, LEAF_CATEGORIES)
+    staged = staged_listings(copies.sparkSession, output)
+    leaves = read_records(copies.sparkSession, input_path, LEAF_CATEGORIES)
     if batch is not None:
         leaves = leaves.where(key_slug("sub_category") == batch)
-    pending = unstaged_leaves(leaves, staged)
-    wave_no, reports = F.pmod(F.hash(key_slug("sub_category")), F.lit(waves)), []
-    for wave in range(waves):
-        report = carry_out(3, crawl.visit_leaves(pending.where(wave_no == wave), pages, layout))
-        if report.records:
-            staged.append(crawl.found_listings(report.visits))
-        reports.append(report)
-    return reports
+    contents = crawl.page_contents(copies, ["cards"], layout)
+    visits = crawl.visit_leaves(unstaged(leaves, staged), contents)
+    report = carry_out(3, with_wave(visits, key_slug("sub_category"), waves))
+    for wave in in_waves(report.visits.where(F.col("outcome") == "productive")):
+        staged.append(crawl.found_listings(report.visits.where(wave)))
+    return report
+
+
+def with_wave(rows: DataFrame, batch: Column, waves: int) -> DataFrame:
+    """Deal whole batches into waves, sorted so that each wave reads its own part of a stored file."""
+    return rows.withColumn("wave", F.pmod(F.hash(batch), F.lit(waves))).sortWithinPartitions("wave")
+
+
+def in_waves(rows: DataFrame) -> Iterator[Column]:
+    """The condition for each wave that has rows."""
+    for (number,) in sorted(rows.select("wave").distinct().collect()):
+        yield F.col("wave") == number
 
 
 def staged_listings(spark: SparkSession, path: str) -> VersionedTable:
@@ -118,9 +161,12 @@ def staged_listings(spark: SparkSession, path: str) -> VersionedTable:
     return slug_table(spark, path, LISTINGS, "sub_category", "json")
 
 
-def unstaged_leaves(leaves: DataFrame, staged: VersionedTable) -> DataFrame:
-    """The leaves whose batch has no finished staging output."""
-    return leaves.where(~staged.partitioning.value.isin(list(staged.partitions())))
+def unstaged(rows: DataFrame, staged: VersionedTable) -> DataFrame:
+    """The rows whose batch has no finished folder in ``staged``."""
+    folder = staged.partitioning.name
+    finished = staged.read_with_folders().select(folder).distinct()
+    placed = rows.withColumn(folder, staged.partitioning.value)
+    return join_lookup(placed, finished, [folder], "left_anti").drop(folder)
 
 
 def report_page_rejects(rejects: DataFrame) -> tuple[DataFrame, dict[tuple[int, str], int]]:

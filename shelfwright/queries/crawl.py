@@ -3,36 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import catalog, crawl, crawl_reports, fetches
+from shelfwright.plans import batches, stages
 from shelfwright.plans import catalog as catalog_jobs
-from shelfwright.plans import stages
 from shelfwright.queries import sql_parts as sql
-from shelfwright.queries.inputs import BASE_URL, CACHE_MOMENT, as_json_files, as_text_file
+from shelfwright.queries.inputs import (
+    BASE_URL,
+    CACHE_MOMENT,
+    as_folder,
+    as_json_files,
+    as_text_file,
+    open_table,
+)
 from shelfwright.schemas import LEAF_CATEGORIES, SUB_CATEGORIES
 from shelfwright.session import scratch_path
 from shelfwright.sources import records
+from shelfwright.sources.files import unescape_path
 from shelfwright.sources.partitions import key_slug, slug_table
-from shelfwright.sources.tables import read_for_parsing, read_table
 
 
 def crawl_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: from the target file and the directory pages to the file of sub-categories."""
-    targets = as_text_file(read_table(spark, data_dir, "target_urls"))
+    targets = as_text_file(open_table(spark, data_dir, "target_urls"))
     output = scratch_path(spark, "sub-categories")
-    stages.crawl_sub_categories(_pages(spark, data_dir), targets, output)
+    stages.crawl_sub_categories(_copies(spark, data_dir), targets, output)
     return records.read_records(spark, output, SUB_CATEGORIES)
 
 
 def crawl_leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: from staged sub-categories and their pages' state to the file of leaf categories."""
-    feed = as_json_files(read_table(spark, data_dir, "sub_category_feed"))
+    feed = as_json_files(open_table(spark, data_dir, "sub_category_feed"))
     output = scratch_path(spark, "leaf-categories")
-    stages.crawl_leaf_categories(_pages(spark, data_dir), feed, output, BASE_URL)
+    stages.crawl_leaf_categories(_copies(spark, data_dir), feed, output, BASE_URL)
     return records.read_records(spark, output, LEAF_CATEGORIES)
 
 
 def partition_leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the leaf categories into one batch per sub-category, so batches can be redone apart."""
-    feed = as_json_files(read_table(spark, data_dir, "leaf_category_feed"))
+    feed = as_json_files(open_table(spark, data_dir, "leaf_category_feed"))
     output = scratch_path(spark, "leaf-batches")
     stages.partition_records(spark, feed, output, "sub_category")
     written = slug_table(spark, output, LEAF_CATEGORIES, "sub_category", "json").read()
@@ -46,33 +53,42 @@ WHERE sub_category IS NOT NULL"""
 
 def crawl_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3: from staged leaves and their pages to one staging output of listings per batch."""
-    feed = as_json_files(read_table(spark, data_dir, "leaf_category_feed"))
+    feed = as_json_files(open_table(spark, data_dir, "leaf_category_feed"))
     output = scratch_path(spark, "listings")
-    stages.crawl_listings(_pages(spark, data_dir), feed, output)
+    stages.crawl_listings(_copies(spark, data_dir), feed, output)
     staged = stages.staged_listings(spark, output).read()
     return staged.select(key_slug("sub_category").alias("batch"), "*")
 
 
+def run_leaf_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 3 with one leaf file per batch: the ledger of how each batch ended and what it gave."""
+    folder = as_folder(open_table(spark, data_dir, "leaf_files"))
+    log = open_table(spark, data_dir, "fetch_log")
+    ledger = batches.run_leaf_batches(log, folder, scratch_path(spark, "batches"))
+    names = {name: unescape_path(name) for name in ("file_path", "batch")}
+    return ledger.withColumns(names).drop("reason", "batch_folder", "attempt")
+
+
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: from the targets and the fetch log through all stages to the products."""
-    targets = read_table(spark, data_dir, "target_urls")
-    log = read_table(spark, data_dir, "fetch_log")
+    targets = open_table(spark, data_dir, "target_urls")
+    log = open_table(spark, data_dir, "fetch_log")
     built = catalog_jobs.build_catalog(targets, log, BASE_URL, scratch_path(spark, "catalog"))
     return built.products
 
 
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a whole crawl loses its input, stage by stage."""
-    targets = read_table(spark, data_dir, "target_urls")
-    return crawl_reports.crawl_funnel(targets, _pages(spark, data_dir), BASE_URL)
+    targets = open_table(spark, data_dir, "target_urls")
+    return crawl_reports.crawl_funnel(targets, _copies(spark, data_dir), BASE_URL)
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a directory or sub-category page that was fetched well gave no rows."""
-    targets = read_table(spark, data_dir, "target_urls")
-    feed = read_table(spark, data_dir, "sub_category_feed")
+    targets = open_table(spark, data_dir, "target_urls")
+    feed = open_table(spark, data_dir, "sub_category_feed")
     rejects, _ = stages.report_page_rejects(
-        crawl_reports.page_rejects(targets, feed, _pages(spark, data_dir))
+        crawl_reports.page_rejects(targets, feed, _copies(spark, data_dir))
     )
     return rejects
 
@@ -80,10 +96,10 @@ def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next download list: what each stage needs and the cache lacks at ``CACHE_MOMENT``."""
     return crawl_reports.missing_pages(
-        read_table(spark, data_dir, "target_urls"),
-        read_table(spark, data_dir, "sub_category_feed"),
-        read_table(spark, data_dir, "leaf_category_feed"),
-        read_table(spark, data_dir, "fetch_log"),
+        open_table(spark, data_dir, "target_urls"),
+        open_table(spark, data_dir, "sub_category_feed"),
+        open_table(spark, data_dir, "leaf_category_feed"),
+        open_table(spark, data_dir, "fetch_log"),
         CACHE_MOMENT,
     )
 
@@ -109,27 +125,28 @@ WHERE url_key NOT IN (
 
 def leaf_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product count that each leaf advertises, against the products found on its page."""
-    leaves = read_table(spark, data_dir, "leaf_category_feed")
-    return crawl_reports.leaf_coverage(leaves, _pages(spark, data_dir))
+    leaves = open_table(spark, data_dir, "leaf_category_feed")
+    return crawl_reports.leaf_coverage(leaves, _copies(spark, data_dir))
 
 
 def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the card selectors fit the listing pages day by day, to catch a redesign early."""
-    leaves = read_table(spark, data_dir, "leaf_category_feed")
-    return crawl_reports.selector_drift(leaves, read_for_parsing(spark, data_dir, "fetch_log"))
+    leaves = open_table(spark, data_dir, "leaf_category_feed")
+    return crawl_reports.selector_drift(leaves, open_table(spark, data_dir, "fetch_log"))
 
 
 def plan_crawl_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut large sub-categories into even batches of leaf pages, so that none holds up the run."""
-    return crawl_reports.plan_crawl_batches(read_table(spark, data_dir, "leaf_category_feed"))
+    return crawl_reports.plan_crawl_batches(open_table(spark, data_dir, "leaf_category_feed"))
 
 
 def category_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged leaves against a fresh extraction: which are new, missing or renamed."""
-    feed = read_table(spark, data_dir, "sub_category_feed")
-    fresh = crawl.found_leaves(crawl.visit_sub_categories(feed, _pages(spark, data_dir)), BASE_URL)
-    return catalog.category_tree_changes(read_table(spark, data_dir, "leaf_category_feed"), fresh)
+    feed = open_table(spark, data_dir, "sub_category_feed")
+    contents = crawl.page_contents(_copies(spark, data_dir), ["leaves"])
+    fresh = crawl.found_leaves(crawl.visit_sub_categories(feed, contents), BASE_URL)
+    return catalog.category_tree_changes(open_table(spark, data_dir, "leaf_category_feed"), fresh)
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fetches.stored_pages(read_table(spark, data_dir, "fetch_log"))
+def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetches.usable_fetches(open_table(spark, data_dir, "fetch_log"))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.functions.markup import Selector
 from shelfwright.layout import DEFAULT_LAYOUT
 from shelfwright.operators import extraction, fetches
-from shelfwright.queries.inputs import BASE_URL
-from shelfwright.sources.tables import read_for_parsing
+from shelfwright.queries.inputs import BASE_URL, open_table
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +39,9 @@ def extract_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory extractor aimed at the ``nav`` element of another site's pages."""
     layout = replace(DEFAULT_LAYOUT, directory=Selector("nav"))
     return extraction.extract_sub_categories(
-        read_for_parsing(spark, data_dir, "pages"), layout, "page_id"
+        open_table(spark, data_dir, "pages"), layout, "page_id"
     )
 
 
 def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fetches.usable_fetches(read_for_parsing(spark, data_dir, "fetch_log"))
+    return fetches.usable_fetches(open_table(spark, data_dir, "fetch_log"))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.operators import bans, fetches, page_history, retries
+from shelfwright.operators import bans, fetches, pacing, page_history, retries
 from shelfwright.plans import history
 from shelfwright.queries import sql_parts as sql
-from shelfwright.queries.inputs import CACHE_MOMENT
+from shelfwright.queries.inputs import CACHE_MOMENT, open_table
 from shelfwright.session import scratch_path
-from shelfwright.sources.tables import read_table
 
 _RETRY_STATE = """CASE WHEN last_label = 'ok' THEN 'done' WHEN last_label = 'other' THEN 'dropped'
     WHEN attempts < 6 THEN 'retry' ELSE 'gave_up' END AS retry_state"""
@@ -15,7 +14,7 @@ _RETRY_STATE = """CASE WHEN last_label = 'ok' THEN 'done' WHEN last_label = 'oth
 
 def classify_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every logged response as usable, blocked, worth a retry or lost."""
-    return fetches.classify_fetches(read_table(spark, data_dir, "fetch_log"))
+    return fetches.classify_fetches(open_table(spark, data_dir, "fetch_log"))
 
 
 CLASSIFY_FETCHES_SQL = f"SELECT fetch_id, url, status, label FROM {sql.FETCHES}"
@@ -23,7 +22,7 @@ CLASSIFY_FETCHES_SQL = f"SELECT fetch_id, url, status, label FROM {sql.FETCHES}"
 
 def url_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged URL with the key that its page is stored under."""
-    return fetches.url_spellings(read_table(spark, data_dir, "fetch_log"))
+    return fetches.url_spellings(open_table(spark, data_dir, "fetch_log"))
 
 
 URL_KEY_SQL = f"""
@@ -33,7 +32,7 @@ FROM (SELECT DISTINCT url, url_key FROM {sql.FETCHES})"""
 
 def latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page cache at ``CACHE_MOMENT``: each page's newest usable copy of the hour before."""
-    return fetches.latest_pages(read_table(spark, data_dir, "fetch_log"), CACHE_MOMENT)
+    return fetches.latest_pages(open_table(spark, data_dir, "fetch_log"), CACHE_MOMENT)
 
 
 LATEST_PAGES_SQL = f"""
@@ -45,7 +44,7 @@ QUALIFY row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, fetch_
 
 def retry_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, how often it was tried and whether it is done, dropped, due again or given up."""
-    return retries.retry_status(read_table(spark, data_dir, "fetch_log"))
+    return retries.retry_status(open_table(spark, data_dir, "fetch_log"))
 
 
 RETRY_STATUS_SQL = f"""
@@ -58,7 +57,7 @@ FROM (
 
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log cut into single requests with their retries, showing what each one cost."""
-    return retries.retry_chains(read_table(spark, data_dir, "fetch_log"))
+    return retries.retry_chains(open_table(spark, data_dir, "fetch_log"))
 
 
 RETRY_CHAINS_SQL = f"""
@@ -80,7 +79,7 @@ SELECT * EXCLUDE (last_label), {_RETRY_STATE} FROM chains"""
 
 def ban_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which a host kept refusing requests, and the pages they hit."""
-    return bans.ban_episodes(fetches.labelled_fetches(read_table(spark, data_dir, "fetch_log")))
+    return bans.ban_episodes(fetches.labelled_fetches(open_table(spark, data_dir, "fetch_log")))
 
 
 BAN_EPISODES_SQL = f"""
@@ -98,7 +97,7 @@ GROUP BY host, episode"""
 
 def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of every page, from a stored history that holds each version's body once."""
-    log = read_table(spark, data_dir, "fetch_log")
+    log = open_table(spark, data_dir, "fetch_log")
     return history.store_page_versions(log, scratch_path(spark, "page-versions")).drop("html")
 
 
@@ -119,7 +118,7 @@ GROUP BY url_key, version_no"""
 
 def page_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each page changes and how likely its copy is stale, to spend fetches on those."""
-    return page_history.page_staleness(read_table(spark, data_dir, "fetch_log"), CACHE_MOMENT)
+    return page_history.page_staleness(open_table(spark, data_dir, "fetch_log"), CACHE_MOMENT)
 
 
 PAGE_STALENESS_SQL = f"""
@@ -135,3 +134,20 @@ SELECT url_key, count(*) AS copies, count(*) FILTER (changed) AS versions,
         * ((epoch_us(TIMESTAMPTZ '{CACHE_MOMENT}') - epoch_us(last_fetched_at)) / 86400e6))
         AS stale_chance
 FROM usable GROUP BY url_key"""
+
+
+def audit_request_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether all batches together kept each host's download delay, and what haste cost."""
+    return pacing.audit_request_pace(open_table(spark, data_dir, "fetch_log"))
+
+
+AUDIT_REQUEST_PACE_SQL = f"""
+SELECT host, to_timestamp(floor(micros / 3600000000) * 3600) AS hour_start, count(*) AS fetches,
+    count(*) FILTER (gap < 2500000) AS hasty, count(*) FILTER (label = 'blocked') AS blocked,
+    count(*) FILTER (gap < 2500000 AND label = 'blocked') AS hasty_blocked,
+    max(in_minute) AS peak_per_minute
+FROM (
+    SELECT *, micros - lag(micros) OVER (PARTITION BY host ORDER BY micros, fetch_id) AS gap,
+        count(*) OVER (PARTITION BY host ORDER BY micros RANGE 59999999 PRECEDING) AS in_minute
+    FROM (SELECT *, epoch_us(fetched_at) AS micros FROM {sql.FETCHES}))
+GROUP BY host, hour_start"""

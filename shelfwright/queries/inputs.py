@@ -2,16 +2,22 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.session import scratch_path
+from shelfwright.session import apply_defaults, scratch_path
 from shelfwright.sources.files import unpack_files
 from shelfwright.sources.records import write_records
+from shelfwright.sources.tables import read_table
 
 BASE_URL = "https://dir.market.example/kinds/"
 CACHE_MOMENT = datetime(2025, 6, 25, 3, 30, tzinfo=UTC)
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Start a query: fill in the library's default settings and read one of its tables."""
+    return read_table(apply_defaults(spark), data_dir, name)
+
+
 def as_text_file(lines: DataFrame) -> str:
     """Write a table of lines as text into scratch space and return the path."""
     path = scratch_path(lines.sparkSession, "lines")

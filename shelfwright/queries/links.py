@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import fetches, importance, links, pagination
-from shelfwright.sources.tables import read_table
+from shelfwright.queries.inputs import open_table
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links lie between the targets and each stored page; null if none leads there."""
-    targets = read_table(spark, data_dir, "target_urls")
+    targets = open_table(spark, data_dir, "target_urls")
     return links.link_depth(targets, links.link_graph(_pages(spark, data_dir)))
 
 
@@ -24,9 +24,10 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products along each leaf's next-page links, which reading one page misses."""
-    leaves = read_table(spark, data_dir, "leaf_category_feed")
-    return pagination.follow_pagination(leaves, _pages(spark, data_dir))
+    leaves = open_table(spark, data_dir, "leaf_category_feed")
+    copies = fetches.usable_fetches(open_table(spark, data_dir, "fetch_log"))
+    return pagination.follow_pagination(leaves, copies)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fetches.stored_pages(read_table(spark, data_dir, "fetch_log"))
+    return fetches.stored_pages(open_table(spark, data_dir, "fetch_log"))

@@ -4,39 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.models import matching, placement, pricing, selectors, soft_bans, tiers
 from shelfwright.operators import cleaning
-from shelfwright.sources.tables import read_for_parsing, read_table
+from shelfwright.queries.inputs import open_table
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each new or unplaced product, learned from the names of the others."""
-    return placement.predict_category(read_table(spark, data_dir, "raw_listings"))
+    return placement.predict_category(open_table(spark, data_dir, "raw_listings"))
 
 
 def suggest_leaf_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three leaves for each new product, from its name, as a second opinion on its tags."""
-    return placement.suggest_leaf_tags(read_table(spark, data_dir, "raw_listings"))
+    return placement.suggest_leaf_tags(open_table(spark, data_dir, "raw_listings"))
 
 
 def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for each new or unpriced product, learned from names and categories."""
-    return pricing.estimate_prices(read_table(spark, data_dir, "raw_listings"))
+    return pricing.estimate_prices(open_table(spark, data_dir, "raw_listings"))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's prices clustered into a budget, a middle and a premium tier."""
-    return tiers.price_tiers(cleaning.clean_products(read_table(spark, data_dir, "raw_listings")))
+    return tiers.price_tiers(cleaning.clean_products(open_table(spark, data_dir, "raw_listings")))
 
 
 def match_products_across_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article behind each offer, however it is worded, and that article's lowest price."""
-    return matching.match_products_across_sellers(read_table(spark, data_dir, "raw_listings"))
+    return matching.match_products_across_sellers(open_table(spark, data_dir, "raw_listings"))
 
 
 def detect_soft_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the usable pages that gave nothing by how much they look like block pages."""
-    return soft_bans.detect_soft_bans(read_table(spark, data_dir, "fetch_log"))
+    return soft_bans.detect_soft_bans(open_table(spark, data_dir, "fetch_log"))
 
 
 def relearn_card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New card, name and price selectors, inferred from pages that stopped being extracted well."""
-    return selectors.relearn_card_selectors(read_for_parsing(spark, data_dir, "fetch_log"))
+    """New selectors for cards and their parts, from pages that stopped being extracted well."""
+    return selectors.relearn_card_selectors(open_table(spark, data_dir, "fetch_log"))

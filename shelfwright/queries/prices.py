@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import cleaning, prices
 from shelfwright.queries import sql_parts as sql
-from shelfwright.sources.tables import read_table
+from shelfwright.queries.inputs import open_table
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table from every price text to the number that the cleaning makes of it."""
-    return prices.price_spellings(read_table(spark, data_dir, "raw_listings"))
+    return prices.price_spellings(open_table(spark, data_dir, "raw_listings"))
 
 
 PARSE_PRICE_SQL = f"""
@@ -19,7 +19,7 @@ FROM (SELECT price AS price_text, count(*) AS listings FROM raw_listings GROUP B
 
 def price_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price texts that are accepted but probably misread, such as ranges or ``Rs. 500``."""
-    return prices.price_text_audit(read_table(spark, data_dir, "raw_listings"))
+    return prices.price_text_audit(open_table(spark, data_dir, "raw_listings"))
 
 
 PRICE_TEXT_AUDIT_SQL = rf"""
@@ -34,12 +34,12 @@ WHERE price IS NOT NULL AND finding IS NOT NULL"""
 
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price texts that the cleaning misreads or drops were meant to say."""
-    return prices.price_corrections(read_table(spark, data_dir, "raw_listings"))
+    return prices.price_corrections(open_table(spark, data_dir, "raw_listings"))
 
 
 def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's selling unit and price per unit, which the cleaning discards."""
-    return prices.unit_prices(read_table(spark, data_dir, "raw_listings"))
+    return prices.unit_prices(open_table(spark, data_dir, "raw_listings"))
 
 
 UNIT_PRICES_SQL = rf"""
@@ -59,7 +59,7 @@ FROM parts"""
 
 def category_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product counts and price statistics by sub-category, by category and overall."""
-    products = cleaning.clean_products(read_table(spark, data_dir, "raw_listings"))
+    products = cleaning.clean_products(open_table(spark, data_dir, "raw_listings"))
     return prices.category_price_rollup(products)
 
 
@@ -73,7 +73,7 @@ FROM {sql.PRODUCTS} GROUP BY ROLLUP (category, sub_category) HAVING count(*) > 0
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products priced over ten times above or below the median of their sub-category."""
-    products = cleaning.clean_products(read_table(spark, data_dir, "raw_listings"))
+    products = cleaning.clean_products(open_table(spark, data_dir, "raw_listings"))
     return prices.price_outliers(products)
 
 
@@ -90,7 +90,7 @@ WHERE direction IS NOT NULL"""
 
 def cheapest_per_leaf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cheapest offers of every leaf category."""
-    return prices.cheapest_per_leaf(read_table(spark, data_dir, "raw_listings"))
+    return prices.cheapest_per_leaf(open_table(spark, data_dir, "raw_listings"))
 
 
 CHEAPEST_PER_LEAF_SQL = f"""
@@ -107,4 +107,4 @@ FROM lowest QUALIFY price_rank <= 5"""
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price percentiles of every sub-category, over all its priced listings."""
-    return prices.approx_price_quantiles(read_table(spark, data_dir, "raw_listings"))
+    return prices.approx_price_quantiles(open_table(spark, data_dir, "raw_listings"))

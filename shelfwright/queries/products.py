@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import catalog, cleaning, identity, names, quality
 from shelfwright.queries import sql_parts as sql
-from shelfwright.sources.tables import read_table
+from shelfwright.queries.inputs import open_table
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ CLEAN_PRODUCTS_SQL = f"SELECT * FROM {sql.PRODUCTS}"
 
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing once, which links every product to each of its leaves."""
-    return cleaning.distinct_listings(read_table(spark, data_dir, "raw_listings"))
+    return cleaning.distinct_listings(open_table(spark, data_dir, "raw_listings"))
 
 
 DISTINCT_LISTINGS_SQL = f"SELECT DISTINCT {sql.LISTING} FROM {sql.CLEANED}"
@@ -25,8 +25,8 @@ DISTINCT_LISTINGS_SQL = f"SELECT DISTINCT {sql.LISTING} FROM {sql.CLEANED}"
 
 def enrich_products_with_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with the brand names of their leaf categories."""
-    listings = read_table(spark, data_dir, "raw_listings")
-    return catalog.enrich_with_brands(listings, read_table(spark, data_dir, "leaf_category_feed"))
+    listings = open_table(spark, data_dir, "raw_listings")
+    return catalog.enrich_with_brands(listings, open_table(spark, data_dir, "leaf_category_feed"))
 
 
 ENRICH_PRODUCTS_WITH_BRANDS_SQL = f"""
@@ -47,8 +47,8 @@ GROUP BY ALL"""
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf with its page and product counts, including empty leaves and unlisted ones."""
-    leaves = read_table(spark, data_dir, "leaf_category_feed")
-    return catalog.category_tree(leaves, read_table(spark, data_dir, "raw_listings"))
+    leaves = open_table(spark, data_dir, "leaf_category_feed")
+    return catalog.category_tree(leaves, open_table(spark, data_dir, "raw_listings"))
 
 
 CATEGORY_TREE_SQL = f"""
@@ -68,7 +68,7 @@ WHERE category <> '' AND sub_category <> '' AND sub_sub_category <> ''"""
 
 def related_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves that list the same products, as candidates for cross-links or merging."""
-    return catalog.related_leaves(read_table(spark, data_dir, "raw_listings"))
+    return catalog.related_leaves(open_table(spark, data_dir, "raw_listings"))
 
 
 RELATED_LEAVES_SQL = f"""
@@ -151,4 +151,4 @@ def sample_products_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_products(read_table(spark, data_dir, "raw_listings"))
+    return cleaning.clean_products(open_table(spark, data_dir, "raw_listings"))

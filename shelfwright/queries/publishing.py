@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.operators import cleaning
 from shelfwright.plans import publishing
 from shelfwright.queries import sql_parts as sql
-from shelfwright.queries.inputs import as_folder
+from shelfwright.queries.inputs import as_folder, open_table
+from shelfwright.schemas import BRANDED_PRODUCTS
 from shelfwright.session import scratch_path
 from shelfwright.sources import database, records
-from shelfwright.sources.tables import read_table
 
 JDBC_URL_SETTING = "spark.shelfwright.jdbc.url"
 
@@ -18,8 +18,8 @@ JDBC_URL_SETTING = "spark.shelfwright.jdbc.url"
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newly cleaned products into the published ones, keeping those not seen again."""
     path = scratch_path(spark, "published")
-    publishing.product_table(spark, path).replace(read_table(spark, data_dir, "published_products"))
-    new = cleaning.clean_products(read_table(spark, data_dir, "raw_listings"))
+    publishing.product_table(spark, path).replace(open_table(spark, data_dir, "published_products"))
+    new = cleaning.clean_products(open_table(spark, data_dir, "raw_listings"))
     return publishing.upsert_products(new, path)
 
 
@@ -36,9 +36,9 @@ GROUP BY {sql.PRODUCT}"""
 def refresh_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the re-crawled sub-categories of the published products and keep the others."""
     path = scratch_path(spark, "published")
-    published = read_table(spark, data_dir, "published_products")
+    published = open_table(spark, data_dir, "published_products")
     publishing.partitioned_product_table(spark, path).replace(published)
-    staged = records.read_listings(spark, as_folder(read_table(spark, data_dir, "listing_files")))
+    staged = records.read_listings(spark, as_folder(open_table(spark, data_dir, "listing_files")))
     return publishing.refresh_sub_categories(cleaning.clean_products(staged), path)
 
 
@@ -53,17 +53,43 @@ WHERE NOT EXISTS (FROM fresh WHERE fresh.sub_category IS NOT DISTINCT FROM kept.
 def load_products_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned catalog into the database table ``products`` and read it back."""
     target = _database(spark, data_dir)
-    publishing.load_products_database(read_table(spark, data_dir, "raw_listings"), target)
+    publishing.load_products_database(open_table(spark, data_dir, "raw_listings"), target)
     return database.read_jdbc(spark, target)
 
 
 LOAD_PRODUCTS_DATABASE_SQL = f"SELECT * FROM {sql.PRODUCTS}"
 
 
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound listings of completed batches, merged and branded, as the database holds them."""
+    names = ("raw_listings", "staging_batches", "leaf_category_feed")
+    inputs, target = [open_table(spark, data_dir, name) for name in names], _database(spark, data_dir)
+    publishing.publish_catalog(*inputs, scratch_path(spark, "quarantine"), target, "catalog")
+    return database.read_jdbc(spark, target, "catalog", BRANDED_PRODUCTS)
+
+
+PUBLISH_CATALOG_SQL = f"""
+WITH branded AS (
+    SELECT trim(category, ' ') AS category, trim(sub_category, ' ') AS sub_category,
+        trim(sub_sub_category, ' ') AS sub_sub_category,
+        nullif(trim(sub_sub_category_brand_name, ' '), '') AS brand
+    FROM leaf_category_feed)
+SELECT {sql.PRODUCT},
+    string_agg(DISTINCT sub_sub_category, ', ' ORDER BY sub_sub_category) AS sub_sub_categories,
+    count(DISTINCT sub_sub_category)::INTEGER AS tags,
+    coalesce(string_agg(DISTINCT brand, ', ' ORDER BY brand), '') AS brands,
+    count(DISTINCT brand)::INTEGER AS brand_count
+FROM {sql.CLEANED} LEFT JOIN branded USING (category, sub_category, sub_sub_category)
+WHERE category <> '' AND sub_category <> '' AND sub_sub_category <> '' AND product <> ''
+    AND url <> '' AND batch_id IN (
+        SELECT batch_id FROM staging_batches WHERE task_state = 'success' AND landed_at IS NOT NULL)
+GROUP BY ALL"""
+
+
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the published products into the database as they are and read them back."""
     target = _database(spark, data_dir)
-    database.write_jdbc(read_table(spark, data_dir, "published_products"), target, "published")
+    database.write_jdbc(open_table(spark, data_dir, "published_products"), target, "published")
     return database.read_jdbc(spark, target, "published")
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.operators import quality, runs
 from shelfwright.plans import history
 from shelfwright.queries import sql_parts as sql
+from shelfwright.queries.inputs import open_table
 from shelfwright.session import scratch_path
-from shelfwright.sources.tables import read_table
 
 _RUNS = """(
     SELECT run_date, row_number() OVER (ORDER BY run_date) AS run_no
@@ -15,7 +15,7 @@ _RUNS = """(
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that appeared, vanished or changed price between the last two runs."""
-    return runs.catalog_diff(read_table(spark, data_dir, "raw_listings"))
+    return runs.catalog_diff(open_table(spark, data_dir, "raw_listings"))
 
 
 CATALOG_DIFF_SQL = f"""
@@ -31,7 +31,7 @@ WHERE old_price IS DISTINCT FROM new_price"""
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's price over the runs as validity periods, stored and read back."""
-    listings = read_table(spark, data_dir, "raw_listings")
+    listings = open_table(spark, data_dir, "raw_listings")
     stored = history.update_price_history(listings, scratch_path(spark, "price-history"))
     return stored.drop("run_dates")
 
@@ -49,7 +49,7 @@ FROM sightings GROUP BY url, price, series"""
 
 def catalog_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and run, the offers that are new, back again or lost."""
-    return runs.catalog_churn(read_table(spark, data_dir, "raw_listings"))
+    return runs.catalog_churn(open_table(spark, data_dir, "raw_listings"))
 
 
 CATALOG_CHURN_SQL = f"""
@@ -66,7 +66,7 @@ FROM offers, {_RUNS} GROUP BY category, run_date"""
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price level from run to run, measured on the offers seen in both."""
-    return runs.price_index(read_table(spark, data_dir, "raw_listings"))
+    return runs.price_index(open_table(spark, data_dir, "raw_listings"))
 
 
 PRICE_INDEX_SQL = f"""
@@ -84,13 +84,13 @@ FROM (
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products by category and run, with totals, from stored sketches."""
-    listings = read_table(spark, data_dir, "raw_listings")
+    listings = open_table(spark, data_dir, "raw_listings")
     return history.update_product_sketches(listings, scratch_path(spark, "sketches"))
 
 
 def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every listing column per run, to spot a run whose extraction went wrong."""
-    return quality.profile_listings(read_table(spark, data_dir, "raw_listings"))
+    return quality.profile_listings(open_table(spark, data_dir, "raw_listings"))
 
 
 PROFILE_LISTINGS_SQL = f"""

@@ -1,21 +1,23 @@
 """Queries on staged files and batches: reading, auditing, validating and releasing them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwright.operators import quality
-from shelfwright.plans import catalog, staging
+from shelfwright.functions.json_text import member_value
+from shelfwright.operators import pacing, quality
+from shelfwright.plans import catalog, stages, staging
 from shelfwright.queries import sql_parts as sql
-from shelfwright.queries.inputs import as_folder
+from shelfwright.queries.inputs import as_folder, open_table
 from shelfwright.schemas import LEAF_CATEGORIES, LISTING_COLUMNS
 from shelfwright.session import scratch_path
 from shelfwright.sources import records
 from shelfwright.sources.files import unescape_path
-from shelfwright.sources.tables import read_table
+from shelfwright.sources.partitions import key_slug
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the per-batch leaf files, read strictly: a damaged file is refused whole."""
-    folder = as_folder(read_table(spark, data_dir, "leaf_files"))
+    folder = as_folder(open_table(spark, data_dir, "leaf_files"))
     accepted = records.read_array_files(spark, folder, LEAF_CATEGORIES).records
     return accepted.withColumn("file_path", unescape_path("file_path"))
 
@@ -32,9 +34,9 @@ FROM (
 
 def refused_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf files that strict reading refuses, whose batches must be written again."""
-    folder = as_folder(read_table(spark, data_dir, "leaf_files"))
+    folder = as_folder(open_table(spark, data_dir, "leaf_files"))
     refused = records.read_array_files(spark, folder, LEAF_CATEGORIES).refused
-    return refused.withColumn("file_path", unescape_path("file_path"))
+    return refused.select(unescape_path("file_path").alias("file_path"))
 
 
 REFUSED_RECORD_FILES_SQL = """
@@ -46,7 +48,7 @@ WHERE CASE WHEN NOT json_valid(file_text) THEN true
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged listing files as one table, with every complete record of the damaged ones."""
-    listings = records.read_listings(spark, as_folder(read_table(spark, data_dir, "listing_files")))
+    listings = records.read_listings(spark, as_folder(open_table(spark, data_dir, "listing_files")))
     return listings.withColumns({name: unescape_path(name) for name in ("file_path", "batch")})
 
 
@@ -55,7 +57,7 @@ READ_LISTINGS_SQL = f"SELECT * FROM {sql.STAGED_LISTINGS}"
 
 def audit_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged files are clean, damaged, unreadable or empty, so batches can be redone."""
-    folder = as_folder(read_table(spark, data_dir, "listing_files"))
+    folder = as_folder(open_table(spark, data_dir, "listing_files"))
     audit = records.audit_listing_files(spark, folder)
     return audit.withColumn("file_path", unescape_path("file_path"))
 
@@ -72,7 +74,7 @@ FROM (
 
 def clean_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job as deployed: from a folder of staged files to the view ``products``."""
-    folder = as_folder(read_table(spark, data_dir, "listing_files"))
+    folder = as_folder(open_table(spark, data_dir, "listing_files"))
     return catalog.clean_staged_files(spark, folder).products
 
 
@@ -81,7 +83,7 @@ CLEAN_STAGED_FILES_SQL = f"SELECT * FROM {sql.products(sql.STAGED_LISTINGS)}"
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings that validation quarantines before a load, with their faults."""
-    listings = read_table(spark, data_dir, "raw_listings")
+    listings = open_table(spark, data_dir, "raw_listings")
     validation = staging.validate_listings(listings, scratch_path(spark, "validated"))
     return validation.quarantined.select("batch_id", *LISTING_COLUMNS, "faults")
 
@@ -98,8 +100,8 @@ FROM raw_listings WHERE faults <> ''"""
 
 def reconcile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task records against staged rows, to see which batches need another look after a failure."""
-    listings = read_table(spark, data_dir, "raw_listings")
-    return quality.reconcile_batches(listings, read_table(spark, data_dir, "staging_batches"))
+    listings = open_table(spark, data_dir, "raw_listings")
+    return quality.reconcile_batches(listings, open_table(spark, data_dir, "staging_batches"))
 
 
 RECONCILE_BATCHES_SQL = """
@@ -115,8 +117,8 @@ GROUP BY batch_id, task_state, landed_at"""
 def release_completed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings released for processing, which are those of batches that finished whole."""
     release = staging.release_completed_batches(
-        read_table(spark, data_dir, "raw_listings"),
-        read_table(spark, data_dir, "staging_batches"),
+        open_table(spark, data_dir, "raw_listings"),
+        open_table(spark, data_dir, "staging_batches"),
         scratch_path(spark, "released"),
     )
     return release.released.select("batch_id", "landed_at", *LISTING_COLUMNS)
@@ -131,7 +133,7 @@ WHERE task_state = 'success' AND landed_at IS NOT NULL"""
 
 def partition_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw listings by sub-category, and list each key with its partition and size."""
-    listings = read_table(spark, data_dir, "raw_listings")
+    listings = open_table(spark, data_dir, "raw_listings")
     return staging.partition_with_manifest(listings, scratch_path(spark, "by-slug"), "sub_category")
 
 
@@ -139,3 +141,48 @@ PARTITION_MANIFEST_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY slug) AS keys_in_slug
 FROM (SELECT sub_category AS key_value, {sql.slug("sub_category")} AS slug, count(*) AS records
       FROM raw_listings WHERE sub_category IS NOT NULL GROUP BY ALL)"""
+
+
+def partition_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaf files and the listing files, each split by category with no schema, read back."""
+
+    def partitioned(source: str) -> DataFrame:
+        folder = as_folder(open_table(spark, data_dir, source))
+        written = stages.partition_array_files(spark, folder, scratch_path(spark, source), "category")
+        return written.table.read().withColumn("source", F.lit(source))
+
+    members = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("record"))), ",")
+    slug = key_slug("key_value").alias("slug")
+    return (
+        partitioned("leaf_files")
+        .union(partitioned("listing_files"))
+        .withColumn("key_value", member_value(F.col("record"), "category"))
+        .select("source", slug, "key_value", members.alias("member_names"), "record")
+    )
+
+
+def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each run took, how many of its batches ran at once, and which one landed last."""
+    return pacing.crawl_run_report(open_table(spark, data_dir, "staging_batches"))
+
+
+CRAWL_RUN_REPORT_SQL = """
+WITH timed AS (SELECT * FROM staging_batches WHERE landed_at > started_at),
+moments AS (SELECT DISTINCT run_date, unnest([started_at, landed_at]) AS moment FROM timed),
+stretches AS (
+    SELECT run_date,
+        epoch_us(lead(moment) OVER (PARTITION BY run_date ORDER BY moment)) - epoch_us(moment)
+            AS micros,
+        (SELECT count(*) FROM timed t WHERE t.run_date = m.run_date
+         AND t.started_at <= m.moment AND m.moment < t.landed_at) AS running
+    FROM moments m)
+SELECT run_date, count(*) AS batches,
+    count(*) FILTER (task_state <> 'success' OR landed_at IS NULL) AS unfinished,
+    min(started_at) AS started_at,
+    (SELECT max(landed_at) FROM timed WHERE run_date = b.run_date) AS ended_at,
+    (SELECT first(batch_id ORDER BY landed_at DESC, batch_id) FROM timed
+     WHERE run_date = b.run_date) AS last_batch_id,
+    (SELECT coalesce(sum(micros), 0) / 1e6 FROM stretches
+     WHERE run_date = b.run_date AND running > 0) AS busy_seconds,
+    (SELECT coalesce(max(running), 0) FROM stretches WHERE run_date = b.run_date) AS peak_parallel
+FROM staging_batches b GROUP BY run_date"""

@@ -4,19 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions import pages, prices, tags, text, urls
-from shelfwright.operators import cleaning, crawl, extraction, fetches
+from shelfwright.operators import cleaning, crawl, fetches
 from shelfwright.queries import sql_parts as sql
 from shelfwright.queries import staging
-from shelfwright.queries.inputs import BASE_URL, as_json_files, as_text_file
+from shelfwright.queries.inputs import BASE_URL, as_json_files, as_text_file, open_table
 from shelfwright.schemas import LEAF_CATEGORIES, LINEAGE, PRODUCT_KEY
 from shelfwright.session import scratch_path
 from shelfwright.sources import partitions, records
-from shelfwright.sources.tables import read_table
 
 
 def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that a crawl starts from, as read from the target file."""
-    return records.read_seeds(spark, as_text_file(read_table(spark, data_dir, "target_urls")))
+    return records.read_seeds(spark, as_text_file(open_table(spark, data_dir, "target_urls")))
 
 
 READ_SEEDS_SQL = f"""
@@ -26,7 +25,7 @@ WHERE category_url <> ''"""
 
 def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf categories after a trip through the JSON files that pass between stages."""
-    path = as_json_files(read_table(spark, data_dir, "leaf_category_feed"))
+    path = as_json_files(open_table(spark, data_dir, "leaf_category_feed"))
     return records.read_records(spark, path, LEAF_CATEGORIES)
 
 
@@ -35,7 +34,7 @@ WRITE_RECORDS_SQL = "SELECT * FROM leaf_category_feed"
 
 def require_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaf categories that can be put into a batch, because they have a sub-category."""
-    return partitions.require_key(read_table(spark, data_dir, "leaf_category_feed"), "sub_category")
+    return partitions.require_key(open_table(spark, data_dir, "leaf_category_feed"), "sub_category")
 
 
 REQUIRE_KEY_SQL = "SELECT * FROM leaf_category_feed WHERE sub_category IS NOT NULL"
@@ -43,7 +42,7 @@ REQUIRE_KEY_SQL = "SELECT * FROM leaf_category_feed WHERE sub_category IS NOT NU
 
 def slugify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch name of every sub-category spelling in the raw listings."""
-    names = read_table(spark, data_dir, "raw_listings").select("sub_category").distinct()
+    names = open_table(spark, data_dir, "raw_listings").select("sub_category").distinct()
     return names.withColumn("slug", text.slugify("sub_category"))
 
 
@@ -52,7 +51,7 @@ SLUGIFY_SQL = f"SELECT DISTINCT sub_category, {sql.slug('sub_category')} AS slug
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings stored in one partition per category and read back."""
-    listings = read_table(spark, data_dir, "raw_listings")
+    listings = open_table(spark, data_dir, "raw_listings")
     return partitions.write_partitioned(listings, scratch_path(spark, "by-slug"), "category").read()
 
 
@@ -74,7 +73,7 @@ FROM {sql.STAGED_LISTINGS} GROUP BY batch"""
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves that stage 3 asks a page for, because they have their lineage and a URL."""
-    requests = crawl.leaf_requests(read_table(spark, data_dir, "leaf_category_feed"))
+    requests = crawl.leaf_requests(open_table(spark, data_dir, "leaf_category_feed"))
     return crawl.drop_incomplete(requests).select(*LINEAGE, "sub_sub_category_url")
 
 
@@ -84,15 +83,16 @@ SELECT category, sub_category, sub_sub_category, sub_sub_category_url FROM {sql.
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged leaf with the fetch that serves it, its number of cards and its outcome."""
-    stored = fetches.stored_pages(read_table(spark, data_dir, "fetch_log"))
-    visits = crawl.visit_leaves(read_table(spark, data_dir, "leaf_category_feed"), stored)
+    copies = fetches.usable_fetches(open_table(spark, data_dir, "fetch_log"))
+    leaves = open_table(spark, data_dir, "leaf_category_feed")
+    visits = crawl.visit_leaves(leaves, crawl.page_contents(copies, ["cards"]))
     cards = F.array_size("items").alias("cards")
     return visits.select(*LINEAGE, "sub_sub_category_url", "fetch_id", cards, "outcome")
 
 
 def resolve_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link on another site's pages, as written and as an absolute URL."""
-    site = read_table(spark, data_dir, "pages").dropna(subset="url")
+    site = open_table(spark, data_dir, "pages").dropna(subset="url")
     links = site.select("page_id", "url", F.explode(pages.anchors("html")["href"]).alias("href"))
     target = urls.resolve_url(F.col("url"), F.col("href"))
     return links.select("page_id", "href", target.alias("target_url"))
@@ -100,14 +100,15 @@ def resolve_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf file name in the stored pages' states, with the address that it stands for."""
-    stored = fetches.stored_pages(read_table(spark, data_dir, "fetch_log"))
-    names = extraction.read_leaves(stored).select(F.explode("items.file_name").alias("file_name"))
+    copies = fetches.usable_fetches(open_table(spark, data_dir, "fetch_log"))
+    contents = crawl.page_contents(copies, ["leaves"])
+    names = contents.select(F.explode("leaves.items.file_name").alias("file_name"))
     return names.distinct().withColumn("url", urls.leaf_url(BASE_URL, F.col("file_name")))
 
 
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings without the spaces around their texts."""
-    return cleaning.trim_columns(read_table(spark, data_dir, "raw_listings"))
+    return cleaning.trim_columns(open_table(spark, data_dir, "raw_listings"))
 
 
 TRIM_COLUMNS_SQL = f"SELECT * FROM {sql.trimmed('raw_listings')}"
@@ -115,7 +116,7 @@ TRIM_COLUMNS_SQL = f"SELECT * FROM {sql.trimmed('raw_listings')}"
 
 def drop_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings that state a price, with that price as a number."""
-    return cleaning.drop_unpriced(read_table(spark, data_dir, "raw_listings"))
+    return cleaning.drop_unpriced(open_table(spark, data_dir, "raw_listings"))
 
 
 DROP_UNPRICED_SQL = f"""
@@ -125,7 +126,7 @@ WHERE price IS NOT NULL"""
 
 def round_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount that a price text spells, with the price in cents that it is rounded to."""
-    texts = read_table(spark, data_dir, "raw_listings").select("price").distinct()
+    texts = open_table(spark, data_dir, "raw_listings").select("price").distinct()
     amounts = texts.select(prices.price_amount("price").alias("amount")).distinct()
     return amounts.withColumn("price", prices.round_price(F.col("amount")))
 
@@ -137,7 +138,7 @@ SELECT DISTINCT {sql.amount("price")} AS amount, {sql.price("price")} AS price F
 def merge_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table rebuilt from the table that links products to leaves."""
     return cleaning.merge_tags(
-        cleaning.distinct_listings(read_table(spark, data_dir, "raw_listings"))
+        cleaning.distinct_listings(open_table(spark, data_dir, "raw_listings"))
     )
 
 
@@ -176,7 +177,7 @@ COUNT_TAGS_SQL = f"SELECT {sql.PRODUCT}, tags FROM {sql.PRODUCTS}"
 
 def register_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and price range of every category, asked in SQL of the view ``products``."""
-    cleaning.register_view(cleaning.clean_products(read_table(spark, data_dir, "raw_listings")))
+    cleaning.register_view(cleaning.clean_products(open_table(spark, data_dir, "raw_listings")))
     return spark.sql(_CATEGORY_RANGES.format(cleaning.PRODUCTS_VIEW))
 
 
@@ -187,5 +188,5 @@ REGISTER_VIEW_SQL = _CATEGORY_RANGES.format(sql.PRODUCTS)
 
 
 def _per_product(spark: SparkSession, data_dir: str, of_leaves: Column) -> DataFrame:
-    cleaned = cleaning.clean_listings(read_table(spark, data_dir, "raw_listings"))
+    cleaned = cleaning.clean_listings(open_table(spark, data_dir, "raw_listings"))
     return cleaning.merge_tags(cleaned, leaves=cleaning.leaf_set()).select(*PRODUCT_KEY, of_leaves)

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.queries import sql_parts as sql
+from shelfwright.queries.inputs import open_table
 from shelfwright.schemas import LISTING_COLUMNS
-from shelfwright.sources.tables import read_table
 from shelfwright.streaming import listings, monitors, pages
 from shelfwright.streaming.inbox import replay
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table, built by taking in staged listings as their batches land."""
-    staged = read_table(spark, data_dir, "raw_listings").select("batch_id", *LISTING_COLUMNS)
+    staged = open_table(spark, data_dir, "raw_listings").select("batch_id", *LISTING_COLUMNS)
     return replay(listings.ingest_listings, staged, "batch_id", "json")
 
 
@@ -22,7 +22,7 @@ INGEST_INCREMENTAL_SQL = f"SELECT * FROM {sql.PRODUCTS}"
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest name and price of every offer, kept up to date as listings arrive."""
-    staged = read_table(spark, data_dir, "raw_listings")
+    staged = open_table(spark, data_dir, "raw_listings")
     return replay(listings.keep_current_prices, staged, "batch_id", "parquet")
 
 
@@ -35,7 +35,7 @@ GROUP BY url, last_seen"""
 
 def stream_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest usable copy of every page, kept up to date as responses arrive."""
-    log = read_table(spark, data_dir, "fetch_log")
+    log = open_table(spark, data_dir, "fetch_log")
     return replay(pages.keep_page_store, log, "fetch_id", "parquet")
 
 
@@ -46,14 +46,14 @@ QUALIFY row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, fetch_
 
 def stream_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct listing with its lineage, extracted from the pages as they are fetched."""
-    leaves = read_table(spark, data_dir, "leaf_category_feed")
+    leaves = open_table(spark, data_dir, "leaf_category_feed")
     job = partial(pages.keep_extracted_listings, leaves=leaves)
-    return replay(job, read_table(spark, data_dir, "fetch_log"), "fetch_id", "parquet")
+    return replay(job, open_table(spark, data_dir, "fetch_log"), "fetch_id", "parquet")
 
 
 def stream_block_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of blocked responses per host in five-minute windows, while a crawl runs."""
-    log = read_table(spark, data_dir, "fetch_log")
+    log = open_table(spark, data_dir, "fetch_log")
     return replay(monitors.keep_block_rates, log, "fetch_id", "parquet")
 
 
@@ -67,7 +67,7 @@ FROM {sql.FETCHES} GROUP BY host, window_start"""
 
 def stream_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that are still failing, with their retries left and the time of their next try."""
-    log = read_table(spark, data_dir, "fetch_log")
+    log = open_table(spark, data_dir, "fetch_log")
     return replay(monitors.keep_retry_queue, log, "fetch_id", "parquet")
 
 
@@ -85,7 +85,7 @@ FROM failing GROUP BY url_key"""
 
 def stream_ban_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blocked response with the next good fetch of its page, to measure what blocks cost."""
-    log = read_table(spark, data_dir, "fetch_log")
+    log = open_table(spark, data_dir, "fetch_log")
     return replay(monitors.keep_ban_recoveries, log, "fetch_id", "parquet")
 
 

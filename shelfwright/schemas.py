@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -44,6 +45,7 @@ RAW_LISTINGS = record_type(
     scraped_at=TimestampType(),
 )
 PRODUCTS = record_type(*PRODUCT_COLUMNS, price=DoubleType(), tags=IntegerType())
+BRANDED_PRODUCTS = StructType([*PRODUCTS, *record_type("brands", "brand_count", brand_count=IntegerType())])
 FETCH_LOG = record_type(
     "fetch_id",
     "url",
@@ -77,6 +79,25 @@ STAGING_BATCHES = record_type(
 )
 ARCHIVED_FILES = record_type("file_path", "modified_at", "file_text", modified_at=TimestampType())
 PAGES = record_type("page_id", "url", "html", page_id=LongType())
+PAGE_REVIEWS = record_type(
+    "fetch_id",
+    "reviewed_on",
+    "blocked",
+    fetch_id=LongType(),
+    reviewed_on=DateType(),
+    blocked=BooleanType(),
+)
+SELLER_OFFERS = record_type("offer_id", "seller", *PRODUCT_KEY, offer_id=LongType())
+PAIR_REVIEWS = record_type(
+    "offer_a",
+    "offer_b",
+    "reviewed_on",
+    "same_article",
+    offer_a=LongType(),
+    offer_b=LongType(),
+    reviewed_on=DateType(),
+    same_article=BooleanType(),
+)
 
 
 def require_columns(frame: DataFrame, schema: StructType) -> None:

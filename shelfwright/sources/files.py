@@ -1,7 +1,9 @@
 """Folders of staged files, whose names come from slugs and so may start with ``_`` or ``.``."""
 
+import copy
 import re
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from posixpath import dirname
 
 import pyarrow as pa
@@ -10,78 +12,111 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.session import scratch_path
-from shelfwright.sources import folders
+from shelfwright.sources import folders, versions
 
 # Paths that Spark's file sources pass over without a word.
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|\Z))")
-# Paths of Spark's and Hadoop's own bookkeeping.
+# Paths of Spark's and Hadoop's own bookkeeping, and of files that are still being written.
 _BOOKKEEPING = re.compile(
-    r"(^|/)(_temporary/|_spark_metadata/|_SUCCESS\Z|\.[^/]*\.crc\Z)|\._COPYING_\Z"
+    r"(^|/)(_temporary/|_spark_metadata/|_SUCCESS\Z|\.[^/]*\.crc\Z)|\.(_COPYING_|tmp)\Z"
 )
+# Paths in a table's versions, whose files appear before it is known that they count.
+_VERSIONED = re.compile("(^|/)table_version=")
 # Path segments that no reader takes for a parent folder, bookkeeping or a compressed file.
 _ORDINARY = re.compile(r"[^._][^.]*|.*\.json")
 
 
 class StagedFiles:
-    """One file, or all files below a folder, with their ``sizes``. The path must exist."""
+    """One file, or all files below a folder, with their ``sizes``. The path must exist.
+
+    Of a versioned table only the current files count, and none counts whose name ends in ``.tmp``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, folders.require(spark, path)
+        if versions.is_unfinished(spark, self._path):
+            raise FileNotFoundError(f"{path} belongs to a write that never finished")
         system, location = _open(self._path)
         top = system.get_file_info(location)
+        self.is_single = top.is_file
         if top.is_file:
             self._folder, self.sizes = self._path.rpartition("/")[0], {top.base_name: top.size}
+            self._is_all = True
             return
         listing = system.get_file_info(fs.FileSelector(location, recursive=True))
         sizes = {info.path[len(location) + 1 :]: info.size for info in listing if info.is_file}
-        self._folder = self._path
-        self.sizes = {name: size for name, size in sizes.items() if not _BOOKKEEPING.search(name)}
+        ignored = versions.stale_files(sizes).union(filter(_BOOKKEEPING.search, sizes))
+        self._folder, self._is_all = self._path, all(map(_HIDDEN.search, ignored))
+        self.sizes = {name: size for name, size in sizes.items() if name not in ignored}
+
+    def only(self, names: Iterable[str]) -> "StagedFiles":
+        """Some of the files."""
+        some = copy.copy(self)
+        some.sizes = {name: self.sizes[name] for name in names}
+        some._is_all = self._is_all and len(some.sizes) == len(self.sizes)
+        return some
 
     def paths(self) -> DataFrame:
         """The ``file_path`` of every file, relative to the folder. Empty files are included."""
         return self._as_frame(list(self.sizes))
 
-    def hidden(self) -> list[str]:
-        """The files with content that Spark's own readers would pass over."""
-        return [name for name, size in self.sizes.items() if size and _HIDDEN.search(name)]
-
-    def first_bytes(self) -> bytes:
-        """The start of the first file that is not empty."""
-        name = min((name for name, size in self.sizes.items() if size), default=None)
-        if name is None:
-            return b""
-        system, location = _open(f"{self._folder}/{name}")
-        with system.open_input_stream(location) as stream:
-            return stream.read(4096)
-
     def load(self, reader: DataFrameReader) -> DataFrame:
         """The rows that ``reader`` finds in the files, each with its ``file_path``.
 
         Spark cannot be made to read a hidden file, so tasks first copy those to visible names.
         """
         reader = reader.option("recursiveFileLookup", "true")
-        rows = _with_file_path(reader.load(self._path), self._folder)
-        hidden = self.hidden()
+        visible = (f"{self._folder}/{name}" for name in self.sizes if not _HIDDEN.search(name))
+        roots = [self._path] if self._is_all else visible
+        rows = _with_file_path(reader.load([_unglobbed(root) for root in roots]), self._folder)
+        hidden = [name for name, size in self.sizes.items() if size and _HIDDEN.search(name)]
         if not hidden:
             return rows
-        folder, copies = self._folder, scratch_path(self._spark, "hidden-files")
+        copies = scratch_path(self._spark, "hidden-files")
+        self._copy(hidden, copies)
+        copied = _with_file_path(reader.load(copies), copies)
+        original_path = F.regexp_replace("file_path", "(^|/)-", "$1")
+        return rows.unionByName(copied.withColumn("file_path", original_path))
 
-        def copy(name: str) -> None:
+    def copy_unstreamable(self, folder: str) -> None:
+        """Copy into ``folder``, each only once, the files that ``streamable`` leaves out."""
+        copied = StagedFiles(self._spark, folder)
+        due = [
+            name
+            for name, size in self.sizes.items()
+            if size and (_HIDDEN.search(name) or _VERSIONED.search(name))
+            if _visible_name(name) not in copied.sizes
+        ]
+        if due:
+            self._copy(due, copied._path)
+
+    def _copy(self, names: list[str], target_folder: str) -> None:
+        """Have tasks copy files to visible names, under which each appears whole or not at all."""
+        folder = self._folder
+
+        def copy_file(name: str) -> None:
             source_system, source = _open(f"{folder}/{name}")
+            target = f"{target_folder}/{_visible_name(name)}"
+            partial = f"{dirname(target)}/.{uuid.uuid4().hex}.tmp"
             with source_system.open_input_stream(source, compression=None) as stream:
-                with _create(f"{copies}/-{name.replace('/', '/-')}") as target:
+                with _create(partial) as written:
                     while chunk := stream.read(1 << 23):
-                        target.write(chunk)
+                        written.write(chunk)
+            system, location = _open(target)
+            system.move(_open(partial)[1], location)
 
-        _for_each_row(self._as_frame(hidden), copy)
-        copied = _with_file_path(reader.load(copies), copies)
-        original_path = F.regexp_replace("file_path", "(^|/)-", "$1")
-        return rows.unionByName(copied.withColumn("file_path", original_path))
+        _for_each_row(self._as_frame(names), copy_file)
 
     def _as_frame(self, names: list[str]) -> DataFrame:
         return self._spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
 
 
+def streamable(rows: DataFrame, folder: str) -> DataFrame:
+    """Of the rows streamed from a folder, named in full, those of files that count once seen."""
+    unsettled = f"{_BOOKKEEPING.pattern}|{_VERSIONED.pattern}"
+    return rows.where(~_relative_path(folder).rlike(unsettled))
+
+
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write a table of ``file_path`` and ``file_text`` out as files, into a folder that is new.
 
@@ -112,10 +147,21 @@ def _escape_segment(segment: str) -> str:
     return escaped if _ORDINARY.fullmatch(segment) else f"{escaped}%"
 
 
-def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:
+def _visible_name(name: str) -> str:
+    return f"-{name.replace('/', '/-')}"
+
+
+def _unglobbed(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _relative_path(folder: str) -> Column:
     depth = len(re.findall("[^/]+", folder))
-    relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]++/++){{{depth}}}", "")
-    return rows.select(unescape_path(relative).alias("file_path"), "*")
+    return F.regexp_replace("_metadata.file_path", f"^(?:[^/]++/++){{{depth}}}", "")
+
+
+def _with_file_path(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.select(unescape_path(_relative_path(folder)).alias("file_path"), "*")
 
 
 def _for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:

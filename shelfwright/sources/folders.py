@@ -27,13 +27,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    # One call for all names, since a call into the JVM for each would dominate large folders.
+    statuses = system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

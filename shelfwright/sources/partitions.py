@@ -1,10 +1,15 @@
 """Tables stored in one folder per slug of a key column."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwright.functions.json_text import member_value
 from shelfwright.functions.text import slugify
+from shelfwright.schemas import record_type
+from shelfwright.session import materialize_measured, release
 from shelfwright.sources.versions import Partitioning, VersionedTable
 
 _LONGEST_FOLDER_NAME = 160
@@ -52,3 +57,19 @@ def write_partitioned(
     table = slug_table(records.sparkSession, path, records.schema, key, file_format)
     table.replace(require_key(records, key))
     return table
+
+
+def write_partitioned_json(records: DataFrame, path: str, key: str) -> VersionedTable:
+    """Like ``write_partitioned``, for a ``record`` of JSON text whose member is the key.
+
+    The text is written as it is, one record per line, so no member is lost or changed.
+    """
+    keyed = records.select("record", member_value(F.col("record"), key).alias("key_value")).dropna()
+    keyed, found = materialize_measured(keyed, "keyed-records", records=F.count("*"))
+    if not found["records"]:
+        raise KeyError(f"no record has the key {key!r}")
+    by_slug = Partitioning(re.sub(r"[^\w-]", "_", key) + "_slug", slug_folder(key_slug("key_value")))
+    table = VersionedTable(records.sparkSession, path, record_type("record"), by_slug, "text")
+    table.replace(keyed)
+    release(keyed)
+    return table

@@ -4,24 +4,20 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from shelfwright.functions.json_text import array_records, is_flat_object, line_records
+from shelfwright.functions import json_text
 from shelfwright.functions.text import remove_suffix, strip
 from shelfwright.operators.shapes import unnest
-from shelfwright.schemas import LISTINGS, enforce
+from shelfwright.schemas import LISTINGS
 from shelfwright.sources.files import StagedFiles
+from shelfwright.sources.versions import JSON_OPTIONS
 
-# UTF-8 is the default. Naming it would make the reader respell numbers that it reads as text.
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "mode": "FAILFAST",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
-}
+_BROKEN = " is neither JSON Lines nor one JSON array of objects"
 
 
 class ArrayFiles(NamedTuple):
-    """The records of the sound files, and the ``file_path`` of each file that was refused."""
+    """The records of the sound files, and the ``file_path`` and ``reason`` of each refused one."""
 
     records: DataFrame
     refused: DataFrame
@@ -44,34 +40,73 @@ def write_records(records: DataFrame, path: str) -> None:
     records.write.options(**JSON_OPTIONS).json(path, mode="append")
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stage's records, from JSON Lines or from files that each hold one JSON array.
+def read_records(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """A stage's records, from files that each hold either JSON Lines or one JSON array.
 
-    A missing path raises at once, and a broken file fails the job that uses the result.
+    Without a ``schema``, each ``record`` stays JSON text with all its members. A missing path
+    raises at once, and a broken file fails the job that uses the result.
     """
     files = StagedFiles(spark, path)
-    if not files.first_bytes().lstrip().startswith(b"["):
-        reader = spark.read.format("json").schema(schema).options(**JSON_OPTIONS)
-        return files.load(reader).select(*schema.names)
-    problem = " is not one JSON array of objects"
     for name, size in files.sizes.items():
-        if not size:
-            raise ValueError(name + problem)
-    complaint = F.raise_error(F.concat("file_path", F.lit(problem)))
-    records = _array_files(spark, files, schema).select(F.inline(F.coalesce("records", complaint)))
-    return enforce(records, schema)
+        # Spark's own writer leaves an empty part where it has no rows.
+        if not size and not name.rpartition("/")[2].startswith("part-"):
+            raise ValueError(name + _BROKEN)
+    others = _not_json_lines(spark, files)
+    lines = files.only(files.sizes.keys() - others)
+    if schema is None:
+        records = lines.load(spark.read.format("text")).select(strip("value").alias("record"))
+        records = records.where(F.col("record") != "")
+    else:
+        reader = spark.read.format("json").schema(schema).options(**JSON_OPTIONS)
+        records = lines.load(reader).select(*schema.names)
+    if not others:
+        return records
+    complaint = F.raise_error(F.concat("file_path", F.lit(_BROKEN)))
+    arrays = _array_files(spark, files.only(others), schema)
+    return records.union(arrays.select(F.inline(F.coalesce("records", complaint))))
 
 
-def read_array_files(spark: SparkSession, path: str, schema: StructType) -> ArrayFiles:
-    """Read files that must each be one JSON array of objects, refusing any other file whole."""
-    files = StagedFiles(spark, path)
-    accepted = _array_files(spark, files, schema).where(F.col("records").isNotNull())
+def read_array_files(
+    spark: SparkSession, source: str | StagedFiles, schema: StructType | None
+) -> ArrayFiles:
+    """Read files that must each be one JSON array of objects, refusing any other file whole.
+
+    The reason is ``empty``, ``invalid_json`` or ``not_an_array_of_objects``. Without a ``schema``,
+    each ``record`` stays JSON text with all its members.
+    """
+    files = StagedFiles(spark, source) if isinstance(source, str) else source
+    read, text = _array_files(spark, files, schema), F.col("text")
+    reason = (
+        F.when(text == "", "empty")
+        .when(~json_text.is_json(text), "invalid_json")
+        .otherwise("not_an_array_of_objects")
+    )
+    refused = read.where(F.col("records").isNull()).select("file_path", reason.alias("reason"))
+    empty = files.only(name for name, size in files.sizes.items() if not size).paths()
     return ArrayFiles(
-        records=enforce(accepted.select("file_path", F.inline("records")), schema, "file_path"),
-        refused=files.paths().join(accepted, "file_path", "left_anti"),
+        records=unnest(read.drop("text"), "records"),
+        refused=refused.union(empty.withColumn("reason", F.lit("empty"))),
+    )
+
+
+def parse_lines(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Swap each line's ``value`` for its ``records`` and whether it is ``unreadable``."""
+    line, gave_nothing = F.col("line"), F.zeroifnull(F.array_size("records")) == 0
+    return (
+        lines.withColumn("line", strip("value"))
+        .withColumn("line", strip(remove_suffix(line, ",")))
+        .withColumn("is_flat", json_text.is_flat_object(line))
+        .withColumn("records", json_text.line_records(line, F.col("is_flat"), names))
+        .withColumn("unreadable", gave_nothing & F.col("value").rlike(r"[^\[\], \t]"))
+        .drop("value", "line", "is_flat")
     )
 
 
+def batch_name() -> Column:
+    """The batch that a ``file_path`` stands for: the file's name without ``.json``."""
+    return remove_suffix(_file_name(), ".json").alias("batch")
+
+
 def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line of the staged listing files, with its ``records`` and whether it is ``unreadable``.
 
@@ -82,8 +117,7 @@ def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def listing_records(lines: DataFrame) -> DataFrame:
     """The records of ``read_listing_lines``, each with its file and that file's batch."""
-    batch = remove_suffix(_file_name(), ".json").alias("batch")
-    return unnest(lines.select("file_path", batch, "records"), "records")
+    return unnest(lines.select("file_path", batch_name(), "records"), "records")
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -115,22 +149,26 @@ def audit_listing_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _array_files(spark: SparkSession, files: StagedFiles, schema: StructType) -> DataFrame:
-    texts = files.load(spark.read.format("text").option("wholetext", "true"))
-    return texts.select("file_path", array_records(strip("value"), schema.names).alias("records"))
+def _not_json_lines(spark: SparkSession, files: StagedFiles) -> set[str]:
+    """The files with a line that is not exactly one object, or with nothing but blank lines."""
+    lines, line = files.load(spark.read.format("text")).withColumn("line", strip("value")), F.col("line")
+    is_sound = F.bool_and(F.when(line != "", json_text.is_object(line))).alias("is_sound")
+    others = lines.groupBy("file_path").agg(is_sound).where(~F.col("is_sound").eqNullSafe(True))
+    return set(others.toArrow()["file_path"].to_pylist())
+
+
+def _array_files(spark: SparkSession, files: StagedFiles, schema: StructType | None) -> DataFrame:
+    texts, text = files.load(spark.read.format("text").option("wholetext", "true")), F.col("text")
+    texts = texts.select("file_path", strip("value").alias("text"))
+    if schema is not None:
+        records = json_text.array_records(text, schema.names).cast(ArrayType(schema))
+        return texts.withColumn("records", records)
+    as_rows = F.transform("records", lambda record: F.struct(record.alias("record")))
+    return texts.withColumn("records", json_text.array_objects(text)).withColumn("records", as_rows)
 
 
 def _listing_lines(spark: SparkSession, files: StagedFiles) -> DataFrame:
-    gave_nothing = F.zeroifnull(F.array_size("records")) == 0
-    return (
-        files.load(spark.read.format("text"))
-        .withColumn("line", strip("value"))
-        .withColumn("line", strip(remove_suffix(F.col("line"), ",")))
-        .withColumn("is_flat", is_flat_object(F.col("line")))
-        .withColumn("records", line_records(F.col("line"), F.col("is_flat"), LISTINGS.names))
-        .withColumn("unreadable", gave_nothing & F.col("value").rlike(r"[^\[\], \t]"))
-        .select("file_path", "records", "unreadable")
-    )
+    return parse_lines(files.load(spark.read.format("text")), LISTINGS.names)
 
 
 def _file_name() -> Column:

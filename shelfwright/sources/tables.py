@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright import schemas
-from shelfwright.session import apply_defaults
-from shelfwright.sources import folders
 
 TABLES = {
     "target_urls": schemas.TARGETS,
@@ -17,25 +15,13 @@ TABLES = {
     "leaf_files": schemas.ARCHIVED_FILES,
     "published_products": schemas.PRODUCTS,
     "pages": schemas.PAGES,
+    "recrawl_log": schemas.FETCH_LOG,
+    "page_reviews": schemas.PAGE_REVIEWS,
+    "seller_offers": schemas.SELLER_OFFERS,
+    "pair_reviews": schemas.PAIR_REVIEWS,
 }
-_SMALL_BYTES_PER_CORE = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
-
-    The session gets the library's default settings where it has none of its own.
-    """
-    return apply_defaults(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose every page is about to be parsed.
-
-    A small table has too few row groups to occupy all cores, so it is dealt out by its id column. A
-    large one is read as it lies, and its HTML is never shuffled.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if folders.size(spark, f"{data_dir}/{name}.parquet") < cores * _SMALL_BYTES_PER_CORE:
-        return table.repartition(cores, table.columns[0])
-    return table
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -1,7 +1,7 @@
 """Stored tables that change by adding folders, never by deleting or overwriting any."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +9,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.sources import folders
-from shelfwright.sources.records import JSON_OPTIONS
+
+# UTF-8 is the default. Naming it would make the reader respell numbers that it reads as text.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "mode": "FAILFAST",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+}
 
 _FOLDER_KEY = "table_version"
 _FULL, _ADDED, _PATCH = "full", "added", "patch"
+# Groups: the version's folder, the table's folder, the kind, and the first name inside the version.
+_IN_VERSION = re.compile(rf"(?s)((.*/|){_FOLDER_KEY}=[0-9]+-(\w+)/)([^/]*)")
+
+
+def stale_files(paths: Collection[str]) -> set[str]:
+    """Those of a folder's files that belong to unfinished or superseded versions of any table."""
+    stale, finished, replaced_by = set(), [], {}
+    for match in filter(None, map(_IN_VERSION.match, sorted(paths))):
+        version, table, kind, partition = match.groups()
+        if f"{version}_SUCCESS" not in paths:
+            stale.add(match.string)
+            continue
+        finished.append((match.string, version, [(table, None), (table, partition)]))
+        if kind != _ADDED:
+            replaced_by[table, partition if kind == _PATCH else None] = version
+    return stale | {
+        path
+        for path, version, scopes in finished
+        if any(replaced_by.get(scope, "") > version for scope in scopes)
+    }
+
+
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is, or lies in, a version that was never finished."""
+    match = _IN_VERSION.match(f"{path}/")
+    return bool(match) and not folders.exists(spark, f"{match[1]}_SUCCESS")
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,16 +97,21 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[Column | str] | None = None) -> DataFrame:
         """The table, or only the named partitions of it. It is empty before the first write."""
+        rows = self.read_with_folders()
+        if partitions is not None:
+            rows = rows.where(F.col(self.partitioning.name).isin(list(partitions)))
+        return rows.select(*self.schema.names)
+
+    def read_with_folders(self) -> DataFrame:
+        """The table with the name of each row's partition, by which a join can skip folders."""
         versions = self.versions()
         if any(version.endswith(_PATCH) for version in versions):
-            paths = [path for paths in self.partitions(versions).values() for path in paths]
-        else:
-            paths = [f"{self.path}/{version}" for version in versions]
-        return self._load(paths, partitions)
+            return self._load([path for own in self.partitions(versions).values() for path in own])
+        return self._load([f"{self.path}/{version}" for version in versions])
 
     def read_version(self, version: str) -> DataFrame:
         """The rows of one write."""
-        return self._load([f"{self.path}/{version}"])
+        return self._load([f"{self.path}/{version}"]).select(*self.schema.names)
 
     def versions(self) -> list[str]:
         """The finished versions that make up the table now, oldest first."""
@@ -119,12 +156,11 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str) -> str:
         numbers = [int(re.search("[0-9]+", name)[0]) for name in self._all_versions()]
         version = f"{_FOLDER_KEY}={max(numbers, default=0) + 1:09d}-{kind}"
-        rows, folder_columns = rows.select(*self.schema.names), []
-        if self.partitioning:
-            folder_columns = [self.partitioning.name]
-            rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            if self.partitioning.gather:
-                rows = rows.hint("rebalance", self.partitioning.name)
+        folder_columns = [self.partitioning.name] if self.partitioning else []
+        values = (self.partitioning.value.alias(name) for name in folder_columns)
+        rows = rows.select(*self.schema.names, *values)
+        if self.partitioning and self.partitioning.gather:
+            rows = rows.hint("rebalance", self.partitioning.name)
         (
             rows.write.options(**self._options())
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -132,21 +168,17 @@ class VersionedTable:
         )
         return version
 
-    def _load(
-        self, paths: list[str], partitions: Iterable[Column | str] | None = None
-    ) -> DataFrame:
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+    def _load(self, paths: list[str]) -> DataFrame:
         stored = StructType(list(self.schema))
         if self.partitioning:
             stored.add(self.partitioning.name, "string")
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored)
+            return self.spark.range(0).select(*nulls).limit(0)
         rows = self.spark.read.load(
             paths, self.file_format, stored, basePath=self.path, **self._options()
         )
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        return rows.select(*stored.names)
 
     def _options(self) -> dict[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}

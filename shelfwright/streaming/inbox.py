@@ -1,6 +1,5 @@
 """A folder into which files land, read as a stream of deliveries."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwright.operators.shapes import unnest
 from shelfwright.session import scratch_path
 from shelfwright.sources import folders
-from shelfwright.sources.files import StagedFiles
-from shelfwright.sources.records import JSON_OPTIONS
-
-log = logging.getLogger(__name__)
-
-_DAMAGED = "_corrupt_record"
+from shelfwright.sources.files import StagedFiles, streamable
+from shelfwright.sources.records import parse_lines
+from shelfwright.sources.versions import JSON_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -24,8 +21,11 @@ class Inbox:
 
     Without an ``interval`` a job takes in what has landed and returns. With one, such as
     ``"1 minute"``, it keeps running. ``max_bytes`` cuts a backlog into deliveries of about
-    that size. Spark does not see files whose names start with ``_`` or ``.``, so writers
-    can use such names until a file is whole; a job warns of those that it finds at its start.
+    that size. A writer gives a file the suffix ``.tmp`` until it is whole.
+
+    Spark does not see names that start with ``_`` or ``.``, and cannot tell whether a version of a
+    table is finished. So the job copies such files, once they count, to ``<output>/adopted`` and
+    streams them from there.
     """
 
     spark: SparkSession
@@ -40,36 +40,45 @@ class Inbox:
         Progress is kept in ``<output>/progress``. A delivery that a stop interrupted comes again,
         so handling it twice must give the same tables as handling it once.
         """
-        if hidden := StagedFiles(self.spark, self.path).hidden():
-            log.warning("%d files stay unread until renamed, such as %s", len(hidden), hidden[0])
+        adopted = folders.make(self.spark, f"{output}/adopted")
+        StagedFiles(self.spark, self.path).copy_unstreamable(adopted)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        (
-            self._stream(schema)
+        query = (
+            self._stream(schema, adopted)
             .writeStream.foreachBatch(lambda delivery, _: handle(delivery))
             .option("checkpointLocation", f"{output}/progress")
             .trigger(**trigger)
             .start()
-            .awaitTermination()
         )
-
-    def _stream(self, schema: StructType) -> DataFrame:
+        try:
+            while self.interval and not query.awaitTermination(self._interval_seconds()):
+                StagedFiles(self.spark, self.path).copy_unstreamable(adopted)
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _interval_seconds(self) -> int:
+        after_one = F.timestamp_seconds(F.lit(0)) + F.lit(self.interval).cast("interval")
+        return max(1, self.spark.range(1).select(F.unix_seconds(after_one)).first()[0])
+
+    def _stream(self, schema: StructType, adopted: str) -> DataFrame:
+        is_json = self.file_format == "json"
         reader = (
-            self.spark.readStream.format(self.file_format)
+            self.spark.readStream.format("text" if is_json else self.file_format)
+            .schema("value string" if is_json else schema)
             .option("recursiveFileLookup", True)
             # By default Spark ignores a file that is a week older than the newest one it has seen.
             .option("maxFileAge", "36500d")
         )
         if self.max_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes)
-        if self.file_format != "json":
-            return reader.schema(schema).load(self.path)
-        # Lone brackets and cut records hold no row, and must not stop the stream for good.
-        lines = (
-            reader.schema(StructType(list(schema)).add(_DAMAGED, "string"))
-            .options(**JSON_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED})
-            .load(self.path)
-        )
-        return lines.where(F.col(_DAMAGED).isNull()).drop(_DAMAGED)
+        folder = folders.require(self.spark, self.path)
+        rows = streamable(reader.load(folder), folder).union(reader.load(adopted))
+        if not is_json:
+            return rows
+        # As in a batch, lone brackets and cut records hold no row and do not stop the job.
+        records = unnest(parse_lines(rows, schema.names).select("records"), "records")
+        return records.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
 
 
 def replay(

@@ -28,7 +28,8 @@ _RECOVERIES = (
     "recovered_at timestamp"
 )
 _QUEUE = (
-    "url_key string, failures bigint, retries_left int, last_label string, not_before timestamp"
+    "url_key string, failures bigint, retries_left int, last_label string, not_before timestamp, "
+    "ledger_version string"
 )
 
 
@@ -90,24 +91,40 @@ def keep_ban_recoveries(inbox: Inbox, output: str) -> DataFrame:
     return recoveries.read()
 
 
-def retry_queue_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The table that ``keep_retry_queue`` maintains."""
-    return _table(spark, f"{output}/queue", _QUEUE)
+def retry_queue_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that ``keep_retry_queue`` maintains.
 
+    A page's row from the latest ``ledger_version`` counts. One without failures marks a recovery.
+    """
 
-def keep_retry_queue(inbox: Inbox, output: str) -> DataFrame:
-    """Keep the queue of pages that are still failing; a page leaves it when it recovers."""
-    ledger = UpsertTable(_table(inbox.spark, f"{output}/ledger", _LEDGER), retries.open_attempts)
-    queue = retry_queue_table(inbox.spark, output)
+    def still_failing(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.columns), "ledger_version").alias("latest")
+        return rows.groupBy("url_key").agg(latest).select("latest.*").dropna(subset="failures")
+
+    return UpsertTable(_table(spark, f"{output}/queue", _QUEUE), still_failing)
+
+
+def keep_retry_queue(inbox: Inbox, output: str, buckets: int = 32) -> DataFrame:
+    """Keep the queue of pages that are still failing; a page leaves it when it recovers.
+
+    A delivery reads only its own of the ledger's ``buckets``, whose number must stay the same for
+    an output, and writes one row for each of its pages.
+    """
+    by_page = Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64("url_key"), F.lit(buckets)))
+    stored = _table(inbox.spark, f"{output}/ledger", _LEDGER, by_page)
+    # Listing the partitions fails if the ledger has another number of buckets.
+    stored.partitions(stored.versions()[-1:])
+    ledger, queue = UpsertTable(stored, retries.open_attempts), retry_queue_table(inbox.spark, output)
 
     def take_in(delivery: DataFrame) -> None:
-        new = ledger.stored.read_version(ledger.upsert(labelled_fetches(delivery)))
-        still_open = retries.open_attempts(_of_same_pages(ledger.stored.read(), new))
-        untouched = queue.read().join(new.select("url_key").distinct(), "url_key", "left_anti")
-        queue.replace(untouched.unionByName(retries.retry_queue(still_open)))
+        version = ledger.upsert(labelled_fetches(delivery))
+        new, nearby = stored.read_version(version), stored.read(stored.partitions([version]))
+        failing = retries.retry_queue(retries.open_attempts(_of_same_pages(nearby, new)))
+        touched = new.select("url_key", F.lit(version).alias("ledger_version")).distinct()
+        queue.upsert(touched.join(failing, "url_key", "left"))
 
     inbox.consume(FETCH_LOG, output, take_in)
-    return queue.read()
+    return queue.read().drop("ledger_version")
 
 
 def _table(

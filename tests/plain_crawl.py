@@ -1,5 +1,6 @@
 """Brute-force versions of the queries that read HTML, for which there is no SQL."""
 
+import json
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from shelfwright.queries.inputs import BASE_URL
+from shelfwright.schemas import LEAF_CATEGORIES
 from tests import plain_pages as page
 from tests.plain_pages import key_of
 
@@ -39,7 +41,7 @@ class PlainCrawl:
 
         self._targets = [line.strip() for (line,) in table("target_urls")]
         self._groups, self._leaves = table("sub_category_feed"), table("leaf_category_feed")
-        self._site = table("pages")
+        self._site, self._leaf_files = table("pages"), table("leaf_files")
         self._copies = sorted(
             (moment, fetch_id, url, html)
             for fetch_id, url, moment, status, html in set(table("fetch_log"))
@@ -97,6 +99,22 @@ class PlainCrawl:
             (slug_of(row[1]), *row) for _, rows in self._third_stage(self._leaves) for row in rows
         ]
 
+    def run_leaf_batches(self):
+        for path, _, text in self._leaf_files:
+            batch = path.rpartition("/")[2].removesuffix(".json")
+            try:
+                listed = json.loads(text)
+            except ValueError:
+                listed = None
+            if not isinstance(listed, list) or not all(isinstance(leaf, dict) for leaf in listed):
+                yield path, batch, "failed", None, None, None, None
+                continue
+            leaves = [tuple(map(leaf.get, LEAF_CATEGORIES.names)) for leaf in listed]
+            visits = list(self._third_stage(leaves))
+            ends = Counter(outcome for outcome, _ in visits)
+            listings = sum(len(rows) for _, rows in visits)
+            yield path, batch, "success", len(leaves), ends["skipped"], ends["no_page"], listings
+
     def attach_pages(self):
         for leaf, (outcome, rows) in zip(self._leaves, self._third_stage(self._leaves)):
             served = outcome not in ("skipped", "no_page")

@@ -7,9 +7,17 @@ import pytest
 
 from shelfwright import cli
 from shelfwright.operators import cleaning, crawl_reports, fetches
-from shelfwright.plans import catalog, history, publishing, stages, staging
-from shelfwright.schemas import PRODUCTS, STAGING_BATCHES, SUB_CATEGORIES, TARGETS
+from shelfwright.plans import batches, catalog, history, publishing, stages, staging
+from shelfwright.schemas import (
+    BRANDED_PRODUCTS,
+    LEAF_CATEGORIES,
+    PRODUCTS,
+    STAGING_BATCHES,
+    SUB_CATEGORIES,
+    TARGETS,
+)
 from shelfwright.sources import database, records
+from shelfwright.sources.versions import VersionedTable
 from shelfwright.streaming.pages import listing_table
 from tests.compare import assert_same_rows, rows
 from tests.frames import NOON, card_page, fetch_log, frame, listing, raw_listings
@@ -92,10 +100,10 @@ def test_a_catalog_build_reports_its_losses_and_goes_on_after_a_stop(spark, log,
 
 
 def test_only_unfinished_batches_are_staged(spark, log, leaf_file, tmp_path):
-    pages, output = fetches.stored_pages(log), str(tmp_path / "staged")
+    pages, output = fetches.usable_fetches(log), str(tmp_path / "staged")
 
     def run(**options) -> int:
-        return sum(r.records for r in stages.crawl_listings(pages, leaf_file, output, **options))
+        return stages.crawl_listings(pages, leaf_file, output, **options).records
 
     assert (run(batch="_new_saws"), run(waves=2), run()) == (1, 3, 0)
     staged = stages.staged_listings(spark, output)
@@ -105,7 +113,7 @@ def test_only_unfinished_batches_are_staged(spark, log, leaf_file, tmp_path):
 
 def test_each_partition_path_is_returned_once_also_on_a_rerun(spark, leaf_file, tmp_path):
     for _ in range(2):
-        paths = stages.partition_records(spark, leaf_file, str(tmp_path / "batches"))
+        paths = stages.partition_records(spark, leaf_file, str(tmp_path / "batches")).paths()
     assert {Path(path).name: spark.read.text(path).count() for path in paths} == {
         "sub_category_slug=_new_saws": 1,
         "sub_category_slug=hand": 3,
@@ -113,10 +121,120 @@ def test_each_partition_path_is_returned_once_also_on_a_rerun(spark, leaf_file,
     assert len(paths) == 2
 
 
+def stop_after(monkeypatch, commits: int) -> None:
+    """Make a job break down, once, after it has appended to tables so many times."""
+    append, done = VersionedTable.append, []
+
+    def failing(table, added):
+        done.append(table)
+        if len(done) == commits + 1:
+            raise OSError("made-up failure")
+        return append(table, added)
+
+    monkeypatch.setattr(VersionedTable, "append", failing)
+
+
+def test_a_stopped_run_keeps_its_finished_batches(spark, log, tmp_path, monkeypatch):
+    leaf = {"category": "Tools", "sub_sub_category": "bow", "sub_sub_category_url": f"{BASE}bow.html"}
+    (tmp_path / "leaves.json").write_text(json.dumps([leaf | {"sub_category": n} for n in "abcdefgh"]))
+    arguments = fetches.usable_fetches(log), str(tmp_path / "leaves.json"), str(tmp_path / "staged")
+    staged = stages.staged_listings(spark, arguments[2])
+    stop_after(monkeypatch, 1)
+    with pytest.raises(OSError):
+        stages.crawl_listings(*arguments)
+    finished = staged.partitions()
+    assert 0 < len(finished) == 8 - stages.crawl_listings(*arguments).records < 8
+    assert finished.items() < staged.partitions().items()
+    assert rows(staged.read().select("sub_category", "url")) == [(n, "/s") for n in "abcdefgh"]
+
+
+def test_batch_files_finish_and_fail_apart(spark, log, leaf_file, tmp_path, monkeypatch):
+    sound, folder, output = Path(leaf_file).read_text(), tmp_path / "leaves", str(tmp_path / "out")
+    (folder / "w").mkdir(parents=True)
+    # Made-up batch files, two of them damaged.
+    files = {"_a.json": sound, "w/_a.json": sound, "cut.json": sound[:-9], "e.json": "", "n.json": "[]"}
+    for name, text in files.items():
+        (folder / name).write_text(text)
+
+    def run(**options) -> list[tuple]:
+        return rows(batches.run_leaf_batches(log, str(folder), output, **options).drop("batch_folder"))
+
+    stop_after(monkeypatch, 1)
+    with pytest.raises(OSError):
+        run(only_file="_a.json")
+    finished = batches.batch_listings(spark, output).partitions()
+    assert run() == [
+        ("_a.json", "_a", "success", 4, 1, 0, 4, None, 1),
+        ("cut.json", "cut", "failed", None, None, None, None, "invalid_json", 1),
+        ("e.json", "e", "failed", None, None, None, None, "empty", 1),
+        ("n.json", "n", "success", 0, 0, 0, 0, None, 1),
+        ("w/_a.json", "_a", "success", 4, 1, 0, 4, None, 1),
+    ]
+    (folder / "cut.json").write_text(sound)
+    assert [row[-2:] for row in run()] == [(None, 1), (None, 2), ("empty", 2), (None, 1), (None, 1)]
+    assert set() < finished.items() < batches.batch_listings(spark, output).partitions().items()
+    assert records.read_listings(spark, f"{output}/listings").count() == 12
+
+
+def test_partitioning_twice_doubles_no_listing(spark, log, leaf_file, tmp_path):
+    for _ in range(2):
+        stages.partition_records(spark, leaf_file, str(tmp_path / "batches"))
+    folders = str(tmp_path / "batches"), str(tmp_path / "staged")
+    assert stages.crawl_listings(fetches.usable_fetches(log), *folders).records == 4
+
+
+@pytest.mark.parametrize("command", ["partition", "partition-arrays"])
+def test_any_member_is_a_key_and_no_field_is_lost(spark, tmp_path, capsys, command):
+    listed = [
+        {"a.region": "North ", "deep": {"list": [1.5, None, "x\ny"]}, "gone": None, "record": 1},
+        {"a.region": 12345678.5, "A.Region": "other"},
+        {"a.region": None},
+        {"A.Region": "other"},
+    ]
+    (tmp_path / "in.json").write_text(json.dumps(listed, indent=2))
+    key = ["--key", "a.region"] if command == "partition" else ["a.region"]
+    cli.main([command, str(tmp_path / "in.json"), str(tmp_path / "out"), *key])
+    assert {
+        Path(path).name: [json.loads(part.read_text()) for part in Path(path).glob("part-*")]
+        for path in capsys.readouterr().out.splitlines()
+    } == {"a_region_slug=north": listed[:1], "a_region_slug=12345678_5": listed[1:2]}
+
+
+def test_a_broken_array_file_is_listed_in_a_folder_and_fails_alone(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in {"_sound.json": '[{"k": ""}]', "bare.json": '{"k": 1}'}.items():
+        (tmp_path / "in" / name).write_text(text)
+    written = stages.partition_array_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), "k")
+    assert rows(written.table.read()) == [('{"k": ""}',)]
+    assert rows(written.refused) == [("bare.json", "not_an_array_of_objects")]
+    with pytest.raises(ValueError, match="bare.json"):
+        stages.partition_array_files(spark, str(tmp_path / "in/bare.json"), str(tmp_path / "o"), "k")
+
+
+def test_a_load_can_quarantine_and_add_brands(spark, tmp_path):
+    lineage = {"category": "Tools", "sub_category": "Hand", "sub_sub_category": "claw"}
+    card = lineage | {"product": "Hammer", "price": "100", "url": "/h"}
+    (tmp_path / "staged.json").write_text(json.dumps([card, card | {"url": ""}]))
+    (tmp_path / "leaves.json").write_text(json.dumps([lineage | {"sub_sub_category_brand_name": "Acme"}]))
+    staged, leaves, bad = (str(tmp_path / name) for name in ("staged.json", "leaves.json", "bad"))
+    target = database.embedded_database(spark, "branded")
+    expected = [("Tools", "Hand", "Hammer", 100.0, "/h", "claw", 1, "Acme", 1)]
+    cli.main(["load", staged, target.url, "--quarantine", bad, "--leaf-records", leaves])
+    assert rows(spark.read.jdbc(target.url, "products")) == expected
+
+    listings = raw_listings(spark, [listing(), listing(), listing(url=" "), listing(batch_id=2)])
+    tasks = frame(spark, [(1, NOON.date(), "Hand", "success", NOON, NOON)], STAGING_BATCHES)
+    feed = records.read_records(spark, leaves, LEAF_CATEGORIES)
+    for _ in range(2):
+        report = publishing.publish_catalog(listings, tasks, feed, bad, target)
+        assert report == publishing.LoadReport(products=1, accepted=2, quarantined=1, held=1)
+    assert rows(database.read_jdbc(spark, target, "catalog", BRANDED_PRODUCTS)) == expected
+
+
 def test_rejected_pages_are_totalled(spark, log):
     targets = frame(spark, [(f"{BASE}{path}",) for path in ("bare", "bare#again", "hand")], TARGETS)
     groups = frame(spark, [("Tools", "Hand", f"{BASE}bare")], SUB_CATEGORIES)
-    rejects = crawl_reports.page_rejects(targets, groups, fetches.stored_pages(log))
+    rejects = crawl_reports.page_rejects(targets, groups, fetches.usable_fetches(log))
     _, totals = stages.report_page_rejects(rejects)
     assert totals == {(1, "no_container"): 1, (1, "no_heading"): 1, (2, "no_state_script"): 1}
 
@@ -203,8 +321,8 @@ def test_batches_are_released_whole_and_once(spark, tmp_path):
 
     def release(second_state):
         states = enumerate(("success", second_state), 1)
-        batches = [(number, NOON.date(), "Hand", state, NOON, NOON) for number, state in states]
-        known = frame(spark, batches, STAGING_BATCHES)
+        tasks = [(number, NOON.date(), "Hand", state, NOON, NOON) for number, state in states]
+        known = frame(spark, tasks, STAGING_BATCHES)
         result = staging.release_completed_batches(listings, known, str(tmp_path))
         return [number for number, *_ in rows(result.released)], rows(result.held_batches)
 

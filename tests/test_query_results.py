@@ -11,7 +11,13 @@ from tests.plain_crawl import PlainCrawl
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if statement_of(query)]
 BRUTE_FORCED = [name for name in QUERIES if hasattr(PlainCrawl, name) and name != "page_importance"]
-NEED_A_KEY = ["partition_leaf_categories", "partition_manifest", "require_key", "write_partitioned"]
+NEED_A_KEY = [
+    "partition_json_records",
+    "partition_leaf_categories",
+    "partition_manifest",
+    "require_key",
+    "write_partitioned",
+]
 
 plain_crawl = cache(PlainCrawl)
 

@@ -1,15 +1,25 @@
 """What keeps the operators fit for large, skewed data: plan shapes, hot groups and long chains."""
 
+import re
 from contextlib import contextmanager
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.operators import catalog, fetches, identity, importance, links, pagination, skew
+from shelfwright.operators import (
+    catalog,
+    crawl,
+    fetches,
+    identity,
+    importance,
+    links,
+    pagination,
+    skew,
+)
 from shelfwright.queries import all_queries
 from shelfwright.schemas import LEAF_CATEGORIES, TARGETS
-from shelfwright.sources import folders
+from shelfwright.sources.tables import read_table
 from tests import odd_tables
 from tests.compare import assert_same_rows, rows
 from tests.frames import NOON, card_page, fetch_log, frame, listing, raw_listings
@@ -64,15 +74,44 @@ def test_cleaning_takes_one_shuffle_and_parses_each_price_once(spark, sample_dir
         ("selector_drift", 1),
     ],
 )
-def test_a_large_log_is_parsed_once_and_never_shuffled(
-    spark, sample_dir, monkeypatch, name, python_steps
-):
-    monkeypatch.setattr(folders, "size", lambda *_: 10**14)
+def test_a_log_is_parsed_once_and_never_shuffled(spark, sample_dir, name, python_steps):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert plan.count("ArrowEvalPython") == python_steps and "BatchEvalPython" not in plan
     assert plan.index("Exchange") < plan.index("html#")
 
 
+@pytest.mark.parametrize(
+    ("visit", "source"),
+    [
+        (crawl.visit_targets, "target_urls"),
+        (crawl.visit_sub_categories, "sub_category_feed"),
+        (crawl.visit_leaves, "leaf_category_feed"),
+        (None, None),
+    ],
+)
+def test_crawling_shuffles_no_html_and_takes_one_python_step(spark, sample_dir, visit, source):
+    copies = fetches.usable_fetches(read_table(spark, sample_dir, "fetch_log"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        if visit:
+            table = visit(read_table(spark, sample_dir, source), crawl.page_contents(copies))
+        else:
+            table = pagination.result_pages(copies)
+        plan = spark._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not re.search("html|body|state_json", str(shuffled))
+    assert plan.count(") ArrowEvalPython") == 1
+
+
+def test_a_page_under_a_third_of_the_leaves_is_spread_over_tasks(spark):
+    pages = [(f"/{n}", 0, 200, card_page(("Saw", "5", "/s"))) for n in range(1500)]
+    leaves = [("a", "b", str(n), None, None, f"/{n if n % 3 else 0}") for n in range(1500)]
+    contents = crawl.page_contents(fetches.usable_fetches(fetch_log(spark, pages)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        visits = crawl.visit_leaves(frame(spark, leaves, LEAF_CATEGORIES), contents)
+        tasks = [n for key, n in rows(visits.select("url_key", F.spark_partition_id())) if key == "/0"]
+    assert len(tasks) == 500 and len(set(tasks)) >= 3
+
+
 def test_time_and_status_filters_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         pushed = plan_of(QUERIES["latest_pages"](spark, sample_dir)).partition("PushedFilters")[2]
@@ -189,21 +228,40 @@ def test_a_long_walk_takes_few_passes(spark, long_loop, passes):
     assert len(passes) <= 10
 
 
-def test_leaves_that_lead_to_one_page_share_its_walk(spark, long_loop, monkeypatch):
-    walked, walk = [], pagination.walk_tails
+@pytest.fixture
+def walked(monkeypatch):
+    """The number of rows in the walks that following the next links takes."""
+    sizes, walk = [], pagination.walk_tails
 
     def counting(graph, tails):
-        walked.append(tails.count())
-        return walk(graph, tails)
+        walks = walk(graph, tails)
+        sizes.append(walks.count())
+        return walks
 
     monkeypatch.setattr(pagination, "walk_tails", counting)
+    return sizes
+
+
+def test_a_chain_entered_at_every_page_is_walked_once(spark, walked):
+    urls = [f"https://a.example/{n}" for n in range(2000)]
+    bodies = (f"<a rel=next href={n + 1}></a>" + card_page(("", "", n // 2)) for n in range(2000))
+    log = fetch_log(spark, [(url, 0, 200, body) for url, body in zip(urls, bodies)])
+    leaves = frame(spark, [(*[None] * 5, url) for url in urls], LEAF_CATEGORIES)
+    result = pagination.follow_pagination(leaves, fetches.usable_fetches(log))
+    expected = [(url, 2000 - n, 1, 1000 - n // 2, "missing_page") for n, url in enumerate(urls)]
+    assert_same_rows(result, expected)
+    assert walked == [1999]
+
+
+def test_leaves_that_lead_to_one_page_share_its_walk(spark, long_loop, walked):
     urls = [f"https://a.example/leaf{n}" for n in range(500)]
     html = '<a rel=next href="90"></a>' + card_page(("Saw", "5", "/own"), ("Saw", "5", "/60"))
     firsts = fetches.stored_pages(fetch_log(spark, [(url, 0, 200, html) for url in urls], 1000))
     leaves = frame(spark, [(*[None] * 5, url) for url in urls], LEAF_CATEGORIES)
     result = pagination.follow_pagination(leaves, long_loop.union(firsts))
     assert_same_rows(result, [(url, 61, 2, 31, "loop") for url in urls])
-    assert walked == [1]
+    # The sixty pages from the common second page on, and the loop of fifty by itself.
+    assert walked == [60 + 50]
 
 
 def test_walks_through_any_tangle_of_next_links_match_plain_walking(spark, tmp_path):
@@ -231,6 +289,23 @@ def test_a_deep_page_is_reached_in_few_passes(spark, long_loop, passes):
     assert len(passes) <= 20
 
 
+def test_a_chain_of_ordinary_links_takes_few_passes_and_writes_each_page_once(spark, monkeypatch):
+    written, write = [], links.materialize_measured
+
+    def counting(table, name, **metrics):
+        stored, measured = write(table, name, **metrics)
+        written.extend([stored.count()] if name == "improved" else [])
+        return stored, measured
+
+    monkeypatch.setattr(links, "materialize_measured", counting)
+    urls = [f"https://a.example/{n}" for n in range(100)]
+    pages = [(url, 0, 200, f"<a href=0><a href={n + 1}>") for n, url in enumerate(urls)]
+    graph = links.link_graph(fetches.stored_pages(fetch_log(spark, pages)))
+    depths = links.link_depth(frame(spark, [(urls[0],)], TARGETS), graph)
+    assert_same_rows(depths, [(url, n, urls[0]) for n, url in enumerate(urls)])
+    assert len(written) <= 8 and sum(written) == 100
+
+
 def test_ranks_are_the_same_when_the_links_are_too_many_to_broadcast(spark, monkeypatch):
     site = {"a": "b", "b": "ac", "c": "", "d": "ad"}
     anchors = {page: "".join(f"<a href={to}>" for to in targets) for page, targets in site.items()}

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfwright import session
 from shelfwright.schemas import PRODUCTS, SUB_CATEGORIES, record_type
-from shelfwright.sources import database, partitions, records
+from shelfwright.sources import database, folders, partitions, records
 from shelfwright.sources.files import unpack_files
+from shelfwright.sources.tables import read_table
 from shelfwright.sources.versions import VersionedTable
 from tests.compare import assert_same_rows, rows
 from tests.frames import frame
@@ -37,15 +38,55 @@ def test_stage_records_are_read_from_arrays_or_lines(spark, tmp_path, name, cont
 
 
 @pytest.mark.parametrize(
-    "content",
-    ['[{"category": "a"}][{"category": "b"}]', '[{"category": "a"}, {"cat', '{"cat', "oops"],
+    "content", ["[{}][{}]", '[{"category": "a"}, {"cat', '{"cat', "oops", "{}{}", "{}\n[{}]", "", "\n"]
 )
-def test_a_broken_stage_file_fails_the_job(spark, tmp_path, content):
-    (tmp_path / "broken.json").write_text(content)
+def test_a_broken_stage_file_fails_the_job_wherever_it_sorts(spark, tmp_path, content):
+    for name, text in {"a.json": "{}\n{}", "broken.json": content, "c.json": "[{}]"}.items():
+        (tmp_path / name).write_text(text)
     with pytest.raises(Exception, match=r"broken\.json"):
         records.read_records(spark, str(tmp_path), SUB_CATEGORIES).collect()
 
 
+def test_a_folder_of_mixed_sound_files_is_read_whole(spark, tmp_path):
+    line = json.dumps(RECORD)
+    files = {"a[1].json": f"[\n{line},\n{line}\n]", "part-0.json": f"{line}\n\n{line}\n"}
+    for name, text in (files | {"part-1.json": "", "_b.json": line, "c.json.tmp": "{"}).items():
+        (tmp_path / name).write_text(text)
+    assert records.read_records(spark, str(tmp_path), SUB_CATEGORIES).count() == 5
+    assert rows(records.read_records(spark, str(tmp_path), None)) == [(line,)] * 5
+
+
+def test_folder_readers_see_only_the_current_files_of_a_table(spark, tmp_path):
+    table = partitions.slug_table(spark, str(tmp_path / "table"), PAIRS, "key", "json")
+    table.replace(frame(spark, [("a", "superseded"), ("c", "superseded")], PAIRS))
+    table.replace(frame(spark, [("a", "patched"), ("b", "kept")], PAIRS))
+    table.replace_partitions(frame(spark, [("a", "new")], PAIRS))
+    unfinished = tmp_path / "table" / table.replace(frame(spark, [("b", "unfinished")], PAIRS))
+    (unfinished / "_SUCCESS").unlink()
+    table.append(frame(spark, [("a", "added")], PAIRS))
+    expected = [("a", "added"), ("a", "new"), ("b", "kept")]
+    assert rows(records.read_records(spark, str(tmp_path), PAIRS)) == rows(table.read()) == expected
+    assert records.read_listings(spark, table.path).count() == 3
+    with pytest.raises(FileNotFoundError):
+        records.read_listings(spark, str(unfinished / "key_slug=b"))
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, sample_dir):
+    own = spark.newSession()
+    before = own.conf.getAll
+    session.materialize(read_table(own, sample_dir, "target_urls"), "targets")
+    assert own.conf.getAll == before
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    table = session.materialize(spark.range(3), "numbers")
+    stored = table.inputFiles()[0]
+    session.release(table)
+    assert not folders.exists(spark, stored)
+    with pytest.raises(ValueError):
+        folders.remove_scratch(spark, str(tmp_path))
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     missing = str(tmp_path / "missing")
     for read in (records.read_seeds, records.read_listings, records.audit_listing_files):
@@ -65,7 +106,7 @@ def test_refused_files_are_listed(spark, tmp_path):
         (tmp_path / name).write_text(content)
     files = records.read_array_files(spark, str(tmp_path), SUB_CATEGORIES)
     assert rows(files.records) == [("_good", "दवा", "Hand", None)]
-    assert rows(files.refused) == [(name,) for name in refused]
+    assert rows(files.refused.select("file_path")) == [(name,) for name in refused]
 
 
 def test_appended_records_stay_readable_utf8(spark, tmp_path):
@@ -155,7 +196,12 @@ def test_a_database_load_keeps_every_value_and_survives_reruns(spark):
     with pytest.raises(Exception, match="made-up failure"):
         database.write_jdbc(failing(products.repartition(2)), target)
     assert_same_rows(database.read_jdbc(spark, target), awkward)
+    with database._transaction(spark, target) as execute:
+        execute('CREATE INDEX by_price ON products ("price")')
     database.write_jdbc(products.where("tags = 0"), target)
+    with database._transaction(spark, target) as execute:
+        execute("DROP INDEX by_price")
+    assert spark.read.jdbc(target.url, "products").columns == PRODUCTS.names
     assert_same_rows(database.read_jdbc(spark, target), awkward[:1])
     with pytest.raises(ValueError):
         database.write_jdbc(products, target, "products; DROP TABLE products")

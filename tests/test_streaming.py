@@ -9,7 +9,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.plans.catalog import clean_staged_files
 from shelfwright.schemas import record_type
+from shelfwright.sources.files import unpack_files
+from shelfwright.sources.tables import read_table
 from shelfwright.sources.versions import VersionedTable
 from shelfwright.streaming import listings, monitors, pages
 from shelfwright.streaming.inbox import Inbox
@@ -101,15 +104,55 @@ def test_ingestion_reads_each_file_once_and_gathers_tags_across_them(spark, tmp_
     assert sorted((tmp_path / "output").rglob("*.parquet")) == written
 
 
-def test_a_backlog_is_cut_into_deliveries_and_hidden_files_are_reported(spark, tmp_path, caplog):
+def test_a_backlog_is_cut_into_deliveries_and_only_unfinished_files_wait(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for name, second in {"a.json": 2, "b.json": 1, "_c.json": 3}.items():
+    for name, second in {"a.json": 2, "b.json": 1, "_c.json": 3, "d.json.tmp": 4}.items():
         record = {"scraped_at": at(second).isoformat(), "price": str(second), "url": "/h"}
         (tmp_path / "inbox" / name).write_text(json.dumps(record))
     inbox, output = Inbox(spark, str(tmp_path / "inbox"), max_bytes=1), str(tmp_path / "output")
-    assert rows(listings.keep_current_prices(inbox, output)) == [("/h", None, 2.0, at(1), at(2))]
-    assert len(listings.price_table(spark, output).stored.versions()) == 2
-    assert "_c.json" in caplog.text
+    assert rows(listings.keep_current_prices(inbox, output)) == [("/h", None, 3.0, at(1), at(3))]
+    assert len(listings.price_table(spark, output).stored.versions()) == 3
+    (tmp_path / "inbox" / "d.json.tmp").rename(tmp_path / "inbox" / "d.json")
+    assert rows(listings.keep_current_prices(inbox, output)) == [("/h", None, 4.0, at(1), at(4))]
+
+
+@pytest.mark.parametrize("folder", ["large_sample_dir", "odd_dir"])
+def test_streaming_a_staging_folder_equals_cleaning_it_at_once(spark, tmp_path, request, folder):
+    files = read_table(spark, request.getfixturevalue(folder), "listing_files")
+    inbox, output = Inbox(spark, str(tmp_path / "inbox")), str(tmp_path / "output")
+    for half in (0, 1):
+        unpack_files(files.where(F.pmod(F.hash("file_path"), 2) == half), f"{inbox.path}/{half}")
+        streamed = listings.ingest_listings(inbox, output)
+    assert rows(streamed) == rows(clean_staged_files(spark, inbox.path).products) != []
+
+
+def test_a_stream_takes_hidden_files_and_finished_versions_once(spark, tmp_path):
+    schema, seen = record_type("key"), []
+    table = VersionedTable(spark, str(tmp_path / "inbox" / "table"), schema, file_format="json")
+
+    def consume() -> list[tuple]:
+        inbox = Inbox(spark, str(tmp_path / "inbox"))
+        inbox.consume(schema, str(tmp_path / "output"), lambda new: seen.extend(rows(new)))
+        return sorted(seen)
+
+    for key in ("superseded", "current"):
+        table.replace(frame(spark, [(key,)], schema))
+    marker = tmp_path / "inbox/table" / table.append(frame(spark, [("late",)], schema)) / "_SUCCESS"
+    marker.unlink()
+    (tmp_path / "inbox" / "_.json").write_text('{"key": "hidden"}')
+    assert consume() == [("current",), ("hidden",)]
+    marker.touch()
+    assert consume() == consume() == [("current",), ("hidden",), ("late",)]
+
+
+def test_a_small_delivery_writes_only_its_own_pages_of_the_retry_queue(spark, tmp_path):
+    inbox, output = Inbox(spark, str(tmp_path / "inbox"), "parquet"), str(tmp_path / "output")
+    fetch_log(spark, [(f"/{n}", 0, 503, "") for n in range(50)]).write.parquet(f"{inbox.path}/1")
+    assert monitors.keep_retry_queue(inbox, output).count() == 50
+    fetch_log(spark, [("/7", 9, 200, "")], 99).write.parquet(f"{inbox.path}/2")
+    assert monitors.keep_retry_queue(inbox, output).count() == 49
+    stored = monitors.retry_queue_table(spark, output).stored
+    assert [row[:2] for row in rows(stored.read_version(stored.versions()[-1]))] == [("/7", None)]
 
 
 def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
