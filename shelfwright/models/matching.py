@@ -8,8 +8,10 @@ one article. That makes matching a grouping, and no pairs of offers are ever com
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.prices import price_quantity, price_unit, stated_range
 from shelfwright.functions.text import is_filled, strip, words
-from shelfwright.operators.cleaning import clean_offers
+from shelfwright.operators.cleaning import trim_columns
+from shelfwright.operators.shapes import with_column_once
 from shelfwright.operators.skew import group_by_texts, join_lookup, with_group_size
 from shelfwright.session import materialize
 
@@ -20,18 +22,21 @@ _KIND_WEIGHT = 2
 def match_products_across_sellers(listings: DataFrame, min_volatility: float = 0.5) -> DataFrame:
     """Each priced, named offer as last seen, with its ``article`` and the prices of that article.
 
-    ``offers`` counts the article's URLs, and ``premium`` is the share by which this offer's price
-    exceeds the lowest. A name made of decoration alone keeps all its words.
+    ``offers`` counts the article's URLs. Prices are compared as ``with_premium`` says. A name made
+    of decoration alone keeps all its words.
     """
+    priced = with_unit_price(trim_columns(listings).where(is_filled("url", "product"))).dropna(
+        subset="price"
+    )
     # The greatest of these structs is the latest sighting, at its lowest price.
-    sighting = F.struct("scraped_at", (-F.col("price")).alias("saving"), "price", "category")
-    priced = clean_offers(listings, "scraped_at").where(is_filled("product") & (F.col("price") > 0))
+    sighting = F.struct("scraped_at", (-F.col("price")).alias("saving"), "price", "unit", "category")
     named = group_by_texts(priced, ["url", "product"], F.max(sighting).alias("seen"))
     named = materialize(named.withColumn("words", F.sort_array(words("product"))), "offer-names")
     offers = (
         named.groupBy("url")
         .agg(F.max(F.struct("seen", "product", "words")).alias("last"))
-        .select("url", "last.product", "last.seen.category", "last.seen.price", "last.words")
+        .select("url", "last.*")
+        .select("url", "product", "seen.category", "seen.price", "seen.unit", "words")
     )
     essential = F.collect_list(F.when(F.col("volatility") < min_volatility, F.col("word")))
     kept = F.when(F.array_size(essential) > 0, essential).otherwise(F.collect_list("word"))
@@ -42,12 +47,26 @@ def match_products_across_sellers(listings: DataFrame, min_volatility: float = 0
     )
     article_id = F.md5(F.concat_ws("|", "article", F.lower(strip("category"))))
     matched = offers.drop("words").join(wordings, "url").withColumn("article_id", article_id)
-    matched = materialize(matched, "matched")
-    articles = matched.groupBy("article_id").agg(
-        F.count("*").alias("offers"), F.min("price").alias("lowest_price")
-    )
-    premium = F.col("price") / F.col("lowest_price") - 1
-    return join_lookup(matched, articles, ["article_id"]).withColumn("premium", premium)
+    return with_premium(materialize(matched, "matched"))
+
+
+def with_unit_price(offers: DataFrame) -> DataFrame:
+    """Swap the ``price`` text for what a person reads as the price of one ``unit``, if above 0."""
+    each = F.try_divide(stated_range("price")[0], price_quantity("price"))
+    read = with_column_once(offers.withColumn("unit", price_unit("price")), "price", each)
+    price = F.col("price")
+    return read.withColumn("price", F.when((price > 0) & (price < float("inf")), price))
+
+
+def with_premium(matched: DataFrame) -> DataFrame:
+    """Add the ``offers`` of each ``article_id``, and its ``lowest_price`` in the offer's ``unit``.
+
+    ``premium`` is the share by which the offer exceeds that. No stated unit is a unit of its own.
+    """
+    same_unit = ["article_id", "unit"]
+    lowest = matched.groupBy(same_unit).agg(F.min("price").alias("lowest_price"))
+    compared = join_lookup(with_group_size(matched, ["article_id"], "offers"), lowest, same_unit)
+    return compared.withColumn("premium", F.col("price") / F.col("lowest_price") - 1)
 
 
 def with_volatility(rows: DataFrame, named: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Estimates the prices of offers that state none, from their names and categories."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.prices import log_price
@@ -11,47 +9,56 @@ from shelfwright.models.examples import offer_descriptions
 from shelfwright.operators.cleaning import parse_prices
 from shelfwright.operators.prices import middle_prices
 from shelfwright.operators.skew import join_lookup
-from shelfwright.session import materialize, materialize_measured
+from shelfwright.session import materialize, materialize_measured, release
 
-# Prices more than e ** 3, or twenty times, off their level are taken for misread texts.
-_PLAUSIBLE_LOG_RATIO = 3.0
+# A price that is far off its estimate is probably misread. It counts as e times off and no more.
+_GREATEST_PULL = 1.0
 _LARGEST_LOG_PRICE = 700.0
 _LEVELS = ("sub_category", "category")
+# Imagined offers at the usual price, so that a cue seen once or twice is not trusted fully.
+_DOUBT = 10
 
 
-def estimate_prices(listings: DataFrame, vocabulary_size: int = 512) -> DataFrame:
+def estimate_prices(listings: DataFrame, steps: int = 4) -> DataFrame:
     """The ``listed_price`` and an ``estimated_price`` of each URL that is new or never priced.
 
-    The estimate is the median price of the offer's sub-category, or of the nearest level above it
-    that has one, times a factor for each of the common words in its name. Medians shrug off misread
-    price texts. The factors come from a ridge regression, which takes one pass over the offers.
+    The estimate starts from the median price of the offer's sub-category, or of the nearest level
+    above it that has one, averaged over all its placements. Medians shrug off misread price texts.
+    It is then moved, in ``steps`` of boosting, by the offer's *cues*: every word of all its
+    names, and its leaf categories.
     """
     price = F.col("price")
-    offers = materialize(
-        offer_descriptions(listings, "category", "sub_category", "product", "price")
-        .transform(parse_prices)
-        .groupBy("url", "is_new")
-        .agg(
-            F.min(F.when(price > 0, price)).alias("price"),
-            *(F.min(name).alias(name) for name in ("category", "sub_category", "product")),
-        )
-        .withColumn("words", words(F.coalesce("product", F.lit(""))))
-        .withColumn("is_known", ~F.col("is_new") & price.isNotNull()),
-        "offers",
-    )
-    levelled = _with_price_level(offers).select("url", "price", "words", "is_known", "level")
-    levelled = materialize(levelled, "levelled")
-    examples = (
-        levelled.where("is_known")
-        .select("words", (log_price(price) - F.col("level")).alias("label"))
-        .where(F.abs("label") <= _PLAUSIBLE_LOG_RATIO)
-    )
-    asked = _with_word_effect(levelled.where(~F.col("is_known")), examples, vocabulary_size)
-    # Rounding hides the last bits of the fit, which depend on the order in which tasks finish.
-    effect = F.greatest(F.round("prediction", 3), F.lit(-_PLAUSIBLE_LOG_RATIO))
-    log_estimate = F.col("level") + F.least(effect, F.lit(_PLAUSIBLE_LOG_RATIO))
-    estimate = F.exp(F.least(log_estimate, F.lit(_LARGEST_LOG_PRICE)))
-    return asked.select("url", price.alias("listed_price"), estimate.alias("estimated_price"))
+    texts = offer_descriptions(listings, *_LEVELS, "sub_sub_category", "product", "price")
+    texts = materialize(parse_prices(texts), "offer-texts")
+    leaf = F.concat(F.lit("leaf:"), "sub_sub_category")
+    offers = texts.groupBy("url", "is_new").agg(F.min(F.when(price > 0, price)).alias("price"))
+    offers = offers.select("url", "price", (~F.col("is_new") & price.isNotNull()).alias("is_known"))
+    placements = join_lookup(texts.select("url", *_LEVELS).distinct(), offers, ["url"])
+    levelled = _with_price_level(materialize(placements, "placements"))
+    level = F.avg(_exact(F.col("level"))).alias("level")
+    fitted = materialize(levelled.groupBy("url", "price", "is_known").agg(level), "levelled")
+
+    own_cues = F.array_compact(F.array_append(words(F.coalesce("product", F.lit(""))), leaf))
+    names = texts.select("url", "product", "sub_sub_category").distinct()
+    cues = materialize(names.select("url", F.explode(own_cues).alias("cue")).distinct(), "cues")
+    stored = fitted
+    for _ in range(steps):
+        pulled, scale = _pull_by_cues(fitted, cues)
+        release(stored)
+        moved = (F.col("level") + scale * F.col("pull")).alias("level")
+        stored, fitted = pulled, pulled.select("url", "price", "is_known", moved)
+    release(texts, cues)
+    estimate = F.exp(F.least("level", F.lit(_LARGEST_LOG_PRICE))).alias("estimated_price")
+    return fitted.where(~F.col("is_known")).select("url", price.alias("listed_price"), estimate)
+
+
+def _limited(log_ratio: Column) -> Column:
+    return _exact(F.least(F.greatest(log_ratio, F.lit(-_GREATEST_PULL)), F.lit(_GREATEST_PULL)))
+
+
+def _exact(value: Column) -> Column:
+    """Round to a binary fraction, so that sums do not depend on the order in which tasks finish."""
+    return F.rint(value * 2**20) / 2**20
 
 
 def _with_price_level(offers: DataFrame) -> DataFrame:
@@ -71,19 +78,25 @@ def _with_price_level(offers: DataFrame) -> DataFrame:
     return offers.withColumn("level", level).dropna(subset="level")
 
 
-def _with_word_effect(asked: DataFrame, examples: DataFrame, vocabulary_size: int) -> DataFrame:
-    """Add ``prediction``, the log of the factor by which the offer's words move its price."""
-    commonest = (
-        examples.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .take(vocabulary_size)
+def _pull_by_cues(offers: DataFrame, cues: DataFrame) -> tuple[DataFrame, float]:
+    """Store the offers with the ``pull`` of their cues, and find the scale of it that fits best.
+
+    A cue's effect is the mean error left in the known offers that have it. The effects stay a
+    table, however many cues there are. The scale keeps cues that go together from counting twice.
+    """
+    error, pull = F.col("error"), F.col("pull")
+    off_by = F.when(F.col("is_known"), _limited(log_price("price") - F.col("level")))
+    offers = offers.withColumn("error", off_by)
+    effects = (
+        join_lookup(cues, offers.select("url", error).dropna(), ["url"])
+        .groupBy("cue")
+        .agg(_exact(F.sum(error) / (F.count("*") + _DOUBT)).alias("effect"))
     )
-    if not commonest:
-        return asked.withColumn("prediction", F.lit(0.0))
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row.word for row in commonest], inputCol="words", outputCol="features"
+    pulls = join_lookup(cues, effects, ["cue"]).groupBy("url").agg(F.sum("effect").alias("pull"))
+    pulled, fit = materialize_measured(
+        offers.join(pulls, "url", "left").withColumn("pull", _limited(F.zeroifnull(pull))),
+        "pulls",
+        agreement=F.zeroifnull(F.sum(_exact(pull * error))),
+        spread=F.zeroifnull(F.sum(F.when(F.col("is_known"), _exact(pull * pull)))),
     )
-    regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-    return regression.fit(vectorizer.transform(examples)).transform(vectorizer.transform(asked))
+    return pulled, (fit["agreement"] + _DOUBT) / (fit["spread"] + _DOUBT)

@@ -1,4 +1,4 @@
-"""Infers new card, name and price selectors after a site redesign.
+"""Infers new container, card, name and price selectors after a site redesign.
 
 A page that was extracted well before the redesign tells which links, names and prices to expect on
 it. The elements that hold those values in its newest copy vote for their tags and classes.
@@ -15,11 +15,11 @@ from shelfwright.functions.text import is_filled, null_if_empty, outer_text, spa
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.extraction import read_cards
 from shelfwright.operators.fetches import FETCH_ORDER, usable_fetches
-from shelfwright.operators.skew import first_per_group, join_lookup
+from shelfwright.operators.skew import first_per_group, join_lookup, sift
 from shelfwright.session import materialize
 
-# The fields of the layout that can be relearned, and the part of a listing that each one finds.
-ROLES = {"card": "url", "card_name": "product", "card_price": "price"}
+# The fields of the layout that can be relearned.
+ROLES = ("card_container", "card", "card_name", "card_price")
 
 
 def relearn_card_selectors(
@@ -53,7 +53,7 @@ def relearn_card_selectors(
     scored = join_lookup(candidates, expected, ["role"]).select(
         "role", "tag", "classes", "pages", "precision", recall.alias("recall"), score.alias("score")
     )
-    best_first = [F.desc("score"), "tag", "classes"]
+    best_first = [F.desc("score"), classes == "", "tag", "classes"]
     return first_per_group(scored, ["role"], best_first, count, "selector_rank")
 
 
@@ -67,22 +67,28 @@ def updated_layout(
 
 
 def _broken_pages(log: DataFrame, layout: SiteLayout) -> DataFrame:
-    """Each page that lost all links, names or prices: its ``body`` and last ``known`` cards."""
+    """Each page that lost all links, names or prices: its ``body`` and last ``known`` cards.
+
+    The pages are told by what was read from them, and only then are their bodies fetched.
+    """
 
     def some_card_has(part: str) -> Column:
         return F.exists("items", lambda card: is_filled(card[part]))
 
-    sound = ~F.array_contains(F.array(*map(some_card_has, ROLES.values())), False)
-    return (
-        read_cards(usable_fetches(log).withColumn("body", F.col("html")), layout)
+    sound = some_card_has("url") & some_card_has("product") & some_card_has("price")
+    broken = materialize(
+        read_cards(usable_fetches(log), layout)
         .groupBy("url_key")
         .agg(
             F.max(F.when(sound, F.struct(*FETCH_ORDER, "items"))).alias("sound"),
-            F.max(F.when(~sound, F.struct(*FETCH_ORDER, "body"))).alias("broken"),
+            F.max(F.when(~sound, F.struct(*FETCH_ORDER))).alias("broken"),
         )
         .where(F.col("broken.fetched_at") > F.col("sound.fetched_at"))
-        .select("url_key", F.col("sound.items").alias("known"), "broken.body")
+        .select("url_key", F.col("sound.items").alias("known"), "broken.fetch_id"),
+        "broken-pages",
     )
+    bodies = sift(log.select("fetch_id", F.col("html").alias("body")), broken, "fetch_id")
+    return broken.join(bodies.dropDuplicates(["fetch_id"]), "fetch_id").drop("fetch_id")
 
 
 def _examined_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
@@ -96,15 +102,16 @@ def _examined_elements(broken: DataFrame, layout: SiteLayout) -> DataFrame:
     def examine(element: Column) -> Column:
         link, name, price = element["link"], element["name"], element["price"]
 
-        def is_this(card: Column) -> Column:
-            return (
-                (card["url"] == link)
-                & name.contains(F.coalesce(card["product"], F.lit("")))
-                & price.contains(F.coalesce(card["price"], F.lit("")))
-            )
+        def is_inside(card: Column) -> Column:
+            has_name = name.contains(F.coalesce(card["product"], F.lit("")))
+            return has_name & price.contains(F.coalesce(card["price"], F.lit("")))
 
+        starts_card = F.exists("known", lambda card: (card["url"] == link) & is_inside(card))
+        # A container starts with a known card, and holds another one if there is any.
+        has_more = F.size(F.filter("known", is_inside)) >= F.least(F.size("known"), F.lit(2))
         value = (
-            F.when((role == "card") & F.exists("known", is_this), link)
+            F.when((role == "card_container") & starts_card & has_more, link)
+            .when((role == "card") & starts_card, link)
             .when((role == "card_name") & F.array_contains("known.product", name), name)
             .when((role == "card_price") & F.array_contains("known.price", price), price)
         )

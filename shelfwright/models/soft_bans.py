@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.markup import Selector
-from shelfwright.functions.text import is_filled
 from shelfwright.functions.urls import url_key
 from shelfwright.layout import DEFAULT_LAYOUT, SiteLayout
 from shelfwright.operators.fetches import fetch_label
@@ -29,8 +28,8 @@ def detect_soft_bans(
     """Each usable fetch whose body has no known content, with its ``ban_score`` from 0 to 1.
 
     ``soft_ban`` marks those that should be fetched again. The features describe a body's shape and
-    not its wording, so they carry over to block pages that were never seen. A log without examples
-    of both kinds gives no rows.
+    not its wording, so they carry over to block pages that were never seen. A null body is scored as
+    an empty one. A log without examples of both kinds gives no rows.
     """
     kind = F.col("kind")
     bodies, examples = materialize_measured(
@@ -75,7 +74,7 @@ def _describe(log: DataFrame, layout: SiteLayout) -> DataFrame:
         return F.regexp_count(html, F.lit(rf"(?i)<{tag}[\s>]"))
 
     return (
-        log.where(is_filled("html"))
+        log.fillna("", ["html"])
         .withColumn("label", fetch_label())
         .where(F.col("label").isin("ok", "blocked"))
         .select(

@@ -1,6 +1,8 @@
 """The learned models, scored on rows that they did not learn from."""
 
 import math
+from dataclasses import replace
+from itertools import product
 from statistics import mean, median
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.markup import Selector
 from shelfwright.functions.text import words
+from shelfwright.layout import DEFAULT_LAYOUT
 from shelfwright.models import matching, placement, pricing, selectors, soft_bans
 from shelfwright.operators import extraction, fetches
 from shelfwright.queries import models
@@ -37,6 +40,8 @@ def test_categories_of_new_offers_are_mostly_right(spark, sample_dir):
     truth = set(rows(run_sql(f"SELECT url, category FROM {OFFERS} WHERE new", sample_dir)))
     new, result = {url for url, _ in truth}, rows(models.predict_category(spark, sample_dir))
     assert mean((url, category) in truth for url, _, category, _ in result if url in new) > 0.85
+    ((usual,),) = rows(run_sql(f"SELECT mode(category) FROM {OFFERS} WHERE NOT new", sample_dir))
+    assert mean((url, usual) in truth for url, *_ in result if url in new) < 0.85 - 0.4
 
 
 def test_every_new_offer_gets_three_leaves_of_its_sub_category(spark, data_dir):
@@ -60,6 +65,14 @@ def test_first_leaf_suggestions_are_mostly_right(spark, sample_dir):
     )
     result = rows(models.suggest_leaf_tags(spark, sample_dir))
     assert mean((url, group, leaf) in tags for url, group, rank, leaf in result if rank == 1) > 0.7
+    usual = f"SELECT sub_category, mode(sub_sub_category) FROM {OFFERS} WHERE NOT new GROUP BY 1"
+    guess = dict(rows(run_sql(usual, sample_dir)))
+    gains = (
+        ((url, group, leaf) in tags) - ((url, group, guess[group]) in tags)
+        for url, group, rank, leaf in result
+        if rank == 1
+    )
+    assert mean(gains) > 0.2
 
 
 def test_an_offers_own_labels_never_reach_its_prediction(spark):
@@ -91,7 +104,21 @@ def test_every_new_or_unpriced_offer_gets_the_same_estimate_each_time(spark, odd
 def test_estimates_of_new_offers_are_near_their_prices(spark, sample_dir):
     result = rows(models.estimate_prices(spark, sample_dir))
     errors = [abs(math.log(estimate / listed)) for _, listed, estimate in result if listed]
-    assert median(errors) < 0.45
+    known = f"""
+        SELECT min(nullif({sql.price("price")}, 0)) AS listed FROM {OFFERS}
+        WHERE NOT new GROUP BY url HAVING listed IS NOT NULL"""
+    guess = median(listed for (listed,) in rows(run_sql(known, sample_dir)))
+    guessed = [abs(math.log(guess / listed)) for _, listed, _ in result if listed]
+    assert median(errors) < min(0.45, 0.6 * median(guessed))
+
+
+def test_a_rare_word_in_any_of_its_names_moves_an_estimate(spark):
+    known = [listing(f"tap a{n // 2} b{n // 2}", url=f"/{n}") for n in range(1200)]
+    known += [listing("zircon tap", "90000", f"/dear{n}") for n in range(2)]
+    new = [listing(name, url=url, week=1) for name, url in [("tap", "/x"), ("a tap", "/y")]]
+    listings = raw_listings(spark, [*known, *new, listing("zircon tap", url="/y", week=1)])
+    (_, _, plain), (_, _, rare) = rows(pricing.estimate_prices(listings))
+    assert plain == pytest.approx(100, rel=0.05) and rare > 1.5 * plain
 
 
 def test_matching_ignores_the_words_that_rewordings_add(spark):
@@ -112,6 +139,26 @@ def test_matching_ignores_the_words_that_rewordings_add(spark):
     ]
 
 
+def test_premiums_compare_corrected_prices_within_one_unit(spark):
+    texts = ["Rs. 500 / Kg", "₹ 6,000 / 10 kg", "₹ 0.01 Lakh / Kg", "₹ 5 - 9 / Piece", "0 / Kg"]
+    offers = [listing(price=text, url=f"/{n}") for n, text in enumerate(texts)]
+    result = matching.match_products_across_sellers(raw_listings(spark, offers))
+    assert rows(result.select("url", "unit", "lowest_price", F.round("premium", 9))) == [
+        ("/0", "kg", 500.0, 0.0),
+        ("/1", "kg", 500.0, 0.2),
+        ("/2", "kg", 500.0, 1.0),
+        ("/3", "piece", 5.0, 0.0),
+    ]
+
+
+def test_names_that_differ_in_one_trait_are_not_matched(spark, sample_dir):
+    traits = [("Acme", "Apex"), ("Steel", "Brass"), ("Valve", "Pump"), ("10 mm", "12 mm")]
+    near_misses = [listing(" ".join(name), url=f"/near/{name}") for name in product(*traits)]
+    listings = read_table(spark, sample_dir, "raw_listings").union(raw_listings(spark, near_misses))
+    matched = matching.match_products_across_sellers(listings).where("url LIKE '/near/%'")
+    assert rows(matched.select("offers")) == [(1,)] * 16
+
+
 def test_held_out_rewordings_are_matched_and_other_offers_are_not(spark, large_sample_dir):
     # In the later runs a third of the offers move to a new URL, which hides their rewordings.
     moved = "pmod(hash(trim(url)), 3) = 0 AND run_date > date'2025-05-20'"
@@ -141,16 +188,17 @@ def test_unseen_block_pages_are_told_from_empty_listings(spark):
     responses += [
         (f"/{w}", 2, 200, f'{menu}<h1>{w}</h1><p>Nothing yet<a href="..">Up</a>') for w in "xyz"
     ]
+    responses += [("/6", 2, 200, ""), ("/7", 2, 200, None)]
     result = rows(
         soft_bans.detect_soft_bans(fetch_log(spark, responses)).select("url_key", "soft_ban")
     )
-    assert result == [(f"/{n}", True) for n in range(6)] + [(f"/{w}", False) for w in "xyz"]
+    assert result == [(f"/{n}", True) for n in range(8)] + [(f"/{w}", False) for w in "xyz"]
 
 
 def test_soft_bans_of_the_sample_are_found(spark, sample_dir):
-    quiet = (
-        f"SELECT fetch_id FROM {sql.FETCHES} WHERE label = 'ok' AND html LIKE '%Unusual traffic%'"
-    )
+    quiet = f"""
+        SELECT fetch_id FROM {sql.FETCHES}
+        WHERE label = 'ok' AND (html LIKE '%Unusual traffic%' OR coalesce(html, '') = '')"""
     flagged = models.detect_soft_bans(spark, sample_dir).where("soft_ban").select("fetch_id")
     assert rows(flagged) == rows(run_sql(quiet, sample_dir)) != []
 
@@ -177,3 +225,22 @@ def test_relearned_selectors_extract_a_redesigned_page_never_seen_before(spark):
     )
     assert rows(extraction.extract_listings(unseen, layout).drop("fetch_id")) == cards(9)
     assert rows(selectors.relearn_card_selectors(fetch_log(spark, old))) == []
+
+
+def test_a_renamed_container_is_relearned(spark):
+    old = [
+        (f"/{n}", 0, 200, card_page((f"Saw {n}", "5", f"/s{n}"), (f"Tap {n}", "7", f"/t{n}")))
+        for n in range(3)
+    ]
+    new = [(url, 60, 200, html.replace("absltdiv bgw", "grid")) for url, _, _, html in old]
+    layout = selectors.updated_layout(selectors.relearn_card_selectors(fetch_log(spark, old + new)))
+    assert layout == replace(DEFAULT_LAYOUT, card_container=Selector("div", "grid"))
+
+
+def test_relearning_recovers_the_cards_of_the_samples_redesigned_pages(spark, large_sample_dir):
+    layout = selectors.updated_layout(models.relearn_card_selectors(spark, large_sample_dir))
+    copies = fetches.usable_fetches(read_table(spark, large_sample_dir, "fetch_log")).distinct()
+    shown = F.regexp_count("html", F.lit('(?i)<li class="tile'))
+    (cards,) = copies.agg(F.sum(shown)).first()
+    recovered = extraction.extract_listings(copies.where(shown > 0), layout).count()
+    assert cards > 100 and recovered > 0.9 * cards
