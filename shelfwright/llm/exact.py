@@ -51,7 +51,7 @@ def exact_duplicates(
         .repartition("bucket")
         .sortWithinPartitions("key", F.desc("entry_id"))
         .mapInArrow(_chain_collisions, _BUCKETS)
-        .write.parquet(f"{path}/buckets", compression="zstd")
+        .write.parquet(f"{path}/buckets", partitionBy="bucket", compression="zstd")
     )
     members = materialize(_members(entries, "entry_id"), "members")
     release(entries)
@@ -144,8 +144,8 @@ def _chain_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Walk entries in key order, largest id first. Only the first of equal texts keeps its text."""
     current, chain = None, []
     for batch in batches:
-        keep_ids = []
-        for key, entry_id, text in zip(*batch.select(["key", "entry_id", "text"]).to_pydict().values()):
+        keep_ids, entries = [], batch.select(["key", "entry_id", "text"]).to_pydict()
+        for key, entry_id, text in zip(*entries.values()):
             if key != current:
                 current, chain = key, []
             keep_id = next((holder for known, holder in chain if known == text), entry_id)
@@ -154,4 +154,5 @@ def _chain_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             keep_ids.append(keep_id)
         keepers = pa.array(keep_ids, pa.int64())
         texts = pc.if_else(pc.equal(keepers, batch["entry_id"]), batch["text"], None)
-        yield batch.drop_columns("text").append_column("keep_id", keepers).append_column("text", texts)
+        resolved = batch.drop_columns("text").append_column("keep_id", keepers)
+        yield resolved.append_column("text", texts)

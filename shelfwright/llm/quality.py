@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm import arrays, corpus
 from shelfwright.llm.words import gram_hashes, gram_starts, split_words
+from shelfwright.session import materialize, release
 
 # The statistics include the share of words that match each of these patterns.
 _WORD_SHAPES = {
@@ -57,17 +58,20 @@ def fit_quality(
     once, and a document labelled both ways is left out. Unless both classes have a document, the
     model gives every text the smoothed share of class 1.
     """
-    verdicts = (
+    verdicts = materialize(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("highest"))
-        .where(F.col("label") == F.col("highest"))
+        .where(F.col("label") == F.col("highest")),
+        "verdicts",
     )
-    examples = corpus.texts_of(corpus.documents(docs)).join(verdicts, "doc_id")
+    texts = corpus.texts_of(corpus.documents(docs))
+    examples = texts.join(corpus.join_side(verdicts, 24), "doc_id")
     moments = corpus.map_chunks(examples.select("label", "text"), _moments, "cell int, sum double")
     sums = np.zeros(2 * _SIDE * _SIDE)
     for cell, total in moments.groupBy("cell").sum("sum").collect():
         sums[cell] = total
+    release(verdicts)
     return _discriminant(sums.reshape(2, _SIDE, _SIDE), pooling, shrinkage)
 
 
@@ -139,7 +143,8 @@ def _discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> Qual
     own = np.array([covariance(sums) for sums in moments])
     blended = (1 - pooling) * own + pooling * np.average(own, axis=0, weights=counts)
     spread = np.diag(np.diag(covariance(moments.sum(axis=0))))
-    factors = np.linalg.cholesky((1 - shrinkage) * blended + shrinkage * spread + 1e-9 * np.eye(size))
+    shrunk = (1 - shrinkage) * blended + shrinkage * spread + 1e-9 * np.eye(size)
+    factors = np.linalg.cholesky(shrunk)
     half_log_determinants = np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
     means = moments[:, 0, 1:] / counts[:, None]
     return QualityModel(means, np.linalg.inv(factors), priors - half_log_determinants)
