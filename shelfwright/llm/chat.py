@@ -37,7 +37,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     go by kind and text, and a null number comes first. Null texts and roles are empty, a null
     conversation or turn is one of its own, and other kinds and columns are ignored.
     """
-    seq, kind, role = F.coalesce("seq", F.lit(_BEFORE_ALL)).alias("seq"), F.col("kind"), F.col("role")
+    kind, role = F.col("kind"), F.col("role")
+    seq = F.coalesce("seq", F.lit(_BEFORE_ALL)).alias("seq")
     text = F.coalesce("text", F.lit("")).alias("text")
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     states = (
@@ -91,9 +92,7 @@ def format_conversations(
         F.array(F.length(begin)),
         lambda known, more: F.array_append(known, F.element_at(known, -1) + F.length(more)),
     )
-    spans = F.zip_with(
-        starts, "turns.learned", lambda at, size: F.struct(at.alias("start"), (at + size).alias("end"))
-    )
+    spans = F.zip_with(starts, "turns.learned", _span)
     return parts.select(
         "conv_id",
         "part",
@@ -132,3 +131,7 @@ def read_turns(formatted: Column) -> Column:
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under a loss mask, unescaped."""
     return F.transform(excerpts(formatted, loss_spans["start"], loss_spans["end"]), unescape)
+
+
+def _span(start: Column, length: Column) -> Column:
+    return F.struct(start.alias("start"), (start + length).alias("end"))

@@ -76,14 +76,15 @@ def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
         )
         for kind, pattern in patterns.items()
     ]
+    step = F.posexplode(F.arrays_zip("value", "gap")).alias("number", "step")
     steps = (
         texts.select("doc_id", F.inline(F.array(*found)))
-        .select("doc_id", "kind", F.posexplode(F.arrays_zip("value", "gap")).alias("number", "step"))
+        .select("doc_id", "kind", step)
         .select("doc_id", "kind", "number", "step.*")
         .where(F.col("value").isNotNull())
     )
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     ended = steps.select("doc_id", "kind", "value", end.cast("int").alias("end"))
     return ended.withColumn("start", F.col("end") - F.length("value"))
 
@@ -92,19 +93,16 @@ def _mentions(texts: DataFrame) -> DataFrame:
     """The matches that pass their kind's check, each with the ``entity`` that it spells."""
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     parts_fit = F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255)
+    passes_luhn = F.call_function("luhn_check", digits)
     is_valid = (
         F.when(kind == "ip", parts_fit)
         .when(kind == "phone", F.length(digits).between(10, 15))
-        .when(kind == "card", F.when(F.length(digits).between(14, 19), _passes_luhn(digits)))
+        .when(kind == "card", F.when(F.length(digits).between(14, 19), passes_luhn))
         .otherwise(True)
     )
     spelling = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower("value"))
     valid = _matches(texts.where(F.col("text").rlike("[0-9@]")), PATTERNS).where(is_valid)
-    return valid.select("doc_id", "kind", "start", "end", F.xxhash64(kind, spelling).alias("entity"))
-
-
-def _passes_luhn(digits: Column) -> Column:
-    return F.call_function("luhn_check", digits)
+    return valid.withColumn("entity", F.xxhash64(kind, spelling)).drop("value")
 
 
 def _stem(term: Column) -> Column:
@@ -124,11 +122,12 @@ def _contexts(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
 
     start, end, begins, ends = (F.col(name) for name in ("start", "end", "begins", "ends"))
     around = mentions.select("doc_id", "entity", start.alias("begins"), end.alias("ends"))
+    inside = ((end > begins) & (start < ends)).alias("inside")
     return (
         words.select("*", stretches(start, end))
         .join(around.select("*", stretches(begins - reach, ends + reach)), ["doc_id", "stretch"])
         .where((end > begins - reach) & (start < ends + reach))
-        .select("doc_id", "start", "term", "entity", ((end > begins) & (start < ends)).alias("inside"))
+        .select("doc_id", "start", "term", "entity", inside)
     )
 
 
@@ -156,9 +155,9 @@ def _disclosures(
 
 
 def _term_spans(words: DataFrame, contexts: DataFrame, risks: DataFrame) -> DataFrame:
-    term = F.col("term")
-    telling = join_lookup(contexts.withColumn("form", term), risks.drop("disclosure"), ["entity", "form"])
-    stems = join_lookup(telling.withColumn("form", _stem(term)), risks, ["entity", "form"], "left")
+    term, pair = F.col("term"), ["entity", "form"]
+    telling = join_lookup(contexts.withColumn("form", term), risks, pair, "semi")
+    stems = join_lookup(telling.withColumn("form", _stem(term)), risks, pair, "left")
     is_safe = (F.count("disclosure") == 0) & (F.length(term) > _STEM_LETTERS)
     hidden = stems.groupBy("doc_id", "term").agg(
         F.when(is_safe, _stem(term)).otherwise(_REMOVED).alias("replacement")

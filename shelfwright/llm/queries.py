@@ -8,14 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.llm import decontamination, exact, jaccard, lines, packing, privacy, quality, substrings
+from shelfwright.llm import (
+    decontamination,
+    exact,
+    jaccard,
+    lines,
+    packing,
+    privacy,
+    quality,
+    substrings,
+)
 from shelfwright.session import apply_defaults
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Start a query: fill in the library's default settings and read ``<name>.parquet``."""
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -27,7 +36,7 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's test items as questions and answers."""
-    return decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+    return decontamination.split_items(open_table(spark, data_dir, "benchmark"))
 
 
 def is_held_out() -> Column:
@@ -37,13 +46,13 @@ def is_held_out() -> Column:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality model of the folder's labelled documents, without those held out."""
-    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+    labels = open_table(spark, data_dir, "labels").where(~is_held_out())
+    return quality.fit_quality(open_table(spark, data_dir, "documents"), labels)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
-    cut = substrings.remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    cut = substrings.remove_repeated_spans(open_table(spark, data_dir, "documents"))
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
@@ -51,7 +60,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which test items each document holds, and how closely it matches the best of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     return decontamination.flag_contaminated(docs, benchmark_items(spark, data_dir)).select(
         "doc_id",
         "contaminated",
@@ -66,7 +75,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the sequences, with a checksum of its ids."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.pack_documents(docs, tokenizer_file(), END_ID).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -75,13 +84,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share nine tenths of their three-word shingles."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     return jaccard.near_duplicates(docs, shingle_words=3, threshold=0.9)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether its label was held out from learning."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     scored = quality.score_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
@@ -96,7 +105,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spelled, ",")
 
-    return privacy.sanitize(read_table(spark, data_dir, "documents")).select(
+    return privacy.sanitize(open_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.PATTERNS),
         F.sha2(places(of_kind(*privacy.PATTERNS)), 256).alias("base_sha256"),
@@ -106,7 +115,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat earlier ones, and which those were."""
-    return lines.remove_similar_lines(read_table(spark, data_dir, "documents")).select(
+    return lines.remove_similar_lines(open_table(spark, data_dir, "documents")).select(
         "doc_id",
         "text",
         F.size("removed_lines").cast("long").alias("n_removed"),
@@ -116,7 +125,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one that stays."""
-    return exact.exact_duplicates(read_table(spark, data_dir, "documents"))
+    return exact.exact_duplicates(open_table(spark, data_dir, "documents"))
 
 
 EXACT_COPIES_SQL = """

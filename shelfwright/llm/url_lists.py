@@ -16,9 +16,12 @@ from shelfwright.session import materialize
 
 # Of entries at one instant, the one whose action is listed last holds.
 _ACTIONS = ["remove", "allow", "block"]
-_ADDRESS = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+# Groups: the host and the path.
+_ADDRESS = (
+    r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 _EARLIEST, _LATEST = -(1 << 61), 1 << 61
-# Times are microseconds. The cells of one level are 2 ** 6 times as long as those of the one below.
+# Times are microseconds. Each level's cells are 2 ** 6 times as long as those of the one below.
 _LEVEL_BITS = 6
 _STRETCH_BITS = 36
 
@@ -73,11 +76,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     labels, segments = _parts(F.col("capture.url"))
     # No rule looks further into an address than this, so longer ones are alike to all of them.
     labels = F.reverse(F.slice(F.reverse(labels), 1, most_labels or 1))
-    asking = captures.drop("blocked", "rule").select(F.struct("*").alias("capture")).withColumns(
-        {
-            "address": _pattern(labels, F.slice(segments, 1, most_segments or 0)),
-            "moment": _micros("capture.fetched_at", _LATEST - 1),
-        }
+    rows = captures.drop("blocked", "rule").select(F.struct("*").alias("capture"))
+    asking = rows.select(
+        "capture",
+        _pattern(labels, F.slice(segments, 1, most_segments or 0)).alias("address"),
+        _micros("capture.fetched_at", _LATEST - 1).alias("moment"),
     )
     question = ["address", "moment"]
     probes = (

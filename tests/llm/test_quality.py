@@ -45,7 +45,7 @@ def test_one_class_alone_gives_its_smoothed_share(spark):
 
 def test_held_out_accuracy(spark, large_sample_dir):
     scores = queries.quality_scores(spark, large_sample_dir)
-    labelled = scores.join(queries.read_table(spark, large_sample_dir, "labels"), "doc_id")
+    labelled = scores.join(queries.open_table(spark, large_sample_dir, "labels"), "doc_id")
     pairs = np.array(labelled.where("held_out").select("quality", "predicted").collect())
     assert len(pairs) > 500
     assert np.mean(pairs[:, 0] == pairs[:, 1]) > 0.95
