@@ -17,24 +17,23 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm import corpus
 from shelfwright.llm.expressions import bind
-from shelfwright.operators.skew import join_lookup
+from shelfwright.operators.skew import join_lookup, sift
 from shelfwright.session import materialize, release
 
 _PLACE = ["doc_id", "line_no"]
-_SHAPE = ["size", "parity_low", "parity_high"]
-# Words are counted in this many hashed slots. Any fixed order of the tokens gives the same matches.
-_SLOTS = 1 << 18
-_HASH_BITS = 54
+_OTHER_PLACE = ["other_doc_id", "other_line_no"]
+# Words are counted in hashed slots. Any fixed order of the tokens gives the same matches.
+_SLOT_BITS = 18
 _WAVE_GROWTH = 32
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Cut from ``text`` every line whose Jaccard similarity to an earlier line reaches ``threshold``.
+    """Cut from ``text`` each line whose Jaccard similarity to an earlier one reaches ``threshold``.
 
     Lines end at line feeds. A line's tokens are its distinct lower-cased words, split at ASCII
-    white space and compared by 54-bit fingerprints. Earlier means a smaller ``doc_id``, or higher
-    up in the same document, and is judged on the input, so the first of equal lines stays. Lines
-    without words and null texts stay. Adds ``removed_lines``, the numbers from 0 of the lines that
+    white space. Earlier means a smaller ``doc_id``, or higher up in the same document, and is
+    judged on the input, so the first of equal lines stays. Lines without words and null texts
+    stay, and a line may have any length. Adds ``removed_lines``, the numbers from 0 of those that
     went. Odd ids and other columns are treated as ``corpus`` says, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
@@ -58,153 +57,174 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _removals(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """A stored table of the documents that lose lines, with the numbers of those lines."""
-    lines = texts.select("doc_id", F.posexplode(_split_lines()).alias("line_no", "line"))
-    rarity = materialize(_rarity(lines), "rarity")
-    profiles = materialize(_profiles(_with_tokens(lines, rarity), threshold), "line-profiles")
-    worded = profiles.where(F.col("size") > 0)
-
-    copies = materialize(_later_copies(worded), "line-copies")
-    originals = worded.join(corpus.join_side(copies, 24), _PLACE, "anti")
-    suspects = materialize(_suspects(originals, threshold), "suspect-lines")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Most lines start with a word, which spares them the pattern.
+    lines = lines.where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
+    copies = _later_copies(lines)
+    originals = lines.join(corpus.join_side(copies, 24), _PLACE, "anti")
+    rarity = materialize(_rarity(originals), "rarity")
+    profiles = materialize(_profiles(originals, rarity, threshold), "line-profiles")
+
+    suspects = _suspects(profiles, threshold)
     is_suspect = corpus.join_side(suspects, 24)
-    sets = materialize(_with_tokens(lines.join(is_suspect, _PLACE, "semi"), rarity), "line-sets")
-    waves = _later_matches(profiles.join(is_suspect, _PLACE, "semi"), sets, threshold)
+    wordings = materialize(lines.join(is_suspect, _PLACE, "semi"), "suspect-texts")
+    waves = _later_matches(profiles.join(is_suspect, _PLACE, "semi"), wordings, threshold)
 
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     removed = reduce(DataFrame.union, waves, copies).groupBy("doc_id").agg(numbers)
     removals = materialize(removed, "removed-lines")
-    release(rarity, profiles, copies, suspects, sets, *waves)
+    release(copies, rarity, profiles, suspects, wordings, *waves)
     return removals
 
 
-def _split_lines() -> Column:
-    """The lines of ``text`` with plain spaces only, which Spark splits without a pattern."""
-    text, others = F.col("text"), "\t\x0b\x0c\r"
-    has_others = reduce(or_, [text.contains(space) for space in others])
-    spaced = F.when(has_others, F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
-    return F.split(spaced, "\n")
+def _order() -> Column:
+    """A line's place in the corpus as one number, which Spark can aggregate without sorting."""
+    return F.col("doc_id").cast("decimal(19)") * (1 << 31) + F.col("line_no")
+
+
+def _later_copies(lines: DataFrame) -> DataFrame:
+    """A stored table of the lines that occur earlier byte for byte, by a 128-bit fingerprint."""
+    halves = {name: F.xxhash64(F.lit(name), "line") for name in ("high", "low")}
+    keyed = materialize(lines.withColumns(halves).drop("line"), "line-keys")
+    firsts = keyed.groupBy(*halves).agg(F.min(_order()).alias("first"), F.count("*").alias("lines"))
+    repeated = join_lookup(keyed, firsts.where(F.col("lines") > 1), list(halves))
+    copies = materialize(repeated.where(_order() > F.col("first")).select(_PLACE), "line-copies")
+    release(keyed)
+    return copies
+
+
+def _words(line: Column) -> Column:
+    return F.split(F.lower(line), " ")
 
 
-def _words() -> Column:
-    return F.split(F.lower("line"), " ")
+def _tokens(name: str) -> Column:
+    """Other white space is made plain first, since Spark splits at one character much faster."""
+    line, others = F.col(name), "\t\x0b\x0c\r"
+    has_others = reduce(or_, [line.contains(space) for space in others])
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{others}]", " ")).otherwise(line)
+    return F.array_except(_words(spaced), F.array(F.lit("")))
 
 
-def _slot(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(_SLOTS - 1)
+def _slot(word_hash: Column) -> Column:
+    return F.shiftrightunsigned(word_hash, 32 - _SLOT_BITS)
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with each slot's count over the whole corpus, on a logarithmic scale."""
-    counts = lines.select(F.explode(_words()).alias("word"))
-    counts = counts.groupBy(_slot(F.col("word")).alias("slot")).count()
-    slots = lines.sparkSession.range(_SLOTS).select(F.col("id").cast("int").alias("slot"))
-    level = (8 * F.log2(F.coalesce("count", F.lit(1)))).cast("short").alias("level")
+    """One row with the ``levels`` of all slots: their counts, as the high bits of a sort key."""
+    counts = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    counts = counts.groupBy(_slot(F.hash("word")).alias("slot")).count()
+    slots = lines.sparkSession.range(1 << _SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
+    level = F.shiftleft(F.floor(8 * F.log2(F.coalesce("count", F.lit(1)))), 32).alias("level")
     levels = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
     return slots.join(counts, "slot", "left").agg(levels.alias("levels"))
 
 
-def _with_tokens(lines: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Each line's ``tokens``, rarest first. A token is a word's level followed by its hash."""
+def _profiles(lines: DataFrame, rarity: DataFrame, threshold: Fraction) -> DataFrame:
+    """What the filters need of a line: its size, its prefix, and the parity of 128 token classes.
 
-    def token(word: Column) -> Column:
-        level = F.shiftleft(F.col("levels")[_slot(word)].cast("long"), _HASH_BITS)
-        ranked = level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
-        return F.when(word == "", F.lit(-1)).otherwise(ranked)
+    Two lines differ in at least as many tokens as their parities differ in bits. Tokens that share
+    a hash stay two tokens, so a collision can only add candidates.
+    """
 
-    tokens = F.sort_array(F.array_remove(F.array_distinct(F.transform(_words(), token)), -1))
-    return lines.withColumn("levels", rarity.scalar()).select(*_PLACE, tokens.alias("tokens"))
+    def sort_key(word_hash: Column) -> Column:
+        return F.coalesce(F.col("levels")[_slot(word_hash)], F.lit(0)) + word_hash
 
+    def flip(bits: Column, word_hash: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word_hash))
 
-def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """What the filters need of a line: its size, its prefix, and the parity of 128 token classes.
+    def flip_if_negative(bits: Column, word_hash: Column) -> Column:
+        return F.call_function("if", word_hash < 0, flip(bits, word_hash), bits)
 
-    Two lines differ in at least as many tokens as their parities differ in bits.
-    """
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-
-    def flip_any(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
-
-    def flip_half(bits: Column, token: Column) -> Column:
-        return F.when(token.bitwiseAND(64) == 0, bits).otherwise(flip_any(bits, token))
-
-    size = F.size("tokens")
-    spare = F.floor(size.cast("long") * (1 - threshold).numerator / (1 - threshold).denominator)
-    return sets.select(
-        *_PLACE,
-        F.xxhash64("tokens").alias("set_key"),
-        size.alias("size"),
-        F.aggregate("tokens", zero, flip_any).alias("parity_low"),
-        F.aggregate("tokens", zero, flip_half).alias("parity_high"),
-        F.transform(F.slice("tokens", 1, (spare + 1).cast("int")), lambda token: F.hash(token)).alias("prefix"),
-    )
+    def profile(hashes: Column) -> Column:
+        size, even = F.size(hashes), F.lit(0).cast("long")
+        rarest_first = F.sort_array(F.transform(hashes, sort_key))
+        return F.struct(
+            size.alias("size"),
+            F.aggregate(hashes, even, flip).alias("parity"),
+            F.aggregate(hashes, even, flip_if_negative).alias("half_parity"),
+            F.slice(rarest_first, 1, _prefix_length(size, threshold)).alias("prefix"),
+        )
 
+    # All of this is one expression, into which Spark folds the levels. As a column of their own
+    # they would be copied into every row.
+    whole = bind(F.transform(_tokens("line"), lambda word: F.hash(word)), profile).alias("profile")
+    ranked = lines.withColumn("levels", rarity.scalar())
+    return ranked.select(*_PLACE, whole).select(*_PLACE, "profile.*")
 
-def _later_copies(profiles: DataFrame) -> DataFrame:
-    """The lines whose very set of tokens occurs earlier."""
-    key = ["set_key", "parity_low"]
-    firsts = profiles.groupBy(*key).agg(F.min(_order()).alias("first"), F.count("*").alias("lines"))
-    repeated = join_lookup(profiles, firsts.where(F.col("lines") > 1), key)
-    return repeated.where(_order() > F.col("first")).select(_PLACE)
 
+def _prefix_length(size: Column, share: Fraction) -> Column:
+    """How many of a line's tokens are sure to hold one of any ``share`` of them."""
+    return (size - F.ceil(size.cast("long") * share.numerator / share.denominator) + 1).cast("int")
 
-def _order() -> Column:
-    """A line's place in the corpus as one number, which Spark can aggregate without sorting."""
-    return F.col("doc_id").cast("decimal(19)") * (1 << 31) + F.col("line_no")
 
+def _postings(profiles: DataFrame, threshold: Fraction, share: Fraction) -> DataFrame:
+    """A row per ``token`` of the prefix for ``share``.
 
-def _postings(profiles: DataFrame) -> DataFrame:
-    return profiles.select(*_PLACE, *_SHAPE, F.posexplode("prefix").alias("position", "token"))
+    ``reach`` is the size of the longest line that can match with the tokens from this one on.
+    """
+    size, above, below = F.col("size"), threshold.numerator, threshold.denominator
+    prefix = F.slice("prefix", 1, _prefix_length(size, share))
+    left = (size - F.col("position")).cast("long")
+    columns = {
+        **{name: F.col(name) for name in (*_PLACE, "size", "parity", "half_parity")},
+        "reach": (F.floor(left * (above + below) / above) - size).cast("int"),
+        "token": F.col("token").bitwiseAND((1 << 32) - 1),
+    }
+    exploded = profiles.select("*", F.posexplode(prefix).alias("position", "token"))
+    return exploded.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _as_other(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"other_{name}" for name in frame.columns))
 
 
-def _reaches(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether sets of ``sizes`` tokens together are similar enough if they share ``overlap``."""
-    above, below = threshold.numerator, threshold.denominator
-    return overlap.cast("long") * (above + below) >= sizes.cast("long") * above
-
-
 def _may_match(threshold: Fraction) -> Column:
     """The filters for a posting and another one, taking their token as the first that they share.
 
-    The positional filter implies the length filter, since no line has more left than its size.
+    The two tests of reach are the positional filter, and at position 0 the length filter.
     """
-    sizes = F.col("size") + F.col("other_size")
-    left = F.least(F.col("size") - F.col("position"), F.col("other_size") - F.col("other_position"))
-    both, high = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in _SHAPE[1:])
-    differing = F.bit_count(both.bitwiseXOR(high)) + F.bit_count(high)
+    size, other_size = F.col("size"), F.col("other_size")
+    both, half = (F.col(n).bitwiseXOR(F.col(f"other_{n}")) for n in ("parity", "half_parity"))
+    differing = F.bit_count(both.bitwiseXOR(half)) + F.bit_count(half)
     return (
         (F.col("token") == F.col("other_token"))
-        & _reaches(sizes - differing, 2 * sizes, threshold)
-        & _reaches(left, sizes, threshold)
+        & (other_size <= F.col("reach"))
+        & (size <= F.col("other_reach"))
+        & _suffices(size + other_size - differing, 2 * (size + other_size), threshold)
     )
 
 
+def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether sets of ``sizes`` tokens together are similar enough if they share ``overlap``."""
+    above, below = threshold.numerator, threshold.denominator
+    return overlap.cast("long") * (above + below) >= sizes.cast("long") * above
+
+
 def _suspects(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines that pass the filters with any other line. Semi-joins stop at the first.
+    """A stored table of the lines that pass the filters with any other. Semi-joins stop at one.
 
-    The shorter line of a pair is indexed, and needs only the first part of its prefix for that.
+    The shorter line of a pair is the indexed one. It shares more of its tokens, and so needs only
+    the first part of its prefix.
     """
-    probes = _postings(profiles)
-    early = _reaches(F.col("size") - F.col("position"), 2 * F.col("size"), threshold)
-    index = _as_other(probes.where(early))
+    probes = _postings(profiles, threshold, threshold)
+    index = _postings(profiles, threshold, 2 * threshold / (1 + threshold))
     elsewhere = reduce(or_, [F.col(name) != F.col(f"other_{name}") for name in _PLACE])
-    passes = _may_match(threshold) & elsewhere
-    longer = probes.join(index.hint("merge"), passes, "semi")
-    shorter = index.join(longer.hint("merge"), passes, "semi")
-    return longer.select(_PLACE).union(shorter.select("other_doc_id", "other_line_no")).distinct()
+    passes = (F.col("other_size") <= F.col("size")) & _may_match(threshold) & elsewhere
+    longer = materialize(probes.join(_as_other(index).hint("merge"), passes, "semi"), "probes")
+    shorter = _as_other(sift(index, longer, "token")).join(longer.hint("merge"), passes, "semi")
+    both = longer.select(_PLACE).union(shorter.select(_OTHER_PLACE))
+    suspects = materialize(both.distinct(), "suspect-lines")
+    release(longer)
+    return suspects
 
 
-def _later_matches(profiles: DataFrame, sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
+def _later_matches(profiles: DataFrame, lines: DataFrame, threshold: Fraction) -> list[DataFrame]:
     """Stored tables of the lines that match an earlier one, found in waves.
 
     A line first meets the earliest holder of each of its prefix tokens. While it has no match, it
     meets ever larger random shares of the other holders, until it has met them all.
     """
-    postings = _postings(profiles)
+    postings = _postings(profiles, threshold, threshold)
     tokens = postings.groupBy("token").agg(
         F.count("*").alias("holders"), F.min(_order()).alias("first")
     )
@@ -218,23 +238,26 @@ def _later_matches(profiles: DataFrame, sets: DataFrame, threshold: Fraction) ->
     while start < most:
         probes = unmatched.where((F.col("turn") > 0) & (F.col("holders") > start))
         witnesses = queued.where(F.col("turn").between(start, stop - 1))
-        waves.append(materialize(_verified(probes, witnesses, sets, threshold), "line-matches"))
-        unmatched = unmatched.join(waves[-1], _PLACE, "anti")
+        waves.append(materialize(_verified(probes, witnesses, lines, threshold), "line-matches"))
+        unmatched = unmatched.join(corpus.join_side(waves[-1], 24), _PLACE, "anti")
         start, stop = stop, stop * _WAVE_GROWTH
     release(queued)
     return waves
 
 
 def _verified(
-    probes: DataFrame, witnesses: DataFrame, sets: DataFrame, threshold: Fraction
+    probes: DataFrame, witnesses: DataFrame, lines: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The probing lines that are similar to an earlier witness."""
-    other = [f"other_{name}" for name in _PLACE]
-    is_later = F.array(*_PLACE) > F.array(*other)
+    """The probing lines whose words are similar to those of an earlier witness."""
+    is_later = F.array(*_PLACE) > F.array(*_OTHER_PLACE)
     pairs = probes.join(_as_other(witnesses), _may_match(threshold) & is_later)
-    pairs = join_lookup(pairs.select(*_PLACE, *other).distinct(), _as_other(sets), other)
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    similar = _reaches(overlap, F.size("tokens") + F.size("other_tokens"), threshold)
-    same_line = [F.col(name) == F.col(f"probe_{name}") for name in _PLACE]
-    pairs = pairs.withColumnsRenamed({name: f"probe_{name}" for name in _PLACE})
-    return sets.join(pairs, [*same_line, similar], "semi").select(_PLACE)
+    pairs = join_lookup(pairs.select(*_PLACE, *_OTHER_PLACE).distinct(), lines, _PLACE)
+    sets = F.struct(_tokens("line").alias("own"), _tokens("other_line").alias("other"))
+    overlap = F.size(F.array_intersect("own", "other"))
+    return (
+        join_lookup(pairs, _as_other(lines), _OTHER_PLACE)
+        .select(*_PLACE, F.inline(F.array(sets)))
+        .where(_suffices(overlap, F.size("own") + F.size("other"), threshold))
+        .select(_PLACE)
+        .distinct()
+    )

@@ -1,5 +1,7 @@
 """Line removal, against a comparison of each line with all earlier ones."""
 
+from fractions import Fraction
+
 import pytest
 
 from shelfwright.llm import lines, queries
@@ -44,5 +46,5 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
 
 def test_the_table_of_rarities_is_not_copied_into_rows(spark):
     rows = spark.createDataFrame([(1, 0, "a b a")], "doc_id long, line_no int, line string")
-    tokens = lines._with_tokens(rows, materialize(lines._rarity(rows), "rarity"))
-    assert " AS levels" not in tokens._jdf.queryExecution().executedPlan().toString()
+    profiles = lines._profiles(rows, materialize(lines._rarity(rows), "rarity"), Fraction(4, 5))
+    assert " AS levels" not in profiles._jdf.queryExecution().executedPlan().toString()
