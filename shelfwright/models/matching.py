@@ -29,7 +29,8 @@ def match_products_across_sellers(listings: DataFrame, min_volatility: float = 0
         subset="price"
     )
     # The greatest of these structs is the latest sighting, at its lowest price.
-    sighting = F.struct("scraped_at", (-F.col("price")).alias("saving"), "price", "unit", "category")
+    saving = (-F.col("price")).alias("saving")
+    sighting = F.struct("scraped_at", saving, "price", "unit", "category")
     named = group_by_texts(priced, ["url", "product"], F.max(sighting).alias("seen"))
     named = materialize(named.withColumn("words", F.sort_array(words("product"))), "offer-names")
     offers = (

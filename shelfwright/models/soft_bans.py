@@ -28,8 +28,8 @@ def detect_soft_bans(
     """Each usable fetch whose body has no known content, with its ``ban_score`` from 0 to 1.
 
     ``soft_ban`` marks those that should be fetched again. The features describe a body's shape and
-    not its wording, so they carry over to block pages that were never seen. A null body is scored as
-    an empty one. A log without examples of both kinds gives no rows.
+    not its wording, so they carry over to block pages that were never seen. A null body is scored
+    as an empty one. A log without examples of both kinds gives no rows.
     """
     kind = F.col("kind")
     bodies, examples = materialize_measured(

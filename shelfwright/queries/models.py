@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.models import matching, placement, pricing, selectors, soft_bans, tiers
+from shelfwright.models import (
+    articles,
+    block_pages,
+    matching,
+    placement,
+    pricing,
+    selectors,
+    soft_bans,
+    tiers,
+)
 from shelfwright.operators import cleaning
 from shelfwright.queries.inputs import open_table
 
@@ -40,3 +49,15 @@ def detect_soft_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 def relearn_card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """New selectors for cards and their parts, from pages that stopped being extracted well."""
     return selectors.relearn_card_selectors(open_table(spark, data_dir, "fetch_log"))
+
+
+def match_seller_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article behind each seller's offer, by the vocabulary of the pairs judged by hand."""
+    offers = open_table(spark, data_dir, "seller_offers")
+    return articles.match_seller_offers(offers, open_table(spark, data_dir, "pair_reviews"))
+
+
+def classify_block_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every usable response of the later crawls by the wording of reviewed block pages."""
+    log = open_table(spark, data_dir, "recrawl_log")
+    return block_pages.classify_block_pages(log, open_table(spark, data_dir, "page_reviews"))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from shelfwright.functions.markup import Selector
 from shelfwright.functions.text import words
 from shelfwright.layout import DEFAULT_LAYOUT
-from shelfwright.models import matching, placement, pricing, selectors, soft_bans
+from shelfwright.models import (
+    articles,
+    block_pages,
+    matching,
+    placement,
+    pricing,
+    selectors,
+    soft_bans,
+)
 from shelfwright.operators import extraction, fetches
 from shelfwright.queries import models
 from shelfwright.queries import sql_parts as sql
@@ -23,6 +31,13 @@ OFFERS = f"""(
     SELECT *, min(run_date) OVER (PARTITION BY url) = (SELECT max(run_date) FROM raw_listings)
         AS new
     FROM {sql.trimmed("raw_listings")} WHERE url <> '')"""
+ON_LAST_DAY = "reviewed_on = date'2025-07-02'"
+
+
+def precision_and_recall(verdicts: list[tuple[bool, bool]]) -> tuple[float, float]:
+    """Of pairs of the truth and the prediction."""
+    assert len(verdicts) > 500
+    return mean(t for t, p in verdicts if p), mean(p for t, p in verdicts if t)
 
 
 def test_every_new_or_unplaced_name_gets_a_known_category(spark, data_dir):
@@ -244,3 +259,25 @@ def test_relearning_recovers_the_cards_of_the_samples_redesigned_pages(spark, la
     (cards,) = copies.agg(F.sum(shown)).first()
     recovered = extraction.extract_listings(copies.where(shown > 0), layout).count()
     assert cards > 100 and recovered > 0.9 * cards
+
+
+def test_offers_of_articles_never_reviewed_are_matched(spark, large_sample_dir):
+    offers = read_table(spark, large_sample_dir, "seller_offers")
+    reviews = read_table(spark, large_sample_dir, "pair_reviews")
+    matched = articles.match_seller_offers(offers, reviews.where(f"NOT {ON_LAST_DAY}"))
+    found = rows(matched.select("offer_id", "article_id"))
+    article = dict(found)
+    assert len(found) == len(article) == offers.count()
+    unseen = rows(reviews.where(ON_LAST_DAY))
+    verdicts = [(same, article[a] == article[b]) for a, b, _, same in unseen]
+    precision, recall = precision_and_recall(verdicts)
+    assert precision > 0.97 and recall > 0.85
+
+
+def test_block_pages_in_new_wordings_are_told_from_notices(spark, large_sample_dir):
+    log = read_table(spark, large_sample_dir, "recrawl_log")
+    reviews = read_table(spark, large_sample_dir, "page_reviews")
+    scored = block_pages.classify_block_pages(log, reviews.where(f"NOT {ON_LAST_DAY}"))
+    unseen = scored.join(reviews.where(ON_LAST_DAY), "fetch_id")
+    precision, recall = precision_and_recall(rows(unseen.select("blocked", "soft_ban")))
+    assert precision > 0.88 and recall > 0.97
