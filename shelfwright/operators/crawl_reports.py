@@ -66,7 +66,7 @@ def page_rejects(
         crawl.sub_category_requests(sub_categories).select("url_key"),
     ).distinct()
     contents = crawl.page_contents(copies, ["directory", "leaves"], layout)
-    reason = F.when(F.col("stage") == 1, F.col("directory.reason")).otherwise(F.col("leaves.reason"))
+    reason = F.elt("stage", "directory.reason", "leaves.reason")
     visits = requests.join(contents, "url_key")
     return visits.select("stage", "url_key", "fetch_id", reason.alias("reason")).dropna()
 

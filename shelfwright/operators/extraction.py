@@ -180,7 +180,8 @@ def _as_directory(found: Column) -> Column:
 
 
 def _as_leaves(found: Column) -> Column:
-    items = found.cast("array<struct<name: string, brand: string, total: string, file_name: string>>")
+    fields = "name: string, brand: string, total: string, file_name: string"
+    items = found.cast(f"array<struct<{fields}>>")
     return F.struct(items.alias("items"), F.coalesce("reason", _no_items(found)).alias("reason"))
 
 

@@ -63,7 +63,7 @@ def stored_links(graph: DataFrame) -> DataFrame:
 
 
 def page_jumps(steps: DataFrame) -> list[DataFrame]:
-    """Tables of the jumps over 1, 2, 4... ``steps``, which give a ``source`` one ``target`` at most.
+    """Tables of the jumps over 1, 2, 4... ``steps``, in which a ``source`` has one ``target``.
 
     Each table joins the one before to itself, so a chain of a thousand pages takes ten of them. A
     jump remembers the ``least`` page it passes, and is dropped once it passes that one twice.
@@ -101,7 +101,8 @@ def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
         F.col("fetch_id").alias("source"),
         F.struct(F.lit(0).alias("depth"), F.col("url_key").alias("start_key")).alias("route"),
     )
-    size, best, passes = F.sum(F.octet_length("route.start_key") + 32), F.min("route").alias("route"), []
+    size, best = F.sum(F.octet_length("route.start_key") + 32), F.min("route").alias("route")
+    passes = []
     while True:
         frontier, measured = materialize_measured(
             improved, "improved", size=size, low=F.min("source"), high=F.max("source")
@@ -126,7 +127,8 @@ def link_depth(targets: DataFrame, graph: DataFrame) -> DataFrame:
 
 def _chain_steps(graph: DataFrame, links: DataFrame) -> DataFrame:
     """The link by which each page seems to go on: its next link, or one to a barely linked page."""
-    nexts = with_target(graph.select(F.col("fetch_id").alias("source"), "next_key"), graph, "next_key")
+    nexts = graph.select(F.col("fetch_id").alias("source"), "next_key")
+    nexts = with_target(nexts, graph, "next_key")
     marked = links.join(nexts, ["source", "target"], "left")
     is_next, in_links = F.col("next_key").isNotNull(), F.col("in_links")
     return (

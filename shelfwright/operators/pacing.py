@@ -73,7 +73,8 @@ def crawl_run_report(batches: DataFrame) -> DataFrame:
         F.max(F.when(is_timed, F.col("landed_at"))).alias("ended_at"),
         F.max(F.when(is_timed, landing))["batch_id"].alias("last_batch_id"),
     )
-    events = F.create_map(F.unix_micros("started_at"), F.lit(1), F.unix_micros("landed_at"), F.lit(-1))
+    start, end = F.unix_micros("started_at"), F.unix_micros("landed_at")
+    events = F.create_map(start, F.lit(1), end, F.lit(-1))
     changes = (
         batches.where(is_timed)
         .select("run_date", F.explode(events).alias("micros", "change"))

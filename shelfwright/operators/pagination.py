@@ -43,7 +43,7 @@ def follow_pagination(
     placed = materialize(join_lookup(starts, _tails(walks, last_steps), ["tail"], "left"), "starts")
 
     in_tail = F.coalesce(F.col("step") >= F.col("first_step"), F.lit(False))
-    own_urls = placed.select("url_key", "head", "first_step", F.explode("urls").alias("url")).dropna()
+    own_urls = placed.dropna(subset="head").withColumn("url", F.explode("urls"))
     repeats = join_lookup(own_urls, last_steps, ["head", "url"]).where(in_tail)
     own_products = F.array_size("urls").cast("long")
     return (
@@ -62,7 +62,8 @@ def follow_pagination(
 
 def result_pages(copies: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The newest copy of each page, reduced to its cards' ``urls`` and its ``next_key``."""
-    read = copies.select("url_key", *FETCH_ORDER, "url", result_links("html", layout).alias("links"))
+    links = result_links("html", layout).alias("links")
+    read = copies.select("url_key", *FETCH_ORDER, "url", links)
     href = F.col("links.next")
     address = F.when(href.isNotNull(), resolve_url(F.col("url"), href))
     return with_column_once(newest_copies(read), "next_url", address).select(
@@ -85,20 +86,21 @@ def walk_tails(linked: DataFrame, tails: DataFrame) -> DataFrame:
 
 
 def _walk(origins: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every page that follows a ``fetch_id`` of the same ``head``, with the least ``step`` to it."""
+    """Every page that a ``head`` reaches from its origins, with the least ``step`` to it."""
     walks = origins.select("head", F.col("fetch_id").alias("source"), F.lit(0).alias("step"))
     further = (F.col("step") + F.col("length")).alias("step")
     stay_or_jump = F.array(
         F.struct("source", "step"), F.struct(F.col("target").alias("source"), further)
     )
     for level in jumps:
-        offered = join_lookup(walks, level, ["source"], "left").select("head", F.inline(stay_or_jump))
+        offered = join_lookup(walks, level, ["source"], "left")
+        offered = offered.select("head", F.inline(stay_or_jump))
         walks = offered.dropna().groupBy("head", "source").agg(F.min("step").alias("step"))
     return walks.withColumnRenamed("source", "fetch_id")
 
 
 def _tails(walks: DataFrame, last_steps: DataFrame) -> DataFrame:
-    """For each walked page, one walk and its ``first_step`` whose rest has what follows the page."""
+    """For each walked page, a walk that from its ``first_step`` on is just that page's tail."""
     last = F.max(F.struct(F.col("step").alias("last_step"), "target", "ending")).alias("last")
     steps = walks.select("head", "fetch_id", "step")
     ends = (
@@ -109,7 +111,8 @@ def _tails(walks: DataFrame, last_steps: DataFrame) -> DataFrame:
     )
     counted = steps.join(last_steps.groupBy("head", "step").count(), ["head", "step"], "left")
     leaving = F.zeroifnull("count")
-    products = running_total(counted, ["head"], F.floor(F.col("step") / _BAND_STEPS), "step", leaving)
+    band = F.floor(F.col("step") / _BAND_STEPS)
+    products = running_total(counted, ["head"], band, "step", leaving)
     remaining = (F.col("total") - F.col("running") + leaving).alias("tail_products")
     # From anywhere on a loop, the whole loop follows.
     first_step = F.least("step", "loop_step")

@@ -35,7 +35,7 @@ def batch_listings(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
-    """The outcome of each batch's last ``attempt``. A failed batch has a ``reason`` and no counts."""
+    """How each batch's last ``attempt`` ended. A failed batch has a ``reason`` and no counts."""
     entries = _ledger(spark, output).read()
     last = F.max_by(F.struct(*entries.columns), "attempt").alias("last")
     return entries.groupBy("file_path").agg(last).select("last.*")
@@ -88,7 +88,7 @@ def _ledger(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def _outcomes(due: DataFrame, visits: DataFrame, staged: VersionedTable) -> DataFrame:
-    """The ledger's rows. Listings that a stopped run staged but never recorded count as they lie."""
+    """The ledger's rows. Listings that a stopped run left unrecorded count as they lie."""
     found = visits.groupBy("file_path").agg(
         F.count("*").alias("leaves"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in ("skipped", "no_page")),

@@ -106,7 +106,9 @@ def partition_records(
     return Partitions(write_partitioned_json(read_records(spark, input_path, None), output, key))
 
 
-def partition_array_files(spark: SparkSession, input_path: str, output: str, key: str) -> Partitions:
+def partition_array_files(
+    spark: SparkSession, input_path: str, output: str, key: str
+) -> Partitions:
     """Like ``partition_records``, for files that must each be one JSON array of objects.
 
     Other files of a folder are refused and listed. A broken file that is given alone fails the job.
@@ -130,8 +132,8 @@ def crawl_listings(
 
     A batch is named by the slug of its sub-category; ``batch`` limits the run to that one. Batches
     that are staged already are left alone. The pages are read once, and the batches then committed
-    in ``waves`` groups, so those before a stop stay finished. A batch that gave no listings is tried
-    again by the next run, when its pages may have been fetched.
+    in ``waves`` groups, so those before a stop stay finished. A batch that gave no listings is
+    tried again by the next run, when its pages may have been fetched.
     """
     staged = staged_listings(copies.sparkSession, output)
     leaves = read_records(copies.sparkSession, input_path, LEAF_CATEGORIES)
@@ -146,7 +148,7 @@ def crawl_listings(
 
 
 def with_wave(rows: DataFrame, batch: Column, waves: int) -> DataFrame:
-    """Deal whole batches into waves, sorted so that each wave reads its own part of a stored file."""
+    """Deal whole batches into waves, sorted so that each reads its own part of a stored file."""
     return rows.withColumn("wave", F.pmod(F.hash(batch), F.lit(waves))).sortWithinPartitions("wave")
 
 

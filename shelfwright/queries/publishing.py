@@ -63,7 +63,8 @@ LOAD_PRODUCTS_DATABASE_SQL = f"SELECT * FROM {sql.PRODUCTS}"
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound listings of completed batches, merged and branded, as the database holds them."""
     names = ("raw_listings", "staging_batches", "leaf_category_feed")
-    inputs, target = [open_table(spark, data_dir, name) for name in names], _database(spark, data_dir)
+    inputs = [open_table(spark, data_dir, name) for name in names]
+    target = _database(spark, data_dir)
     publishing.publish_catalog(*inputs, scratch_path(spark, "quarantine"), target, "catalog")
     return database.read_jdbc(spark, target, "catalog", BRANDED_PRODUCTS)
 

@@ -148,7 +148,8 @@ def partition_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def partitioned(source: str) -> DataFrame:
         folder = as_folder(open_table(spark, data_dir, source))
-        written = stages.partition_array_files(spark, folder, scratch_path(spark, source), "category")
+        output = scratch_path(spark, source)
+        written = stages.partition_array_files(spark, folder, output, "category")
         return written.table.read().withColumn("source", F.lit(source))
 
     members = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys("record"))), ",")

@@ -45,7 +45,7 @@ RAW_LISTINGS = record_type(
     scraped_at=TimestampType(),
 )
 PRODUCTS = record_type(*PRODUCT_COLUMNS, price=DoubleType(), tags=IntegerType())
-BRANDED_PRODUCTS = StructType([*PRODUCTS, *record_type("brands", "brand_count", brand_count=IntegerType())])
+BRANDED_PRODUCTS = StructType(list(PRODUCTS)).add("brands", "string").add("brand_count", "integer")
 FETCH_LOG = record_type(
     "fetch_id",
     "url",

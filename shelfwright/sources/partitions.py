@@ -68,7 +68,8 @@ def write_partitioned_json(records: DataFrame, path: str, key: str) -> Versioned
     keyed, found = materialize_measured(keyed, "keyed-records", records=F.count("*"))
     if not found["records"]:
         raise KeyError(f"no record has the key {key!r}")
-    by_slug = Partitioning(re.sub(r"[^\w-]", "_", key) + "_slug", slug_folder(key_slug("key_value")))
+    folder_key = re.sub(r"[^\w-]", "_", key) + "_slug"
+    by_slug = Partitioning(folder_key, slug_folder(key_slug("key_value")))
     table = VersionedTable(records.sparkSession, path, record_type("record"), by_slug, "text")
     table.replace(keyed)
     release(keyed)

@@ -151,7 +151,8 @@ def audit_listing_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _not_json_lines(spark: SparkSession, files: StagedFiles) -> set[str]:
     """The files with a line that is not exactly one object, or with nothing but blank lines."""
-    lines, line = files.load(spark.read.format("text")).withColumn("line", strip("value")), F.col("line")
+    lines = files.load(spark.read.format("text")).withColumn("line", strip("value"))
+    line = F.col("line")
     is_sound = F.bool_and(F.when(line != "", json_text.is_object(line))).alias("is_sound")
     others = lines.groupBy("file_path").agg(is_sound).where(~F.col("is_sound").eqNullSafe(True))
     return set(others.toArrow()["file_path"].to_pylist())

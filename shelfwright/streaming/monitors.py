@@ -114,7 +114,8 @@ def keep_retry_queue(inbox: Inbox, output: str, buckets: int = 32) -> DataFrame:
     stored = _table(inbox.spark, f"{output}/ledger", _LEDGER, by_page)
     # Listing the partitions fails if the ledger has another number of buckets.
     stored.partitions(stored.versions()[-1:])
-    ledger, queue = UpsertTable(stored, retries.open_attempts), retry_queue_table(inbox.spark, output)
+    ledger = UpsertTable(stored, retries.open_attempts)
+    queue = retry_queue_table(inbox.spark, output)
 
     def take_in(delivery: DataFrame) -> None:
         version = ledger.upsert(labelled_fetches(delivery))

@@ -1,6 +1,5 @@
 """Queries on a few made-up rows, against results that were worked out by hand."""
 
-import json
 from datetime import timedelta
 
 import pytest
@@ -66,7 +65,7 @@ CASES = {
         ],
     ),
     "unit_prices": (
-        {"raw_listings": [listing(price=text) for text in ("₹ 90/ 10 Kg", "500/-", "5/0 m", "5/0 m")]},
+        {"raw_listings": [listing(price=text) for text in ("₹ 90/ 10 Kg", "500/-", "5/0 m") * 2]},
         [
             ("/h", "₹ 90/ 10 Kg", 90.0, 10.0, "kg", 9.0),
             ("/h", "500/-", 500.0, 1.0, None, None),
@@ -75,7 +74,8 @@ CASES = {
     ),
     "category_tree": (
         {
-            "raw_listings": [*priced(1, 2), listing(leaf="own", url=""), listing(leaf="x", price="")],
+            "raw_listings": [*priced(1, 2), listing(leaf="own", url=""),
+                             listing(leaf="x", price="")],
             "leaf_category_feed": [leaf("claw ", url="/c#1"), leaf("claw", url="/c"), leaf("bare")],
         },
         [(*HAND, "claw", True, 1, 2), (*HAND, "bare", True, 0, 0), (*HAND, "own", False, 0, 0)],
@@ -92,7 +92,8 @@ CASES = {
         ],
     ),
     "conflicting_products": (
-        {"raw_listings": [listing(), listing(leaf="b"), listing(None, "0"), listing(""), *priced(1)]},
+        {"raw_listings": [listing(), listing(leaf="b"), listing(None, "0"), listing(""),
+                          *priced(1)]},
         [("/h", 3, 3, 2, 1, 0.0, 100.0)],
     ),
     "profile_listings": (
@@ -163,8 +164,8 @@ CASES = {
     ),
     "partition_json_records": (
         {
-            "leaf_files": [("a", NOON, json.dumps([{"z": [1.5], "category": " A b"}, {}], indent=1))],
-            "listing_files": [("_b", NOON, '[{"category": 7.0}]'), ("c", NOON, '{"category": "c"}')],
+            "leaf_files": [("a", NOON, '[{"z": [1.5],\n  "category": " A b"}, {}]')],
+            "listing_files": [("_b", NOON, '[{"category": 7.0}]'), ("c", NOON, '{"category": 1}')],
         },
         [
             ("leaf_files", "a_b", " A b", "category,z", '{"z": [1.5],"category": " A b"}'),

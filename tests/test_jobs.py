@@ -17,10 +17,12 @@ from shelfwright.schemas import (
     TARGETS,
 )
 from shelfwright.sources import database, records
+from shelfwright.sources.tables import read_table
 from shelfwright.sources.versions import VersionedTable
 from shelfwright.streaming.pages import listing_table
 from tests.compare import assert_same_rows, rows
 from tests.frames import NOON, card_page, fetch_log, frame, listing, raw_listings
+from tests.plain_crawl import PlainCrawl
 
 BASE = "https://shop.example/"
 TARGET_LINES = [f"{BASE}tools", "", f" {BASE}bare\t", f"{BASE}gone"]
@@ -135,8 +137,9 @@ def stop_after(monkeypatch, commits: int) -> None:
 
 
 def test_a_stopped_run_keeps_its_finished_batches(spark, log, tmp_path, monkeypatch):
-    leaf = {"category": "Tools", "sub_sub_category": "bow", "sub_sub_category_url": f"{BASE}bow.html"}
-    (tmp_path / "leaves.json").write_text(json.dumps([leaf | {"sub_category": n} for n in "abcdefgh"]))
+    leaf = dict(category="Tools", sub_sub_category="bow", sub_sub_category_url=f"{BASE}bow.html")
+    listed = [leaf | {"sub_category": name} for name in "abcdefgh"]
+    (tmp_path / "leaves.json").write_text(json.dumps(listed))
     arguments = fetches.usable_fetches(log), str(tmp_path / "leaves.json"), str(tmp_path / "staged")
     staged = stages.staged_listings(spark, arguments[2])
     stop_after(monkeypatch, 1)
@@ -152,12 +155,14 @@ def test_batch_files_finish_and_fail_apart(spark, log, leaf_file, tmp_path, monk
     sound, folder, output = Path(leaf_file).read_text(), tmp_path / "leaves", str(tmp_path / "out")
     (folder / "w").mkdir(parents=True)
     # Made-up batch files, two of them damaged.
-    files = {"_a.json": sound, "w/_a.json": sound, "cut.json": sound[:-9], "e.json": "", "n.json": "[]"}
+    files = {"_a.json": sound, "w/_a.json": sound, "n.json": "[]"}
+    files |= {"cut.json": sound[:-9], "e.json": ""}
     for name, text in files.items():
         (folder / name).write_text(text)
 
     def run(**options) -> list[tuple]:
-        return rows(batches.run_leaf_batches(log, str(folder), output, **options).drop("batch_folder"))
+        ledger = batches.run_leaf_batches(log, str(folder), output, **options)
+        return rows(ledger.drop("batch_folder"))
 
     stop_after(monkeypatch, 1)
     with pytest.raises(OSError):
@@ -176,11 +181,15 @@ def test_batch_files_finish_and_fail_apart(spark, log, leaf_file, tmp_path, monk
     assert records.read_listings(spark, f"{output}/listings").count() == 12
 
 
-def test_partitioning_twice_doubles_no_listing(spark, log, leaf_file, tmp_path):
+def test_partitioning_twice_doubles_no_listing(spark, sample_dir, tmp_path):
+    leaves, split, staged = (str(tmp_path / name) for name in ("leaves", "split", "staged"))
+    records.write_records(read_table(spark, sample_dir, "leaf_category_feed"), leaves)
     for _ in range(2):
-        stages.partition_records(spark, leaf_file, str(tmp_path / "batches"))
-    folders = str(tmp_path / "batches"), str(tmp_path / "staged")
-    assert stages.crawl_listings(fetches.usable_fetches(log), *folders).records == 4
+        stages.partition_records(spark, leaves, split)
+    copies = fetches.usable_fetches(read_table(spark, sample_dir, "fetch_log"))
+    stages.crawl_listings(copies, split, staged)
+    expected = [row[1:] for row in PlainCrawl(sample_dir).crawl_listings()]
+    assert_same_rows(records.read_listings(spark, staged).drop("file_path", "batch"), expected)
 
 
 @pytest.mark.parametrize("command", ["partition", "partition-arrays"])
@@ -208,14 +217,15 @@ def test_a_broken_array_file_is_listed_in_a_folder_and_fails_alone(spark, tmp_pa
     assert rows(written.table.read()) == [('{"k": ""}',)]
     assert rows(written.refused) == [("bare.json", "not_an_array_of_objects")]
     with pytest.raises(ValueError, match="bare.json"):
-        stages.partition_array_files(spark, str(tmp_path / "in/bare.json"), str(tmp_path / "o"), "k")
+        stages.partition_array_files(spark, f"{tmp_path}/in/bare.json", f"{tmp_path}/other", "k")
 
 
 def test_a_load_can_quarantine_and_add_brands(spark, tmp_path):
     lineage = {"category": "Tools", "sub_category": "Hand", "sub_sub_category": "claw"}
     card = lineage | {"product": "Hammer", "price": "100", "url": "/h"}
     (tmp_path / "staged.json").write_text(json.dumps([card, card | {"url": ""}]))
-    (tmp_path / "leaves.json").write_text(json.dumps([lineage | {"sub_sub_category_brand_name": "Acme"}]))
+    branded = lineage | {"sub_sub_category_brand_name": "Acme"}
+    (tmp_path / "leaves.json").write_text(json.dumps([branded]))
     staged, leaves, bad = (str(tmp_path / name) for name in ("staged.json", "leaves.json", "bad"))
     target = database.embedded_database(spark, "branded")
     expected = [("Tools", "Hand", "Hammer", 100.0, "/h", "claw", 1, "Acme", 1)]

@@ -64,7 +64,7 @@ def test_the_native_tests_agree_with_the_parser(spark):
     random = Random(0)
     bodies = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(4000)]
     block = Selector("div", "mid")
-    found = evaluate(spark, lambda html: F.array(has_tag(html, "h1"), may_hold(html, block)), bodies)
+    found = evaluate(spark, lambda s: F.array(has_tag(s, "h1"), may_hold(s, block)), bodies)
     for body, (has_heading, may_have_block) in zip(bodies, found):
         assert has_heading == (Page(body).find(Selector("h1")) is not None), body
         assert may_have_block or Page(body).find(block) is None, body

@@ -108,7 +108,8 @@ def test_a_page_under_a_third_of_the_leaves_is_spread_over_tasks(spark):
     contents = crawl.page_contents(fetches.usable_fetches(fetch_log(spark, pages)))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         visits = crawl.visit_leaves(frame(spark, leaves, LEAF_CATEGORIES), contents)
-        tasks = [n for key, n in rows(visits.select("url_key", F.spark_partition_id())) if key == "/0"]
+        placed = rows(visits.select("url_key", F.spark_partition_id()))
+        tasks = [task for key, task in placed if key == "/0"]
     assert len(tasks) == 500 and len(set(tasks)) >= 3
 
 

@@ -38,7 +38,8 @@ def test_stage_records_are_read_from_arrays_or_lines(spark, tmp_path, name, cont
 
 
 @pytest.mark.parametrize(
-    "content", ["[{}][{}]", '[{"category": "a"}, {"cat', '{"cat', "oops", "{}{}", "{}\n[{}]", "", "\n"]
+    "content",
+    ["[{}][{}]", '[{"category": "a"}, {"cat', '{"cat', "oops", "{}{}", "{}\n[{}]", "", "\n"],
 )
 def test_a_broken_stage_file_fails_the_job_wherever_it_sorts(spark, tmp_path, content):
     for name, text in {"a.json": "{}\n{}", "broken.json": content, "c.json": "[{}]"}.items():
