@@ -52,8 +52,10 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """Add to each document its ``leaks``, the rows of ``find_leaks``, and if it is ``contaminated``.
+def flag_contaminated(
+    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()
+) -> DataFrame:
+    """Add each document's ``leaks``, as in ``find_leaks``, and whether it is ``contaminated``.
 
     Other columns are treated as ``corpus`` says.
     """
@@ -140,7 +142,8 @@ def _analyze_items(
 
 def _sharded(entries: DataFrame, shard_words: int) -> DataFrame:
     """The entries with their ``shard`` and ``postings``, whose ``holders`` count all shards."""
-    uses = entries.select("entry", F.explode("terms").alias("term")).groupBy("entry", "term").count()
+    uses = entries.select("entry", F.explode("terms").alias("term"))
+    uses = uses.groupBy("entry", "term").count()
     holders = uses.groupBy("term").agg(F.count("*").alias("holders"))
     postings = join_lookup(uses, holders, ["term"]).groupBy("entry")
     postings = postings.agg(F.collect_list(F.struct("term", "count", "holders")).alias("postings"))
@@ -175,7 +178,8 @@ def _search(
     for text, start, terms in _promising_passages(index, criteria, stride, texts):
         for item, score in wand.retrieve(index, terms, criteria.min_score):
             if overlaps := _verify(index, item, index["terms"][terms], criteria):
-                leaks.append((ids[text], index["item_ids"][item], start, round(score, 9), *overlaps))
+                item_id = index["item_ids"][item]
+                leaks.append((ids[text], item_id, start, round(score, 9), *overlaps))
     return list(zip(*leaks))
 
 
@@ -213,4 +217,5 @@ def _verify(index: dict, item: int, shared: np.ndarray, criteria: Criteria) -> l
     parts = np.split(covered, [index["question_words"][item]])
     overlaps = [float(part.mean()) if len(part) else None for part in parts]
     long_enough = covered.sum() >= min(criteria.min_words, len(words))
-    return overlaps if long_enough and max(o or 0 for o in overlaps) >= criteria.min_overlap else None
+    greatest = max(overlap or 0 for overlap in overlaps)
+    return overlaps if long_enough and greatest >= criteria.min_overlap else None

@@ -62,7 +62,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to each capture (``url``, ``fetched_at``) if it is ``blocked``, and the deciding ``rule``.
+    """Add if each capture (``url``, ``fetched_at``) is ``blocked``, and the deciding ``rule``.
 
     The rule is a row of ``validity_intervals``, or null. Among those in force, the longest domain
     decides, then the longest path, then block before allow, then the last list name. Case is

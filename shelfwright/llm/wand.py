@@ -44,7 +44,7 @@ class _Cursor:
         self.item = int(self.items[self.at]) if self.at < len(self.items) else inf
 
     def block_of(self, item: int) -> tuple[float, float]:
-        """The greatest weight in the block that would hold ``item``, and the first item after it."""
+        """The peak of the block that would hold ``item``, and the first item after that block."""
         at = bisect_left(self.items, item, self.at)
         if at == len(self.items):
             return 0.0, inf

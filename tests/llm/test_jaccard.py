@@ -33,7 +33,9 @@ def all_pairs(texts: Texts, size: int, percent: int) -> dict[int, tuple]:
     return {n: (len(sets[n]), component[n], len(links[n])) for n in sets}
 
 
-@pytest.mark.parametrize("size, percent, cell_tokens", [(3, 90, 2000), (5, 80, 1 << 19), (1, 50, 900)])
+@pytest.mark.parametrize(
+    "size, percent, cell_tokens", [(3, 90, 2000), (5, 80, 1 << 19), (1, 50, 900)]
+)
 def test_a_tangled_corpus(spark, size, percent, cell_tokens):
     texts = tangled(size)
     groups = jaccard.near_duplicates(frame_of(spark, texts), size, percent / 100, cell_tokens)

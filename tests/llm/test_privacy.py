@@ -69,7 +69,8 @@ def test_entities_in_noise_and_in_very_long_runs(spark):
     rng = random.Random(8)
     bits = [*"0123456789..-- @+()a_é😀\n", "4111 1111 1111 1111", "a@b.co", "1.2.3.4", "+1 555 010"]
     texts = {n: "".join(rng.choices(bits, k=80)) for n in range(300)}
-    texts |= dict(enumerate([*ODD_TEXTS, "a@b.c+d@e.f", "1.2.3.256.1.1", "000000000001.2.3.4"], 300))
+    close_calls = ["a@b.c+d@e.f", "1.2.3.256.1.1", "000000000001.2.3.4"]
+    texts |= dict(enumerate(ODD_TEXTS + close_calls, 300))
     expected = {n: [span[:3] for span in entities_in(text)] for n, text in texts.items()}
     texts |= {900: "7" * 300_000, 901: "a@" + "b." * 50_000 + "c", 902: "1.1.1.1 " * 20_000}
     expected |= {900: [], 901: [("email", 0, 100_003)]}

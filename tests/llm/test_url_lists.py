@@ -15,7 +15,8 @@ ACTIONS = ["remove", "allow", "block"]
 
 
 def entries_of(spark, rows: list[tuple]) -> DataFrame:
-    entries = spark.createDataFrame(rows, "list_name string, pattern string, action string, at long")
+    columns = "list_name string, pattern string, action string, at long"
+    entries = spark.createDataFrame(rows, columns)
     return entries.withColumn("effective_at", F.timestamp_seconds("at"))
 
 
@@ -42,12 +43,13 @@ def test_random_lists_at_every_scale_of_time(spark):
     moments = [rng.choice([-1, 1]) * int(10 ** (9 * rng.random())) for _ in range(150)]
     patterns = [host + path for host in HOSTS for path in PATHS]
     entries = [
-        (rng.choice("xy"), rng.choice(patterns), rng.choice(["remove", *ACTIONS]), rng.choice(moments))
+        tuple(map(rng.choice, ("xy", patterns, ["remove", *ACTIONS], moments)))
         for _ in range(400)
     ]
     captures = [
-        (f"https://u@{rng.choice(HOSTS).upper()}:8{rng.choice(PATHS)}/7?q=/en", at + rng.randint(-1, 1))
-        for at in moments * 8
+        (f"https://u@{rng.choice(HOSTS).upper()}:8{rng.choice(PATHS)}/7?q=/en", at + shift)
+        for at in moments * 3
+        for shift in (-1, 0, 1)
     ]
     judged = url_lists.judge_captures(captures_of(spark, captures), entries_of(spark, entries))
     found = judged.select("url", "moment", "blocked", "rule.list_name", "rule.pattern").collect()
