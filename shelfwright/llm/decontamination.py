@@ -34,13 +34,15 @@ class Criteria(NamedTuple):
 
     Terms are runs of ``term_words`` words. An item is retrieved at ``min_score`` of the BM25 score
     that it has against itself. It is verified if the shared terms cover ``min_overlap`` of the
-    words of its question or of its answer, and ``min_words`` words unless it has fewer.
+    words of its question or of its answer, and ``min_words`` words unless it has fewer. So is an
+    excerpt of ``excerpt_words`` in a row, whatever share of the item that is.
     """
 
     term_words: int = 3
-    min_score: float = 0.25
+    min_score: float = 0.15
     min_overlap: float = 0.5
     min_words: int = 10
+    excerpt_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -218,4 +220,6 @@ def _verify(index: dict, item: int, shared: np.ndarray, criteria: Criteria) -> l
     overlaps = [float(part.mean()) if len(part) else None for part in parts]
     long_enough = covered.sum() >= min(criteria.min_words, len(words))
     greatest = max(overlap or 0 for overlap in overlaps)
-    return overlaps if long_enough and greatest >= criteria.min_overlap else None
+    longest_run = np.diff(np.flatnonzero(~np.pad(found, 1))).max() + criteria.term_words - 2
+    is_excerpt = longest_run >= criteria.excerpt_words
+    return overlaps if is_excerpt or (long_enough and greatest >= criteria.min_overlap) else None

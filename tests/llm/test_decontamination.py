@@ -29,6 +29,7 @@ def test_planted_leaks_are_found_alike_in_one_shard_or_several(spark):
     # The items and the documents are made up for the test.
     rng = random.Random(2)
     items = [(n, prose(rng, 24, 10**6), prose(rng, 6, 10**6)) for n in range(9)]
+    items[8] = (8, prose(rng, 28, 10**6), "yes")
     whole = [f"{question} {answer}" for _, question, answer in items]
     texts = {n: prose(rng, 300) for n in range(20)} | dict(enumerate(ODD_TEXTS, 50))
     texts |= {100 + at: f"{prose(rng, at)} {whole[0]} {prose(rng, 50)}" for at in range(70)}
@@ -39,12 +40,14 @@ def test_planted_leaks_are_found_alike_in_one_shard_or_several(spark):
         33: f"{prose(rng, 80)} {items[5][1]} no idea",
         34: " ".join(sorted(whole[6].split())),
         35: f"{prose(rng, 80)} {items[7][2]}",
+        36: " ".join(whole[8].split()[5:18]),
+        37: " ".join(whole[8].split()[5:17]),
     }
     odd = [items[0], (None, "la la la la", None), (20, None, None), (21, "one", "two")]
     docs, table = frame_of(spark, texts), spark.createDataFrame(items + odd, ITEMS)
     rows = sorted(decontamination.find_leaks(docs, table).collect())
     leaks = {(row.doc_id, row.item_id): row for row in rows}
-    planted = {(30, 1), (31, 2), (31, 3), (32, 4), (33, 5)}
+    planted = {(30, 1), (31, 2), (31, 3), (32, 4), (33, 5), (36, 8)}
     assert set(leaks) == planted | {(100 + at, 0) for at in range(70)}
     assert {leaks[100 + at, 0][3:] for at in range(70)} == {(1.0, 1.0, 1.0)}
     assert leaks[33, 5][4:] == (1.0, 0.0)
