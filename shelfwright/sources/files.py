@@ -18,7 +18,8 @@ from shelfwright.sources import folders, versions
 _HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|\Z))")
 # Paths of Spark's and Hadoop's own bookkeeping, and of files that are still being written.
 _BOOKKEEPING = re.compile(
-    r"(^|/)(_temporary/|_spark_metadata/|_SUCCESS\Z|\.[^/]*\.crc\Z)|\.(_COPYING_|tmp)\Z"
+    r"(^|/)(_temporary/|_spark_metadata/|(_SUCCESS|(_common)?_metadata|\.[^/]*\.crc)\Z)"
+    r"|\.(_COPYING_|tmp)\Z"
 )
 # Paths in a table's versions, whose files appear before it is known that they count.
 _VERSIONED = re.compile("(^|/)table_version=")
