@@ -12,6 +12,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = ["other_doc_id", "other_line_no"]
 # Words are counted in hashed slots. Any fixed order of the tokens gives the same matches.
 _SLOT_BITS = 18
+_LOW_BITS = 32 - _SLOT_BITS
 _WAVE_GROWTH = 32
 
 
@@ -62,18 +64,22 @@ def _removals(texts: DataFrame, threshold: Fraction) -> DataFrame:
     lines = lines.where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
     copies = _later_copies(lines)
     originals = lines.join(corpus.join_side(copies, 24), _PLACE, "anti")
-    rarity = materialize(_rarity(originals), "rarity")
-    profiles = materialize(_profiles(originals, rarity, threshold), "line-profiles")
-
-    suspects = _suspects(profiles, threshold)
-    is_suspect = corpus.join_side(suspects, 24)
-    wordings = materialize(lines.join(is_suspect, _PLACE, "semi"), "suspect-texts")
-    waves = _later_matches(profiles.join(is_suspect, _PLACE, "semi"), wordings, threshold)
+    hashes = F.transform(_tokens("line"), lambda word: F.hash(word)).alias("hashes")
+    hashed = originals.select(*_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
+    rarity = materialize(_rarity(hashed), "rarity")
+    profiles = materialize(_profiles(hashed, rarity, threshold), "line-profiles")
+    hashed.unpersist(blocking=True)
+
+    postings = _promising_postings(profiles, threshold)
+    suspects = materialize(postings.select(_PLACE).distinct(), "suspect-lines")
+    wordings = materialize(lines.join(corpus.join_side(suspects, 24), _PLACE, "semi"), "wordings")
+    release(rarity, profiles, suspects)
+    waves = _later_matches(postings, wordings, threshold)
 
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     removed = reduce(DataFrame.union, waves, copies).groupBy("doc_id").agg(numbers)
     removals = materialize(removed, "removed-lines")
-    release(copies, rarity, profiles, suspects, wordings, *waves)
+    release(copies, postings, wordings, *waves)
     return removals
 
 
@@ -93,30 +99,34 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     return copies
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.lower(line), " ")
-
-
 def _tokens(name: str) -> Column:
     """Other white space is made plain first, since Spark splits at one character much faster."""
     line, others = F.col(name), "\t\x0b\x0c\r"
     has_others = reduce(or_, [line.contains(space) for space in others])
     spaced = F.when(has_others, F.regexp_replace(line, f"[{others}]", " ")).otherwise(line)
-    return F.array_except(_words(spaced), F.array(F.lit("")))
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def _slot(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 32 - _SLOT_BITS)
+    return F.shiftrightunsigned(word_hash, _LOW_BITS)
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with the ``levels`` of all slots: their counts, as the high bits of a sort key."""
-    counts = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = counts.groupBy(_slot(F.hash("word")).alias("slot")).count()
+    """One row of ``swaps``: for each slot, the bits that turn it into its rank by corpus count.
+
+    The slot leads a word's hash, so swapped hashes are as distinct as before, and sort by rarity.
+    """
+    counts = lines.select(F.explode("hashes").alias("hash"))
+    counts = counts.groupBy(_slot(F.col("hash")).alias("slot")).count()
     slots = lines.sparkSession.range(1 << _SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
-    level = F.shiftleft(F.floor(8 * F.log2(F.coalesce("count", F.lit(1)))), 32).alias("level")
-    levels = F.sort_array(F.collect_list(F.struct("slot", level)))["level"]
-    return slots.join(counts, "slot", "left").agg(levels.alias("levels"))
+    by_count = F.sort_array(F.collect_list(F.struct("count", "slot")))["slot"]
+
+    def swap(slot: Column, rank: Column) -> Column:
+        signed_rank = rank - (1 << _SLOT_BITS - 1)
+        return F.struct(slot, F.shiftleft(slot.bitwiseXOR(signed_rank), _LOW_BITS).alias("bits"))
+
+    swaps = F.sort_array(F.transform(by_count, swap))["bits"]
+    return slots.join(counts, "slot", "left").agg(swaps.alias("swaps"))
 
 
 def _profiles(lines: DataFrame, rarity: DataFrame, threshold: Fraction) -> DataFrame:
@@ -127,29 +137,25 @@ def _profiles(lines: DataFrame, rarity: DataFrame, threshold: Fraction) -> DataF
     """
 
     def sort_key(word_hash: Column) -> Column:
-        return F.coalesce(F.col("levels")[_slot(word_hash)], F.lit(0)) + word_hash
-
-    def flip(bits: Column, word_hash: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word_hash))
-
-    def flip_if_negative(bits: Column, word_hash: Column) -> Column:
-        return F.call_function("if", word_hash < 0, flip(bits, word_hash), bits)
-
-    def profile(hashes: Column) -> Column:
-        size, even = F.size(hashes), F.lit(0).cast("long")
-        rarest_first = F.sort_array(F.transform(hashes, sort_key))
-        return F.struct(
-            size.alias("size"),
-            F.aggregate(hashes, even, flip).alias("parity"),
-            F.aggregate(hashes, even, flip_if_negative).alias("half_parity"),
-            F.slice(rarest_first, 1, _prefix_length(size, threshold)).alias("prefix"),
-        )
-
-    # All of this is one expression, into which Spark folds the levels. As a column of their own
-    # they would be copied into every row.
-    whole = bind(F.transform(_tokens("line"), lambda word: F.hash(word)), profile).alias("profile")
-    ranked = lines.withColumn("levels", rarity.scalar())
-    return ranked.select(*_PLACE, whole).select(*_PLACE, "profile.*")
+        return F.coalesce(F.col("swaps")[_slot(word_hash)], F.lit(0)).bitwiseXOR(word_hash)
+
+    def flip(bits: Column, key: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), key))
+
+    def flip_half(bits: Column, key: Column) -> Column:
+        return F.call_function("if", key.bitwiseAND(64) > 0, flip(bits, key), bits)
+
+    # Spark folds the swaps into their only use. As a column they would be copied into every row.
+    keys = F.sort_array(F.transform("hashes", sort_key)).alias("keys")
+    keyed = lines.withColumn("swaps", rarity.scalar()).select(*_PLACE, keys)
+    size, even = F.size("keys"), F.lit(0).cast("long")
+    return keyed.select(
+        *_PLACE,
+        size.alias("size"),
+        F.aggregate("keys", even, flip).alias("parity"),
+        F.aggregate("keys", even, flip_half).alias("half_parity"),
+        F.slice("keys", 1, _prefix_length(size, threshold)).alias("prefix"),
+    )
 
 
 def _prefix_length(size: Column, share: Fraction) -> Column:
@@ -165,13 +171,11 @@ def _postings(profiles: DataFrame, threshold: Fraction, share: Fraction) -> Data
     size, above, below = F.col("size"), threshold.numerator, threshold.denominator
     prefix = F.slice("prefix", 1, _prefix_length(size, share))
     left = (size - F.col("position")).cast("long")
-    columns = {
-        **{name: F.col(name) for name in (*_PLACE, "size", "parity", "half_parity")},
-        "reach": (F.floor(left * (above + below) / above) - size).cast("int"),
-        "token": F.col("token").bitwiseAND((1 << 32) - 1),
-    }
-    exploded = profiles.select("*", F.posexplode(prefix).alias("position", "token"))
-    return exploded.select(*(column.alias(name) for name, column in columns.items()))
+    return (
+        profiles.select("*", F.posexplode(prefix).alias("position", "token"))
+        .withColumn("reach", (F.floor(left * (above + below) / above) - size).cast("int"))
+        .drop("prefix", "position")
+    )
 
 
 def _as_other(frame: DataFrame) -> DataFrame:
@@ -200,8 +204,8 @@ def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap.cast("long") * (above + below) >= sizes.cast("long") * above
 
 
-def _suspects(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """A stored table of the lines that pass the filters with any other. Semi-joins stop at one.
+def _promising_postings(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """A stored table of the postings that pass the filters with any other, found by semi-joins.
 
     The shorter line of a pair is the indexed one. It shares more of its tokens, and so needs only
     the first part of its prefix.
@@ -212,19 +216,17 @@ def _suspects(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     passes = (F.col("other_size") <= F.col("size")) & _may_match(threshold) & elsewhere
     longer = materialize(probes.join(_as_other(index).hint("merge"), passes, "semi"), "probes")
     shorter = _as_other(sift(index, longer, "token")).join(longer.hint("merge"), passes, "semi")
-    both = longer.select(_PLACE).union(shorter.select(_OTHER_PLACE))
-    suspects = materialize(both.distinct(), "suspect-lines")
+    both = materialize(longer.union(shorter), "promising-postings")
     release(longer)
-    return suspects
+    return both
 
 
-def _later_matches(profiles: DataFrame, lines: DataFrame, threshold: Fraction) -> list[DataFrame]:
+def _later_matches(postings: DataFrame, lines: DataFrame, threshold: Fraction) -> list[DataFrame]:
     """Stored tables of the lines that match an earlier one, found in waves.
 
     A line first meets the earliest holder of each of its prefix tokens. While it has no match, it
     meets ever larger random shares of the other holders, until it has met them all.
     """
-    postings = _postings(profiles, threshold, threshold)
     tokens = postings.groupBy("token").agg(
         F.count("*").alias("holders"), F.min(_order()).alias("first")
     )

@@ -45,6 +45,6 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
 
 
 def test_the_table_of_rarities_is_not_copied_into_rows(spark):
-    rows = spark.createDataFrame([(1, 0, "a b a")], "doc_id long, line_no int, line string")
+    rows = spark.createDataFrame([(1, 0, [7, -7])], "doc_id long, line_no int, hashes array<int>")
     profiles = lines._profiles(rows, materialize(lines._rarity(rows), "rarity"), Fraction(4, 5))
     assert " AS levels" not in profiles._jdf.queryExecution().executedPlan().toString()
