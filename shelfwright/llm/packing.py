@@ -6,7 +6,6 @@ with a similar vocabulary mostly share one. A task indexes a shard and fills win
 with the unused neighbours of a seed document.
 """
 
-import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -21,11 +20,11 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm import arrays, bm25, corpus
 from shelfwright.llm.tokens import Encoder
-from shelfwright.llm.words import Words, hash_strings, split_words
+from shelfwright.llm.words import term_hashes
 from shelfwright.operators.skew import join_lookup, running_total
 from shelfwright.session import materialize, release
 
-_SURVEY = (
+_CENSUS = (
     "doc_id array<long>, topic array<long>, bytes array<long>, "
     "slot array<int>, holders array<int>, words long"
 )
@@ -35,8 +34,10 @@ _PIECES = (
 )
 # Document frequencies are counted in hashed slots, which bounds their broadcast at 4 MB.
 _SLOT_BITS = 20
+_LAST_SLOT = (1 << _SLOT_BITS) - 1
 # A document counts as this many bytes more than it has, which bounds their number in a shard.
 _DOC_OVERHEAD = 256
+_SLICE = 32
 
 
 class _Settings(NamedTuple):
@@ -63,12 +64,13 @@ def pack_documents(
     ``corpus`` says, other columns are ignored, and no rows give no rows.
     """
     texts = corpus.texts_of(corpus.documents(docs))
-    survey = materialize(corpus.map_chunks(texts, _survey, _SURVEY, 2 * corpus.CHUNK_BYTES), "survey")
+    census = corpus.map_chunks(texts, _census, _CENSUS, 2 * corpus.CHUNK_BYTES)
+    census = materialize(census, "census")
     shared = docs.sparkSession.sparkContext.broadcast(
-        _statistics(survey) | {"tokenizer": Path(tokenizer_file).read_text("utf-8")}
+        _statistics(census) | {"tokenizer": Path(tokenizer_file).read_text("utf-8")}
     )
-    shards = materialize(_shards(survey, shard_bytes), "shards")
-    release(survey)
+    shards = materialize(_shards(census, shard_bytes), "shards")
+    release(census)
     routed = texts.join(corpus.join_side(shards, 24), "doc_id")
     work = partial(_pack_shard, shared, _Settings(window, end_id, query_terms))
     return corpus.map_groups(routed, ["shard"], work, _PIECES)
@@ -87,44 +89,46 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> Da
 
 
 class _Postings(NamedTuple):
-    """Which ``docs`` use each term how often, term by term, and each term's hashed slot."""
+    """Which ``docs`` use each term how often, term by term, and the documents' ``lengths``."""
 
-    slots: np.ndarray
     terms: np.ndarray
     docs: np.ndarray
     counts: np.ndarray
+    lengths: np.ndarray
 
 
-def _postings(words: Words) -> _Postings:
-    """Terms are the words in lower case, without the punctuation around them."""
-    plain = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).dictionary_encode()
-    slots = (hash_strings(plain.dictionary) >> (64 - _SLOT_BITS)).astype(np.int32)
-    uses = (plain.indices.to_numpy().astype(np.int64) << 32)[words.codes]
-    uses |= arrays.owners_of(words.bounds)
+def _postings(texts: pa.Array) -> _Postings:
+    # Slices keep the working arrays small enough for the processor's cache.
+    slices = [term_hashes(texts[at : at + _SLICE]) for at in range(0, len(texts), _SLICE)]
+    uses, lengths = (np.concatenate(parts) for parts in zip(*slices))
+    uses = uses.view(np.int64)
+    uses &= -1 << 32
+    uses |= arrays.owners_of(arrays.bounds_of(lengths))
     uses.sort()
     runs = arrays.run_bounds(uses)
     uses = uses[runs[:-1]]
     terms, docs = (uses >> 32).astype(np.int32), uses.astype(np.int32)
-    return _Postings(slots, terms, docs, np.diff(runs).astype(np.float32))
+    return _Postings(terms, docs, np.diff(runs).astype(np.float32), lengths.astype(np.float32))
 
 
-def _survey(doc_ids: pa.Array, texts: pa.Array) -> corpus.Columns:
+def _census(doc_ids: pa.Array, texts: pa.Array) -> corpus.Columns:
     """One row for a chunk: its documents' topics and sizes, and the holders of each slot."""
-    words = split_words(texts)
-    slots, terms, docs, _ = _postings(words)
-    used, topics, least = slots[terms], np.zeros(len(texts), np.int64), np.full(len(texts), -1)
+    terms, docs, _, lengths = _postings(texts)
+    used, topics = terms & _LAST_SLOT, np.zeros(len(texts), np.int64)
+    least = np.full(len(texts), -1, np.int32)
     for _ in range(2):
-        above, least = used > least[docs], np.full(len(texts), (1 << _SLOT_BITS) - 1, np.int32)
-        np.minimum.at(least, docs[above], used[above])
+        above, least = used > least[docs], np.full(len(texts), _LAST_SLOT, np.int32)
+        np.minimum.at(least, docs, np.where(above, used, _LAST_SLOT))
         topics = topics << _SLOT_BITS | least
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _DOC_OVERHEAD
-    holders = np.bincount(terms, minlength=len(slots)).astype(np.int32)
-    return [[doc_ids.to_numpy()], [topics], [sizes], [slots], [holders], [len(words.codes)]]
+    lists = arrays.run_bounds(terms)
+    row = doc_ids.to_numpy(), topics, sizes, used[lists[:-1]], np.diff(lists).astype(np.int32)
+    return [[value] for value in (*row, int(lengths.sum(dtype=float)))]
 
 
-def _statistics(survey: DataFrame) -> dict:
-    docs, words = (n or 1 for n in survey.agg(F.sum(F.size("doc_id")), F.sum("words")).first())
-    slots = survey.select(F.inline(F.arrays_zip("slot", "holders")))
+def _statistics(census: DataFrame) -> dict:
+    docs, words = (n or 1 for n in census.agg(F.sum(F.size("doc_id")), F.sum("words")).first())
+    slots = census.select(F.inline(F.arrays_zip("slot", "holders")))
     sums = slots.groupBy("slot").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(1 << _SLOT_BITS)
     holders[sums["slot"].to_numpy()] = sums["holders"].to_numpy()
@@ -132,11 +136,11 @@ def _statistics(survey: DataFrame) -> dict:
     return {"rarity": rarity, "mean_length": words / docs}
 
 
-def _shards(survey: DataFrame, shard_bytes: int) -> DataFrame:
+def _shards(census: DataFrame, shard_bytes: int) -> DataFrame:
     """Lay the topics end to end, and scatter each one's documents over its stretch."""
-    docs = survey.select(F.inline(F.arrays_zip("doc_id", "topic", "bytes")))
+    docs = census.select(F.inline(F.arrays_zip("doc_id", "topic", "bytes")))
     topics = docs.groupBy("topic").agg(F.sum("bytes").alias("stretch"))
-    laid = running_total(topics, [], F.shiftright("topic", _SLOT_BITS + 4), "topic", F.col("stretch"))
+    laid = running_total(topics, [], F.shiftright("topic", _SLOT_BITS), "topic", F.col("stretch"))
     place = F.col("running") - 1 - F.pmod(F.xxhash64("doc_id"), F.col("stretch"))
     shard = F.floor(place / shard_bytes).alias("shard")
     return join_lookup(docs, laid, ["topic"]).select("doc_id", shard)
@@ -145,14 +149,13 @@ def _shards(survey: DataFrame, shard_bytes: int) -> DataFrame:
 class _Index:
     """The BM25 inverted index of one shard, which hands out each document once."""
 
-    def __init__(self, words: Words, statistics: dict, query_terms: int):
-        slots, terms, self._docs, counts = _postings(words)
-        lengths = np.diff(words.bounds).astype(np.float32)
-        self._weights = statistics["rarity"][slots][terms] * bm25.saturation(
+    def __init__(self, texts: pa.Array, statistics: dict, query_terms: int):
+        hashes, self._docs, counts, lengths = _postings(texts)
+        self._starts = arrays.run_bounds(hashes)
+        self._sizes, terms = np.diff(self._starts), arrays.owners_of(self._starts)
+        self._weights = statistics["rarity"][hashes & _LAST_SLOT] * bm25.saturation(
             counts, lengths[self._docs], statistics["mean_length"]
         )
-        self._sizes = np.bincount(terms, minlength=len(slots))
-        self._starts = arrays.bounds_of(self._sizes)
         # The bits of a positive float sort as it does. A term of one document finds no other.
         shared = np.flatnonzero(self._sizes[terms] > 1)
         ranks = (self._docs[shared].astype(np.int64) << 32) - self._weights[shared].view(np.int32)
@@ -195,11 +198,10 @@ def _pack_shard(
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["tokenizer"])
     shard = pa.concat_batches(list(batches)).sort_by("doc_id")
-    words = split_words(shard["text"])
-    ids, bounds = shared.value["encoder"].encode(shard["text"], words)
+    ids, bounds = shared.value["encoder"].encode(shard["text"])
     ids, bounds = np.insert(ids, bounds[1:], settings.end_id), bounds + np.arange(len(bounds))
 
-    index, sizes = _Index(words, shared.value, settings.query_terms), np.diff(bounds)
+    index, sizes = _Index(shard["text"], shared.value, settings.query_terms), np.diff(bounds)
     pieces = np.array(list(_fill_windows(index, sizes.tolist(), settings.window)))
     docs, starts, lengths, sequences, offsets = pieces.T
     packed = np.concatenate([ids[at : at + n] for at, n in zip(bounds[docs] + starts, lengths)])

@@ -1,51 +1,111 @@
 """Applies a published tokenizer inside tasks, encoding each distinct word only once."""
 
+import os
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from shelfwright.llm.words import Words
+from shelfwright.llm import arrays
+from shelfwright.llm.words import Words, split_words
 
 _KNOWN_WORDS = 1 << 20
-_BATCH = 4096
-# Shows whether a tokenizer keeps white space or lets neighbouring words affect each other.
-_PROBE = " New  York's 12 3,\n\tit 's e \N{COMBINING ACUTE ACCENT} (a) \r\n. .\x0b\x0cend "
+_WORDS_PER_CALL = 256
+# A rare word that separates the words of one call.
+_MARK = "^"
+# A plain word has Latin letters, and perhaps punctuation after them. Its stem is in lower case.
+_TRAILING = '!"#$%&)*,.:;?'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_TRAILING}]*$"
+_STEM = "^[a-zß-öø-ÿ]+$"
+# Shows whether a tokenizer keeps white space or case, or lets neighbours affect each other.
+_PROBES = [
+    " New  York's 12 3,\n\tit 's e \N{COMBINING ACUTE ACCENT} (a) \r\n. .\x0b\x0cend ",
+    " ".join(f"ÉTude{end}." for end in _TRAILING),
+    " ".join(f"{chr(code)} a{chr(code)}b" for code in range(0x21, 0x100)),
+]
 
 
 class Encoder:
     """Gives the same ids as the tokenizer, without special tokens around them.
 
-    Where the tokenizer drops white space, the ids of a text are those of its words in a row. They
-    are then remembered for the first million words met, which takes in all the frequent ones.
+    Some tokenizers drop white space and case, and split off punctuation. With one that proves to do
+    so, the ids of a text are those of its words in a row, and a plain word's are those of its stem
+    and its punctuation. They are remembered for the first million words met, which takes in all the
+    frequent ones. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, by_word = self._encode([_PROBE]), self._encode(_PROBE.split())
-        self._by_word = whole.flatten().equals(by_word.flatten())
-        self._words, self._ids = pa.array([], pa.string()), self._encode([])
-
-    def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``texts``, whose ``words`` are given too, and each text's bounds."""
-        if not self._by_word:
-            lists = self._encode(texts.to_pylist())
-            return lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
-        places = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        sources = np.full(len(words.vocabulary), -1)
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        # Stems need neither normalising nor a pattern to split them.
+        self._for_stems = Tokenizer(self._whole.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._for_stems.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        self._words, self._ids = pa.array([], pa.string()), _encode(self._whole, [])
+        expected = _encode(self._whole, _PROBES).values.to_numpy()
+        self.by_word = np.array_equal(self._encode_by_word(pa.array(_PROBES))[0], expected)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``texts`` and each text's bounds."""
+        if self.by_word:
+            return self._encode_by_word(texts)
+        lists = _encode(self._whole, texts.to_pylist())
+        return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        parts = _stems_and_trailers(words.vocabulary)
+        return words.replace(arrays.as_lists(*parts.replace(self._look_up(parts.vocabulary))))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of the ``distinct`` words, encoding only those not met before."""
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        sources = np.full(len(distinct), -1)
         sources[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.vocabulary.filter(sources < 0)
-        sources[sources < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new.to_numpy(False).tolist())])
+        new = np.flatnonzero(sources < 0)
+        is_stem = pc.match_substring_regex(distinct.take(new), _STEM).to_numpy(zero_copy_only=False)
+        sources[np.append(new[is_stem], new[~is_stem])] = len(self._words) + np.arange(len(new))
+        stems, others = distinct.take(new[is_stem]), distinct.take(new[~is_stem])
+        ids = pa.concat_arrays(
+            [self._ids, *_encode_words(self._for_stems, stems), *_encode_words(self._whole, others)]
+        )
         if len(self._words) < _KNOWN_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return words.replace(ids.take(sources))
-
-    def _encode(self, texts: list[str]) -> pa.Array:
-        encode, parts = self._tokenizer.encode_batch_fast, []
-        for start in range(0, max(len(texts), 1), _BATCH):
-            encodings = encode(texts[start : start + _BATCH], add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        return pa.concat_arrays(parts)
+            self._words, self._ids = pa.concat_arrays([self._words, stems, others]), ids
+        return ids.take(sources)
+
+
+def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return pa.array((encode([text])[0].ids for text in texts), pa.list_(pa.uint32()))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+    """Encode many words as one text, which takes half the time, unless one of them has the mark."""
+    mark_ids = _encode(tokenizer, [_MARK]).values.to_numpy()
+    for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        ids = _encode(tokenizer, [f" {_MARK} ".join([*some, ""])]).values.to_numpy()
+        marks = np.flatnonzero((ids[:, None] == mark_ids).any(axis=1))
+        if len(marks) == len(some):
+            yield arrays.as_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(some))))
+        else:
+            yield _encode(tokenizer, some)
+
+
+def _stems_and_trailers(words: pa.Array) -> Words:
+    """Each word as two parts, of which the second is empty unless a plain word has punctuation."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    folded = pc.if_else(is_plain, pc.utf8_lower(words), words)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(folded, _TRAILING), folded)
+    whole, first = (pc.binary_length(strings).to_numpy() for strings in (folded, stems))
+    cuts = arrays.bounds_of(np.column_stack([first, whole - first])).astype(np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), folded.buffers()[2])
+    parts = parts.dictionary_encode()
+    return Words(parts.dictionary, parts.indices.to_numpy(), 2 * np.arange(len(words) + 1))

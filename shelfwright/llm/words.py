@@ -10,6 +10,7 @@ import xxhash
 from shelfwright.llm import arrays
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_FOLDED = bytes(byte * (byte > 127 or chr(byte).isalnum()) for byte in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -50,6 +51,24 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, seeds), np.uint64, len(encoded))
 
 
+def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A quick hash of every search term, and each text's number of terms.
+
+    Terms end at ASCII characters other than letters and digits, and A to Z count as lower case.
+    They are told apart by their length and their first and last eight bytes.
+    """
+    padded = b" ".join([b" " * 7, *texts.cast(pa.binary()).to_numpy(False), b" " * 7])
+    folded = padded.translate(_FOLDED)
+    inside = np.frombuffer(folded, np.uint8) > 0
+    starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
+    eights = np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
+    lengths = (ends - starts).view(np.uint64)
+    spare = 64 - 8 * np.minimum(lengths, 8)
+    hashes = mix(mix(eights[starts] << spare) + (eights[ends - 8] >> spare) + lengths)
+    text_starts = 8 + arrays.bounds_of(pc.binary_length(texts).to_numpy() + 1)
+    return hashes, np.diff(np.searchsorted(starts, text_starts))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, so that every bit depends on all of them."""
     values = (values ^ (values >> np.uint64(32))) * _ODD

@@ -4,18 +4,21 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from shelfwright.llm import packing, queries
+from shelfwright.llm.tokens import Encoder
 from tests.llm.corpora import Texts, frame_of, tangled
 
 
 def ids_of(texts: Texts, file: str) -> dict[int, bytes]:
     tokenizer = Tokenizer.from_file(file)
-    encodings = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.values())
     return {n: np.array([*each.ids, 2], "<u4").tobytes() for n, each in zip(texts, encodings)}
 
 
@@ -31,7 +34,8 @@ def sequence_lengths(pieces: list, window: int) -> dict[int, int]:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_pieces_give_back_every_id(spark, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts = tangled(3) | {9000: "it 's <|endoftext|>ΟΔΟΣ e \N{COMBINING ACUTE ACCENT}\x1c\x85x"}
+    awkward = "it 's x^2 ^ <|endoftext|>ΟΔΟΣ e \N{COMBINING ACUTE ACCENT}\x1c\x85x"
+    texts = tangled(3) | {9000: awkward}
     packed = packing.pack_documents(frame_of(spark, texts), file, 2, 256, shard_bytes=60_000)
     pieces, joined = sorted(packed.collect()), defaultdict(bytes)
     for piece in pieces:
@@ -44,11 +48,23 @@ def test_the_pieces_give_back_every_id(spark, name):
 
     sequences = {row[0]: row for row in packing.assemble_sequences(packed, 7, 256).collect()}
     for piece in pieces:
-        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        assert sequences[piece.sequence_id].token_ids.startswith(piece.token_ids, 4 * piece.offset)
     for row in sequences.values():
         assert list(np.frombuffer(row.token_ids, "<u4")[row.length :]) == [7] * (256 - row.length)
 
 
+def test_encoding_by_word_equals_the_tokenizer_on_noise():
+    rng = random.Random(1)
+    bits = [*map(chr, range(0x180)), *"aeiou .,'s" * 20, "<|endoftext|>", "İΣ\N{COMBINING CARON}"]
+    encoder = Encoder(Path(queries.tokenizer_file()).read_text("utf-8"))
+    assert encoder.by_word
+    for count in (1, 3000, 3000):
+        texts = {n: "".join(rng.choices(bits, k=n % 40)) for n in range(count)}
+        ids, bounds = encoder.encode(pa.array(texts.values()))
+        ended = (np.append(own, 2).astype("<u4").tobytes() for own in np.split(ids, bounds[1:-1]))
+        assert dict(enumerate(ended)) == ids_of(texts, queries.tokenizer_file())
+
+
 def test_a_window_is_filled_with_documents_on_the_seeds_subject(spark):
     rng = random.Random(4)
     subjects = [[f"{letter}{other}" for other in "abcdefghijkl"] for letter in "mnopqrst"]
