@@ -28,6 +28,7 @@ from shelfwright.session import materialize, release
 _FOREST = "set_id long, root long, links long"
 # A set counts as this many tokens more than it has, which bounds the number of sets in a cell.
 _SET_OVERHEAD = 128
+_LEAST_CELL_TOKENS = 1 << 15
 
 
 def near_duplicates(
@@ -65,7 +66,8 @@ def near_duplicates(
 def _exact_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     """Each document's ``text_id``, the least id with its text, and ``copies``; and all bytes."""
     digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
-    digests = materialize(texts.select("doc_id", digest.alias("digest"), size.alias("bytes")), "digests")
+    digests = texts.select("doc_id", digest.alias("digest"), size.alias("bytes"))
+    digests = materialize(digests, "digests")
     groups = digests.groupBy("digest").agg(
         F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
     )
@@ -95,7 +97,10 @@ def _twin_classes(sets: DataFrame, described: DataFrame) -> DataFrame:
 
 def _link_sets(classes: DataFrame, threshold: Fraction, cell_tokens: int) -> DataFrame:
     """A stored row for each set and task that linked it: its ``root`` there, and ``links``."""
-    homes = materialize(_homes(classes, cell_tokens), "homes")
+    total, tasks = classes.agg(F.sum(_mass())).first()[0] or 0, corpus.shuffle_partitions(classes)
+    # A crowd that would fit into one cell is still split if it is more than one task's share.
+    cell_tokens = min(cell_tokens, max(total // tasks, _LEAST_CELL_TOKENS))
+    homes = materialize(_homes(classes, max(tasks, 4 * total // cell_tokens), cell_tokens), "homes")
     housed = classes.join(corpus.join_side(homes, 32), "set_id")
     visits = materialize(_visits(housed, threshold), "visits")
 
@@ -121,13 +126,11 @@ def _mass() -> Column:
     return F.col("shared") + _SET_OVERHEAD
 
 
-def _homes(classes: DataFrame, cell_tokens: int) -> DataFrame:
+def _homes(classes: DataFrame, cells: int, cell_tokens: int) -> DataFrame:
     """Each set's ``cell``, by its anchor, and ``kin``, the mass of all sets with that anchor.
 
     An anchor that outweighs a cell is spread over several.
     """
-    total = classes.agg(F.sum(_mass())).first()[0] or 0
-    cells = max(corpus.shuffle_partitions(classes), 4 * total // cell_tokens)
     anchors = classes.groupBy("anchor").agg(F.sum(_mass()).alias("kin"))
     share = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("kin") / cell_tokens))
     cell = F.pmod(F.xxhash64("anchor", share), F.lit(cells)).alias("cell")
@@ -142,9 +145,18 @@ def _visits(housed: DataFrame, threshold: Fraction) -> DataFrame:
     hosts = postings.groupBy("token", F.col("cell").alias("host")).agg(
         F.max("kin").alias("host_kin")
     )
+    # Most of a set's tokens are held by the same circle of cells, which it then looks up once.
+    circles = (
+        hosts.groupBy("token")
+        .agg(F.bit_xor(F.xxhash64("host", "host_kin")).alias("circle"), F.count("*").alias("cells"))
+        .where(F.col("cells") > 1)
+    )
+    asking, members = (
+        join_lookup(rows, circles, ["token"]).drop("token").distinct() for rows in (postings, hosts)
+    )
     outranked = F.array("kin", "cell") < F.array("host_kin", "host")
     return (
-        join_lookup(postings, hosts, ["token"])
+        join_lookup(asking, members.drop("cells"), ["circle"])
         .where(outranked & (F.col("cell") != F.col("host")))
         .select("set_id", "shared", F.col("host").alias("cell"))
         .distinct()
@@ -172,7 +184,8 @@ def _meet(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[co
         for one, other in similar_pairs(partner, hosts, threshold):
             if partner is not hosts:
                 # Two cells may visit each other, and a pair counts at only one of them.
-                due = np.where(kin[one] == kin[other], homes[one] < homes[other], kin[one] < kin[other])
+                tie = (kin[one] == kin[other]) & (homes[one] < homes[other])
+                due = (kin[one] < kin[other]) | tie
                 one, other = one[due], other[due]
             np.add.at(links, one, weights[other])
             np.add.at(links, other, weights[one])
@@ -202,8 +215,10 @@ def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _components(forest: DataFrame) -> DataFrame:
-    """Each linked set's ``component_id`` and ``links``. Sets with several roots tie tasks together."""
-    linked = forest.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("links").alias("links"))
+    """Each linked set's ``component_id`` and ``links``. A set with several roots ties them up."""
+    linked = forest.groupBy("set_id").agg(
+        F.min("root").alias("node"), F.sum("links").alias("links")
+    )
     ties = forest.join(linked, "set_id").select("node", F.col("root").alias("other"))
     labels = materialize(connected_components(ties), "root-labels")
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
