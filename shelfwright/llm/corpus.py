@@ -57,14 +57,18 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def map_chunks(
-    rows: DataFrame, work: Callable[..., Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    work: Callable[..., Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    sized_by: str = "text",
 ) -> DataFrame:
-    """Call ``work`` with the Arrow columns of about ``chunk_bytes`` of whole texts at a time."""
+    """Call ``work`` with the Arrow columns of rows with about ``chunk_bytes`` in ``sized_by``."""
     as_batch = _batch_maker(schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+            ends = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy())
             marks = np.linspace(0, ends[-1], max(1, round(ends[-1] / chunk_bytes)), endpoint=False)
             for start, stop in pairwise([*np.unique(np.searchsorted(ends, marks)), len(batch)]):
                 yield as_batch(work(*batch[start:stop].columns))

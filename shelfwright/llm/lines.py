@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm import corpus
+from shelfwright.llm import corpus, line_postings
 from shelfwright.llm.expressions import bind
 from shelfwright.operators.skew import join_lookup, sift
 from shelfwright.session import materialize, release
@@ -29,7 +29,9 @@ _LOW_BITS = 32 - _SLOT_BITS
 _WAVE_GROWTH = 32
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, threshold: float = 0.8, vectorized: bool = False
+) -> DataFrame:
     """Cut from ``text`` each line whose Jaccard similarity to an earlier one reaches ``threshold``.
 
     Lines end at line feeds. A line's tokens are its distinct lower-cased words, split at ASCII
@@ -37,11 +39,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     judged on the input, so the first of equal lines stays. Lines without words and null texts
     stay, and a line may have any length. Adds ``removed_lines``, the numbers from 0 of those that
     went. Odd ids and other columns are treated as ``corpus`` says, and no rows give no rows.
+
+    With ``vectorized``, the filters run in Python workers, as ``line_postings`` describes. The
+    result is the same, for less processor time and more memory on the executors.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
     docs = corpus.documents(docs)
-    removals = _removals(corpus.texts_of(docs), Fraction(threshold).limit_denominator(10_000))
+    share = Fraction(threshold).limit_denominator(10_000)
+    removals = _removals(corpus.texts_of(docs), share, vectorized)
     marked = corpus.annotate(docs, corpus.join_side(removals, 40 + 4 * F.size("removed_lines")))
 
     def without_removed(lines: Column) -> Column:
@@ -57,23 +63,22 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def _removals(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _removals(texts: DataFrame, threshold: Fraction, vectorized: bool) -> DataFrame:
     """A stored table of the documents that lose lines, with the numbers of those lines."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Most lines start with a word, which spares them the pattern.
     lines = lines.where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
     copies = _later_copies(lines)
     originals = lines.join(corpus.join_side(copies, 24), _PLACE, "anti")
-    hashes = F.transform(_tokens("line"), lambda word: F.hash(word)).alias("hashes")
-    hashed = originals.select(*_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
-    rarity = materialize(_rarity(hashed), "rarity")
-    profiles = materialize(_profiles(hashed, rarity, threshold), "line-profiles")
-    hashed.unpersist(blocking=True)
+    if vectorized:
+        lowered = originals.select(*_PLACE, F.lower("line").alias("text"))
+        postings = line_postings.promising_postings(lowered, threshold)
+    else:
+        postings = _promising_postings(originals, threshold)
 
-    postings = _promising_postings(profiles, threshold)
     suspects = materialize(postings.select(_PLACE).distinct(), "suspect-lines")
     wordings = materialize(lines.join(corpus.join_side(suspects, 24), _PLACE, "semi"), "wordings")
-    release(rarity, profiles, suspects)
+    release(suspects)
     waves = _later_matches(postings, wordings, threshold)
 
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
@@ -204,12 +209,18 @@ def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap.cast("long") * (above + below) >= sizes.cast("long") * above
 
 
-def _promising_postings(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _promising_postings(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """A stored table of the postings that pass the filters with any other, found by semi-joins.
 
     The shorter line of a pair is the indexed one. It shares more of its tokens, and so needs only
     the first part of its prefix.
     """
+    hashes = F.transform(_tokens("line"), lambda word: F.hash(word)).alias("hashes")
+    hashed = lines.select(*_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
+    rarity = materialize(_rarity(hashed), "rarity")
+    profiles = materialize(_profiles(hashed, rarity, threshold), "line-profiles")
+    hashed.unpersist(blocking=True)
+
     probes = _postings(profiles, threshold, threshold)
     index = _postings(profiles, threshold, 2 * threshold / (1 + threshold))
     elsewhere = reduce(or_, [F.col(name) != F.col(f"other_{name}") for name in _PLACE])
@@ -217,7 +228,7 @@ def _promising_postings(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     longer = materialize(probes.join(_as_other(index).hint("merge"), passes, "semi"), "probes")
     shorter = _as_other(sift(index, longer, "token")).join(longer.hint("merge"), passes, "semi")
     both = materialize(longer.union(shorter), "promising-postings")
-    release(longer)
+    release(rarity, profiles, longer)
     return both
 
 

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from shelfwright.llm import lines, queries
+from shelfwright.llm import line_postings, lines, queries
 from shelfwright.session import materialize
 from tests.llm.corpora import Texts, by_id, frame_of, tangled, words_of
 
@@ -31,10 +31,11 @@ def without_similar_lines(texts: Texts, percent: int) -> dict[int, tuple]:
     return found
 
 
+@pytest.mark.parametrize("vectorized", [False, True])
 @pytest.mark.parametrize("percent", [80, 55])
-def test_a_tangled_corpus(spark, percent):
+def test_a_tangled_corpus(spark, percent, vectorized):
     texts = tangled(percent)
-    cut = lines.remove_similar_lines(frame_of(spark, texts), percent / 100)
+    cut = lines.remove_similar_lines(frame_of(spark, texts), percent / 100, vectorized)
     assert by_id(cut, "text", "removed_lines") == without_similar_lines(texts, percent)
 
 
@@ -47,4 +48,21 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
 def test_the_table_of_rarities_is_not_copied_into_rows(spark):
     rows = spark.createDataFrame([(1, 0, [7, -7])], "doc_id long, line_no int, hashes array<int>")
     profiles = lines._profiles(rows, materialize(lines._rarity(rows), "rarity"), Fraction(4, 5))
-    assert " AS levels" not in profiles._jdf.queryExecution().executedPlan().toString()
+    assert " AS swaps" not in profiles._jdf.queryExecution().executedPlan().toString()
+
+
+def test_overfull_buckets_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(line_postings, "BUCKET_POSTINGS", 100)
+    monkeypatch.setattr(line_postings, "OVERFULL_POSTINGS", 100)
+    texts = tangled(7)
+    cut = lines.remove_similar_lines(frame_of(spark, texts), vectorized=True)
+    assert by_id(cut, "text", "removed_lines") == without_similar_lines(texts, 80)
+
+
+def test_lines_without_a_partner_leave_no_postings(spark):
+    texts = ["a b c d e", "f e d c b a", "a b c x y", "a", "p q r s t"]
+    rows = [(1, number, text) for number, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, line_no int, text string")
+    postings = line_postings.promising_postings(frame, Fraction(4, 5))
+    assert {row.line_no for row in postings.collect()} == {0, 1}
+    assert line_postings.promising_postings(frame.limit(0), Fraction(4, 5)).isEmpty()

@@ -1,5 +1,7 @@
 """Every operator on documents with missing and repeated ids, clashing columns, and no rows."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ CASES = [
     (score, "predicted", [1, 1, 1, 1]),
     (privacy.sanitize, "spans", [[], [], [], []]),
     (lines.remove_similar_lines, "text", ["x y z", "", None, ""]),
+    (partial(lines.remove_similar_lines, vectorized=True), "text", ["x y z", "", None, ""]),
     (exact.exact_duplicates, "keep_id", [2, 2, 4, 4]),
 ]
 
