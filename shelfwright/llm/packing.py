@@ -43,7 +43,6 @@ _SLICE = 32
 class _Settings(NamedTuple):
     window: int
     end_id: int
-    query_terms: int
 
 
 def pack_documents(
@@ -51,14 +50,13 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     window: int = 4096,
-    query_terms: int = 32,
     shard_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Cut the token ids of all documents, each followed by ``end_id``, into pieces of sequences.
 
     A piece has the ``length`` ids from ``start`` of the ``doc_tokens`` of ``doc_id``, as
     little-endian 32-bit ``token_ids``, and lies at ``offset`` in ``sequence_id``. A seed asks with
-    its ``query_terms`` weightiest terms, and equal scores go by id. The document that overflows a
+    all of its terms, and equal scores go by id. The document that overflows a
     window is cut and seeds the next, so only the last sequence of a shard has room left. A null or
     empty text is ``end_id`` alone, and a long one spans several sequences. Odd ids are treated as
     ``corpus`` says, other columns are ignored, and no rows give no rows.
@@ -72,7 +70,7 @@ def pack_documents(
     shards = materialize(_shards(census, shard_bytes), "shards")
     release(census)
     routed = texts.join(corpus.join_side(shards, 24), "doc_id")
-    work = partial(_pack_shard, shared, _Settings(window, end_id, query_terms))
+    work = partial(_pack_shard, shared, _Settings(window, end_id))
     return corpus.map_groups(routed, ["shard"], work, _PIECES)
 
 
@@ -149,19 +147,17 @@ def _shards(census: DataFrame, shard_bytes: int) -> DataFrame:
 class _Index:
     """The BM25 inverted index of one shard, which hands out each document once."""
 
-    def __init__(self, texts: pa.Array, statistics: dict, query_terms: int):
+    def __init__(self, texts: pa.Array, statistics: dict):
         hashes, self._docs, counts, lengths = _postings(texts)
         self._starts = arrays.run_bounds(hashes)
         self._sizes, terms = np.diff(self._starts), arrays.owners_of(self._starts)
         self._weights = statistics["rarity"][hashes & _LAST_SLOT] * bm25.saturation(
             counts, lengths[self._docs], statistics["mean_length"]
         )
-        # The bits of a positive float sort as it does. A term of one document finds no other.
+        # A term of one document finds no other.
         shared = np.flatnonzero(self._sizes[terms] > 1)
-        ranks = (self._docs[shared].astype(np.int64) << 32) - self._weights[shared].view(np.int32)
         bounds = arrays.bounds_of(np.bincount(self._docs[shared], minlength=len(lengths)))
-        by_weight = np.split(terms[shared][np.argsort(ranks)], bounds[1:-1])
-        self._queries = [own[:query_terms] for own in by_weight]
+        self._queries = np.split(terms[shared][np.argsort(self._docs[shared])], bounds[1:-1])
         self.unused = np.ones(len(lengths), bool)
 
     def neighbours(self, seed: int) -> Iterator[int]:
@@ -201,7 +197,7 @@ def _pack_shard(
     ids, bounds = shared.value["encoder"].encode(shard["text"])
     ids, bounds = np.insert(ids, bounds[1:], settings.end_id), bounds + np.arange(len(bounds))
 
-    index, sizes = _Index(shard["text"], shared.value, settings.query_terms), np.diff(bounds)
+    index, sizes = _Index(shard["text"], shared.value), np.diff(bounds)
     pieces = np.array(list(_fill_windows(index, sizes.tolist(), settings.window)))
     docs, starts, lengths, sequences, offsets = pieces.T
     packed = np.concatenate([ids[at : at + n] for at, n in zip(bounds[docs] + starts, lengths)])

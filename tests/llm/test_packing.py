@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfwright.llm import packing, queries
 from shelfwright.llm.tokens import Encoder
-from tests.llm.corpora import Texts, frame_of, tangled
+from tests.llm.corpora import Texts, frame_of, prose, tangled
 
 
 def ids_of(texts: Texts, file: str) -> dict[int, bytes]:
@@ -31,6 +31,17 @@ def sequence_lengths(pieces: list, window: int) -> dict[int, int]:
     return filled
 
 
+def bm25_scores(texts: Texts) -> np.ndarray:
+    """The score of every text (column) for all terms of every text (row). Ids count from 0."""
+    uses = [Counter(texts[n].split()) for n in range(len(texts))]
+    terms = sorted(set().union(*uses))
+    counts = np.array([[own[term] for term in terms] for own in uses])
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_pieces_give_back_every_id(spark, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -77,6 +88,16 @@ def test_a_window_is_filled_with_documents_on_the_seeds_subject(spark):
     assert sum(len(mix) > 1 for mix in mixes.values()) <= 8
 
 
+def test_a_seed_asks_with_all_of_its_terms(spark):
+    rng = random.Random(6)
+    texts = {n: prose(rng, 200, 400) for n in range(40)}
+    assert min(len(set(text.split())) for text in texts.values()) > 64
+    packed = packing.pack_documents(frame_of(spark, texts), queries.tokenizer_file(), 2, 1 << 16)
+    order = [piece.doc_id for piece in packed.orderBy("offset").collect()]
+    scores = bm25_scores(texts)[0]
+    assert order == [0, *sorted(range(1, 40), key=lambda n: -scores[n])]
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     pieces, done = sorted(queries.packed_pieces(spark, sample_dir).collect()), defaultdict(int)
     ids = ids_of(sample_texts, queries.tokenizer_file())
