@@ -1,13 +1,14 @@
 """Finds benchmark items in training documents, by BM25 retrieval and a check of the overlap.
 
 The items are indexed by their word n-grams. Every passage of every document is a query, which
-block-max WAND answers with all items above a threshold. The index is cut into shards of bounded
-size, which are broadcast, so the documents are never shuffled.
+block-max WAND answers with all items that score enough for a leak to be possible. The index is cut
+into shards of bounded size, which are broadcast, so the documents are never shuffled.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -27,19 +28,21 @@ _LEAKS = (
     "doc_id long, item_id long, passage_start long, score double, "
     "question_overlap double, answer_overlap double"
 )
+_ROUNDING = 1e-9
+# The index states an item's weights in units of the least score that a leak of it can have.
+_THRESHOLD = 1 - _ROUNDING
 
 
 class Criteria(NamedTuple):
     """When a passage counts as a leak of an item.
 
-    Terms are runs of ``term_words`` words. An item is retrieved at ``min_score`` of the BM25 score
-    that it has against itself. It is verified if the shared terms cover ``min_overlap`` of the
-    words of its question or of its answer, and ``min_words`` words unless it has fewer. So is an
-    excerpt of ``excerpt_words`` in a row, whatever share of the item that is.
+    Terms are runs of ``term_words`` words. An item has leaked if the shared terms cover
+    ``min_overlap`` of the words of its question or of its answer, and ``min_words`` words unless it
+    has fewer. An excerpt of ``excerpt_words`` in a row is a leak too, whatever share of the item
+    that is. Retrieval loses no passage that meets these rules.
     """
 
     term_words: int = 3
-    min_score: float = 0.15
     min_overlap: float = 0.5
     min_words: int = 10
     excerpt_words: int = 13
@@ -92,7 +95,8 @@ def find_leaks(
     found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for (number,) in shards.select("shard").distinct().collect():
         shard = shards.where(F.col("shard") == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index(shard, count, mean_length))
+        postings = _index(shard, count, mean_length, criteria)
+        index = docs.sparkSession.sparkContext.broadcast(postings)
         search = partial(_search, index, criteria, longest + criteria.term_words - 1)
         found.append(materialize(corpus.map_chunks(texts, search, _LEAKS), "leaks"))
         index.destroy()
@@ -156,8 +160,11 @@ def _sharded(entries: DataFrame, shard_words: int) -> DataFrame:
     )
 
 
-def _index(shard: pa.Table, items: int, mean_length: float) -> dict:
-    """The shard's posting lists, each item's weights summing to 1, and the words of its items."""
+def _index(shard: pa.Table, items: int, mean_length: float, criteria: Criteria) -> dict:
+    """The shard's posting lists and the words of its items.
+
+    An item's weights, times its entry in ``least_scores``, sum to 1.
+    """
     lists, words = shard["postings"].combine_chunks(), shard["words"].combine_chunks()
     terms, counts, holders = (field.to_numpy() for field in lists.flatten().flatten())
     owners = lists.value_parent_indices().to_numpy()
@@ -165,22 +172,55 @@ def _index(shard: pa.Table, items: int, mean_length: float) -> dict:
         counts, np.bincount(owners, counts)[owners], mean_length
     )
     weights /= np.bincount(owners, weights)[owners]
-    return wand.build_postings(terms.view(np.uint64), owners, weights) | {
+
+    terms, hashes = terms.view(np.uint64), words.flatten().to_numpy().view(np.uint64)
+    word_bounds = arrays.bounds_of(words.value_lengths().to_numpy())
+    starts, users = gram_starts(word_bounds, criteria.term_words)
+    uses = np.lexsort((gram_hashes(hashes, criteria.term_words)[starts], users))
+    order, shares = np.lexsort((terms, owners)), np.empty(len(uses))
+    shares[uses] = np.repeat((weights / counts)[order], counts[order])
+    question_words = shard["question_words"].to_numpy()
+    by_item = zip(np.split(shares, arrays.run_bounds(users)[1:-1]), question_words)
+    least_scores = np.array([_least_score(*item, criteria) for item in by_item])
+    return wand.build_postings(terms, owners, weights / least_scores[owners]) | {
         "item_ids": shard["item_id"].to_numpy(),
-        "question_words": shard["question_words"].to_numpy(),
-        "words": words.flatten().to_numpy().view(np.uint64),
-        "word_bounds": arrays.bounds_of(words.value_lengths().to_numpy()),
+        "least_scores": least_scores,
+        "question_words": question_words,
+        "words": hashes,
+        "word_bounds": word_bounds,
     }
 
 
+def _least_score(shares: np.ndarray, question_words: int, criteria: Criteria) -> float:
+    """A score that every passage reaches which ``_verify`` accepts for an item.
+
+    ``shares`` are the weights of the item's terms in text order. A repeated term scores once, so
+    its weight is divided among its uses. One use covers at most ``term_words`` words.
+    """
+    size = criteria.term_words
+
+    def to_cover(words: float, uses: np.ndarray) -> float:
+        return np.sort(uses)[: max(ceil(words / size - _ROUNDING), 1)].sum()
+
+    words = len(shares) + size - 1
+    question = question_words, shares[:question_words]
+    answer = words - question_words, shares[max(question_words - size + 1, 0) :]
+    part = min(to_cover(criteria.min_overlap * n, uses) for n, uses in (question, answer) if n)
+    overlap = max(part, to_cover(min(criteria.min_words, words), shares))
+    run = max(criteria.excerpt_words - size + 1, 1)
+    if run > len(shares):
+        return overlap
+    return min(overlap, np.convolve(shares, np.ones(run), "valid").min())
+
+
 def _search(
     shard: Broadcast, criteria: Criteria, stride: int, doc_ids: pa.Array, texts: pa.Array
 ) -> corpus.Columns:
     index, ids, leaks = shard.value, doc_ids.to_numpy(), []
     for text, start, terms in _promising_passages(index, criteria, stride, texts):
-        for item, score in wand.retrieve(index, terms, criteria.min_score):
+        for item, score in wand.retrieve(index, terms, _THRESHOLD):
             if overlaps := _verify(index, item, index["terms"][terms], criteria):
-                item_id = index["item_ids"][item]
+                item_id, score = index["item_ids"][item], score * index["least_scores"][item]
                 leaks.append((ids[text], item_id, start, round(score, 9), *overlaps))
     return list(zip(*leaks))
 
@@ -205,7 +245,7 @@ def _promising_passages(
     passages, terms = np.divmod(pairs, len(known))
     runs = arrays.run_bounds(passages)
     ceilings = np.add.reduceat(index["peaks"][terms], runs[:-1])
-    for query in np.flatnonzero(ceilings >= criteria.min_score):
+    for query in np.flatnonzero(ceilings >= _THRESHOLD):
         first = passages[runs[query]]
         text = np.searchsorted(bounds, first, "right") - 1
         yield text, first - bounds[text], terms[runs[query] : runs[query + 1]]

@@ -55,6 +55,33 @@ def test_planted_leaks_are_found_alike_in_one_shard_or_several(spark):
     assert sorted(decontamination.find_leaks(docs, table, shard_words=100).collect()) == rows
 
 
+def test_short_leaks_of_long_items_are_found(spark):
+    # The items and the documents are made up for the test.
+    words = [[f"i{n}w{at}" for at in range(size)] for n, size in enumerate([400, 150, 900])]
+    words[2][300:340] = ["tick", "tock"] * 20
+    items = [(n, " ".join(own[:-20]), " ".join(own[-20:])) for n, own in enumerate(words)]
+    scattered = [word for at in range(130, 146, 4) for word in [*words[1][at : at + 3], "other"]]
+    leaked = [
+        (0, words[0][100:113]),
+        (0, words[0][200:250]),
+        (0, words[0][374:387]),
+        (1, words[1][-20:]),
+        (1, words[1][-10:]),
+        (1, scattered),
+        (2, words[2][300:313]),
+    ]
+    clean = [(0, words[0][100:112]), (1, words[1][-9:]), (1, scattered[:-4])]
+    rng = random.Random(7)
+    texts = {
+        n: " ".join([prose(rng, 895), *quote, prose(rng, 50)])
+        for n, (_, quote) in enumerate(leaked + clean)
+    }
+    found = decontamination.find_leaks(frame_of(spark, texts), spark.createDataFrame(items, ITEMS))
+    scores = {(row.doc_id, row.item_id): row.score for row in found.collect()}
+    assert set(scores) == {(n, item) for n, (item, _) in enumerate(leaked)}
+    assert scores[0, 0] == pytest.approx(11 / 398)
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = [(1, "Who? Why? Me."), (2, "No break"), (3, None), (4, "a\nb\n")]
     split = decontamination.split_items(spark.createDataFrame(texts, "item_id long, text string"))
