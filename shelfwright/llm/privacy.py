@@ -5,12 +5,15 @@ information in the corpus, as a share of the entity's information content: 1 mea
 reads the term knows the entity. Everything here is a native Spark expression.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm import corpus
 from shelfwright.llm.expressions import excerpts
-from shelfwright.operators.skew import join_lookup
+from shelfwright.operators.skew import join_lookup, salted_join, with_group_size
 from shelfwright.session import materialize, release
 
 # The look-behinds and possessive repeats change no match. They keep long runs from taking
@@ -25,16 +28,16 @@ KINDS = (*PATTERNS, "term")
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LETTERS = 3
 _REMOVED = "[REDACTED]"
+# Words meet the mentions that they overlap by stretches of this length, which changes no result.
+_STRETCH = 200
 
 
-def sanitize(
-    docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2, reach: int = 200
-) -> DataFrame:
+def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Replace the personal data in ``text``, and the terms that disclose it.
 
-    A term, in lower case, co-occurs with an entity in each document where it stands within
-    ``reach`` characters of it. If it does so in ``min_support`` documents and discloses more than
-    ``max_disclosure``, it is hidden throughout those documents. It is generalised to its first
+    A term, in lower case, co-occurs with an entity in each document that holds both, however far
+    apart. If it does so in ``min_support`` documents and discloses more than ``max_disclosure``,
+    it is hidden throughout every document that holds the entity. It is generalised to its first
     letters, or removed if these disclose too much as well. Documents without entities, and null
     texts, stay as they are.
 
@@ -45,17 +48,19 @@ def sanitize(
     docs = corpus.documents(docs)
     texts = corpus.texts_of(docs)
     mentions = materialize(_mentions(texts), "mentions")
-    exposed = texts.join(corpus.join_side(mentions.select("doc_id"), 16), "doc_id", "semi")
-    words = _matches(exposed, {"term": _TERM}).withColumn("term", F.lower("value"))
-    words = materialize(words.select("doc_id", "start", "end", "term"), "words")
-    contexts = materialize(_contexts(words, mentions, reach), "contexts")
-    risks = _disclosures(texts, mentions, contexts, min_support)
-    risks = materialize(risks.where(F.col("disclosure") > max_disclosure), "risks")
+    held = mentions.select("doc_id", "entity").distinct()
+    held = with_group_size(held, ["entity"], "with_entity")
+    entities = materialize(held.where(F.col("with_entity") >= min_support), "entities")
+    discloses = partial(_discloses, texts.count(), max_disclosure, min_support)
+    pairs = materialize(_pairs(texts, entities, min_support, discloses), "pairs")
+    counted = pairs.groupBy("entity", "form", "with_entity", "with_form").count()
+    risks = materialize(counted.where(discloses(F.col("count"))), "risks")
+    hidden = materialize(_hidden_terms(pairs, risks), "hidden")
 
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     spans = mentions.select("doc_id", "kind", "start", "end", label)
-    listed = materialize(_per_document(spans.union(_term_spans(words, contexts, risks))), "spans")
-    release(mentions, words, contexts, risks)
+    listed = materialize(_per_document(spans.union(_term_spans(texts, hidden, mentions))), "spans")
+    release(mentions, entities, pairs, risks, hidden)
     marked = corpus.annotate(docs, corpus.join_side(listed, 40 + 80 * F.size("spans")))
     public = F.transform("spans", lambda span: span.dropFields("resume"))
     return marked.withColumns(
@@ -110,63 +115,69 @@ def _stem(term: Column) -> Column:
     return F.concat(F.substring(term, 1, _STEM_LETTERS), F.lit("*"))
 
 
-def _contexts(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each word near a mention, with the ``entity`` and whether the word is ``inside`` it.
+def _texts_in(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """The texts of the documents that a stored ``table`` names."""
+    return texts.join(corpus.join_side(table.select("doc_id").distinct(), 16), "doc_id", "semi")
 
-    They meet by stretch of text, so a long document does not pair all words with all mentions.
-    """
 
-    def stretches(first: Column, last: Column) -> Column:
-        size = max(reach, 1)
-        return F.explode(F.sequence(F.floor(first / size), F.floor(last / size))).alias("stretch")
+def _forms(texts: DataFrame) -> DataFrame:
+    """Each distinct ``form`` of each document: its terms and their generalisations."""
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    terms = F.transform(spellings, lambda word: F.lower(word)).alias("terms")
+    forms = F.explode_outer(F.array_union("terms", F.transform("terms", _stem))).alias("form")
+    return texts.select("doc_id", terms).select("doc_id", forms)
 
-    start, end, begins, ends = (F.col(name) for name in ("start", "end", "begins", "ends"))
-    around = mentions.select("doc_id", "entity", start.alias("begins"), end.alias("ends"))
-    inside = ((end > begins) & (start < ends)).alias("inside")
-    return (
-        words.select("*", stretches(start, end))
-        .join(around.select("*", stretches(begins - reach, ends + reach)), ["doc_id", "stretch"])
-        .where((end > begins - reach) & (start < ends + reach))
-        .select("doc_id", "start", "term", "entity", inside)
-    )
+
+def _discloses(documents: int, max_disclosure: float, min_support: int, together: Column) -> Column:
+    """Whether a form gives an entity away if they share ``together`` of all ``documents``."""
+    information = F.log(F.lit(float(documents)) / F.col("with_entity"))
+    mutual = information + F.log(together / F.col("with_form"))
+    return (together >= min_support) & (F.try_divide(mutual, information) > max_disclosure)
 
 
-def _disclosures(
-    texts: DataFrame, mentions: DataFrame, contexts: DataFrame, min_support: int
+def _pairs(
+    texts: DataFrame, entities: DataFrame, min_support: int, discloses: Callable[[Column], Column]
 ) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``form``, a term or a generalisation."""
-    forms = F.explode(F.array("term", _stem(F.col("term")))).alias("form")
-    together = (
-        contexts.select("doc_id", "entity", forms)
-        .groupBy("entity", "form")
-        .agg(F.count_distinct("doc_id").alias("together"))
-        .where(F.col("together") >= min_support)
-    )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
-    terms = texts.select(F.transform(spellings, lambda word: F.lower(word)).alias("terms"))
-    held = F.explode_outer(F.array_union("terms", F.transform("terms", _stem))).alias("form")
-    holders = terms.select(held).groupBy("form").agg(F.count("*").alias("with_form"))
+    """Each ``entity`` of each document with each ``form`` there that might disclose it.
 
-    information = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_form"))
-    counted = join_lookup(join_lookup(together, entities, ["entity"]), holders, ["form"])
-    return counted.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
+    Two share no more documents than the rarer has, so a pair that fails even then is left out.
+    """
+    holders = _forms(texts).groupBy("form").agg(F.count("*").alias("with_form"))
+    holders = holders.where(F.col("with_form") >= min_support)
+    forms = join_lookup(_forms(_texts_in(texts, entities)), holders, ["form"])
+    at_most = F.least("with_entity", "with_form")
+    return salted_join(forms, entities, ["doc_id"]).where(discloses(at_most))
 
 
-def _term_spans(words: DataFrame, contexts: DataFrame, risks: DataFrame) -> DataFrame:
+def _hidden_terms(pairs: DataFrame, risks: DataFrame) -> DataFrame:
+    """Each ``term`` that discloses an entity of its document, with its ``replacement``."""
     term, pair = F.col("term"), ["entity", "form"]
-    telling = join_lookup(contexts.withColumn("form", term), risks, pair, "semi")
+    terms = pairs.where(~F.col("form").endswith("*")).select("doc_id", *pair)
+    telling = join_lookup(terms, risks, pair, "semi").withColumnRenamed("form", "term")
     stems = join_lookup(telling.withColumn("form", _stem(term)), risks, pair, "left")
-    is_safe = (F.count("disclosure") == 0) & (F.length(term) > _STEM_LETTERS)
-    hidden = stems.groupBy("doc_id", "term").agg(
+    is_safe = (F.count("with_form") == 0) & (F.length(term) > _STEM_LETTERS)
+    return stems.groupBy("doc_id", "term").agg(
         F.when(is_safe, _stem(term)).otherwise(_REMOVED).alias("replacement")
     )
-    return (
-        words.join(hidden, ["doc_id", "term"])
-        .join(contexts.where("inside"), ["doc_id", "start"], "anti")
-        .select("doc_id", F.lit("term").alias("kind"), "start", "end", "replacement")
+
+
+def _term_spans(texts: DataFrame, hidden: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The uses of the ``hidden`` terms, but for those inside a mention."""
+    start, end = F.col("start"), F.col("end")
+    stretch = F.explode(F.sequence(F.floor(start / _STRETCH), F.floor(end / _STRETCH)))
+    words = _matches(_texts_in(texts, hidden), {"term": _TERM}).withColumn("term", F.lower("value"))
+    uses = words.join(hidden, ["doc_id", "term"])
+    taken = mentions.withColumn("stretch", stretch).select(
+        "doc_id", "stretch", start.alias("begins"), end.alias("ends")
+    )
+    inside = (
+        uses.withColumn("stretch", stretch)
+        .join(taken, ["doc_id", "stretch"])
+        .where((end > F.col("begins")) & (start < F.col("ends")))
+        .select("doc_id", "start")
     )
+    outside = uses.join(inside, ["doc_id", "start"], "anti")
+    return outside.select("doc_id", "kind", "start", "end", "replacement")
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

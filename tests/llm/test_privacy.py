@@ -34,17 +34,11 @@ def entities_in(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
-def telling_terms(texts: Texts, limit: float = 0.9, reach: int = 200) -> dict[int, list]:
+def telling_terms(texts: Texts, limit: float = 0.9) -> dict[int, list]:
     words = {n: list(re.finditer(r"[^\W_]+", text or "")) for n, text in texts.items()}
     spans = {n: entities_in(text) for n, text in texts.items()}
-    near = {
-        (n, entity, word[0].lower())
-        for n in texts
-        for _, start, end, entity in spans[n]
-        for word in words[n]
-        if word.end() > start - reach and word.start() < end + reach
-    }
-    together = Counter((entity, term) for _, entity, term in near)
+    pairs = {(n, span[3], word[0].lower()) for n in texts for span in spans[n] for word in words[n]}
+    together = Counter((entity, term) for _, entity, term in pairs)
     with_entity = Counter(entity for n in texts for entity in {span[3] for span in spans[n]})
     with_term = Counter(term for n in texts for term in {word[0].lower() for word in words[n]})
 
@@ -53,7 +47,7 @@ def telling_terms(texts: Texts, limit: float = 0.9, reach: int = 200) -> dict[in
         information = math.log(len(texts) / with_entity[entity])
         return together[entity, term] >= 2 and math.log(lift) > limit * information
 
-    hidden = {(n, term) for n, entity, term in near if discloses(entity, term)}
+    hidden = {(n, term) for n, entity, term in pairs if discloses(entity, term)}
     return {
         n: [
             ("term", *word.span())
@@ -75,7 +69,7 @@ def test_entities_in_noise_and_in_very_long_runs(spark):
     texts |= {900: "7" * 300_000, 901: "a@" + "b." * 50_000 + "c", 902: "1.1.1.1 " * 20_000}
     expected |= {900: [], 901: [("email", 0, 100_003)]}
     expected[902] = [("ip", at, at + 7) for at in range(0, 160_000, 8)]
-    found = by_id(privacy.sanitize(frame_of(spark, texts), 1.1, reach=20), "spans", "text")
+    found = by_id(privacy.sanitize(frame_of(spark, texts), 1.1), "spans", "text")
     assert {n: [span[:3] for span in row[0]] for n, row in found.items()} == expected
     assert found[902][1] == "[IP] " * 20_000
     assert all(text == texts[n] for n, (spans, text) in found.items() if not spans)
@@ -92,6 +86,20 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert all(found[n] == (texts[n],) for n in range(60))
 
 
+def test_terms_disclose_an_entity_from_anywhere_in_the_document(spark):
+    # The letters, names and addresses are made up for the test.
+    body = "thanks for the order " * 60
+    texts = {n: f"Dear {body}" for n in range(60)}
+    texts |= {n: f"Dear Zyxor {body} z@mail.example" for n in (100, 101)}
+    texts |= {n: f"{body} Quillon q@post.example" for n in (102, 103)}
+    texts[104] = f"Quillon {body} q@post.example"
+    expected = texts | {n: f"Dear [REDACTED] {body} [EMAIL]" for n in (100, 101)}
+    expected |= {n: f"{body} [REDACTED] [EMAIL]" for n in (102, 103)}
+    expected[104] = f"[REDACTED] {body} [EMAIL]"
+    found = by_id(privacy.sanitize(frame_of(spark, texts)), "text")
+    assert {n: text for n, (text,) in found.items()} == expected
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     def places(spans: list) -> str:
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in spans)
