@@ -2,12 +2,15 @@
 
 One pass gathers the corpus's BM25 statistics and gives each document a *topic*, the two least
 hashes of its terms. Documents are cut, in topic order, into shards of bounded size, so that those
-with a similar vocabulary mostly share one. A task indexes a shard and fills window after window
-with the unused neighbours of a seed document.
+with a similar vocabulary mostly share one. A task indexes a shard. Window after window is filled
+with the unused documents of the whole corpus that match a seed document best. A corpus of one shard
+is packed by the task that indexes it. Otherwise many seeds at a time ask all shards.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,25 +22,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm import arrays, bm25, corpus
+from shelfwright.llm.shard_search import Shard, ShardedIndex
 from shelfwright.llm.tokens import Encoder
 from shelfwright.llm.words import term_hashes
 from shelfwright.operators.skew import join_lookup, running_total
-from shelfwright.session import materialize, release
+from shelfwright.session import materialize, read_together, release
 
 _CENSUS = (
     "doc_id array<long>, topic array<long>, bytes array<long>, "
     "slot array<int>, holders array<int>, words long"
 )
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, "
-    "sequence_id long, offset long, token_ids binary"
-)
+_PLACES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
+_PIECES = f"{_PLACES}, token_ids binary"
+_INDEXED = "shard long, place long, doc_id long, doc_tokens long, token_ids binary, index binary"
 # Document frequencies are counted in hashed slots, which bounds their broadcast at 4 MB.
 _SLOT_BITS = 20
 _LAST_SLOT = (1 << _SLOT_BITS) - 1
 # A document counts as this many bytes more than it has, which bounds their number in a shard.
 _DOC_OVERHEAD = 256
 _SLICE = 32
+_WINDOWS_PER_LANE = 8
+_MOST_LANES = 4096
+# These bound the matches of one search. A seed whose matches run out asks again, for more.
+_LEAST_DEPTH = 64
+_MATCHES_AT_ONCE = 1 << 20
+_PLACES_AT_ONCE = 1 << 17
 
 
 class _Settings(NamedTuple):
@@ -56,10 +65,11 @@ def pack_documents(
 
     A piece has the ``length`` ids from ``start`` of the ``doc_tokens`` of ``doc_id``, as
     little-endian 32-bit ``token_ids``, and lies at ``offset`` in ``sequence_id``. A seed asks with
-    all of its terms, and equal scores go by id. The document that overflows a
-    window is cut and seeds the next, so only the last sequence of a shard has room left. A null or
-    empty text is ``end_id`` alone, and a long one spans several sequences. Odd ids are treated as
-    ``corpus`` says, other columns are ignored, and no rows give no rows.
+    all of its terms in all shards, and equal scores go by id. The document that overflows a window
+    is cut and seeds the next. Once all windows are open, its rest stays a neighbour for other
+    seeds, so only one sequence has room left. A null or empty text is ``end_id`` alone, and a long
+    one spans several sequences. Odd ids are treated as ``corpus`` says, other columns are ignored,
+    and no rows give no rows.
     """
     texts = corpus.texts_of(corpus.documents(docs))
     census = corpus.map_chunks(texts, _census, _CENSUS, 2 * corpus.CHUNK_BYTES)
@@ -70,8 +80,13 @@ def pack_documents(
     shards = materialize(_shards(census, shard_bytes), "shards")
     release(census)
     routed = texts.join(corpus.join_side(shards, 24), "doc_id")
-    work = partial(_pack_shard, shared, _Settings(window, end_id))
-    return corpus.map_groups(routed, ["shard"], work, _PIECES)
+    if shards.select("shard").distinct().count() <= 1:
+        work = partial(_pack_shard, shared, _Settings(window, end_id))
+        return corpus.map_groups(routed, ["shard"], work, _PIECES)
+    indexed = corpus.map_groups(routed, ["shard"], partial(_index_shard, shared, end_id), _INDEXED)
+    indexed = materialize(indexed, "indexed")
+    release(shards)
+    return _pack_across_shards(indexed, window)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
@@ -144,21 +159,29 @@ def _shards(census: DataFrame, shard_bytes: int) -> DataFrame:
     return join_lookup(docs, laid, ["topic"]).select("doc_id", shard)
 
 
+def _posting_lists(texts: pa.Array, statistics: dict) -> tuple[np.ndarray, ...]:
+    """The distinct terms, the size of each one's list, and the lists' documents and weights."""
+    hashes, docs, counts, lengths = _postings(texts)
+    starts = arrays.run_bounds(hashes)
+    weights = statistics["rarity"][hashes & _LAST_SLOT] * bm25.saturation(
+        counts, lengths[docs], statistics["mean_length"]
+    )
+    docs = docs.astype(np.min_scalar_type(len(texts)))
+    return hashes[starts[:-1]], np.diff(starts).astype(np.int32), docs, weights
+
+
 class _Index:
-    """The BM25 inverted index of one shard, which hands out each document once."""
+    """The BM25 inverted index of a corpus of one shard, which hands out each document once."""
 
     def __init__(self, texts: pa.Array, statistics: dict):
-        hashes, self._docs, counts, lengths = _postings(texts)
-        self._starts = arrays.run_bounds(hashes)
-        self._sizes, terms = np.diff(self._starts), arrays.owners_of(self._starts)
-        self._weights = statistics["rarity"][hashes & _LAST_SLOT] * bm25.saturation(
-            counts, lengths[self._docs], statistics["mean_length"]
-        )
+        _, self._sizes, self._docs, self._weights = _posting_lists(texts, statistics)
+        self._starts = arrays.bounds_of(self._sizes)
+        terms = arrays.owners_of(self._starts)
         # A term of one document finds no other.
         shared = np.flatnonzero(self._sizes[terms] > 1)
-        bounds = arrays.bounds_of(np.bincount(self._docs[shared], minlength=len(lengths)))
+        bounds = arrays.bounds_of(np.bincount(self._docs[shared], minlength=len(texts)))
         self._queries = np.split(terms[shared][np.argsort(self._docs[shared])], bounds[1:-1])
-        self.unused = np.ones(len(lengths), bool)
+        self.unused = np.ones(len(texts), bool)
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """The unused documents from the best match for ``seed`` down. Each is used once given."""
@@ -187,16 +210,20 @@ def _fill_windows(index: _Index, sizes: list[int], window: int) -> Iterator[tupl
             sequence, offset = sequence + 1, 0
 
 
-def _pack_shard(
-    shared: Broadcast, settings: _Settings, batches: Iterator[pa.RecordBatch]
-) -> Iterator[corpus.Columns]:
+def _encoded(shared: Broadcast, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of the texts, each followed by ``end_id``, and each text's bounds."""
     # A broadcast value lasts as long as its Python worker, and so do the words the encoder knows.
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(shared.value["tokenizer"])
-    shard = pa.concat_batches(list(batches)).sort_by("doc_id")
-    ids, bounds = shared.value["encoder"].encode(shard["text"])
-    ids, bounds = np.insert(ids, bounds[1:], settings.end_id), bounds + np.arange(len(bounds))
+    ids, bounds = shared.value["encoder"].encode(texts)
+    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
 
+def _pack_shard(
+    shared: Broadcast, settings: _Settings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[corpus.Columns]:
+    shard = pa.concat_batches(list(batches)).sort_by("doc_id")
+    ids, bounds = _encoded(shared, shard["text"], settings.end_id)
     index, sizes = _Index(shard["text"], shared.value), np.diff(bounds)
     pieces = np.array(list(_fill_windows(index, sizes.tolist(), settings.window)))
     docs, starts, lengths, sequences, offsets = pieces.T
@@ -210,3 +237,92 @@ def _pack_shard(
         offsets,
         arrays.pack(packed, arrays.bounds_of(lengths), 4),
     ]
+
+
+def _index_shard(
+    shared: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[corpus.Columns]:
+    shard = pa.concat_batches(list(batches)).sort_by("doc_id")
+    ids, bounds = _encoded(shared, shard["text"], end_id)
+    doc_ids, sizes = shard["doc_id"].to_numpy(), np.diff(bounds)
+    index = Shard(doc_ids, sizes, *_posting_lists(shard["text"], shared.value))
+    once = [index.to_bytes(), *[None] * (len(shard) - 1)]
+    yield [shard["shard"], np.arange(len(shard)), doc_ids, sizes, arrays.pack(ids, bounds, 4), once]
+
+
+@dataclass
+class _Lane:
+    """A chain of windows, each seeded by the document that overflowed the one before."""
+
+    sequence: int
+    seed: int = -1
+    offset: int = 0
+    room: int = 0
+    depth: int = _LEAST_DEPTH
+
+
+class _Filler:
+    """Fills the windows of many lanes, each time with the best match that nobody has taken."""
+
+    def __init__(self, index: ShardedIndex, window: int):
+        self._index, self._window = index, window
+        # Windows are opened for just the tokens that there are, so all but the last end up full.
+        self._unopened = index.tokens
+        self._cut_at = {}
+
+    def places(self) -> Iterator[tuple]:
+        """Give the columns of ``_PLACES`` for every piece of the corpus."""
+        count = min(-(-self._index.tokens // (self._window * _WINDOWS_PER_LANE)), _MOST_LANES)
+        lanes = []
+        for number, seed in enumerate(self._index.scattered(count)):
+            lanes.append(_Lane(sequence=(number << 32) - 1))
+            yield from self._place(lanes[-1], *seed)
+        while lanes := list(filter(self._has_room, lanes)):
+            wanted = accumulate(lane.depth for lane in lanes)
+            asking = lanes[: sum(matches <= _MATCHES_AT_ONCE for matches in wanted)]
+            found = self._index.search({lane.seed: lane.depth for lane in asking})
+            for lane in asking:
+                yield from self._fill(lane, found[lane.seed])
+            lanes = lanes[len(asking) :] + asking
+
+    def _has_room(self, lane: _Lane) -> bool:
+        return bool(lane.room or self._unopened)
+
+    def _fill(self, lane: _Lane, matches: np.ndarray) -> Iterator[tuple]:
+        sequence, needed = lane.sequence, 4 * lane.depth
+        for at in np.flatnonzero(self._index.unused[matches["number"]]).tolist():
+            match = (int(matches[name][at]) for name in ("doc_id", "number", "tokens"))
+            yield from self._place(lane, *match)
+            if lane.sequence != sequence or not self._has_room(lane):
+                needed = 2 * at
+                break
+        lane.depth = _LEAST_DEPTH
+        while lane.depth < min(needed, _MATCHES_AT_ONCE):
+            lane.depth = min(4 * lane.depth, _MATCHES_AT_ONCE)
+
+    def _place(self, lane: _Lane, doc_id: int, number: int, tokens: int) -> Iterator[tuple]:
+        start = self._cut_at.pop(number, 0)
+        while start < tokens and self._has_room(lane):
+            if not lane.room:
+                lane.sequence, lane.seed, lane.offset = lane.sequence + 1, number, 0
+                lane.room = min(self._window, self._unopened)
+                self._unopened -= lane.room
+            length = min(tokens - start, lane.room)
+            yield doc_id, start, length, tokens, lane.sequence, lane.offset
+            start, lane.offset, lane.room = start + length, lane.offset + length, lane.room - length
+        if start < tokens:
+            self._cut_at[number] = start
+        else:
+            self._index.unused[number] = False
+
+
+def _pack_across_shards(indexed: DataFrame, window: int) -> DataFrame:
+    names, tables = [field.split()[0] for field in _PLACES.split(",")], []
+    for places in batched(_Filler(ShardedIndex(indexed), window).places(), _PLACES_AT_ONCE):
+        table = pa.table(list(np.array(places).T), names=names)
+        tables.append(materialize(indexed.sparkSession.createDataFrame(table), "places"))
+    placed = indexed.select("doc_id", "token_ids").join(
+        corpus.join_side(read_together(tables), 64), "doc_id"
+    )
+    ids = F.col("token_ids").substr(4 * F.col("start") + 1, 4 * F.col("length"))
+    return placed.select(*names, ids.alias("token_ids"))

@@ -98,6 +98,31 @@ def test_a_seed_asks_with_all_of_its_terms(spark):
     assert order == [0, *sorted(range(1, 40), key=lambda n: -scores[n])]
 
 
+def test_every_neighbour_is_the_best_one_left_in_any_shard(spark):
+    rng = random.Random(9)
+    # The seeds among the copies all want the same matches, so some have to ask again.
+    made = [prose(rng, rng.randrange(20, 120), 600) for _ in range(200)]
+    texts = dict(enumerate(made + [prose(rng, 30, 600)] * 150 + [""] * 80))
+    docs, scores = frame_of(spark, texts), bm25_scores(texts)
+    packed = packing.pack_documents(docs, queries.tokenizer_file(), 2, 1024, shard_bytes=30_000)
+    pieces, lanes, seeds = packed.orderBy("sequence_id", "offset").collect(), defaultdict(list), {}
+    for piece in pieces:
+        lanes[piece.sequence_id >> 32].append(piece)
+    left = np.bincount([piece.doc_id for piece in pieces])
+    assert len(left) == len(texts) and left.all()
+    while before := left.sum():
+        for lane, waiting in lanes.items():
+            while waiting:
+                doc = waiting[0].doc_id
+                if waiting[0].offset == 0:
+                    seeds[lane] = doc
+                elif scores[seeds[lane], doc] < scores[seeds[lane], left > 0].max() - 1e-4:
+                    break
+                left[waiting.pop(0).doc_id] -= 1
+        assert left.sum() < before, "every open window passes over a better neighbour"
+    assert sum(length < 1024 for length in sequence_lengths(pieces, 1024).values()) <= 1
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     pieces, done = sorted(queries.packed_pieces(spark, sample_dir).collect()), defaultdict(int)
     ids = ids_of(sample_texts, queries.tokenizer_file())
