@@ -8,7 +8,7 @@ from shelfwright.functions.text import words
 from shelfwright.models.examples import offer_descriptions
 from shelfwright.operators.cleaning import parse_prices
 from shelfwright.operators.prices import middle_prices
-from shelfwright.operators.skew import join_lookup
+from shelfwright.operators.skew import broadcast_if_small, join_lookup
 from shelfwright.session import materialize, materialize_measured, release
 
 # A price that is far off its estimate is probably misread. It counts as e times off and no more.
@@ -17,6 +17,8 @@ _LARGEST_LOG_PRICE = 700.0
 _LEVELS = ("sub_category", "category")
 # Imagined offers at the usual price, so that a cue seen once or twice is not trusted fully.
 _DOUBT = 10
+# An offer's cues are spread over one row for each so many of its descriptions.
+_DESCRIPTIONS_PER_ROW = 64
 
 
 def estimate_prices(listings: DataFrame, steps: int = 4) -> DataFrame:
@@ -30,26 +32,56 @@ def estimate_prices(listings: DataFrame, steps: int = 4) -> DataFrame:
     price = F.col("price")
     texts = offer_descriptions(listings, *_LEVELS, "sub_sub_category", "product", "price")
     texts = materialize(parse_prices(texts), "offer-texts")
-    leaf = F.concat(F.lit("leaf:"), "sub_sub_category")
-    offers = texts.groupBy("url", "is_new").agg(F.min(F.when(price > 0, price)).alias("price"))
-    offers = offers.select("url", "price", (~F.col("is_new") & price.isNotNull()).alias("is_known"))
-    placements = join_lookup(texts.select("url", *_LEVELS).distinct(), offers, ["url"])
+    offers = texts.groupBy("url", "is_new").agg(
+        F.min(F.when(price > 0, price)).alias("price"),
+        F.ceil(F.count("*") / _DESCRIPTIONS_PER_ROW).alias("parts"),
+    )
+    is_known = (~F.col("is_new") & price.isNotNull()).alias("is_known")
+    offers = _numbered(offers.select("url", "price", is_known, "parts"), "offer")
+    described = materialize(
+        join_lookup(texts.drop("price", "is_new"), offers, ["url"]).drop("url"), "described"
+    )
+    release(texts)
+    placements = described.select("offer", "price", "is_known", *_LEVELS).distinct()
     levelled = _with_price_level(materialize(placements, "placements"))
     level = F.avg(_exact(F.col("level"))).alias("level")
-    fitted = materialize(levelled.groupBy("url", "price", "is_known").agg(level), "levelled")
+    fitted = materialize(levelled.groupBy("offer", "price", "is_known").agg(level), "levelled")
 
-    own_cues = F.array_compact(F.array_append(words(F.coalesce("product", F.lit(""))), leaf))
-    names = texts.select("url", "product", "sub_sub_category").distinct()
-    cues = materialize(names.select("url", F.explode(own_cues).alias("cue")).distinct(), "cues")
+    cues, distinct_cues = _cue_lists(described)
     stored = fitted
     for _ in range(steps):
-        pulled, scale = _pull_by_cues(fitted, cues)
+        pulled, scale = _pull_by_cues(fitted, cues, distinct_cues)
         release(stored)
         moved = (F.col("level") + scale * F.col("pull")).alias("level")
-        stored, fitted = pulled, pulled.select("url", "price", "is_known", moved)
-    release(texts, cues)
+        stored, fitted = pulled, pulled.select("offer", "price", "is_known", moved)
+    release(described, cues)
     estimate = F.exp(F.least("level", F.lit(_LARGEST_LOG_PRICE))).alias("estimated_price")
-    return fitted.where(~F.col("is_known")).select("url", price.alias("listed_price"), estimate)
+    estimates = fitted.where(~F.col("is_known")).select("offer", estimate)
+    asked = offers.where(~F.col("is_known")).join(estimates, "offer")
+    return asked.select("url", price.alias("listed_price"), "estimated_price")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store the rows, each with a number of its own, which is cheaper to shuffle than its text."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"{name}-numbers")
+
+
+def _cue_lists(described: DataFrame) -> tuple[DataFrame, int]:
+    """A stored table of each offer's distinct ``cues`` as numbers, and how many cues there are."""
+    leaf = F.concat(F.lit("leaf:"), "sub_sub_category")
+    own_cues = F.array_compact(F.array_append(words(F.coalesce("product", F.lit(""))), leaf))
+    names = described.select("offer", "parts", "product", "sub_sub_category").distinct()
+    uses = materialize(names.select("offer", "parts", F.explode(own_cues).alias("text")), "uses")
+    vocabulary = _numbered(uses.select("text").distinct(), "cue")
+    count, size = vocabulary.agg(F.count("*"), F.sum(F.octet_length("text") + 32)).first()
+    lists = (
+        join_lookup(uses, broadcast_if_small(vocabulary, size or 0), ["text"])
+        .groupBy("offer", F.pmod(F.xxhash64("cue"), "parts"))
+        .agg(F.collect_set("cue").alias("cues"))
+    )
+    cues = materialize(lists.select("offer", "cues"), "cues")
+    release(uses, vocabulary)
+    return cues, count
 
 
 def _limited(log_ratio: Column) -> Column:
@@ -78,23 +110,28 @@ def _with_price_level(offers: DataFrame) -> DataFrame:
     return offers.withColumn("level", level).dropna(subset="level")
 
 
-def _pull_by_cues(offers: DataFrame, cues: DataFrame) -> tuple[DataFrame, float]:
+def _pull_by_cues(
+    offers: DataFrame, cues: DataFrame, distinct_cues: int
+) -> tuple[DataFrame, float]:
     """Store the offers with the ``pull`` of their cues, and find the scale of it that fits best.
 
     A cue's effect is the mean error left in the known offers that have it. The effects stay a
     table, however many cues there are. The scale keeps cues that go together from counting twice.
     """
-    error, pull = F.col("error"), F.col("pull")
+    error, pull, cue = F.col("error"), F.col("pull"), F.explode("cues").alias("cue")
     off_by = F.when(F.col("is_known"), _limited(log_price("price") - F.col("level")))
     offers = offers.withColumn("error", off_by)
     effects = (
-        join_lookup(cues, offers.select("url", error).dropna(), ["url"])
+        join_lookup(cues, offers.select("offer", error).dropna(), ["offer"])
+        .select(cue, error)
         .groupBy("cue")
         .agg(_exact(F.sum(error) / (F.count("*") + _DOUBT)).alias("effect"))
     )
-    pulls = join_lookup(cues, effects, ["cue"]).groupBy("url").agg(F.sum("effect").alias("pull"))
+    effects = broadcast_if_small(effects, 24 * distinct_cues)
+    felt = join_lookup(cues.select("offer", cue), effects, ["cue"])
+    pulls = felt.groupBy("offer").agg(F.sum("effect").alias("pull"))
     pulled, fit = materialize_measured(
-        offers.join(pulls, "url", "left").withColumn("pull", _limited(F.zeroifnull(pull))),
+        offers.join(pulls, "offer", "left").withColumn("pull", _limited(F.zeroifnull(pull))),
         "pulls",
         agreement=F.zeroifnull(F.sum(_exact(pull * error))),
         spread=F.zeroifnull(F.sum(F.when(F.col("is_known"), _exact(pull * pull)))),

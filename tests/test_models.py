@@ -136,6 +136,22 @@ def test_a_rare_word_in_any_of_its_names_moves_an_estimate(spark):
     assert plain == pytest.approx(100, rel=0.05) and rare > 1.5 * plain
 
 
+def test_boosting_moves_only_numbers_and_counts_each_cue_once(spark, monkeypatch):
+    seen, pull = [], pricing._pull_by_cues
+
+    def recording(offers, cues, *rest):
+        assert not any("string" in kind for _, kind in offers.dtypes + cues.dtypes)
+        seen.extend(row.cues for row in cues.collect())
+        return pull(offers, cues, *rest)
+
+    monkeypatch.setattr(pricing, "_pull_by_cues", recording)
+    renamed = [listing(f"tap model{n}", url="/busy") for n in range(600)]
+    pricing.estimate_prices(raw_listings(spark, renamed), steps=1)
+    # Each model's word, the word that all names share, and the leaf.
+    assert sum(map(len, seen)) == len(set().union(*seen)) == 602
+    assert max(map(len, seen)) < 150
+
+
 def test_matching_ignores_the_words_that_rewordings_add(spark):
     reworded = [
         listing(name, url=f"/{noun}", week=week)
