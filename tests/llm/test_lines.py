@@ -1,8 +1,10 @@
 """Line removal, against a comparison of each line with all earlier ones."""
 
+import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwright.llm import line_postings, lines, queries
 from shelfwright.session import materialize
@@ -45,6 +47,21 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     assert found == {n: (text, len(removed)) for n, (text, removed) in expected.items()}
 
 
+def test_the_query_runs_no_python_in_tasks(spark, tmp_path, monkeypatch):
+    texts, plans = {1: "a b c d e", 2: "x\nf e d c b a"}, []
+    frame_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    write = DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    cut = materialize(queries.line_dedup(spark, str(tmp_path)), "cut")
+    assert by_id(cut, "text") == {1: ("a b c d e",), 2: ("x",)}
+    assert len(plans) > 1 and not re.search("InArrow|InPandas|EvalPython", "".join(plans))
+
+
 def test_the_table_of_rarities_is_not_copied_into_rows(spark):
     rows = spark.createDataFrame([(1, 0, [7, -7])], "doc_id long, line_no int, hashes array<int>")
     profiles = lines._profiles(rows, materialize(lines._rarity(rows), "rarity"), Fraction(4, 5))
