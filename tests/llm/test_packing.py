@@ -1,6 +1,7 @@
 """Packing, by a round trip to the tokenizer's own ids and by the company that documents keep."""
 
 import os
+import pickle
 import random
 import tracemalloc
 import zlib
@@ -160,6 +161,35 @@ def test_the_answers_to_merge_do_not_grow_with_the_shards(spark, monkeypatch):
     assert sent[0] <= spark.sparkContext.defaultParallelism
 
 
+def subject_index(spark, shards: int, docs: int, terms: int) -> shard_search.ShardedIndex:
+    """A shard's documents all have its own ``terms``, which weigh more the higher the id."""
+    rows, places = [], np.tile(np.arange(docs, dtype=np.uint16), terms)
+    for n in range(shards):
+        ids, own = n * docs + np.arange(docs), n * terms + np.arange(terms, dtype=np.int32)
+        lists = own, np.full(terms, docs), places, places + np.float32(1)
+        index = shard_search.Shard(ids, ids + 1, *lists).to_bytes()
+        for at, doc_id in enumerate(ids.tolist()):
+            rows.append((n, at, doc_id, doc_id + 1, None if at else index))
+    schema = "shard long, place long, doc_id long, doc_tokens long, index binary"
+    return shard_search.ShardedIndex(spark.createDataFrame(rows, schema))
+
+
+def test_long_seeds_reach_the_tasks_in_bounded_portions(spark, monkeypatch):
+    index, sizes = subject_index(spark, shards=9, docs=50, terms=20_000), []
+    broadcast = spark.sparkContext.broadcast
+
+    def measuring(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measuring)
+    depths = {seed: 2 + seed % 2 for seed in range(450)}
+    found = index.search(depths)
+    for seed, depth in depths.items():
+        assert found[seed]["doc_id"].tolist() == [seed // 50 * 50 + 49 - n for n in range(depth)]
+    assert max(sizes) < 12 << 20
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     pieces, done = sorted(queries.packed_pieces(spark, sample_dir).collect()), defaultdict(int)
     ids = ids_of(sample_texts, queries.tokenizer_file())
