@@ -190,6 +190,45 @@ def test_long_seeds_reach_the_tasks_in_bounded_portions(spark, monkeypatch):
     assert max(sizes) < 12 << 20
 
 
+def test_a_search_sends_the_driver_no_terms_and_slim_matches(spark, monkeypatch):
+    index, received = subject_index(spark, shards=3, docs=300, terms=2000), []
+    frames = type(spark.range(0))
+
+    def measuring(fetch):
+        def measured(frame):
+            rows = list(fetch(frame))
+            received.append(len(pickle.dumps(list(map(tuple, rows)))))
+            return rows
+
+        return measured
+
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(frames, name, measuring(getattr(frames, name)))
+    found = index.search(dict.fromkeys(range(900), 256))
+    for seed in range(900):
+        best = seed // 300 * 300 + 299 - np.arange(256)
+        assert found[seed]["doc_id"].tolist() == found[seed]["number"].tolist() == best.tolist()
+        assert found[seed]["tokens"].tolist() == (best + 1).tolist()
+    assert sum(received) < 1 << 20
+
+
+def test_a_task_is_given_the_terms_of_one_pass_once(spark, monkeypatch):
+    index, given = subject_index(spark, shards=9, docs=10, terms=100), []
+    join = index._terms_then_shards
+
+    def measuring(*arguments):
+        rows = join(*arguments)
+        sizes = rows.selectExpr("spark_partition_id() AS task", "length(terms) DIV 4 AS terms")
+        given.append({terms for _, terms in sizes.groupBy("task").sum("terms").collect()})
+        return rows
+
+    monkeypatch.setattr(index, "_terms_then_shards", measuring)
+    monkeypatch.setattr(shard_search, "_PASS_TERMS", 4096)
+    found = index.search(dict.fromkeys(range(90), 1))
+    assert [found[n]["doc_id"].item() for n in range(90)] == [n // 10 * 10 + 9 for n in range(90)]
+    assert given == [{4000}, {4000}, {1000}]
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     pieces, done = sorted(queries.packed_pieces(spark, sample_dir).collect()), defaultdict(int)
     ids = ids_of(sample_texts, queries.tokenizer_file())
