@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from shelfwright.llm import packing, queries, shard_search
 from shelfwright.llm.tokens import Encoder
+from shelfwright.session import overridden
 from tests.llm.corpora import Texts, frame_of, prose, tangled
 
 
@@ -229,6 +230,25 @@ def test_a_task_is_given_the_terms_of_one_pass_once(spark, monkeypatch):
     assert given == [{4000}, {4000}, {1000}]
 
 
+def test_an_index_is_read_in_small_slices_however_its_files_are_split(spark, monkeypatch):
+    texts = {n: " ".join(f"w{n % 4}x{k}" for k in range(n, n + 1500)) for n in range(60)}
+    largest, settings = [], spark.conf.getAll
+
+    def measuring(stored):
+        largest.append(stored.selectExpr("max(length(index))").first()[0])
+        return shard_search.ShardedIndex(stored)
+
+    monkeypatch.setattr(packing, "ShardedIndex", measuring)
+    splits = {"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.files.maxRecordsPerFile": "1"}
+    docs, file = frame_of(spark, texts), queries.tokenizer_file()
+    with overridden(spark, splits):
+        pieces = packing.pack_documents(docs, file, 2, 1 << 20, shard_bytes=400_000).collect()
+    assert {piece.doc_id: piece.token_ids for piece in pieces} == ids_of(texts, file)
+    assert len({piece.doc_id % 4 for piece in sorted(pieces, key=lambda p: p.offset)[:15]}) == 1
+    assert largest[0] < 128 << 10
+    assert spark.conf.getAll == settings
+
+
 def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     pieces, done = sorted(queries.packed_pieces(spark, sample_dir).collect()), defaultdict(int)
     ids = ids_of(sample_texts, queries.tokenizer_file())
